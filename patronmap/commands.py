@@ -5,7 +5,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronmap.operators.cleaning import clean_lines, without_redeliveries
+from patronmap.operators.cleaning import clean_lines, feed_sales
 from patronmap.operators.clustering.kmeans import KMeansSettings, fit_kmeans
 from patronmap.operators.features import BEHAVIOUR_FEATURES, customer_features
 from patronmap.operators.scaling import fit_standard
@@ -35,7 +35,7 @@ def load_lines(
     if input_format == "lines":
         return tables.read_declared(spark, path, tables.LINE_COLUMNS)
     if input_format == "feed":
-        return without_redeliveries(tables.read_declared(spark, path, tables.FEED_COLUMNS))
+        return feed_sales(tables.read_declared(spark, path, tables.FEED_COLUMNS))
     parsed = materialise(exports.reject_undated(exports.parse_exports(landing.read_folder(spark, path))))
     quarantine_path = f"{output_dir or new_folder(spark, 'input')}/quarantine"
     counts = write_table(exports.rejections(parsed), quarantine_path).groupBy("reason").count()

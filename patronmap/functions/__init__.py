@@ -1 +1,5 @@
-"""Column expressions and array helpers that the operators share."""
+"""Expressions and array helpers that the operators share.
+
+Expressions take and return Spark SQL text, for `where`, `selectExpr` and `expr`. Text composes for free,
+whereas every operator on a `Column` is a dozen calls into the JVM.
+"""

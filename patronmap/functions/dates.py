@@ -1,38 +1,34 @@
 """Invoice dates, which arrive as text like 7-Mar-23. No session setting changes how they are read."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
 # Two-digit years from this one on belong to the 1900s.
-FIRST_YEAR_OF_LAST_CENTURY = "69"
+FIRST_YEAR_OF_LAST_CENTURY = 69
 
 SECONDS_PER_DAY = 86_400
 
 # The days that exist. Between 1969 and 2068 every fourth year is a leap year.
 _REAL_DAYS = (
-    rf"(?:0?[1-9]|1[0-9]|2[0-8])-(?:{'|'.join(MONTH_NAMES)})-[0-9][0-9]",
-    r"(?:29|30)-(?:JAN|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)-[0-9][0-9]",
-    r"31-(?:JAN|MAR|MAY|JUL|AUG|OCT|DEC)-[0-9][0-9]",
-    r"29-FEB-(?:[02468][048]|[13579][26])",
+    f"(?:0?[1-9]|1[0-9]|2[0-8])-(?:{'|'.join(MONTH_NAMES)})-[0-9][0-9]",
+    "(?:29|30)-(?:JAN|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)-[0-9][0-9]",
+    "31-(?:JAN|MAR|MAY|JUL|AUG|OCT|DEC)-[0-9][0-9]",
+    "29-FEB-(?:[02468][048]|[13579][26])",
 )
 
 
-def is_readable_date(text: Column) -> Column:
+def is_readable_date(text: str) -> str:
     """True if the text names a real day as day-month-year, in any case; false otherwise, also for null."""
-    return text.isNotNull() & text.rlike(rf"(?i)\A(?:{'|'.join(_REAL_DAYS)})\z")
+    return rf"({text} IS NOT NULL AND {text} RLIKE r'(?i)\A(?:{'|'.join(_REAL_DAYS)})\z')"
 
 
-def parse_readable_date(text: Column) -> Column:
+def parse_readable_date(text: str) -> str:
     """The day named by text that passes `is_readable_date`. Other text never raises an error."""
-    year = F.substring(text, -2, 2)
-    century = F.when(year >= FIRST_YEAR_OF_LAST_CENTURY, "19").otherwise("20")
-    month = F.find_in_set(F.upper(F.substring(text, -6, 3)), F.lit(",".join(MONTH_NAMES)))
-    day = F.substring_index(text, "-", 1)
-    return F.concat_ws("-", F.concat(century, year), month.cast("string"), day).try_cast("date")
+    year = f"if(substring({text}, -2) >= '{FIRST_YEAR_OF_LAST_CENTURY}', '19', '20') || substring({text}, -2)"
+    month = f"string(find_in_set(upper(substring({text}, -6, 3)), '{','.join(MONTH_NAMES)}'))"
+    day = f"substring_index({text}, '-', 1)"
+    return f"try_cast(concat_ws('-', {year}, {month}, {day}) AS date)"
 
 
-def utc_day(instant: Column) -> Column:
+def utc_day(instant: str) -> str:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"

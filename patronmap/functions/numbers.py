@@ -1,53 +1,55 @@
-"""Numeric column expressions."""
-
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Numeric expressions."""
 
 MONEY_DECIMALS = 6
 SCORE_DECIMALS = 9
 
 
-def is_finite(number: Column) -> Column:
+def double(number: float) -> str:
+    """A finite number as a literal that keeps every bit."""
+    return f"({float(number)!r}D)"
+
+
+def is_finite(number: str) -> str:
     """False for null, NaN and both infinities. Spark orders NaN above infinity."""
-    return number.isNotNull() & (number > -math.inf) & (number < math.inf)
+    return f"({number} IS NOT NULL AND abs({number}) < double('Infinity'))"
 
 
-def finite_or_null(number: Column) -> Column:
+def finite_or_null(number: str) -> str:
     """The number, with NaN and the infinities turned into null."""
-    return F.when(is_finite(number), number)
+    return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
-def money(total: Column) -> Column:
+def money(total: str) -> str:
     """A sum of amounts without the noise of summation order, so that a full return nets exactly 0."""
-    return F.round(total, MONEY_DECIMALS)
+    return f"round({total}, {MONEY_DECIMALS})"
 
 
-def two_decimals(number: Column) -> Column:
+def two_decimals(number: str) -> str:
     """A report figure: scaled to hundredths and rounded half to even."""
-    return F.rint(number * 100) / 100
+    return f"(rint(({number}) * 100) / 100)"
 
 
-def comparable(score: Column) -> Column:
+def comparable(score: str) -> str:
     """A score cut to the precision at which two scores count as tied."""
-    return F.round(score, SCORE_DECIMALS)
+    return f"round({score}, {SCORE_DECIMALS})"
 
 
-def sample_skew(value: Column) -> Column:
+def sample_skew(value: str) -> str:
     """Aggregate: bias-corrected skewness. Null below three values, 0 if all are equal."""
-    n = F.count(value).cast("double")
-    corrected = F.skewness(value) * F.sqrt(n * (n - 1)) / (n - 2)
-    return F.when(n >= 3, F.when(F.min(value) < F.max(value), corrected).otherwise(0.0))
+    n = f"double(count({value}))"
+    return _shape(value, f"skewness({value}) * sqrt({n} * ({n} - 1)) / ({n} - 2)", least_count=3)
 
 
-def sample_kurtosis(value: Column) -> Column:
+def sample_kurtosis(value: str) -> str:
     """Aggregate: bias-corrected excess kurtosis. Null below four values, 0 if all are equal."""
-    n = F.count(value).cast("double")
-    corrected = ((n + 1) * F.kurtosis(value) + 6) * (n - 1) / ((n - 2) * (n - 3))
-    return F.when(n >= 4, F.when(F.min(value) < F.max(value), corrected).otherwise(0.0))
+    n = f"double(count({value}))"
+    return _shape(value, f"(({n} + 1) * kurtosis({value}) + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))", least_count=4)
 
 
-def random_fraction(key: str, seed: int) -> Column:
+def random_fraction(key: str, seed: int) -> str:
     """A number in [0, 1) that looks random but depends only on the key and seed, so retries repeat it."""
-    return F.expr(f"shiftrightunsigned(xxhash64({key}, {seed}), 11) / pow(2, 53)")
+    return f"(shiftrightunsigned(xxhash64({key}, {seed}), 11) / pow(2, 53))"
+
+
+def _shape(value: str, statistic: str, least_count: int) -> str:
+    return f"if(count({value}) < {least_count}, NULL, if(min({value}) < max({value}), {statistic}, 0D))"

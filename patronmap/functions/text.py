@@ -1,41 +1,37 @@
-"""Text column expressions. None of them trims, folds or normalises the text it tests."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Text expressions. None of them trims, folds or normalises the text it tests."""
 
 from patronmap.functions.numbers import finite_or_null
 
 _WORD_BOUNDARY = r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])|-"
-_WHOLE_NUMBER = r"\A([+-]?[0-9]+)(?:\.0*)?\z"
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+_WHOLE_NUMBER = r"\A[+-]?[0-9]+(?:\.0*)?\z"
+_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
-def is_all_digits(text: Column) -> Column:
+def is_all_digits(text: str) -> str:
     """True for one or more decimal digits of any script and nothing else; false for null."""
-    return text.isNotNull() & text.rlike(r"\A\p{Nd}+\z")
+    return rf"({text} IS NOT NULL AND {text} RLIKE r'\A\p{{Nd}}+\z')"
 
 
-def has_letter(text: Column) -> Column:
+def has_letter(text: str) -> str:
     """Whether the text holds an ASCII letter."""
-    return text.rlike("[A-Za-z]")
+    return f"({text} RLIKE '[A-Za-z]')"
 
 
-def letter_prefix(text: Column) -> Column:
+def letter_prefix(text: str) -> str:
     """The ASCII letters at the very start of the text; empty if it starts with anything else."""
-    return F.regexp_extract(text, r"\A[A-Za-z]*", 0)
+    return rf"regexp_extract({text}, r'\A[A-Za-z]*', 0)"
 
 
-def snake_case(name: Column) -> Column:
+def snake_case(name: str) -> str:
     """CustomerID becomes customer_id."""
-    return F.lower(F.regexp_replace(name, _WORD_BOUNDARY, "_"))
+    return f"lower(regexp_replace({name}, r'{_WORD_BOUNDARY}', '_'))"
 
 
-def parse_whole_number(text: Column) -> Column:
+def parse_whole_number(text: str) -> str:
     """The 64-bit integer written as 12 or 12.0, with every digit kept; null for anything else."""
-    digits = F.regexp_extract(text, _WHOLE_NUMBER, 1)
-    return digits.try_cast("bigint")
+    return f"if({text} RLIKE r'{_WHOLE_NUMBER}', try_cast(substring_index({text}, '.', 1) AS bigint), NULL)"
 
 
-def parse_decimal_number(text: Column) -> Column:
+def parse_decimal_number(text: str) -> str:
     """The finite number written as 2.5, -3 or 4e-3; null for anything else."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite_or_null(text.try_cast("double")))
+    return f"if({text} RLIKE r'{_DECIMAL_NUMBER}', {finite_or_null(f'try_cast({text} AS double)')}, NULL)"

@@ -1,11 +1,12 @@
 """Views of who bought and returned what and when, for checking the features against the lines."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.functions.numbers import money, random_fraction
-from patronmap.operators.cleaning import is_return
-from patronmap.operators.features import customer_totals, is_heavy_returner, order_ledger, removal_rules
+from patronmap.functions.rows import aggregate
+from patronmap.operators.cleaning import IS_RETURN
+from patronmap.operators.features import IS_HEAVY_RETURNER, REMOVAL_RULES, customer_totals, order_ledger
 from patronmap.operators.relational import first_rows, join_lookup
 from patronmap.workspace import materialise
 
@@ -15,25 +16,25 @@ LINES_PER_RUN = 1000
 
 def order_totals(lines: DataFrame) -> DataFrame:
     """One row per customer and invoice, dated by its earliest line."""
-    return order_ledger(lines).select(
+    return order_ledger(lines).selectExpr(
         "customer_id",
         "invoice_no",
-        is_return().alias("is_return"),
-        F.col("first_date").alias("invoice_date"),
+        f"{IS_RETURN} AS is_return",
+        "first_date AS invoice_date",
         "line_count",
         "units",
-        money(F.col("amount")).alias("amount"),
+        f"{money('amount')} AS amount",
     )
 
 
 def customer_activity(lines: DataFrame) -> DataFrame:
     """First and last purchase and return totals of everyone with a line, buyer or not."""
-    return customer_totals(order_ledger(lines)).select(
+    return customer_totals(order_ledger(lines)).selectExpr(
         "customer_id",
         "first_purchase",
         "last_purchase",
-        F.datediff("last_purchase", "first_purchase").cast("bigint").alias("customer_lifetime_days"),
-        money(F.abs("return_amount")).alias("return_value"),
+        "bigint(datediff(last_purchase, first_purchase)) AS customer_lifetime_days",
+        f"{money('abs(return_amount)')} AS return_value",
         "return_orders",
     )
 
@@ -44,22 +45,18 @@ def purchase_gaps(lines: DataFrame) -> DataFrame:
     Only the first line of a day has a gap, so the window runs over days rather than lines. The days
     are then expanded in short runs, which spreads a busy customer over many tasks.
     """
-    by_day = Window.partitionBy("customer_id").orderBy("invoice_date")
-    days = (
-        lines.where("NOT is_return")
-        .groupBy("customer_id", "invoice_date")
-        .count()
-        .withColumns(
-            {
-                "last_no": F.sum("count").over(by_day),
-                "gap": F.datediff("invoice_date", F.lag("invoice_date").over(by_day)),
-            }
-        )
-        .withColumn("first_no", F.expr("last_no - count + 1"))
-    )
-    runs = days.selectExpr("*", f"explode(sequence(first_no, last_no, {LINES_PER_RUN})) AS run_start")
+    by_day = "OVER (PARTITION BY customer_id ORDER BY invoice_date)"
     return (
-        runs.repartition("customer_id", "run_start")
+        aggregate(lines.where("NOT is_return").groupBy("customer_id", "invoice_date"), lines="count(*)")
+        .selectExpr(
+            "customer_id",
+            "invoice_date",
+            f"sum(lines) {by_day} - lines + 1 AS first_no",
+            f"sum(lines) {by_day} AS last_no",
+            f"datediff(invoice_date, lag(invoice_date) {by_day}) AS gap",
+        )
+        .selectExpr("*", f"explode(sequence(first_no, last_no, {LINES_PER_RUN})) AS run_start")
+        .repartition("customer_id", "run_start")
         .selectExpr("*", f"explode(sequence(run_start, least(run_start + {LINES_PER_RUN - 1}, last_no))) AS line_no")
         .selectExpr("customer_id", "line_no", "invoice_date", "if(line_no = first_no, gap, 0L) AS days_between")
     )
@@ -67,17 +64,17 @@ def purchase_gaps(lines: DataFrame) -> DataFrame:
 
 def return_only_lines(lines: DataFrame) -> DataFrame:
     """The lines of customers who have returns but no purchase."""
-    returners = lines.groupBy("customer_id").agg(F.bool_and("is_return").alias("only_returns"))
-    wanted = materialise(returners.where("only_returns").select("customer_id"))
-    return join_lookup(lines.where("is_return"), wanted, ["customer_id"], "left_semi").select(lines.columns)
+    customers = aggregate(lines.groupBy("customer_id"), only_returns="bool_and(is_return)")
+    returners = materialise(customers.where("only_returns").select("customer_id"))
+    return join_lookup(lines.where("is_return"), returners, ["customer_id"], "left_semi").selectExpr(*lines.columns)
 
 
 def removed_customer_audit(buyers: DataFrame) -> DataFrame:
     """One row that counts the buyers whom each heavy-returner rule removes. The rules overlap."""
-    counts = buyers.agg(
-        F.count("*").alias("customers_before"),
-        *(F.count_if(applies).alias(f"removed_{rule}") for rule, applies in removal_rules().items()),
-        F.count_if(is_heavy_returner()).alias("removed_total"),
+    counts = buyers.selectExpr(
+        "count(*) AS customers_before",
+        *(f"count_if({applies}) AS removed_{rule}" for rule, applies in REMOVAL_RULES.items()),
+        f"count_if({IS_HEAVY_RETURNER}) AS removed_total",
     )
     return counts.selectExpr(
         "*",
@@ -94,5 +91,5 @@ def top_returners(buyers: DataFrame, count: int = 20) -> DataFrame:
 
 def draw_customers(customers: DataFrame, count: int = 20, seed: int = 42) -> DataFrame:
     """A uniform draw without replacement, numbered by `draw_no`. It depends only on the ids and the seed."""
-    lottery = [random_fraction("customer_id", seed), "customer_id"]
+    lottery = [F.expr(random_fraction("customer_id", seed)), "customer_id"]
     return first_rows(customers, lottery, count).withColumnRenamed("position", "draw_no")

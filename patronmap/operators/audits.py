@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.functions.numbers import is_finite
+from patronmap.functions.rows import aggregate
 from patronmap.functions.text import has_letter, letter_prefix
 from patronmap.operators.relational import first_rows, with_position
 from patronmap.workspace import materialise
@@ -22,19 +23,18 @@ def customers_per_invoice(lines: DataFrame) -> DataFrame:
 
 def irregular_invoice_lines(lines: DataFrame) -> DataFrame:
     """Lines whose invoice number holds anything but ASCII digits."""
-    return lines.where(F.col("invoice_no").rlike("[^0-9]"))
+    return lines.where("invoice_no RLIKE '[^0-9]'")
 
 
 def lettered_code_lines(lines: DataFrame) -> DataFrame:
     """Lines whose stock code holds a letter: product variants, freight, fees and vouchers."""
-    return lines.where(has_letter(F.col("stock_code")))
+    return lines.where(has_letter("stock_code"))
 
 
 def prefix_counts(lines: DataFrame, column: str, distinct_name: str) -> DataFrame:
     """Distinct values and lines for each run of letters with which `column` starts."""
-    return lines.groupBy(letter_prefix(F.col(column)).alias("prefix")).agg(
-        F.count_distinct(column).alias(distinct_name), F.count("*").alias("line_count")
-    )
+    values = lines.groupBy(column).count().selectExpr(f"{letter_prefix(column)} AS prefix", "count AS lines")
+    return aggregate(values.groupBy("prefix"), **{distinct_name: "count(*)"}, line_count="sum(lines)")
 
 
 def first_line_per_code(lines: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def zero_price_products(lines: DataFrame) -> DataFrame:
 
 def top_cheap_bulk_lines(lines: DataFrame, count: int = 10) -> DataFrame:
     """The largest quantities priced under 1, 'before' and 'after' dropping lines without a positive price."""
-    priced = lines.select("quantity", "unit_price").where(is_finite(F.col("unit_price")))
+    priced = lines.select("quantity", "unit_price").where(is_finite("unit_price"))
     cheap = priced.where("quantity IS NOT NULL AND unit_price < 1")
     before, after = (
         first_rows(rows, [F.desc("quantity"), "unit_price"], count).select(F.lit(stage).alias("stage"), "*")

@@ -1,121 +1,97 @@
 """Which raw invoice lines count, and what is wrong with the others."""
 
-import operator
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.functions.dates import is_readable_date, parse_readable_date
 from patronmap.functions.numbers import is_finite
+from patronmap.functions.rows import as_rows
 from patronmap.functions.text import is_all_digits
-from patronmap.operators.relational import as_rows
 
-# An invoice number that starts with this marks a return, whatever the sign of the quantity.
-RETURN_PREFIX = "C"
+# The columns of a raw line that cleaning and the 17 features depend on.
+SALE_COLUMNS = ("invoice_no", "stock_code", "quantity", "invoice_date", "unit_price", "customer_id")
 
+# An invoice number that starts with an upper-case C marks a return, whatever the sign of the quantity.
+IS_RETURN = "startswith(invoice_no, 'C')"
 
-def broken_rules() -> dict[str, Column]:
-    """The cleaning rules in order, each with the never-null condition under which a raw line fails it."""
-    price = F.col("unit_price")
-    return {
-        "no_customer": F.isnull("customer_id"),
-        "unreadable_date": ~is_readable_date(F.col("invoice_date")),
-        "price_not_positive": ~(is_finite(price) & (price > 0)),
-        "code_not_digits": ~is_all_digits(F.col("stock_code")),
-        "incomplete": F.isnull("invoice_no") | F.isnull("quantity"),
-    }
+# The rules in order, each with the condition under which a raw line fails it.
+CLEANING_RULES = {
+    "no_customer": "customer_id IS NULL",
+    "unreadable_date": f"NOT {is_readable_date('invoice_date')}",
+    "price_not_positive": f"NOT ({is_finite('unit_price')} AND unit_price > 0)",
+    "code_not_digits": f"NOT {is_all_digits('stock_code')}",
+    "incomplete": "(invoice_no IS NULL OR quantity IS NULL)",
+}
+STRICT_RULES = {**CLEANING_RULES, "purchase_not_positive": f"(NOT {IS_RETURN} AND quantity <= 0)"}
 
+IS_CLEAN = f"NOT ({' OR '.join(CLEANING_RULES.values())})"
+IS_STRICTLY_CLEAN = f"NOT ({' OR '.join(STRICT_RULES.values())})"
+IS_USABLE = f"""(
+    customer_id IS NOT NULL AND description IS NOT NULL AND invoice_no IS NOT NULL AND quantity IS NOT NULL
+    AND {is_finite("unit_price")} AND {is_readable_date("invoice_date")})"""
 
-def strict_rules() -> dict[str, Column]:
-    """The cleaning rules, and last the analysis's own: that a purchase has a positive quantity."""
-    return {**broken_rules(), "purchase_not_positive": ~is_return() & (F.col("quantity") <= 0)}
-
-
-def is_clean() -> Column:
-    """Whether a raw line passes every cleaning rule."""
-    return _passes(broken_rules())
-
-
-def is_usable() -> Column:
-    """Whether a raw line has everything that the baseline models need."""
-    present = " AND ".join(f"{name} IS NOT NULL" for name in ("customer_id", "description", "invoice_no", "quantity"))
-    return F.expr(present) & is_finite(F.col("unit_price")) & is_readable_date(F.col("invoice_date"))
-
-
-def is_undated_sale() -> Column:
-    """Whether a raw line has a customer but no readable date, which its sender could correct."""
-    return F.isnotnull("customer_id") & ~is_readable_date(F.col("invoice_date"))
-
-
-def is_return() -> Column:
-    """Whether the row's invoice is a return."""
-    return F.col("invoice_no").startswith(RETURN_PREFIX)
+# A sale to a known customer that is lost only for its date, which its sender could correct.
+IS_UNDATED_SALE = f"(customer_id IS NOT NULL AND {CLEANING_RULES['unreadable_date']})"
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Make `invoice_date` a date, and add `is_return` and `amount`."""
-    return lines.withColumns(
-        {
-            "invoice_date": parse_readable_date(F.col("invoice_date")),
-            "is_return": is_return(),
-            "amount": F.expr("quantity * unit_price"),
-        }
-    )
+    dated = lines.withColumn("invoice_date", F.expr(parse_readable_date("invoice_date")))
+    return dated.selectExpr("*", f"{IS_RETURN} AS is_return", "quantity * unit_price AS amount")
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Sales and returns of real products to known customers. Fees and giveaways are left out."""
-    return typed_lines(lines.where(is_clean()))
+    return typed_lines(lines.where(IS_CLEAN))
 
 
 def strict_lines(lines: DataFrame) -> DataFrame:
     """Clean lines without the purchases that have no positive quantity."""
-    return typed_lines(lines.where(_passes(strict_rules())))
+    return typed_lines(lines.where(IS_STRICTLY_CLEAN))
 
 
 def usable_lines(lines: DataFrame) -> DataFrame:
     """The looser selection of the baseline models: complete, described lines of any price or stock code."""
-    return typed_lines(lines.where(is_usable()))
+    return typed_lines(lines.where(IS_USABLE))
 
 
 def without_redeliveries(feed: DataFrame) -> DataFrame:
     """Each line of the feed once. A stream remembers every line id, since a copy may come at any time."""
-    return feed.dropDuplicates(["line_id"])
+    # Copies are equal in all columns, and comparing whole rows spares a batch the sort that picking one would need.
+    return feed.dropDuplicates(["line_id"]) if feed.isStreaming else feed.distinct()
 
 
-def dropped_row_audit(lines: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Per cleaning rule, the lines that fail it first and the lines left after it."""
-    charged = F.coalesce(*(F.when(broken, rule) for rule, broken in rules.items()))
-    counts = lines.select(charged.alias("rule")).agg(
-        F.count("*").alias("lines"), *(F.count_if(F.col("rule") == rule).alias(rule) for rule in rules)
-    )
-    steps, remaining = [], F.col("lines")
-    for step, rule in enumerate(rules, start=1):
-        remaining -= F.col(rule)
-        steps.append(
-            {
-                "step": step,
-                "rule": rule,
-                "removed": F.col(rule),
-                "remaining": remaining,
-                "share_removed": F.try_divide(rule, "lines"),
-            }
-        )
-    return counts.select(as_rows(steps))
+def feed_sales(feed: DataFrame) -> DataFrame:
+    """The `SALE_COLUMNS` of each line of the feed once. Descriptions are long, and need not be shuffled."""
+    return without_redeliveries(feed.select("line_id", *SALE_COLUMNS)).drop("line_id")
+
+
+def dropped_row_audit(lines: DataFrame, rules: Mapping[str, str] = CLEANING_RULES) -> DataFrame:
+    """Per rule, the lines that fail it first and the lines left after it."""
+    failures = " ".join(f"WHEN {broken} THEN {step}" for step, broken in enumerate(rules.values(), start=1))
+    steps = [
+        {
+            "step": str(step),
+            "rule": f"'{rule}'",
+            "removed": f"count_if(failed = {step})",
+            "remaining": f"count_if(failed IS NULL OR failed > {step})",
+            "share_removed": f"try_divide(count_if(failed = {step}), count(*))",
+        }
+        for step, rule in enumerate(rules, start=1)
+    ]
+    return lines.selectExpr(f"CASE {failures} END AS failed").selectExpr(as_rows(steps))
 
 
 def sign_anomalies(clean: DataFrame) -> DataFrame:
     """Clean lines whose quantity has the sign of the other invoice type, with a `reason`."""
-    reason = F.expr(
-        """CASE WHEN is_return AND quantity > 0 THEN 'positive_return'
-                WHEN NOT is_return AND quantity < 0 THEN 'negative_purchase' END"""
+    return clean.where("(is_return AND quantity > 0) OR (NOT is_return AND quantity < 0)").selectExpr(
+        "customer_id",
+        "invoice_no",
+        "stock_code",
+        "invoice_date",
+        "quantity",
+        "unit_price",
+        "if(is_return, 'positive_return', 'negative_purchase') AS reason",
     )
-    return clean.select(
-        "customer_id", "invoice_no", "stock_code", "invoice_date", "quantity", "unit_price", reason.alias("reason")
-    ).where("reason IS NOT NULL")
-
-
-def _passes(rules: Mapping[str, Column]) -> Column:
-    return ~reduce(operator.or_, rules.values())

@@ -119,13 +119,14 @@ def _iterate(blocks: Blocks, starts: Sequence[Mixture], settings: MixtureSetting
     """Improve all runs together. A run ends on the mixture whose re-estimate was seen to gain too little."""
     fits: dict[int, MixtureFit] = {}
     pending = dict(enumerate(starts))
-    for _ in range(settings.max_iterations):
+    for iteration in range(settings.max_iterations):
         if not pending:
             break
         measured = dict(zip(pending, _measure(blocks, list(pending.values()))))
         pending = {}
         for run, (fit, moments) in measured.items():
-            if run not in fits or fit.log_likelihood - fits[run].log_likelihood >= settings.tolerance:
+            # A start has only seen the summary, so its first re-estimate always replaces it.
+            if iteration < 2 or fit.log_likelihood - fits[run].log_likelihood >= settings.tolerance:
                 fits[run] = fit
                 pending[run] = _reestimate(fit.mixture.means, moments, settings.added_variance)
     return list(fits.values())

@@ -21,7 +21,7 @@ from patronmap.workspace import materialise
 
 def is_best(ties: Sequence[str], within: Sequence[str] = ()) -> Column:
     """In a table of scored settings, true for the highest `silhouette`; the least `ties` win a draw."""
-    ranking = Window.partitionBy(*within).orderBy(comparable(F.col("silhouette")).desc(), *ties)
+    ranking = Window.partitionBy(*within).orderBy(F.expr(comparable("silhouette")).desc(), *ties)
     return F.isnotnull("silhouette") & (F.row_number().over(ranking) == 1)
 
 
@@ -143,7 +143,7 @@ def silhouette_panels(samples: DataFrame) -> DataFrame:
                / sum(cluster_size) OVER (PARTITION BY run) AS overall_mean""",
         )
     )
-    placed = with_position(samples, [comparable(F.col("silhouette")), "customer_id"], within=["run", "cluster"])
+    placed = with_position(samples, [F.expr(comparable("silhouette")), "customer_id"], within=["run", "cluster"])
     return join_lookup(placed, materialise(clusters), ["run", "cluster"]).select(
         "run", "customer_id", "cluster", "position", "silhouette", "cluster_size", "cluster_mean", "overall_mean"
     )

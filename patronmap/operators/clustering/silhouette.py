@@ -41,10 +41,11 @@ def silhouette_samples(
     points with equal `labels`. Blocks are boxes in space, so each holds few cohorts.
     """
     points = materialise(points.select("customer_id", *columns, "labels"))
-    count = block_count(points.count(), points_per_block, min_blocks=_MIN_BLOCKS)
+    rows = points.count()
+    count = block_count(rows, points_per_block, min_blocks=_MIN_BLOCKS)
     # A tiny extra axis lets the partition split even a crowd of equal points.
-    spread = points.withColumn("tie_break", random_fraction("customer_id", seed=1) * 1e-12)
-    space = partition_space(spread, [*columns, "tie_break"], count)
+    spread = points.selectExpr("*", f"{random_fraction('customer_id', seed=1)} * 1e-12 AS tie_break")
+    space = partition_space(spread, rows, [*columns, "tie_break"], count)
     placed = space.assign(spread).drop("tie_break")
     tiles = (
         placed.withColumn("partner", F.expr(f"explode(sequence(0, {space.count - 1}))"))

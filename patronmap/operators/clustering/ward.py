@@ -118,7 +118,7 @@ def ward_tree(
     remaining, passes = sites.count(), []
     count = block_count(remaining, clusters_per_block)
     while True:
-        passes.append(materialise(_merge_pass(clusters, columns, count, turn=len(passes))))
+        passes.append(materialise(_merge_pass(clusters, remaining, columns, count, turn=len(passes))))
         if count == 1:
             return WardTree(points, columns, sites, passes, max_clusters)
         clusters = passes[-1].where("left_id IS NULL").select(clusters.columns)
@@ -162,7 +162,7 @@ def _cut_labels(count: int, latest_first: np.ndarray, ks: Sequence[int]) -> np.n
     return np.column_stack(cuts)
 
 
-def _merge_pass(clusters: DataFrame, columns: Sequence[str], count: int, turn: int) -> DataFrame:
+def _merge_pass(clusters: DataFrame, rows: int, columns: Sequence[str], count: int, turn: int) -> DataFrame:
     """Cut space into `count` blocks along freshly turned axes, and merge what is safe inside each."""
     rotation = np.linalg.qr(np.random.default_rng(turn).normal(size=(len(columns), len(columns))))[0]
     turned = {
@@ -170,7 +170,7 @@ def _merge_pass(clusters: DataFrame, columns: Sequence[str], count: int, turn: i
         for axis, factors in enumerate(rotation.T.tolist())
     }
     clusters = clusters.withColumns(turned)
-    space = partition_space(clusters, list(turned), count)
+    space = partition_space(clusters, rows, list(turned), count)
     lows, highs = (bounds[space.tree.axes == NO_AXIS] for bounds in space.tree.boxes(len(columns)))
 
     def merge(table: pa.Table) -> pa.Table:

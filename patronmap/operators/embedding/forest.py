@@ -59,7 +59,9 @@ class Forest:
         unknown = [name for name in self.features if name not in customers.columns]
         if unknown:
             raise ValueError(f"The forest splits on unknown features: {', '.join(unknown)}")
-        return customers.select(*dict.fromkeys(["customer_id", *also, *self.features]))
+        narrow = customers.selectExpr(*dict.fromkeys(["customer_id", *also, *self.features]))
+        # Spark sizes partitions by bytes, but each of these small rows costs thousands of comparisons.
+        return narrow.repartition(customers.sparkSession.sparkContext.defaultParallelism, "customer_id")
 
     def walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         """Slices of the batches, each with the node at which every customer (row) ends in every tree."""

@@ -6,41 +6,38 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from patronmap.functions.arrays import list_matrix, vector
+from patronmap.functions.arrays import list_matrix, row_lists
+from patronmap.functions.rows import aggregate
 
 MIN_WEIGHT = 1e-6
 
 _MAX_NEWTON_STEPS = 200
 
 
+def with_weights(lists: DataFrame, k: int) -> DataFrame:
+    """Add to each list of up to `k` neighbours the array `weights` of its directed links."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights = directed_weights(list_matrix(batch, "distances"), math.log2(k))
+            yield batch.append_column("weights", row_lists(weights))
+
+    return lists.mapInArrow(weigh, f"{lists.schema.toDDL()}, weights array<double>")
+
+
 def fuzzy_graph(lists: DataFrame, k: int) -> DataFrame:
     """One row per linked pair, lower `customer_id` first: the `weight` a + b - ab of its two directions.
 
-    `lists` has each customer's neighbours among `k` wanted. Pairs under `MIN_WEIGHT` are left out.
+    Pairs under `MIN_WEIGHT` are left out.
     """
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, others = vector(batch, "customer_id")[:, None], list_matrix(batch, "neighbour_id")
-            yield pa.record_batch(
-                {
-                    "customer_id": np.minimum(own, others).ravel(),
-                    "neighbour_id": np.maximum(own, others).ravel(),
-                    "weight": directed_weights(list_matrix(batch, "distance"), math.log2(k)).ravel(),
-                }
-            )
-
-    return (
-        lists.groupBy("customer_id")
-        .agg(F.expr("sort_array(collect_list(struct(position, neighbour_id, distance))) AS found"))
-        .select("customer_id", "found.neighbour_id", "found.distance")
-        .mapInArrow(weigh, "customer_id bigint, neighbour_id bigint, weight double")
-        .groupBy("customer_id", "neighbour_id")
-        .agg(F.expr("max(weight) + if(count(*) > 1, min(weight) * (1 - max(weight)), 0) AS weight"))
-        .where(F.col("weight") >= MIN_WEIGHT)
+    directed = (
+        with_weights(lists, k)
+        .selectExpr("customer_id AS own", "inline(arrays_zip(neighbour_ids, weights)) AS (other, weight)")
+        .selectExpr("least(own, other) AS customer_id", "greatest(own, other) AS neighbour_id", "weight")
     )
+    either_way = "max(weight) + if(count(*) > 1, min(weight) * (1 - max(weight)), 0)"
+    return aggregate(directed.groupBy("customer_id", "neighbour_id"), weight=either_way).where(f"weight >= {MIN_WEIGHT}")
 
 
 def directed_weights(distances: np.ndarray, total: float) -> np.ndarray:
@@ -48,7 +45,7 @@ def directed_weights(distances: np.ndarray, total: float) -> np.ndarray:
 
     In a row for which no rate does, the nearest neighbours weigh 1 and the others 0.
     """
-    excess = distances - distances.min(axis=1, keepdims=True)
+    excess = distances - distances.min(axis=1, keepdims=True, initial=np.inf)
     weights = (excess == 0).astype(np.float64)
     rows = np.flatnonzero((weights.sum(axis=1) < total) & (total < distances.shape[1]))
     rates = np.zeros(len(distances))

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from patronmap.functions.arrays import matrix, vector
+from patronmap.functions.arrays import matrix, ragged_lists, vector
+from patronmap.functions.rows import as_rows
 from patronmap.operators.blocks import by_block, random_block
-from patronmap.operators.embedding.graph import fuzzy_graph
+from patronmap.operators.embedding.graph import with_weights
 from patronmap.operators.embedding.neighbours import Neighbours
 from patronmap.operators.space import sample_points
 from patronmap.workspace import materialise
@@ -36,8 +37,8 @@ _PLACES_SCHEMA = "customer_id bigint, watchers array<int>, x float, y float"
 class LayoutSettings:
     """The learning rate falls evenly to 0 over `steps` times `epochs_per_step` epochs."""
 
-    steps: int = 8
-    epochs_per_step: int = 25
+    steps: int = 5
+    epochs_per_step: int = 40
     pushes_per_pull: int = 5
     learning_rate: float = 0.25
     seed: int = 42
@@ -45,84 +46,93 @@ class LayoutSettings:
 
 def lay_out(neighbours: Neighbours, settings: LayoutSettings) -> DataFrame:
     """Every customer's `embedding_x` and `embedding_y`. A rerun gives the same coordinates."""
-    links = materialise(_links(neighbours))
-    places = _starting_places(links, neighbours)
+    graph = materialise(_starting_graph(neighbours, settings.seed))
+    places, links = graph, graph.selectExpr("block AS home", "customer_id AS owner", "other_ids", "weights")
     for step in range(settings.steps):
-        places = _advance(places, links.drop(*neighbours.metric.axes), neighbours.space.count, step, settings)
+        places = _advance(places, links, neighbours.space.count, step, settings)
     placed = places.selectExpr("customer_id", "double(x) AS embedding_x", "double(y) AS embedding_y")
     return neighbours.share_with_copies(placed)
 
 
-def _links(neighbours: Neighbours) -> DataFrame:
-    """One row per site with its block, axes and watchers, and the `other_ids` and `weights` of its links."""
-    sites = neighbours.sites.select("customer_id", "block", *neighbours.metric.axes)
-    both_ways = "stack(2, customer_id, neighbour_id, neighbour_id, customer_id) AS (customer_id, other_id)"
-    return (
-        fuzzy_graph(neighbours.site_lists, neighbours.k)
-        .selectExpr(both_ways, "float(weight) AS weight")
-        .join(sites.selectExpr("customer_id AS other_id", "block AS other_block"), "other_id")
-        .groupBy("customer_id")
-        .agg(
-            F.expr("sort_array(collect_list(struct(other_id, weight))) AS links"),
-            F.expr("collect_set(other_block) AS other_blocks"),
-        )
-        .join(sites, "customer_id", "right")
-        .selectExpr(
-            *sites.columns,
-            "array_union(coalesce(other_blocks, array()), array(block)) AS watchers",
-            "links.other_id AS other_ids",
-            "links.weight AS weights",
-        )
+def _starting_graph(neighbours: Neighbours, seed: int) -> DataFrame:
+    """One row per site: its block, its first place, and the `other_ids` and `weights` of its symmetric links."""
+    axes, count = neighbours.metric.axes, neighbours.space.count
+    start = _Start(sample_points(neighbours.sites, neighbours.site_count, axes, _START_SAMPLE))
+    both_ways = [
+        {"home": "block", "head": "customer_id", "tail": "other", "tail_home": "other_block"},
+        {"home": "other_block", "head": "other", "tail": "customer_id", "tail_home": "block"},
+    ]
+    edges = (
+        with_weights(neighbours.site_lists, neighbours.k)
+        .selectExpr("*", "inline(arrays_zip(neighbour_ids, neighbour_blocks, weights)) AS (other, other_block, weight)")
+        .selectExpr(as_rows(both_ways), "weight")
     )
 
-
-def _starting_places(links: DataFrame, neighbours: Neighbours) -> DataFrame:
-    """Spread the customers over a square by their ranks along the two principal directions of a sample."""
-    axes = neighbours.metric.axes
-    sample = sample_points(neighbours.sites, axes, _START_SAMPLE)
-    if not len(sample):
-        sample = np.zeros((1, len(axes)))
-    # Clipping keeps a few extreme customers from deciding the directions.
-    typical = np.clip(sample, *np.quantile(sample, [0.02, 0.98], axis=0))
-    principal = np.linalg.svd(typical - typical.mean(axis=0), full_matrices=False)[2]
-    directions = np.vstack([principal, np.zeros((2, len(axes)))])[:2]
-    knots = np.sort(directions @ sample.T, axis=1)
-    levels = np.linspace(0, _START_WIDTH, len(sample))
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = batch.select(["customer_id", "watchers"])
-            for name, direction, values in zip("xy", directions, knots):
-                along = sum((matrix(batch, axes) * direction).T, np.zeros(batch.num_rows))
-                places = places.append_column(name, pa.array(np.interp(along, values, levels).astype(np.float32)))
-            yield places
-
-    return links.select("customer_id", "watchers", *axes).mapInArrow(project, _PLACES_SCHEMA)
+    def gather(sites: pa.Table, links: pa.Table) -> pa.Table:
+        sites = sites.sort_by("customer_id")
+        ids, home = vector(sites, "customer_id"), sites["block"][0].as_py()
+        x, y = start.places(matrix(sites, axes), np.random.default_rng([seed, home]))
+        return pa.table({"block": sites["block"], "customer_id": ids, "x": x, "y": y, **_link_lists(ids, home, links)})
+
+    blocks = by_block(neighbours.sites.selectExpr("block", "customer_id", *axes), count)
+    schema = f"block int, {_PLACES_SCHEMA}, other_ids array<bigint>, weights array<float>"
+    return blocks.cogroup(by_block(edges, count, "home")).applyInArrow(gather, schema)
+
+
+def _link_lists(ids: np.ndarray, home: int, links: pa.Table) -> dict[str, pa.Array]:
+    """Per id: its watchers, and its links with the weights of their two directions combined as a + b - ab."""
+    links = links.sort_by([("head", "ascending"), ("tail", "ascending")])
+    heads, tails = np.searchsorted(ids, vector(links, "head")), vector(links, "tail")
+    pairs = np.flatnonzero((np.diff(heads, prepend=-1) != 0) | (tails != np.roll(tails, 1)))
+    weights = 1 - np.multiply.reduceat(1 - vector(links, "weight"), pairs)
+    watched = np.union1d(heads << 32 | vector(links, "tail_home"), np.arange(len(ids)) << 32 | home)
+    return {
+        "watchers": ragged_lists(watched >> 32, watched.astype(np.int32), len(ids)),
+        "other_ids": ragged_lists(heads[pairs], tails[pairs], len(ids)),
+        "weights": ragged_lists(heads[pairs], weights.astype(np.float32), len(ids)),
+    }
+
+
+class _Start:
+    """Spreads customers over a square by their ranks along the two principal directions of a sample."""
+
+    def __init__(self, sample: np.ndarray):
+        if not len(sample):
+            sample = np.zeros((1, sample.shape[1]))
+        # Clipping keeps a few extreme customers from deciding the directions.
+        typical = np.clip(sample, *np.quantile(sample, [0.02, 0.98], axis=0))
+        principal = np.linalg.svd(typical - typical.mean(axis=0), full_matrices=False)[2]
+        self.directions = np.vstack([principal, np.zeros((2, sample.shape[1]))])[:2]
+        self.knots = np.sort(self.directions @ sample.T, axis=1)
+
+    def places(self, points: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """A row of x and a row of y, shaken a little so that equal points can part."""
+        levels = np.linspace(0, _START_WIDTH, self.knots.shape[1])
+        ranks = [np.interp(along, knots, levels) for along, knots in zip(self.directions @ points.T, self.knots)]
+        return random.normal(ranks, 1e-3).astype(np.float32)
 
 
 def _advance(places: DataFrame, links: DataFrame, blocks: int, step: int, settings: LayoutSettings) -> DataFrame:
     """Tell each place to its watchers and to one block drawn at random, and let all blocks move."""
     news = places.withColumn("drawn_for", random_block(blocks, seed=settings.seed + step)).selectExpr(
-        "explode(array_union(watchers, array(drawn_for))) AS block", "drawn_for", "customer_id", "x", "y"
+        "explode(array_union(watchers, array(drawn_for))) AS receiver", "drawn_for", "customer_id", "watchers", "x", "y"
     )
-    informed = by_block(news, blocks).cogroup(by_block(links, blocks))
+    informed = by_block(news, blocks, "receiver").cogroup(by_block(links, blocks, "home"))
     return informed.applyInArrow(lambda known, owners: _move_block(known, owners, step, settings), _PLACES_SCHEMA)
 
 
 def _move_block(news: pa.Table, owners: pa.Table, step: int, settings: LayoutSettings) -> pa.Table:
     """Run one step's epochs on the customers of one block. A place is the complex number x + iy."""
-    news, owners = news.sort_by("customer_id"), owners.sort_by("customer_id")
-    block, ids = owners["block"][0].as_py(), vector(news, "customer_id")
-    random = np.random.default_rng([settings.seed, step, block])
+    news, owners = news.sort_by("customer_id"), owners.sort_by("owner")
+    block, ids = owners["home"][0].as_py(), vector(news, "customer_id")
+    random = np.random.default_rng([settings.seed, block, step + 1])
     places = vector(news, "x") + np.complex64(1j) * vector(news, "y")
-    own = np.searchsorted(ids, vector(owners, "customer_id"))
+    own = np.searchsorted(ids, vector(owners, "owner"))
     strangers = np.flatnonzero(vector(news, "drawn_for") == block)
     strangers = strangers if len(strangers) else own
-    others = owners["other_ids"].combine_chunks()
-    heads, tails = np.asarray(others.value_parent_indices()), np.searchsorted(ids, np.asarray(others.flatten()))
-    weights = np.asarray(owners["weights"].combine_chunks().flatten())
-    if step == 0:
-        places[own] += 1e-3 * (random.normal(size=len(own)) + 1j * random.normal(size=len(own)))
+    heads = np.asarray(pc.list_parent_indices(owners["other_ids"]))
+    tails = np.searchsorted(ids, np.asarray(pc.list_flatten(owners["other_ids"])))
+    weights = np.asarray(pc.list_flatten(owners["weights"]))
 
     epochs = settings.steps * settings.epochs_per_step
     for epoch in range(step * settings.epochs_per_step, (step + 1) * settings.epochs_per_step):
@@ -134,7 +144,7 @@ def _move_block(news: pa.Table, owners: pa.Table, step: int, settings: LayoutSet
         moves = np.bincount(movers, forces.real, len(own)) + 1j * np.bincount(movers, forces.imag, len(own))
         places[own] += settings.learning_rate * (1 - epoch / epochs) * moves
     moved = {"x": places[own].real, "y": places[own].imag}
-    return pa.table({"customer_id": owners["customer_id"], "watchers": owners["watchers"], **moved})
+    return pa.table({"customer_id": ids[own], "watchers": news["watchers"].take(own), **moved})
 
 
 def _pull(offsets: np.ndarray) -> np.ndarray:

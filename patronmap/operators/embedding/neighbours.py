@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,9 @@ _SEEKERS_AT_ONCE = 96
 _SITES_PER_BUCKET = 48
 _ROUTED_AT_ONCE = 2048
 
-_FOUND = "neighbour_ids array<bigint>, distances array<double>"
+_FOUND = ("neighbour_ids", "neighbour_blocks", "distances")
+_FOUND_SCHEMA = "neighbour_ids array<bigint>, neighbour_blocks array<int>, distances array<double>"
+_LISTS_SCHEMA = f"block int, customer_id bigint, {_FOUND_SCHEMA}"
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,8 @@ class Neighbours:
     """The result of a search.
 
     `customers` is the prepared input. `sites` are the searched customers with their `block` of `space` and
-    their `copy_no` from 1. `site_lists` has their neighbours, in the form that `lists` gives for everyone.
+    their `copy_no` from 1. `site_lists` has a row per site with its `block` and, nearest first, the arrays
+    `neighbour_ids`, `neighbour_blocks` and `distances`.
     """
 
     metric: Metric
@@ -44,11 +48,19 @@ class Neighbours:
     space: SpacePartition
     customers: DataFrame
     sites: DataFrame
+    site_count: int
     site_lists: DataFrame
 
     def lists(self) -> DataFrame:
+        """One row per customer with the arrays `neighbour_ids` and `distances`, nearest first."""
+        return self.share_with_copies(self.site_lists.select("customer_id", "neighbour_ids", "distances"))
+
+    def rows(self) -> DataFrame:
         """Up to k rows per customer: `position` from 0, `neighbour_id` and `distance`."""
-        return self.share_with_copies(self.site_lists)
+        listed = self.lists().selectExpr("customer_id", "posexplode(arrays_zip(neighbour_ids, distances))")
+        return listed.selectExpr(
+            "customer_id", "pos AS position", "col.neighbour_ids AS neighbour_id", "col.distances AS distance"
+        )
 
     def share_with_copies(self, per_site: DataFrame) -> DataFrame:
         """Extend a table keyed by the sites' `customer_id` to the copies that were left out of the search."""
@@ -74,33 +86,24 @@ def nearest_neighbours(
     copy_no = F.row_number().over(Window.partitionBy(*metric.signature).orderBy("customer_id"))
     # Spark applies this limit before the shuffle as well, so a crowd of copies never meets in one task.
     sites = materialise(customers.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}"))
-    count = block_count(sites.count(), sites_per_block, min_rows=max(MIN_BLOCK_ROWS, 4 * k))
-    space = partition_space(sites, metric.axes, count)
+    rows = sites.count()
+    space = partition_space(sites, rows, metric.axes, block_count(rows, sites_per_block, max(MIN_BLOCK_ROWS, 4 * k)))
     search = _Search(metric, k, slack, space)
 
     placed = space.assign(sites)
-    homes = materialise(
-        by_block(placed, space.count).applyInArrow(
-            lambda block: search.at_home(block), f"{placed.schema.toDDL()}, {_FOUND}, reach double, hosts array<int>"
-        )
-    )
-    visitors = by_block(homes.select(F.explode("hosts").alias("block"), "reach", *customers.columns), space.count)
+    home_schema = f"{placed.schema.toDDL()}, {_FOUND_SCHEMA}, reach double, hosts array<int>"
+    homes = materialise(by_block(placed, space.count).applyInArrow(lambda block: search.at_home(block), home_schema))
+    visitors = homes.selectExpr("explode(hosts) AS host", "block", "reach", *customers.columns)
     # Selecting under fresh aliases keeps the columns of the two sides of the cogroup apart.
-    residents = homes.selectExpr(*(f"{name} AS {name}" for name in ["block", *customers.columns]))
-    away = visitors.cogroup(by_block(residents, space.count)).applyInArrow(
-        lambda guests, block: search.on_visit(guests, block), f"customer_id bigint, {_FOUND}"
+    residents = homes.selectExpr("block AS host", *(f"{name} AS {name}" for name in customers.columns))
+    away = (
+        by_block(visitors, space.count, "host")
+        .cogroup(by_block(residents, space.count, "host"))
+        .applyInArrow(lambda guests, block: search.on_visit(guests, block), _LISTS_SCHEMA)
     )
-
-    rounded = F.expr(f"rint(distance * 1e{metric.decimals})")
-    site_lists = (
-        homes.select(away.columns)
-        .unionByName(away)
-        .selectExpr("customer_id", "inline(arrays_zip(neighbour_ids, distances)) AS (neighbour_id, distance)")
-        .withColumn("place", F.row_number().over(Window.partitionBy("customer_id").orderBy(rounded, "neighbour_id")))
-        .where(f"place <= {k}")
-        .selectExpr("customer_id", "place - 1 AS position", "neighbour_id", "distance")
-    )
-    return Neighbours(metric, k, space, customers, homes.select(placed.columns), site_lists)
+    findings = by_block(homes.selectExpr(*away.columns).unionByName(away), space.count)
+    site_lists = findings.applyInArrow(lambda lists: search.back_home(lists), _LISTS_SCHEMA)
+    return Neighbours(metric, k, space, customers, homes.selectExpr(*placed.columns), rows, site_lists)
 
 
 class _Buckets:
@@ -130,20 +133,27 @@ class _Search:
 
     def at_home(self, block: pa.Table) -> pa.Table:
         """Add each site's neighbours in its own block, its `reach`, and the other blocks within that."""
-        block = block.sort_by("customer_id")
+        block, home = block.sort_by("customer_id"), block["block"][0].as_py()
         reach = np.full(block.num_rows, np.inf)
-        found = self._find(block, block, reach)
-        hosts = self._hosts(self.metric.read(block), reach, home=block["block"][0].as_py())
+        found = self._find(block, block, home, reach)
+        hosts = self._hosts(self.metric.read(block), reach, home)
         return pa.table({**dict(zip(block.column_names, block.columns)), **found, "reach": reach, "hosts": hosts})
 
     def on_visit(self, visitors: pa.Table, block: pa.Table) -> pa.Table:
         """Each visitor's neighbours in this block, as far as they are within reach."""
-        visitors = visitors.sort_by("customer_id")
-        found = self._find(visitors, block.sort_by("customer_id"), vector(visitors, "reach").copy())
-        return pa.table({"customer_id": visitors["customer_id"], **found})
-
-    def _find(self, seekers: pa.Table, sites: pa.Table, reach: np.ndarray) -> dict[str, pa.Array]:
-        """The k best sites within each seeker's `reach`, which is narrowed in place to the k-th of them."""
+        visitors, host = visitors.sort_by("customer_id"), block["host"][0].as_py()
+        found = self._find(visitors, block.sort_by("customer_id"), host, vector(visitors, "reach").copy())
+        return pa.table({"block": visitors["block"], "customer_id": visitors["customer_id"], **found})
+
+    def back_home(self, lists: pa.Table) -> pa.Table:
+        """Merge the lists that the sites of one block found at home and on their visits."""
+        ids, owner_of_list = np.unique(vector(lists, "customer_id"), return_inverse=True)
+        owners = owner_of_list[np.asarray(pc.list_parent_indices(lists["distances"]))]
+        entries = (np.asarray(pc.list_flatten(lists[name])) for name in _FOUND)
+        return pa.table({"block": lists["block"][: len(ids)], "customer_id": ids, **self._best(len(ids), owners, *entries)})
+
+    def _find(self, seekers: pa.Table, sites: pa.Table, block: int, reach: np.ndarray) -> dict[str, pa.Array]:
+        """The k best sites of a block within each seeker's `reach`, which is narrowed in place to the k-th."""
         found = [(np.zeros(0, np.intp), np.zeros(0, np.int64), np.zeros(0))]
         if seekers.num_rows:
             index = _Buckets(self.metric, sites)
@@ -153,12 +163,16 @@ class _Search:
                 row, column = np.nonzero((distances <= reach[group, None]) & (ids[group, None] != others))
                 found.append((group[row], others[column], distances[row, column]))
         owners, others, distances = map(np.concatenate, zip(*found))
-        order = np.lexsort((others, np.rint(distances * 10.0**self.metric.decimals), owners))
+        return self._best(seekers.num_rows, owners, others, np.full(len(others), block, np.int32), distances)
+
+    def _best(
+        self, rows: int, owners: np.ndarray, ids: np.ndarray, blocks: np.ndarray, distances: np.ndarray
+    ) -> dict[str, pa.Array]:
+        """The k best entries of each of `rows` owners, as lists."""
+        order = np.lexsort((ids, np.rint(distances * 10.0**self.metric.decimals), owners))
         best = order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < self.k]
-        return {
-            "neighbour_ids": ragged_lists(owners[best], others[best], seekers.num_rows),
-            "distances": ragged_lists(owners[best], distances[best], seekers.num_rows),
-        }
+        lists = (ragged_lists(owners[best], values[best], rows) for values in (ids, blocks, distances))
+        return dict(zip(_FOUND, lists))
 
     def _compare(self, signatures: np.ndarray, reach: np.ndarray, index: _Buckets) -> tuple[np.ndarray, ...]:
         """The sites worth comparing with a group of seekers, the distances to them, and the narrowed reach."""

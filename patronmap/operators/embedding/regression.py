@@ -80,7 +80,7 @@ def grow_forest(
 ) -> RegressionForest:
     """Fit trees to Poisson bootstrap resamples of all customers, splitting by squared error."""
     # As in MLlib, only the bin edges come from a sample.
-    sample = sample_points(customers, [*features, target], settings.bins**2)
+    sample = sample_points(customers, customers.count(), [*features, target], settings.bins**2)
     if not len(sample):
         sample = np.zeros((1, len(features) + 1))
     edges = np.quantile(sample[:, :-1], np.arange(1, settings.bins) / settings.bins, axis=0).T

@@ -4,15 +4,18 @@ The ledger has a row for each customer's invoice and for each product they bough
 that finer key, so a reseller with a third of all lines is spread over every task, and exact distinct
 counts become plain counts. Totals add up across batches, so incremental and streaming jobs share the
 formulas of the batch job.
+
+Recency is the only feature that depends on other customers. Tables of *figures* have the customer's
+`last_day` in its place, and `with_recency` turns figures into features.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from patronmap.functions.numbers import money
-from patronmap.operators.cleaning import is_return
+from patronmap.functions.rows import aggregate, named
+from patronmap.operators.cleaning import IS_RETURN
 from patronmap.workspace import materialise
 
 RFM_FEATURES = ("gross_revenue", "recency_days", "frequency")
@@ -41,68 +44,57 @@ BEHAVIOUR_FEATURES = ("revenue_velocity", "total_items", "items_velocity", "retu
 # Days added to a lifetime, so that one large first basket does not look like a steady flow of items.
 ITEMS_SMOOTHING_DAYS = 30
 
-# Customers who send back at least this share of what they buy are removed.
-HEAVY_RETURN_RATIO = 0.95
+# A heavy returner sends back all, or nearly all, of what they buy.
+REMOVAL_RULES = {"net": "net_revenue <= 0", "ratio": "return_value_ratio >= 0.95"}
+IS_HEAVY_RETURNER = f"({' OR '.join(REMOVAL_RULES.values())})"
 
-LEDGER_KEY = ("customer_id", "invoice_no", "product")
+_LEDGER_MEASURES = {
+    "first_date": "min(invoice_date)",
+    "last_date": "max(invoice_date)",
+    "line_count": "count(*)",
+    "units": "sum(quantity)",
+    "amount": "sum(amount)",
+}
 
 # Per total: how ledger rows give it, and the aggregate that combines it across batches.
 _TOTALS = {
-    "purchase_amount": ("sum(if(NOT is_return, amount, 0D))", "sum"),
-    "purchase_lines": ("sum(if(NOT is_return, line_count, 0))", "sum"),
-    "purchase_orders": ("count_if(NOT is_return AND is_new)", "sum"),
-    "total_items": ("sum(if(NOT is_return, units, 0))", "sum"),
+    "purchase_amount": ("sum(if(is_purchase, amount, 0D))", "sum"),
+    "purchase_lines": ("sum(if(is_purchase, line_count, 0))", "sum"),
+    "purchase_orders": ("count_if(is_purchase AND is_new)", "sum"),
+    "total_items": ("sum(if(is_purchase, units, 0))", "sum"),
     "unique_products": ("count_if(product IS NOT NULL AND is_new)", "sum"),
-    "first_purchase": ("min(if(NOT is_return, first_date, NULL))", "min"),
-    "last_purchase": ("max(if(NOT is_return, last_date, NULL))", "max"),
+    "first_purchase": ("min(if(is_purchase, first_date, NULL))", "min"),
+    "last_purchase": ("max(if(is_purchase, last_date, NULL))", "max"),
     "return_amount": ("sum(if(is_return, amount, 0D))", "sum"),
     "return_lines": ("sum(if(is_return, line_count, 0))", "sum"),
     "return_orders": ("count_if(is_return AND is_new)", "sum"),
     "last_date": ("max(last_date)", "max"),
 }
+COMBINED_TOTALS = {name: f"{combine}({name})" for name, (_, combine) in _TOTALS.items()}
 
 
 def order_ledger(lines: DataFrame) -> DataFrame:
     """A ledger of invoices only, for features that do not count products."""
-    orders = lines.groupBy("customer_id", "invoice_no").agg(*_line_measures())
-    return orders.withColumn("product", F.lit(None).cast("string"))
+    orders = aggregate(lines.groupBy("customer_id", "invoice_no"), **_LEDGER_MEASURES)
+    return orders.selectExpr("*", "string(NULL) AS product")
 
 
 def full_ledger(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A ledger of invoices (`product` is null) and bought products (`invoice_no` is null), in one scan."""
     owner = ["customer_id", *by]
-    return (
-        lines.withColumn("product", F.expr("if(is_return, NULL, stock_code)"))
-        .groupingSets([[*owner, "invoice_no"], [*owner, "product"]], *owner, "invoice_no", "product")
-        .agg(*_line_measures())
-        .where("invoice_no IS NOT NULL OR product IS NOT NULL")
-    )
-
-
-def customer_totals(ledger: DataFrame, by: Sequence[str] = (), is_new: Column | bool = True) -> DataFrame:
-    """Sum a ledger per customer. An invoice or product that is not new adds to sums but not to counts."""
-    return (
-        ledger.withColumns({"is_return": is_return(), "is_new": F.lit(is_new)})
-        .groupBy("customer_id", *by)
-        .agg(*(F.expr(f"{formula} AS {name}") for name, (formula, _) in _TOTALS.items()))
-    )
-
+    keyed = lines.selectExpr("*", "if(is_return, NULL, stock_code) AS product")
+    entries = keyed.groupingSets([[*owner, "invoice_no"], [*owner, "product"]], *owner, "invoice_no", "product")
+    return aggregate(entries, **_LEDGER_MEASURES).where("invoice_no IS NOT NULL OR product IS NOT NULL")
 
-def combined_totals() -> dict[str, Column]:
-    """The aggregates that combine several rows of totals into one."""
-    return {name: F.expr(f"{combine}({name})") for name, (_, combine) in _TOTALS.items()}
 
+def customer_totals(ledger: DataFrame, by: Sequence[str] = (), is_new: str = "true") -> DataFrame:
+    """Sum a ledger per customer. An invoice or product that fails `is_new` adds to sums but not to counts."""
+    marked = ledger.selectExpr("*", f"{IS_RETURN} AS is_return", f"NOT {IS_RETURN} AS is_purchase", f"{is_new} AS is_new")
+    return aggregate(marked.groupBy("customer_id", *by), **{name: total for name, (total, _) in _TOTALS.items()})
 
-def latest(totals: DataFrame, day: str) -> Column:
-    """The latest value of a date column in the whole table, from which recency counts back."""
-    return F.lit(totals.selectExpr(f"string(max({day}))").first()[0]).cast("date")
 
-
-def features_from_totals(totals: DataFrame, today: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """The 17 features of each customer with a purchase, heavy returners included."""
-    base = _purchase_features(totals, today).withColumn(
-        "customer_lifetime_days", F.expr("CAST(datediff(last_purchase, first_purchase) AS bigint)")
-    )
+def buyer_figures(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The 17 figures of each customer with a purchase, heavy returners included."""
     formulas = {
         "revenue_velocity": "gross_revenue / greatest(customer_lifetime_days, 1)",
         "items_velocity": f"total_items / (customer_lifetime_days + {ITEMS_SMOOTHING_DAYS})",
@@ -114,87 +106,79 @@ def features_from_totals(totals: DataFrame, today: Column, keep: Sequence[str] =
         "return_value_ratio": "if(gross_revenue > 0, least(return_value / gross_revenue, 1D), 0D)",
         "net_revenue": "gross_revenue - return_value",
     }
-    derived = base.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
-    return derived.select("customer_id", *CUSTOMER_FEATURES, *keep)
+    return _buyers(totals).selectExpr("*", *named(formulas)).selectExpr(*_figure_columns(CUSTOMER_FEATURES), *keep)
+
+
+def baseline_figures(totals: DataFrame) -> DataFrame:
+    """Revenue, last day, frequency and mean line amount of everyone, with returns counted like sales."""
+    revenue = money("purchase_amount + return_amount")
+    return totals.selectExpr(
+        "customer_id",
+        f"{revenue} AS gross_revenue",
+        "last_date AS last_day",
+        "purchase_orders + return_orders AS frequency",
+        f"{revenue} / (purchase_lines + return_lines) AS avg_ticket",
+    )
 
 
-def removal_rules() -> dict[str, Column]:
-    """The two conditions under which a customer counts as a heavy returner."""
-    return {"net": F.col("net_revenue") <= 0, "ratio": F.col("return_value_ratio") >= HEAVY_RETURN_RATIO}
+def latest_day(table: DataFrame, column: str = "last_day") -> str:
+    """The latest date in a column of a stored table, as a SQL literal."""
+    (day,) = table.selectExpr(f"unix_date(max({column}))").first()
+    return f"date_from_unix_date({day or 0})"
 
 
-def is_heavy_returner() -> Column:
-    """Whether either removal rule applies."""
-    rules = removal_rules()
-    return rules["net"] | rules["ratio"]
+def with_recency(figures: DataFrame, today: str | None = None) -> DataFrame:
+    """Replace `last_day` by `recency_days`: the days from it to `today`, or else to anyone's last day."""
+    recency = f"bigint(datediff({today or latest_day(figures)}, last_day)) AS recency_days"
+    return figures.selectExpr(*(recency if name == "last_day" else name for name in figures.columns))
 
 
 def buyer_features(lines: DataFrame) -> DataFrame:
     """The 17 features of everyone who bought something. Recency counts back from anyone's last purchase."""
-    totals = materialise(customer_totals(full_ledger(lines)))
-    return features_from_totals(totals, latest(totals, "last_purchase"))
+    return with_recency(materialise(buyer_figures(customer_totals(full_ledger(lines)))))
 
 
-def customer_features(lines: DataFrame) -> DataFrame:
-    """The 17 features of every buyer who is no heavy returner."""
-    return buyer_features(lines).where(~is_heavy_returner())
+def without_heavy_returners(buyers: DataFrame) -> DataFrame:
+    """The buyers to whom neither removal rule applies."""
+    return buyers.where(f"NOT {IS_HEAVY_RETURNER}")
 
 
-def rfm_from_totals(totals: DataFrame) -> DataFrame:
-    """Revenue, recency, frequency, mean line amount and last date, with returns counted like sales."""
-    revenue = money(F.expr("purchase_amount + return_amount"))
-    return totals.select(
-        "customer_id",
-        revenue.alias("gross_revenue"),
-        F.datediff(latest(totals, "last_date"), "last_date").cast("bigint").alias("recency_days"),
-        F.expr("purchase_orders + return_orders AS frequency"),
-        (revenue / F.expr("purchase_lines + return_lines")).alias("avg_ticket"),
-        "last_date",
-    )
+def customer_features(lines: DataFrame) -> DataFrame:
+    """The 17 features of every buyer who is no heavy returner."""
+    return without_heavy_returners(buyer_features(lines))
 
 
 def rfm_ticket_features(lines: DataFrame) -> DataFrame:
     """The baseline features with `avg_ticket` as the mean amount of a line."""
-    totals = materialise(customer_totals(order_ledger(lines)))
-    return rfm_from_totals(totals).select("customer_id", *RFM_TICKET_FEATURES)
+    return with_recency(materialise(baseline_figures(customer_totals(order_ledger(lines)))))
 
 
 def rfm_features(lines: DataFrame) -> DataFrame:
     """The baseline features. Returns are mixed in, so revenue may be negative."""
-    return rfm_ticket_features(lines).select("customer_id", *RFM_FEATURES)
+    return rfm_ticket_features(lines).drop("avg_ticket")
 
 
 def rfm_return_features(lines: DataFrame) -> DataFrame:
     """Eight features with purchases and returns kept apart. Neither return ratio is capped."""
-    totals = materialise(customer_totals(order_ledger(lines)))
-    ratios = {
-        "return_rate": F.expr("return_orders / frequency"),
-        "return_value_ratio": F.expr("if(gross_revenue = 0 OR return_value = 0, 0D, return_value / gross_revenue)"),
-    }
-    base = _purchase_features(totals, latest(totals, "last_purchase"))
-    return base.withColumns(ratios).select("customer_id", *RFM_RETURN_FEATURES)
-
-
-def _line_measures() -> list[Column]:
-    return [
-        F.expr("min(invoice_date) AS first_date"),
-        F.expr("max(invoice_date) AS last_date"),
-        F.expr("count(*) AS line_count"),
-        F.expr("sum(quantity) AS units"),
-        F.expr("sum(amount) AS amount"),
-    ]
-
-
-def _purchase_features(totals: DataFrame, today: Column) -> DataFrame:
-    return (
-        totals.where("purchase_orders > 0")
-        .withColumns(
-            {
-                "gross_revenue": money(F.col("purchase_amount")),
-                "recency_days": F.datediff(today, "last_purchase").cast("bigint"),
-                "frequency": F.col("purchase_orders"),
-                "return_value": money(F.abs("return_amount")),
-            }
-        )
-        .withColumn("avg_ticket", F.expr("gross_revenue / frequency"))
+    buyers = _buyers(customer_totals(order_ledger(lines))).selectExpr(
+        "*",
+        "return_orders / frequency AS return_rate",
+        "if(gross_revenue = 0 OR return_value = 0, 0D, return_value / gross_revenue) AS return_value_ratio",
     )
+    return with_recency(materialise(buyers.selectExpr(*_figure_columns(RFM_RETURN_FEATURES))))
+
+
+def _buyers(totals: DataFrame) -> DataFrame:
+    formulas = {
+        "gross_revenue": money("purchase_amount"),
+        "last_day": "last_purchase",
+        "frequency": "purchase_orders",
+        "avg_ticket": f"{money('purchase_amount')} / purchase_orders",
+        "customer_lifetime_days": "bigint(datediff(last_purchase, first_purchase))",
+        "return_value": money("abs(return_amount)"),
+    }
+    return totals.where("purchase_orders > 0").selectExpr("*", *named(formulas))
+
+
+def _figure_columns(features: Sequence[str]) -> list[str]:
+    return ["customer_id", *("last_day" if name == "recency_days" else name for name in features)]

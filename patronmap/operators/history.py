@@ -1,8 +1,9 @@
 """How customers' clusters change over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronmap.functions.rows import aggregate
 from patronmap.operators import features
 from patronmap.operators.scoring import SegmentModel
 from patronmap.workspace import materialise
@@ -33,37 +34,30 @@ def month_end_features(lines: DataFrame) -> DataFrame:
     """The customer features as of the end (`as_of`) of each month with a purchase, and `previous_as_of`.
 
     The lines are read once, into totals per customer and month, and those are accumulated. Two-digit
-    years allow 1,200 months, which bounds every window and the broadcast calendar.
+    years allow 1,200 months, which bounds every window and the calendar that every task gets.
     """
-    ledger = features.full_ledger(lines.withColumn("month_end", F.last_day("invoice_date")), by=["month_end"])
-    is_new = F.col("month_end") == F.min("month_end").over(Window.partitionBy(*features.LEDGER_KEY))
+    ledger = features.full_ledger(lines.selectExpr("*", "last_day(invoice_date) AS month_end"), by=["month_end"])
+    is_new = "month_end = min(month_end) OVER (PARTITION BY customer_id, invoice_no, product)"
     monthly = materialise(features.customer_totals(ledger, by=["month_end"], is_new=is_new))
-    calendar = (
-        monthly.where("purchase_lines > 0")
-        .groupBy(F.col("month_end").alias("as_of"))
-        .agg(F.max("last_purchase").alias("today"))
-        .withColumn("previous_as_of", F.lag("as_of").over(Window.orderBy("as_of")))
-    )
-    so_far = Window.partitionBy("customer_id").orderBy("month_end")
-    running = monthly.select(
+    calendar = aggregate(monthly.where("purchase_lines > 0").groupBy("month_end"), today="max(last_purchase)")
+    calendar = calendar.selectExpr("month_end AS as_of", "today", "lag(month_end) OVER (ORDER BY month_end) AS previous_as_of")
+    so_far = "OVER (PARTITION BY customer_id ORDER BY month_end)"
+    running = monthly.selectExpr(
         "customer_id",
         "month_end",
-        F.lead("month_end").over(so_far).alias("next_change"),
-        *(total.over(so_far).alias(name) for name, total in features.combined_totals().items()),
+        f"lead(month_end) {so_far} AS next_change",
+        *(f"{total} {so_far} AS {name}" for name, total in features.COMBINED_TOTALS.items()),
     )
-    in_force = "filter(month_ends, day -> day >= month_end AND (next_change IS NULL OR day < next_change))"
-    snapshots = (
-        running.withColumn("month_ends", calendar.agg(F.collect_list("as_of")).scalar())
-        .withColumn("as_of", F.explode(F.expr(in_force)))
-        .join(F.broadcast(calendar), "as_of")
+    is_in_force = "month.as_of >= month_end AND (next_change IS NULL OR month.as_of < next_change)"
+    snapshots = running.withColumn("months", calendar.selectExpr("collect_list(struct(*))").scalar()).selectExpr(
+        "* EXCEPT (months)", f"inline(filter(months, month -> {is_in_force}))"
     )
-    buyers = features.features_from_totals(snapshots, F.col("today"), keep=["as_of", "previous_as_of"])
-    return buyers.where(~features.is_heavy_returner())
+    figures = features.buyer_figures(snapshots, keep=calendar.columns)
+    return features.without_heavy_returners(features.with_recency(figures, today="today"))
 
 
 def month_end_clusters(lines: DataFrame, model: SegmentModel) -> DataFrame:
     """Each customer's `cluster` at each month's end, and `previous_cluster` if they had one the month before."""
-    by_month = Window.partitionBy("customer_id").orderBy("as_of")
-    was_there = F.lag("as_of").over(by_month) == F.col("previous_as_of")
-    labelled = model.transform(month_end_features(lines))
-    return labelled.withColumn("previous_cluster", F.when(was_there, F.lag("cluster").over(by_month)))
+    by_month = "OVER (PARTITION BY customer_id ORDER BY as_of)"
+    previous = f"if(lag(as_of) {by_month} = previous_as_of, lag(cluster) {by_month}, NULL)"
+    return model.transform(month_end_features(lines)).selectExpr("*", f"{previous} AS previous_cluster")

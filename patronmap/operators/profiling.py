@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from patronmap.functions.numbers import sample_kurtosis, sample_skew
+from patronmap.functions.numbers import double, sample_kurtosis, sample_skew
+from patronmap.functions.rows import aggregate, as_rows
 from patronmap.operators.quantiles import exact_quantiles
-from patronmap.operators.relational import as_rows, small_table, stack
+from patronmap.operators.relational import small_table, stack
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -21,52 +21,52 @@ def numeric_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 
 
-def column_profile(table: DataFrame, stages: Mapping[str, Column], dates: Sequence[str] = ()) -> DataFrame:
+def column_profile(table: DataFrame, stages: Mapping[str, str], dates: Sequence[str] = ()) -> DataFrame:
     """Rows, nulls and exact distinct values of each column, among the rows that meet each stage's condition.
 
     Null counts as a value. `dates` names the columns that hold dates, whatever their type. One scan
     counts the rows per value of every column.
     """
     names, numeric = table.columns, numeric_columns(table)
-    values = (
-        table.withColumns({f"in_{stage}": condition for stage, condition in stages.items()})
-        .groupingSets([[name] for name in names], *names)
-        .agg(*(F.count_if(f"in_{stage}").alias(f"{stage}_rows") for stage in stages))
+    staged = table.selectExpr("*", *(f"{condition} AS in_{stage}" for stage, condition in stages.items()))
+    values = aggregate(
+        staged.groupingSets([[name] for name in names], *names),
+        **{f"{stage}_rows": f"count_if(in_{stage})" for stage in stages},
     )
 
-    def figures(stage: str, name: str) -> dict[str, object]:
+    def figures(stage: str, name: str) -> dict[str, str]:
         # Every row was counted once for each column.
-        rows = f"coalesce(sum({stage}_rows), 0) DIV {len(names)}"
-        nulls = f"{rows} - coalesce(sum(if({name} IS NULL, 0, {stage}_rows)), 0)"
+        rows = f"nvl(sum({stage}_rows), 0) DIV {len(names)}"
+        nulls = f"{rows} - nvl(sum(if({name} IS NULL, 0, {stage}_rows)), 0)"
         return {
-            "stage": stage,
-            "column_name": name,
-            "kind": "date" if name in dates else "numeric" if name in numeric else "categorical",
-            "row_count": F.expr(rows),
-            "null_count": F.expr(nulls),
-            "distinct_values": F.expr(f"count_if({name} IS NOT NULL AND {stage}_rows > 0) + least({nulls}, 1)"),
+            "stage": f"'{stage}'",
+            "column_name": f"'{name}'",
+            "kind": "'date'" if name in dates else "'numeric'" if name in numeric else "'categorical'",
+            "row_count": rows,
+            "null_count": nulls,
+            "distinct_values": f"count_if({name} IS NOT NULL AND {stage}_rows > 0) + least({nulls}, 1)",
         }
 
-    return values.select(as_rows([figures(stage, name) for stage in stages for name in names]))
+    return values.selectExpr(as_rows([figures(stage, name) for stage in stages for name in names]))
 
 
 def describe(table: DataFrame, names: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """One row per named column (`feature`) with its count, range, moments and exact named quantiles."""
-    values, value = stack(table, names), F.col("value")
-    moments = values.groupBy("feature").agg(
-        F.count(value).alias("count"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-        F.avg(value).alias("mean"),
-        F.stddev_pop(value).alias("population_std"),
-        F.stddev_samp(value).alias("sample_std"),
-        sample_skew(value).alias("skew"),
-        sample_kurtosis(value).alias("kurtosis"),
+    values = stack(table, names)
+    moments = aggregate(
+        values.groupBy("feature"),
+        count="count(value)",
+        min="min(value)",
+        max="max(value)",
+        mean="avg(value)",
+        population_std="stddev_pop(value)",
+        sample_std="stddev_samp(value)",
+        skew=sample_skew("value"),
+        kurtosis=sample_kurtosis("value"),
     )
-    cuts = (
-        exact_quantiles(values, ["feature"], list(quantiles.values()))
-        .groupBy("feature")
-        .agg(*(F.max(F.when(F.col("quantile") == q, value)).alias(name) for name, q in quantiles.items()))
+    cuts = aggregate(
+        exact_quantiles(values, ["feature"], list(quantiles.values())).groupBy("feature"),
+        **{name: f"max(value) FILTER (WHERE quantile = {double(q)})" for name, q in quantiles.items()},
     )
     features = small_table(table.sparkSession, [[name] for name in names], "feature string")
     return features.join(moments, "feature", "left").join(cuts, "feature", "left").fillna({"count": 0})
@@ -76,31 +76,28 @@ def sketch_columns(table: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Per column, in one scan and fixed memory: non-null values, estimated distinct values and quartiles."""
     numeric = numeric_columns(table)
 
-    def figures(name: str) -> dict[str, object]:
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        quartiles = F.lit(None).cast("array<double>")
-        if name in numeric:
-            quartiles = _sketch_quantiles(name, QUARTILES, rank_error)
+    def figures(name: str) -> dict[str, str]:
+        sketch = f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {DISTINCT_SKETCH_BITS})"
+        quartiles = _sketch_quantiles(name, QUARTILES, rank_error)
         return {
-            "column_name": name,
-            "non_null": F.count(name),
-            "distinct_values": F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)),
-            **{label: quartiles[index] for index, label in enumerate(QUARTILES)},
+            "column_name": f"'{name}'",
+            "non_null": f"count({name})",
+            "distinct_values": f"hll_sketch_estimate({sketch})",
+            **(quartiles if name in numeric else dict.fromkeys(quartiles, "double(NULL)")),
         }
 
-    return table.select(as_rows([figures(name) for name in table.columns]))
+    return table.selectExpr(as_rows([figures(name) for name in table.columns]))
 
 
 def sketch_cluster_quantiles(
     customers: DataFrame, names: Sequence[str], quantiles: Mapping[str, float], rank_error: float = 0.002
 ) -> DataFrame:
     """Estimated named quantiles of each feature in each cluster, in one pass."""
-    sketches = stack(customers, names, keep=["cluster"]).groupBy("cluster", "feature")
-    cuts = _sketch_quantiles("value", quantiles, rank_error)
-    return sketches.agg(
-        F.count("*").alias("customers"), *(cuts[index].alias(label) for index, label in enumerate(quantiles))
-    )
+    groups = stack(customers, names, keep=["cluster"]).groupBy("cluster", "feature")
+    return aggregate(groups, customers="count(*)", **_sketch_quantiles("value", quantiles, rank_error))
 
 
-def _sketch_quantiles(name: str, quantiles: Mapping[str, float], rank_error: float) -> Column:
-    return F.percentile_approx(F.col(name).cast("double"), list(quantiles.values()), round(1 / rank_error))
+def _sketch_quantiles(name: str, quantiles: Mapping[str, float], rank_error: float) -> dict[str, str]:
+    wanted = ", ".join(map(double, quantiles.values()))
+    sketch = f"percentile_approx(double({name}), array({wanted}), {round(1 / rank_error)})"
+    return {label: f"{sketch}[{index}]" for index, label in enumerate(quantiles)}

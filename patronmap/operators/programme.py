@@ -3,11 +3,13 @@
 The input is a table of customer features with `segment` and `is_champion`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronmap.functions.numbers import double
+from patronmap.functions.rows import as_rows
 from patronmap.operators.quantiles import exact_quantiles
-from patronmap.operators.relational import as_rows, small_table, stack
+from patronmap.operators.relational import small_table, stack
 
 # How the member list says yes and no.
 MEMBER_LABELS = ("Sim", "Não")
@@ -53,11 +55,11 @@ def with_expected_revenue(customers: DataFrame) -> DataFrame:
 
     Someone who bought on a single day has their whole revenue as a daily pace; that is not capped.
     """
-    projected = F.col("revenue_velocity") * PROJECTION_DAYS
-    weight = F.exp(-F.col("recency_days") / RECENCY_DECAY_DAYS)
-    return customers.withColumns(
-        {"expected_revenue_30d": projected, "recency_weight": weight, "expected_revenue_30d_adj": projected * weight}
-    )
+    return customers.selectExpr(
+        "*",
+        f"revenue_velocity * {PROJECTION_DAYS} AS expected_revenue_30d",
+        f"exp(-recency_days / {RECENCY_DECAY_DAYS}) AS recency_weight",
+    ).selectExpr("*", "expected_revenue_30d * recency_weight AS expected_revenue_30d_adj")
 
 
 def key_figures(customers: DataFrame) -> DataFrame:
@@ -102,16 +104,15 @@ def review_membership(current: DataFrame, customers: DataFrame) -> DataFrame:
     """Test everyone's `current` features against each threshold that the champions of `customers` set."""
     thresholds = {(row.rule, row.feature): row.threshold for row in membership_thresholds(customers).collect()}
 
-    def passes(rule: str, feature: str, comparison: str) -> Column:
-        value = F.round(feature, THRESHOLD_DECIMALS)
-        threshold = F.round(F.lit(thresholds[rule, feature]).cast("double"), THRESHOLD_DECIMALS)
-        return (value > threshold if comparison == ">" else value < threshold).alias(f"{rule}_{feature}")
+    def passes(rule: str, feature: str, comparison: str) -> str:
+        threshold = "double(NULL)" if thresholds[rule, feature] is None else double(thresholds[rule, feature])
+        return f"round({feature}, {THRESHOLD_DECIMALS}) {comparison} round({threshold}, {THRESHOLD_DECIMALS})"
 
     champions = customers.where("is_champion").select("customer_id", "is_champion")
-    return current.join(champions, "customer_id", "left").select(
+    return current.join(champions, "customer_id", "left").selectExpr(
         "customer_id",
-        F.isnotnull("is_champion").alias("is_champion"),
-        *(passes(rule, feature, comparison) for rule, feature, comparison, _ in MEMBERSHIP_RULES),
+        "is_champion IS NOT NULL AS is_champion",
+        *(f"{passes(rule, feature, sign)} AS {rule}_{feature}" for rule, feature, sign, _ in MEMBERSHIP_RULES),
     )
 
 
@@ -121,19 +122,14 @@ def champions_vs_others(customers: DataFrame) -> DataFrame:
     For recency the ratio is turned around, so that it too says how many times ahead the champions are.
     """
 
-    def compared(feature: str) -> dict[str, object]:
+    def compared(feature: str) -> dict[str, str]:
         champions, others = f"champion_{feature}", f"others_{feature}"
         ratio = f"try_divide({champions}, {others})"
         if feature == "recency_days":
             ratio = f"{others} / if({champions} < 1, 1D, {champions})"
-        return {
-            "feature": feature,
-            "champion_mean": F.col(champions),
-            "others_mean": F.col(others),
-            "ratio": F.expr(ratio),
-        }
+        return {"feature": f"'{feature}'", "champion_mean": champions, "others_mean": others, "ratio": ratio}
 
-    return _group_figures(customers).select(as_rows([compared(feature) for feature in COMPARED_FEATURES]))
+    return _group_figures(customers).selectExpr(as_rows([compared(feature) for feature in COMPARED_FEATURES]))
 
 
 def hypothesis_verdicts(customers: DataFrame) -> DataFrame:
@@ -144,11 +140,11 @@ def hypothesis_verdicts(customers: DataFrame) -> DataFrame:
     spend faster (H6) and return less (H7).
     """
 
-    def claim(name: str, a: str, b: str, rule: str, otherwise: str = "Not Confirmed") -> dict[str, object]:
+    def claim(name: str, a: str, b: str, rule: str, otherwise: str = "Not Confirmed") -> dict[str, str]:
         verdict = f"if({rule.format(a=a, b=b)}, 'Confirmed', '{otherwise}')"
         figures = {"value_a": f"double({a})", "value_b": f"double({b})", "verdict": verdict}
-        guarded = {column: F.expr(f"if(has_both_groups, {value}, NULL)") for column, value in figures.items()}
-        return {"hypothesis": name, **guarded}
+        guarded = {column: f"if(has_both_groups, {value}, NULL)" for column, value in figures.items()}
+        return {"hypothesis": f"'{name}'", **guarded}
 
     def means(feature: str) -> tuple[str, str]:
         return f"champion_{feature}", f"others_{feature}"
@@ -169,7 +165,7 @@ def hypothesis_verdicts(customers: DataFrame) -> DataFrame:
         claim("H6", *means("revenue_velocity"), "{a} > {b}"),
         claim("H7", *means("return_rate"), "{a} < {b}"),
     ]
-    return _group_figures(customers).select(as_rows(claims))
+    return _group_figures(customers).selectExpr(as_rows(claims))
 
 
 def report_tables(customers: DataFrame) -> dict[str, DataFrame]:

@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from patronmap.operators.relational import as_rows, join_lookup
+from patronmap.functions.numbers import double
+from patronmap.functions.rows import aggregate, as_rows
+from patronmap.operators.relational import join_lookup, with_position
 from patronmap.workspace import materialise
 
 SKETCH_ACCURACY = 10_000
 
+# The most values of a bracket that one task sorts.
+VALUES_PER_TASK = 1_000_000
+
 
 def exact_quantiles(
     values: DataFrame, by: Sequence[str], quantiles: Sequence[float], accuracy: int = SKETCH_ACCURACY
@@ -21,38 +25,37 @@ def exact_quantiles(
     counts what lies on either side of the bracket and sorts only the distinct values inside it.
     """
     values = values.where("value IS NOT NULL")
-    key = [*by, "quantile"]
-    # A wanted rank is at most one step outside the bracket, so each side needs only its innermost value.
-    steps = (
-        join_lookup(values, materialise(_brackets(values, by, quantiles, accuracy)), by)
-        .withColumn("side", F.expr("CASE WHEN value < low THEN -1 WHEN value > high THEN 1 ELSE 0 END"))
-        .groupBy(*key, "place", "side", F.expr("if(side = 0, value, NULL)"))
-        .agg(F.expr("if(side < 0, max(value), min(value)) AS value"), F.expr("count(*) AS copies"))
-        .withColumn("covered", F.sum("copies").over(Window.partitionBy(*key).orderBy("value")))
+    key = [*by, "quantile", "place"]
+    brackets = materialise(_brackets(values, by, quantiles, accuracy))
+    sided = join_lookup(values, brackets, by).selectExpr(
+        "*", "value < low AS is_below", "if(value BETWEEN low AND high, value, NULL) AS inside"
     )
-    return (
-        steps.groupBy(*key, "place")
-        .agg(
-            F.expr("min(value) FILTER (WHERE covered > floor(place)) AS below"),
-            F.expr("min(value) FILTER (WHERE covered > ceil(place)) AS above"),
-        )
-        .selectExpr(*key, "below + (above - below) * (place - floor(place)) AS value")
+    # A wanted rank is at most one step outside the bracket, so each side needs only its innermost value.
+    steps = aggregate(
+        sided.groupBy(*key, "is_below", "inside"), value="if(is_below, max(value), min(value))", copies="count(*)"
     )
+    if brackets.where(f"most_inside > {VALUES_PER_TASK}").isEmpty():
+        covering = steps.selectExpr("*", f"sum(copies) OVER (PARTITION BY {', '.join(key)} ORDER BY value) AS covered")
+    else:
+        covering = with_position(steps, ["value"], key, weight="copies").selectExpr("*", "position + copies AS covered")
+    return aggregate(
+        covering.groupBy(*key),
+        below="min(value) FILTER (WHERE covered > floor(place))",
+        above="min(value) FILTER (WHERE covered > ceil(place))",
+    ).selectExpr(*by, "quantile", "below + (above - below) * (place - floor(place)) AS value")
 
 
 def _brackets(values: DataFrame, by: Sequence[str], quantiles: Sequence[float], accuracy: int) -> DataFrame:
     margin = 3 / accuracy
-    edges = [min(max(q + shift, 0.0), 1.0) for q in quantiles for shift in (-margin, margin)]
-    sketched = values.groupBy(*by).agg(
-        F.count("*").alias("n"), F.percentile_approx("value", edges, accuracy).alias("edges")
-    )
+    edges = ", ".join(double(min(max(q + shift, 0), 1)) for q in quantiles for shift in (-margin, margin))
+    sketched = aggregate(values.groupBy(*by), n="count(*)", edges=f"percentile_approx(value, array({edges}), {accuracy})")
     brackets = [
         {
-            "quantile": float(q),
-            "place": (F.col("n") - 1) * float(q),
-            "low": F.col("edges")[2 * index],
-            "high": F.col("edges")[2 * index + 1],
+            "quantile": double(q),
+            "place": f"(n - 1) * {double(q)}",
+            "low": f"edges[{2 * index}]",
+            "high": f"edges[{2 * index + 1}]",
         }
         for index, q in enumerate(quantiles)
     ]
-    return sketched.select(*by, as_rows(brackets))
+    return sketched.selectExpr(*by, f"n * {double(2 * (margin + 1 / accuracy))} AS most_inside", as_rows(brackets))

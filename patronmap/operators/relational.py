@@ -1,63 +1,72 @@
 """Joins, numbering and reshaping that stay spread out when one key holds much of the data."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from patronmap.functions.rows import aggregate, as_rows
 from patronmap.workspace import materialise
 
-# Lookup rows are a few numbers wide, so this many take some tens of megabytes.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 * 2**20
 
 # A key with more rows than this is split. A sample in which such a key shows 100 times finds them.
 ROWS_PER_SALT = 1_000_000
 SAMPLED_PER_SALT = 100
 
 
+def is_broadcastable(stored: DataFrame) -> bool:
+    """Measure a stored table, and say whether it is small enough to send to every executor."""
+    row_bytes = " + ".join(["16L", *(_bytes(field.name, field.dataType) for field in stored.schema)])
+    return stored.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count a stored table, and mark it for broadcast if that is safe."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    """Mark a stored table for broadcast if that is safe."""
+    return F.broadcast(stored) if is_broadcastable(stored) else stored
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, whose keys may be hot, to a stored `lookup` that has few rows per key.
 
-    The lookup is counted and broadcast if it is small. Otherwise each hot key's rows are spread over
-    as many salts as they need, and the lookup's rows for that key are repeated under each.
+    The lookup is broadcast if it is small. Otherwise each hot key's rows are spread over as many
+    salts as they need, and the lookup's rows for that key are repeated under each.
     """
     on = list(on)
-    if lookup.count() <= BROADCAST_ROWS:
+    if is_broadcastable(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    sampled = rows.sample(SAMPLED_PER_SALT / ROWS_PER_SALT, seed=0).groupBy(on).count()
-    hot = materialise(sampled.selectExpr(*on, f"int(ceil(count / {SAMPLED_PER_SALT})) AS salts").where("salts > 1"))
-    salts = F.coalesce("salts", F.lit(1))
-    salted = rows.join(broadcast_if_small(hot), on, "left").withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = lookup.join(hot, on, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("salts").join(repeated.drop("salts").hint("merge"), [*on, "salt"], how).drop("salt")
+    sampled = rows.sample(SAMPLED_PER_SALT / ROWS_PER_SALT, seed=0)
+    hot = materialise(aggregate(sampled.groupBy(on), salts=f"ceil(count(*) / {SAMPLED_PER_SALT})").where("salts > 1"))
+    salted = rows.join(broadcast_if_small(hot), on, "left").selectExpr(
+        *rows.columns, "pmod(hash(*), nvl(salts, 1)) AS salt"
+    )
+    repeated = lookup.join(hot, on, "left").selectExpr(
+        *lookup.columns, "explode(sequence(0L, nvl(salts, 1) - 1)) AS salt"
+    )
+    return salted.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
-    """Add `position`, counting from 0 in `order` within each group, however large the group.
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), weight: str = "1"
+) -> DataFrame:
+    """Add `position`: how many rows of the group come earlier in `order`, each counting `weight` times.
 
-    The rows are cut into sorted ranges. Each range numbers its own rows and starts where the ranges
-    before it end.
+    A group may be of any size. The rows are cut into sorted ranges; each range numbers its own rows
+    and starts where the ranges before it end.
     """
-    ranges = materialise(rows.repartitionByRange(*within, *order).withColumn("range_no", F.spark_partition_id()))
-    earlier = Window.partitionBy(*within).orderBy("range_no")
-    starts = (
-        ranges.groupBy(*within, "range_no")
-        .count()
-        .select(*within, "range_no", (F.sum("count").over(earlier) - F.col("count")).alias("start"))
-    )
-    place = F.row_number().over(Window.partitionBy(*within, "range_no").orderBy(*order)) - 1
-    return (
-        ranges.withColumn("place", place)
-        .join(starts, [*within, "range_no"])
-        .select(*rows.columns, F.expr("start + place").alias("position"))
-    )
+    ranges = materialise(rows.repartitionByRange(*within, *order).selectExpr("*", "spark_partition_id() AS range_no"))
+
+    def sum_before(value: str, group: Sequence[str], ordering: Sequence[Column | str]) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.expr(f"sum({value})").over(earlier), F.lit(0))
+
+    key = [*within, "range_no"]
+    sizes = aggregate(ranges.groupBy(key), size=f"sum({weight})")
+    starts = sizes.select(*key, sum_before("size", within, ["range_no"]).alias("range_start"))
+    numbered = ranges.withColumn("range_place", sum_before(weight, key, order))
+    return numbered.join(starts, key).selectExpr(*rows.columns, "range_start + range_place AS position")
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -68,15 +77,7 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> Da
 
 def stack(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The named numeric columns in long form: `keep`, `feature` and `value`."""
-    doubles = rows.selectExpr(*keep, *(f"CAST({name} AS double) AS {name}" for name in names))
-    return doubles.unpivot(list(keep), list(names), "feature", "value")
-
-
-def as_rows(records: Sequence[Mapping[str, object]]) -> Column:
-    """A generator that turns each input row into one row per record of columns or plain values."""
-    return F.inline(
-        F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in records))
-    )
+    return rows.selectExpr(*keep, as_rows([{"feature": f"'{name}'", "value": f"double({name})"} for name in names]))
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -84,3 +85,12 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields)
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    """An expression for about how many bytes Spark holds a value in."""
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes(f"{value}.{field.name}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"nvl(aggregate({value}, 24L, (total, item) -> total + {_bytes('item', kind.elementType)}), 8)"
+    return f"8 + nvl(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType) else "8"

@@ -4,8 +4,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
+
+from patronmap.functions.numbers import double
+from patronmap.functions.rows import named
 
 
 def all_finite(numbers: Sequence[float | None]) -> bool:
@@ -37,16 +39,24 @@ class Scaler:
         known = dict(zip(self.features, zip(self.shifts, self.scales)))
         return Scaler(features, *zip(*(known.get(name, (0.0, 1.0)) for name in features)))
 
-    def columns(self) -> list[Column]:
+    def formulas(self) -> list[str]:
         """The scaled value of each feature."""
         return [
-            (F.col(name) - float(shift)) / float(scale)
+            f"({name} - {double(shift)}) / {double(scale)}"
             for name, shift, scale in zip(self.features, self.shifts, self.scales)
         ]
 
     def transform(self, table: DataFrame, prefix: str = "") -> DataFrame:
         """Scale the features in place or, given a prefix, into new columns."""
-        return table.withColumns({prefix + name: value for name, value in zip(self.features, self.columns())})
+        self.require_features(table)
+        scaled = {prefix + name: formula for name, formula in zip(self.features, self.formulas())}
+        return table.selectExpr(*named({**{name: name for name in table.columns}, **scaled}))
+
+    def require_features(self, table: DataFrame) -> None:
+        """Raise an error unless every feature is a column of the table."""
+        unknown = [name for name in self.features if name not in table.columns]
+        if unknown:
+            raise ValueError(f"The model needs features that the table lacks: {', '.join(unknown)}")
 
 
 def fit_standard(table: DataFrame, features: Sequence[str]) -> Scaler:

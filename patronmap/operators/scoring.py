@@ -6,9 +6,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from patronmap.functions.arrays import matrix, row_lists, squared_distances
+from patronmap.functions.numbers import double
+from patronmap.functions.rows import named
 from patronmap.operators.scaling import Scaler, all_finite
 
 
@@ -30,20 +31,19 @@ class SegmentModel:
         return cls(Scaler.identity(features), centroids.tolist())
 
     def transform(self, customers: DataFrame) -> DataFrame:
-        """Add `cluster`: the nearest centroid by Euclidean distance, the lowest on a tie."""
-        unknown = [name for name in self.scaler.features if name not in customers.columns]
-        if unknown:
-            raise ValueError(f"The model needs features that the table lacks: {', '.join(unknown)}")
-        scaled = {f"scaled_{axis}": value for axis, value in enumerate(self.scaler.columns())}
+        """Add `cluster`: the nearest centroid by Euclidean distance, the lowest on a tie; -1 for a null feature."""
+        self.scaler.require_features(customers)
+        scaled = {f"scaled_{axis}": formula for axis, formula in enumerate(self.scaler.formulas())}
 
         def squared_distance(centroid: Sequence[float]) -> str:
-            gaps = (f"({name} - {float(value)!r}D)" for name, value in zip(scaled, centroid))
+            gaps = (f"({name} - {double(value)})" for name, value in zip(scaled, centroid))
             return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
+        # Were `cluster` nullable, a join on it would push a copy of the whole formula down as a null check.
         return (
-            customers.withColumns(scaled)
-            .withColumn("squares", F.expr(f"array({', '.join(map(squared_distance, self.centroids))})"))
-            .withColumn("cluster", F.expr("int(array_position(squares, array_min(squares)) - 1)"))
+            customers.selectExpr("*", *named(scaled))
+            .selectExpr("*", f"array({', '.join(map(squared_distance, self.centroids))}) AS squares")
+            .selectExpr("*", "int(coalesce(array_position(squares, array_min(squares)), 0) - 1) AS cluster")
             .drop("squares", *scaled)
         )
 

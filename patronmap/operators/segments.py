@@ -8,12 +8,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from patronmap.functions.numbers import comparable, two_decimals
+from patronmap.functions.numbers import comparable, double, two_decimals
+from patronmap.functions.rows import aggregate, as_rows, named
 from patronmap.operators.quantiles import exact_quantiles
-from patronmap.operators.relational import as_rows, join_lookup
+from patronmap.operators.relational import join_lookup
 from patronmap.operators.scaling import fit_min_max
 from patronmap.workspace import materialise
 
@@ -55,21 +55,20 @@ MIDDLE_TIER_SCORE = 0.5
 
 def rounded_profile(customers: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per cluster, to two decimals: size, revenue, the `avg_` of each feature and the revenue share."""
-    means = {name if name.startswith("avg_") else f"avg_{name}": F.avg(name) for name in features}
-    revenue = F.col("total_gross_revenue")
-    profile = customers.groupBy("cluster").agg(
-        F.count("*").alias("customer_count"),
-        F.sum("gross_revenue").alias("total_gross_revenue"),
-        *(two_decimals(mean).alias(name) for name, mean in means.items()),
-    )
-    return profile.withColumns(
-        {"total_gross_revenue": two_decimals(revenue), "perc_revenue": two_decimals(_percentage(revenue))}
+    means = {f"avg_{name.removeprefix('avg_')}": two_decimals(f"avg({name})") for name in features}
+    profile = aggregate(customers.groupBy("cluster"), customer_count="count(*)", revenue="sum(gross_revenue)", **means)
+    return profile.selectExpr(
+        "cluster",
+        "customer_count",
+        f"{two_decimals('revenue')} AS total_gross_revenue",
+        *means,
+        f"{two_decimals(_percentage('revenue'))} AS perc_revenue",
     )
 
 
 def order_by_revenue(profile: DataFrame) -> DataFrame:
     """Add each cluster's `position` by total revenue, the highest first."""
-    return profile.withColumn("position", _position(F.col("total_gross_revenue")))
+    return _with_position(profile, "total_gross_revenue")
 
 
 def score_clusters(profile: DataFrame, terms: Mapping[str, Term]) -> DataFrame:
@@ -78,53 +77,43 @@ def score_clusters(profile: DataFrame, terms: Mapping[str, Term]) -> DataFrame:
     A metric that is equal in all clusters says nothing about them and adds 0.
     """
 
-    def weighted(metric: str, term: Term) -> Column:
-        low, high = _across(F.min(metric)), _across(F.max(metric))
-        normalised = F.try_divide(F.col(metric) - low, high - low)
-        return F.coalesce(term.weight * (1 - normalised if term.lower_is_better else normalised), F.lit(0.0))
+    def weighted(metric: str, term: Term) -> str:
+        normalised = f"try_divide({metric} - min({metric}) OVER (), max({metric}) OVER () - min({metric}) OVER ())"
+        merit = f"(1 - {normalised})" if term.lower_is_better else normalised
+        return f"nvl({double(term.weight)} * {merit}, 0D)"
 
-    return (
-        profile.withColumn("score", sum(weighted(metric, term) for metric, term in terms.items()))
-        .withColumn("position", _position(comparable(F.col("score"))))
-        .withColumn("candidate", F.get(F.lit(list(CANDIDATE_NAMES)), F.col("position")))
-    )
+    scored = profile.selectExpr("*", f"{' + '.join(weighted(*item) for item in terms.items())} AS score")
+    candidate = _pick(CANDIDATE_NAMES, "position")
+    return _with_position(scored, comparable("score")).selectExpr("*", f"{candidate} AS candidate")
 
 
 def value_profile(customers: DataFrame) -> DataFrame:
     """Per cluster, unrounded: size, revenue, the median ticket, mean behaviour and shares of the base."""
-    tickets = customers.selectExpr("cluster", "avg_ticket AS value")
-    medians = exact_quantiles(tickets, ["cluster"], [0.5]).selectExpr("cluster", "value AS avg_ticket")
+    medians = exact_quantiles(customers.selectExpr("cluster", "avg_ticket AS value"), ["cluster"], [0.5])
     means = {
-        "avg_recency_days": "recency_days",
-        "avg_frequency": "frequency",
-        "avg_unique_products": "unique_products",
-        "return_rate": "return_rate",
-        "revenue_velocity": "revenue_velocity",
+        "avg_recency_days": "avg(recency_days)",
+        "avg_frequency": "avg(frequency)",
+        "avg_unique_products": "avg(unique_products)",
+        "return_rate": "avg(return_rate)",
+        "revenue_velocity": "avg(revenue_velocity)",
     }
-    totals = customers.groupBy("cluster").agg(
-        F.count("*").alias("customer_count"),
-        F.sum("gross_revenue").alias("total_gross_revenue"),
-        *(F.avg(feature).alias(name) for name, feature in means.items()),
-    )
-    return totals.join(medians, "cluster").select(
+    totals = aggregate(customers.groupBy("cluster"), customer_count="count(*)", revenue="sum(gross_revenue)", **means)
+    return totals.join(medians, "cluster").selectExpr(
         "cluster",
         "customer_count",
-        "total_gross_revenue",
-        "avg_ticket",
+        "revenue AS total_gross_revenue",
+        "value AS avg_ticket",
         *means,
-        _percentage(F.col("customer_count")).alias("perc_customers"),
-        F.expr("total_gross_revenue / customer_count AS revenue_per_customer"),
-        _percentage(F.col("total_gross_revenue")).alias("perc_revenue"),
+        f"{_percentage('customer_count')} AS perc_customers",
+        "revenue / customer_count AS revenue_per_customer",
+        f"{_percentage('revenue')} AS perc_revenue",
     )
 
 
 def metric_weights(profile: DataFrame) -> DataFrame:
     """Each value metric's coefficient of variation across clusters, and its share of their sum."""
-    variation = profile.agg(
-        *(F.try_divide(F.stddev_samp(metric), F.avg(metric)).alias(f"cv_{metric}") for metric in VALUE_METRICS)
-    )
-    rows = [{"metric": metric, "cv": F.col(f"cv_{metric}"), "weight": _weight(metric)} for metric in VALUE_METRICS]
-    return variation.select(as_rows(rows))
+    rows = [{"metric": f"'{metric}'", "cv": f"cv_{metric}", "weight": _weight(metric)} for metric in VALUE_METRICS]
+    return profile.selectExpr(*_variations()).selectExpr(as_rows(rows))
 
 
 def rank_segments(profile: DataFrame) -> DataFrame:
@@ -132,45 +121,36 @@ def rank_segments(profile: DataFrame) -> DataFrame:
 
     A metric weighs the more, the more it varies between clusters; see `metric_weights`.
     """
-    variation = {
-        f"cv_{metric}": F.try_divide(_across(F.stddev_samp(metric)), _across(F.avg(metric)))
-        for metric in VALUE_METRICS
-    }
     ranks = {f"rank_{metric}": percentile_rank(metric) for metric in VALUE_METRICS}
-    ranks["rank_avg_recency_days"] = 1 - ranks["rank_avg_recency_days"]
-    score = sum(F.col(f"rank_{metric}") * F.coalesce(_weight(metric), F.lit(0.0)) for metric in VALUE_METRICS)
-    segment = F.get(F.lit(list(SEGMENT_NAMES)), F.least("position", F.lit(len(SEGMENT_NAMES) - 1)))
-    return (
-        profile.withColumns({**variation, **ranks})
-        .withColumn("score", score)
-        .withColumn("position", _position(comparable(F.col("score"))))
-        .withColumn("segment", segment)
-        .drop(*variation)
-    )
+    ranks["rank_avg_recency_days"] = f"1 - {percentile_rank('avg_recency_days')}"
+    score = " + ".join(f"rank_{metric} * nvl({_weight(metric)}, 0D)" for metric in VALUE_METRICS)
+    ranked = profile.selectExpr("*", *_variations("OVER ()"), *named(ranks))
+    scored = ranked.selectExpr(*profile.columns, *ranks, f"{score} AS score")
+    segment = _pick(SEGMENT_NAMES, f"least(position, {len(SEGMENT_NAMES) - 1})")
+    return _with_position(scored, comparable("score")).selectExpr("*", f"{segment} AS segment")
 
 
-def percentile_rank(metric: str) -> Column:
+def percentile_rank(metric: str) -> str:
     """The ascending rank from 1, ties sharing their mean rank, divided by the number of rows."""
-    ascending = Window.orderBy(metric)
-    first_tied, last_tied = F.rank().over(ascending), F.count("*").over(ascending)
-    return (first_tied + last_tied) / 2 / _across(F.count("*"))
+    first_tied, last_tied = f"rank() OVER (ORDER BY {metric})", f"count(*) OVER (ORDER BY {metric})"
+    return f"(({first_tied} + {last_tied}) / 2 / count(*) OVER ())"
 
 
 def with_segments(customers: DataFrame, ranking: DataFrame) -> DataFrame:
     """Add the `score` and `segment` of each customer's cluster, and whether it is the best one."""
-    named = materialise(ranking.selectExpr("cluster", "score", "segment", "position = 0 AS is_champion"))
-    return join_lookup(customers, named, ["cluster"]).select(*customers.columns, "score", "segment", "is_champion")
+    standing = materialise(ranking.selectExpr("cluster", "score", "segment", "position = 0 AS is_champion"))
+    return join_lookup(customers, standing, ["cluster"]).selectExpr(*customers.columns, *standing.columns[1:])
 
 
 def segment_overview(ranking: DataFrame) -> DataFrame:
     """Ranked segments with a display name, a tier and the grand totals."""
-    score = comparable(F.col("score"))
-    tier = F.when(score >= HIGH_TIER_SCORE, "high").when(score >= MIDDLE_TIER_SCORE, "middle").otherwise("low")
-    return ranking.select(
+    score = comparable("score")
+    return ranking.selectExpr(
         "cluster",
-        F.expr("if(cluster = -1, 'Outliers', string(cluster)) AS cluster_name"),
+        "if(cluster = -1, 'Outliers', string(cluster)) AS cluster_name",
         "segment",
-        tier.alias("tier"),
+        f"""CASE WHEN {score} >= {HIGH_TIER_SCORE} THEN 'high' WHEN {score} >= {MIDDLE_TIER_SCORE} THEN 'middle'
+            ELSE 'low' END AS tier""",
         "score",
         "customer_count",
         "perc_customers",
@@ -180,40 +160,41 @@ def segment_overview(ranking: DataFrame) -> DataFrame:
         "avg_recency_days",
         "avg_frequency",
         "avg_unique_products",
-        _across(F.sum("customer_count")).alias("all_customers"),
-        _across(F.sum("total_gross_revenue")).alias("all_revenue"),
+        "sum(customer_count) OVER () AS all_customers",
+        "sum(total_gross_revenue) OVER () AS all_revenue",
     )
 
 
 def pair_density(customers: DataFrame, features: Sequence[str], bins: int = 20) -> DataFrame:
     """Customers per cluster and grid cell for each pair of features: a pair plot of any size."""
     extent = fit_min_max(customers, features)
-    binned = customers.select(
-        "cluster",
-        *(
-            F.least(F.floor(bins * (F.col(name) - low) / width), F.lit(bins - 1)).cast("int").alias(name)
-            for name, low, width in zip(features, extent.shifts, extent.scales)
-        ),
-    )
-    cells = [
-        {"feature_x": x, "feature_y": y, "cluster": F.col("cluster"), "bin_x": F.col(x), "bin_y": F.col(y)}
+    binned = {
+        name: f"int(least(floor({bins} * ({name} - {double(low)}) / {double(width)}), {bins - 1}))"
+        for name, low, width in zip(features, extent.shifts, extent.scales)
+    }
+    pairs = [
+        {"feature_x": f"'{x}'", "feature_y": f"'{y}'", "cluster": "cluster", "bin_x": x, "bin_y": y}
         for x, y in combinations(features, 2)
     ]
-    return binned.select(as_rows(cells)).groupBy(*cells[0]).agg(F.count("*").alias("customer_count"))
+    cells = customers.selectExpr("cluster", *named(binned)).selectExpr(as_rows(pairs))
+    return aggregate(cells.groupBy(*cells.columns), customer_count="count(*)")
+
+
+def _percentage(part: str) -> str:
+    return f"try_divide(100 * {part}, sum({part}) OVER ())"
 
 
-def _across(aggregate: Column) -> Column:
-    return aggregate.over(Window.partitionBy())
+def _with_position(profile: DataFrame, merit: str) -> DataFrame:
+    return profile.selectExpr("*", f"row_number() OVER (ORDER BY {merit} DESC, cluster) - 1 AS position")
 
 
-def _percentage(part: Column) -> Column:
-    return F.try_divide(100 * part, _across(F.sum(part)))
+def _pick(names: Sequence[str], index: str) -> str:
+    return f"get(array({', '.join(map(repr, names))}), {index})"
 
 
-def _position(merit: Column) -> Column:
-    return F.row_number().over(Window.orderBy(merit.desc(), "cluster")) - 1
+def _variations(window: str = "") -> list[str]:
+    return [f"try_divide(stddev_samp({name}) {window}, avg({name}) {window}) AS cv_{name}" for name in VALUE_METRICS]
 
 
-def _weight(metric: str) -> Column:
-    total = " + ".join(f"coalesce(cv_{each}, 0D)" for each in VALUE_METRICS)
-    return F.expr(f"try_divide(cv_{metric}, {total})")
+def _weight(metric: str) -> str:
+    return f"try_divide(cv_{metric}, {' + '.join(f'nvl(cv_{each}, 0D)' for each in VALUE_METRICS)})"

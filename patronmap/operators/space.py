@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronmap.functions.arrays import matrix
 from patronmap.functions.numbers import random_fraction
@@ -40,9 +41,9 @@ class SpacePartition:
         return points.mapInArrow(place, f"{points.schema.toDDL()}, block int")
 
 
-def partition_space(points: DataFrame, columns: Sequence[str], count: int) -> SpacePartition:
-    """Cut the space of `columns` into up to `count` blocks. Equal points always share a block."""
-    sample = sample_points(points, columns, min(SAMPLED_PER_BLOCK * count, MAX_SAMPLED)) if count > 1 else None
+def partition_space(points: DataFrame, rows: int, columns: Sequence[str], count: int) -> SpacePartition:
+    """Cut the space of a table of `rows` points into up to `count` blocks. Equal points always share a block."""
+    sample = sample_points(points, rows, columns, min(SAMPLED_PER_BLOCK * count, MAX_SAMPLED)) if count > 1 else None
     pending, axes, cuts, children = [(sample, count)], [], [], []
     for node, (inside, parts) in enumerate(pending):
         axis, cut = best_cut(inside, parts // 2 / parts) if parts > 1 else (NO_AXIS, 0.0)
@@ -57,11 +58,12 @@ def partition_space(points: DataFrame, columns: Sequence[str], count: int) -> Sp
     return SpacePartition(tuple(columns), tree, np.cumsum(tree.axes == NO_AXIS, dtype=np.int32) - 1)
 
 
-def sample_points(points: DataFrame, columns: Sequence[str], size: int) -> np.ndarray:
-    """The coordinates of at most `size` customers, drawn evenly and repeatably."""
-    drawn = points.orderBy(random_fraction("customer_id", seed=0)).limit(size).select(*columns)
-    rows = drawn.collect()
-    return np.array(rows, dtype=np.float64).reshape(len(rows), len(columns))
+def sample_points(points: DataFrame, rows: int, columns: Sequence[str], size: int) -> np.ndarray:
+    """The coordinates of at most `size` of a table's `rows` customers, drawn evenly and repeatably."""
+    lot = random_fraction("customer_id", seed=0)
+    # Without the filter, every task would send its own first `size` rows.
+    drawn = points.where(f"{lot} * {rows} < {2 * size}").orderBy(F.expr(lot)).selectExpr(*columns).take(size)
+    return np.array(drawn, dtype=np.float64).reshape(len(drawn), len(columns))
 
 
 def best_cut(points: np.ndarray, share: float = 0.5) -> tuple[int, float]:

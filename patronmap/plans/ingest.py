@@ -24,13 +24,13 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the records of usable files that do not load, with the reason, for their sender to correct."""
-    records = exports.rejections(materialise(_parsed_archive(spark, data_dir).drop(*tables.LINE_COLUMNS)))
+    records = exports.rejections(_parsed_archive(spark, data_dir))
     return write_table(records.where("record_no > 0"), output_path(spark, output_dir, "rejected_records"))
 
 
 def first_line_per_lettered_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stock code with a letter stands for, shown by its first exported line with a customer."""
-    lines = exports.accepted_lines(materialise(_parsed_archive(spark, data_dir))).where("customer_id IS NOT NULL")
+    lines = exports.accepted_lines(_parsed_archive(spark, data_dir)).where("customer_id IS NOT NULL")
     return audits.first_line_per_code(audits.lettered_code_lines(lines))
 
 
@@ -38,13 +38,13 @@ def clean_invoice_lines(spark: SparkSession, data_dir: str, output_dir: str | No
     """Write the clean `lines`, partitioned into purchases and returns; undated sales go to `quarantine`."""
     folder = output_path(spark, output_dir, "clean_invoice_lines")
     lines = tables.invoice_lines(spark, data_dir)
-    write_table(lines.where(cleaning.is_undated_sale()), f"{folder}/quarantine")
+    write_table(lines.where(cleaning.IS_UNDATED_SALE), f"{folder}/quarantine")
     return write_table(cleaning.clean_lines(lines), f"{folder}/lines", partition_by=["is_return"])
 
 
 def dropped_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each cleaning rule removes, and how many are left after it."""
-    return cleaning.dropped_row_audit(tables.invoice_lines(spark, data_dir), cleaning.broken_rules())
+    return cleaning.dropped_row_audit(tables.invoice_lines(spark, data_dir))
 
 
 def sign_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

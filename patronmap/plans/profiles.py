@@ -14,7 +14,7 @@ from patronmap.workspace import output_path
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and distinct values of every line column, over all lines and over those with a customer."""
-    stages = {"raw": F.lit(True), "with_customer": F.isnotnull("customer_id")}
+    stages = {"raw": "true", "with_customer": "customer_id IS NOT NULL"}
     return profiling.column_profile(_finite(invoice_lines(spark, data_dir)), stages, dates=["invoice_date"])
 
 
@@ -90,4 +90,4 @@ def _customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _finite(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("unit_price", finite_or_null(F.col("unit_price")))
+    return lines.withColumn("unit_price", F.expr(finite_or_null("unit_price")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronmap.operators import features, programme, segments
 from patronmap.operators.activity import removed_customer_audit
-from patronmap.operators.cleaning import dropped_row_audit, is_usable, strict_lines, strict_rules, usable_lines
+from patronmap.operators.cleaning import IS_USABLE, STRICT_RULES, dropped_row_audit, strict_lines, usable_lines
 from patronmap.operators.clustering.kmeans import KMeansSettings, fit_kmeans
 from patronmap.operators.clustering.silhouette import estimate_silhouettes, mean_silhouettes
 from patronmap.operators.relational import join_lookup, small_table
@@ -101,7 +101,7 @@ def embedding_segmentation(
     folder = output_path(spark, output_dir, "embedding_segmentation")
     lines = invoice_lines(spark, data_dir)
     buyers = features.buyer_features(strict_lines(lines))
-    customers = buyers.where(~features.is_heavy_returner())
+    customers = features.without_heavy_returners(buyers)
     points = materialise(leaf_map(customers, grow_revenue_forest(customers).forest))
     labelled = materialise(customers.join(fit_map_clusters(points), "customer_id"))
     ranking = materialise(segments.rank_segments(segments.value_profile(labelled)))
@@ -109,7 +109,7 @@ def embedding_segmentation(
 
     write_csv(points, f"{folder}/embedding_csv")
     outputs = {
-        "dropped_lines": dropped_row_audit(lines, strict_rules()),
+        "dropped_lines": dropped_row_audit(lines, STRICT_RULES),
         "removed_customers": removed_customer_audit(buyers),
         "segments": ranking,
         "key_figures": programme.key_figures(segmented),
@@ -122,7 +122,7 @@ def embedding_segmentation(
 
 def _fit_report(lines: DataFrame, labelled: DataFrame, inputs: Sequence[str], customers: int) -> DataFrame:
     """One row with the share of lines dropped and the mean silhouette of the labelled, scaled customers."""
-    dropped = lines.select(F.avg((~is_usable()).cast("double"))).first()[0]
+    dropped = lines.selectExpr(f"avg(int(NOT {IS_USABLE}))").first()[0]
     points, is_exact = labelled.withColumn("labels", F.array("cluster")), customers <= EXACT_SILHOUETTE_CUSTOMERS
     scores = mean_silhouettes(points, inputs) if is_exact else estimate_silhouettes(points, inputs, runs=1)
     silhouette = scores.first().silhouette

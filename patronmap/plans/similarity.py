@@ -69,17 +69,17 @@ def one_hot_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's exact seven nearest others by revenue, recency, frequency and line ticket."""
-    return _ticket_neighbours(spark, data_dir).lists()
+    return _ticket_neighbours(spark, data_dir).rows()
 
 
 def fuzzy_neighbour_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those seven neighbours as the symmetric weighted graph from which a map is laid out."""
-    return fuzzy_graph(feature_neighbours(spark, data_dir), FEATURE_NEIGHBOURS)
+    return fuzzy_graph(_ticket_neighbours(spark, data_dir).lists(), FEATURE_NEIGHBOURS)
 
 
 def approx_feature_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of each customer's 80 nearest others on the scaled purchase and return features."""
-    return _scaled_neighbours(spark, data_dir).lists()
+    return _scaled_neighbours(spark, data_dir).rows()
 
 
 def leaf_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def _scaled_neighbours(spark: SparkSession, data_dir: str) -> Neighbours:
 def _leaf_lists(spark: SparkSession, data_dir: str, slack: float) -> DataFrame:
     trees = saved_forest(spark, data_dir)
     found = nearest_neighbours(customer_features_strict(spark, data_dir), LeafMismatch(trees), LEAF_NEIGHBOURS, slack)
-    return found.lists().selectExpr(
+    return found.rows().selectExpr(
         "customer_id",
         "position",
         "neighbour_id",

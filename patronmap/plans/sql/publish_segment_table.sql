@@ -1 +1 @@
-SELECT * EXCLUDE (segment) REPLACE (is_champion::INT AS is_champion) FROM segmented_customers
+SELECT * EXCLUDE (score, segment) REPLACE (is_champion::INT AS is_champion) FROM segmented_customers

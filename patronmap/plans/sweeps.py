@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronmap.operators.clustering import selection
 from patronmap.operators.clustering.kmeans import KMeansSettings
-from patronmap.operators.features import RFM_FEATURES, RFM_RETURN_FEATURES
+from patronmap.operators.features import RFM_FEATURES, RFM_RETURN_FEATURES, RFM_TICKET_FEATURES
 from patronmap.plans.clusters import MIXTURE_FIT
-from patronmap.plans.customers import minmax_scale, rfm_features
+from patronmap.plans.customers import minmax_scale, rfm_features, rfm_ticket_features
 from patronmap.sources.files import write_table
 from patronmap.sources.tables import COORDINATES, map_points
 from patronmap.workspace import concurrently, materialise, output_path
@@ -27,6 +27,18 @@ def elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.elbow_curve(rfm_features(spark, data_dir), RFM_FEATURES, FEATURE_CLUSTER_COUNTS, FEATURE_SWEEP)
 
 
+def rfm_ticket_elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same error curve and elbow once the line ticket is added to the features."""
+    customers = rfm_ticket_features(spark, data_dir)
+    return selection.elbow_curve(customers, RFM_TICKET_FEATURES, FEATURE_CLUSTER_COUNTS, FEATURE_SWEEP)
+
+
+def rfm_returns_elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same error curve and elbow for the scaled purchase and return features."""
+    customers = minmax_scale(spark, data_dir)
+    return selection.elbow_curve(customers, RFM_RETURN_FEATURES, FEATURE_CLUSTER_COUNTS, FEATURE_SWEEP)
+
+
 def rfm_silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silhouette of 2 to 11 k-means clusters of the scaled purchase and return features."""
     customers = minmax_scale(spark, data_dir)

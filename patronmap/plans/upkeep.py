@@ -6,14 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronmap.operators.cleaning import clean_lines, strict_lines, without_redeliveries
+from patronmap.operators.cleaning import SALE_COLUMNS, clean_lines, feed_sales, strict_lines
 from patronmap.operators.features import RFM_FEATURES, customer_features
 from patronmap.operators.history import cluster_migration, month_end_clusters
 from patronmap.operators.programme import review_membership
 from patronmap.plans.loyalty import segmented_customers
 from patronmap.sources.files import replace_partitions
 from patronmap.sources.models import named_model
-from patronmap.sources.tables import LINE_COLUMNS, invoice_feed, invoice_lines
+from patronmap.sources.tables import invoice_feed, invoice_lines
 from patronmap.streaming.customers import FeatureTable
 from patronmap.workspace import output_path
 
@@ -62,5 +62,4 @@ def monthly_rescoring(
 
 
 def _year_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    later = without_redeliveries(invoice_feed(spark, data_dir)).select(*LINE_COLUMNS)
-    return invoice_lines(spark, data_dir).unionByName(later)
+    return invoice_lines(spark, data_dir).select(*SALE_COLUMNS).unionByName(feed_sales(invoice_feed(spark, data_dir)))

@@ -4,14 +4,21 @@ Spark's CSV reader applies one encoding and one layout to all files and cannot n
 files are split with built-in string functions instead. That works alike on batches and streams.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from patronmap.functions.rows import aggregate, as_rows, named
 from patronmap.functions.text import parse_decimal_number, parse_whole_number, snake_case
-from patronmap.operators.cleaning import is_undated_sale
+from patronmap.operators.cleaning import IS_UNDATED_SALE
 from patronmap.sources.tables import LINE_COLUMNS
 
 RECORD_KEY = ("file_name", "record_no")
+FILE_FACTS = ("encoding", "status", "unnamed_columns")
+
+# Whether a parsed row is a data record that loads.
+IS_ACCEPTED = "(record_no > 0 AND status = 'ok' AND reason IS NULL)"
+
+# The records of a file above this size are shuffled, so that all tasks share the work of parsing them.
+LARGE_FILE_BYTES = 2**20
 
 # Number columns in the order in which a record is checked.
 _NUMBER_PARSERS = {
@@ -21,126 +28,96 @@ _NUMBER_PARSERS = {
 }
 
 # A quote is special only at the start of a field, and a carriage return only before a line feed.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
-    """Turn `file_name` and `content` into one row per file (`record_no` 0) and one per data record.
+def parse_exports(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """Turn `file_name`, `length` and `content` into a row per file (`record_no` 0) and a row per data record.
 
     Every row has its file's `encoding`, `status` and `unnamed_columns`. Records have the eight line
     columns. `reason` says why a file, or a record of a usable file, is rejected, and `bad_value` is
     the text at fault.
     """
-    records = _split_records(files)
-    fields = records.withColumn("fields", _split_fields(F.col("record")))
-    texts = fields.withColumns(
-        {name: _field_text(F.get("fields", F.col(f"positions.{name}"))) for name in LINE_COLUMNS}
-    )
-    numbers = texts.withColumns({f"{name}_value": parse(F.col(name)) for name, parse in _NUMBER_PARSERS.items()})
-
-    def fault(reason: Column, value: Column) -> Column:
-        return F.struct(reason.alias("reason"), value.alias("bad_value"))
-
-    nothing = F.lit(None).cast("string")
-    is_file, is_usable = F.col("record_no") == 0, F.col("status") == "ok"
-    first_fault = (
-        F.when(is_file & ~is_usable, fault(F.col("status"), nothing))
-        .when(is_file | ~is_usable, fault(nothing, nothing))
-        .when(F.size("fields") > F.col("width"), fault(F.lit("extra_fields"), nothing))
-    )
-    for name in _NUMBER_PARSERS:
-        unparsed = F.col(name).isNotNull() & F.col(f"{name}_value").isNull()
-        first_fault = first_fault.when(unparsed, fault(F.lit(f"bad_{name}"), F.col(name)))
-    return numbers.select(
-        *RECORD_KEY,
-        "encoding",
-        "status",
-        "unnamed_columns",
-        *(F.col(f"{name}_value").alias(name) if name in _NUMBER_PARSERS else name for name in LINE_COLUMNS),
-        first_fault["reason"].alias("reason"),
-        first_fault["bad_value"].alias("bad_value"),
+    small = _split_records(files.where(f"length <= {large_file_bytes}"))
+    large = _split_records(files.where(f"length > {large_file_bytes}")).repartition(*RECORD_KEY)
+    # As the output of a generator, the texts are found once, and not again by each filter pushed down to here.
+    texts = {f"{name}_text": _field_text(f"get(fields, positions.{name})") for name in LINE_COLUMNS}
+    typed = {name: _NUMBER_PARSERS.get(name, str)(f"{name}_text") for name in LINE_COLUMNS}
+    faults = [
+        ("status != 'ok' AND record_no = 0", "status", "NULL"),
+        ("status != 'ok' OR record_no = 0", "NULL", "NULL"),
+        ("field_count > width", "'extra_fields'", "NULL"),
+        *((f"{name}_text IS NOT NULL AND {name} IS NULL", f"'bad_{name}'", f"{name}_text") for name in _NUMBER_PARSERS),
+    ]
+    reason = " ".join(f"WHEN {condition} THEN {reason}" for condition, reason, _ in faults)
+    bad_value = " ".join(f"WHEN {condition} THEN {value}" for condition, _, value in faults)
+    return (
+        small.unionByName(large)
+        .selectExpr("*", f"{_split_fields('record')} AS fields")
+        .selectExpr(*RECORD_KEY, *FILE_FACTS, "width", as_rows([{"field_count": "size(fields)", **texts}]))
+        .selectExpr("*", *named(typed))
+        .selectExpr(*RECORD_KEY, *FILE_FACTS, *typed, f"CASE {reason} END AS reason", f"CASE {bad_value} END AS bad_value")
     )
 
 
-def is_accepted() -> Column:
-    """Whether a parsed row is a data record that loads."""
-    return F.expr("record_no > 0 AND status = 'ok' AND reason IS NULL")
-
-
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The records that load, as raw invoice lines with their file and record number."""
-    return parsed.where(is_accepted()).select(*RECORD_KEY, *LINE_COLUMNS)
+    return parsed.where(IS_ACCEPTED).selectExpr(*RECORD_KEY, *LINE_COLUMNS)
 
 
 def reject_undated(parsed: DataFrame) -> DataFrame:
     """Also reject the records that have a customer but no readable date."""
-    is_undated = is_accepted() & is_undated_sale()
-    return parsed.withColumns(
-        {
-            "reason": F.when(is_undated, "unreadable_date").otherwise(F.col("reason")),
-            "bad_value": F.when(is_undated, F.col("invoice_date")).otherwise(F.col("bad_value")),
-        }
+    return parsed.selectExpr("*", f"{IS_ACCEPTED} AND {IS_UNDATED_SALE} AS is_undated").selectExpr(
+        "* EXCEPT (reason, bad_value, is_undated)",
+        "if(is_undated, 'unreadable_date', reason) AS reason",
+        "if(is_undated, invoice_date, bad_value) AS bad_value",
     )
 
 
 def rejections(parsed: DataFrame) -> DataFrame:
     """Rejected files (`record_no` 0) and rejected records of usable files, with the reason."""
-    return parsed.where("reason IS NOT NULL").select(*RECORD_KEY, "reason", "bad_value")
+    return parsed.where("reason IS NOT NULL").selectExpr(*RECORD_KEY, "reason", "bad_value")
 
 
 def file_audit(parsed: DataFrame) -> DataFrame:
     """One row per file, with how many of its records were accepted and rejected."""
-    return (
-        parsed.groupBy("file_name", "encoding", "status", "unnamed_columns")
-        .agg(F.max("record_no").alias("records"), F.count_if(is_accepted()).alias("accepted"))
-        .withColumn("rejected", F.expr("records - accepted"))
-    )
+    files = parsed.groupBy("file_name", *FILE_FACTS)
+    counts = aggregate(files, records="max(record_no)", accepted=f"count_if({IS_ACCEPTED})")
+    return counts.selectExpr("*", "records - accepted AS rejected")
 
 
 def _split_records(files: DataFrame) -> DataFrame:
     """Decode each file, read its header once, and give each record a row that carries the layout."""
-    as_utf8 = F.col("content").cast("string")
-    is_utf8 = F.is_valid_utf8(as_utf8)
-    text = F.when(is_utf8, F.regexp_replace(as_utf8, r"\A\x{FEFF}", "")).otherwise(F.decode("content", "ISO-8859-1"))
-    headed = (
-        files.select(
-            "file_name",
-            F.when(is_utf8, "utf-8").otherwise("latin1").alias("encoding"),
-            F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"),
-        )
-        .withColumn("header", F.transform(_split_fields(F.get("records", 0)), _field_text))
-        .withColumn("names", F.transform("header", snake_case))
-    )
-    named = F.sort_array(F.filter("names", lambda name: name.isin(*LINE_COLUMNS)))
-    status = F.when(F.isnull("header"), "empty").when(named == F.lit(sorted(LINE_COLUMNS)), "ok")
-    unnamed = F.array_size(F.filter("header", lambda name: name.isNull() | name.startswith("Unnamed")))
-    positions = ((F.array_position("names", name) - 1).cast("int").alias(name) for name in LINE_COLUMNS)
-    layouts = headed.select(
-        "file_name",
-        "encoding",
-        status.otherwise("bad_header").alias("status"),
-        F.coalesce(unnamed, F.lit(0)).cast("bigint").alias("unnamed_columns"),
-        F.array_size("header").alias("width"),
-        F.struct(*positions).alias("positions"),
-        "records",
-    )
+    text = r"""if(
+        encoding = 'utf-8', regexp_replace(string(content), r'\A\x{FEFF}', ''), decode(content, 'ISO-8859-1'))"""
+    wanted = ", ".join(f"'{name}'" for name in sorted(LINE_COLUMNS))
+    positions = {name: f"int(array_position(names, '{name}') - 1)" for name in LINE_COLUMNS}
+    layout = {
+        "status": f"""CASE WHEN header IS NULL THEN 'empty'
+            WHEN sort_array(filter(names, name -> name IN ({wanted}))) = array({wanted}) THEN 'ok'
+            ELSE 'bad_header' END""",
+        "unnamed_columns": "nvl(array_size(filter(header, name -> name IS NULL OR name LIKE 'Unnamed%')), 0L)",
+        "width": "array_size(header)",
+        "positions": f"struct({', '.join(named(positions))})",
+    }
     return (
-        layouts.select("*", F.posexplode_outer("records").alias("record_no", "record"))
-        .withColumn("record_no", F.expr("coalesce(record_no, 0L)"))
-        .drop("records")
+        files.selectExpr("*", "if(is_valid_utf8(string(content)), 'utf-8', 'latin1') AS encoding")
+        .selectExpr("file_name", "encoding", f"regexp_extract_all({text}, r'{_RECORD}', 0) AS records")
+        .selectExpr("*", f"transform({_split_fields('get(records, 0)')}, field -> {_field_text('field')}) AS header")
+        .selectExpr("*", f"transform(header, name -> {snake_case('name')}) AS names")
+        .selectExpr("file_name", "encoding", "records", *named(layout))
+        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (place, record)")
+        .selectExpr("* EXCEPT (place)", "nvl(place, 0L) AS record_no")
     )
 
 
-def _split_fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+def _split_fields(record: str) -> str:
+    with_quotes = f"regexp_extract_all(',' || {record}, r',({_FIELD})', 1)"
+    return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 
 
-def _field_text(field: Column) -> Column:
-    """A field without its enclosing quotes; null if nothing is left."""
-    enclosed = rf'\A"({_QUOTED_TEXT})"?'
-    inside = F.replace(F.regexp_extract(field, enclosed, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, enclosed, "")))
-    return F.when(~field.isin("", '"', '""'), unquoted.otherwise(field))
+def _field_text(field: str) -> str:
+    """A field without its enclosing quotes and with doubled quotes made single; null if nothing is left."""
+    unquoted = rf"""regexp_replace({field}, r'\A"|"("?)', '$1')"""
+    return f"""if({field} IN ('', '"', '""'), NULL, if(startswith({field}, '"'), {unquoted}, {field}))"""

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronmap.workspace import concurrently
 
+# By default a file stream ignores files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path` and return it as stored."""
@@ -38,8 +41,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders directly below `parent` to which a Spark write has committed."""
-    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
+    """The names of the numbered folders directly below `parent` to which a Spark write has committed."""
+    file_system, pattern = _locate(spark, f"{parent}/[0-9]*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
 
 

@@ -3,8 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from patronmap.operators.relational import broadcast_if_small
 from patronmap.sources.files import finished_folders
@@ -29,9 +28,9 @@ class KeyedTable:
         """The complete versions, in ascending order."""
         return [_version_of(folder) for folder in finished_folders(self.spark, self.path)]
 
-    def upsert(self, rows: DataFrame, version: int, delete_if: Column | bool = False) -> None:
+    def upsert(self, rows: DataFrame, version: int, delete_if: str = "false") -> None:
         """Insert or replace `rows`, one per key. Those that meet `delete_if` remove their key instead."""
-        changes = rows.withColumns({"version": F.lit(version).cast("bigint"), "is_deleted": F.lit(delete_if)})
+        changes = rows.selectExpr("*", f"{version}L AS version", f"{delete_if} AS is_deleted")
         earlier, kind = self._folders(before=version), "changes"
         if len(earlier) >= FOLDERS_PER_SNAPSHOT:
             changes, kind = self._latest(self.spark.read.parquet(*earlier).unionByName(changes)), "snapshot"
@@ -52,8 +51,8 @@ class KeyedTable:
         return current.drop("version", "is_deleted")
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-        return changes.withColumn("age", age).where("age = 1 AND NOT is_deleted").drop("age")
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC) AS age"
+        return changes.selectExpr("*", age).where("age = 1 AND NOT is_deleted").drop("age")
 
     def _folders(self, before: int | None) -> list[str]:
         """The latest snapshot and the changes since."""

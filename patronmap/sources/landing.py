@@ -11,32 +11,29 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronmap.sources.files import exists
-from patronmap.sources.tables import ARCHIVE_COLUMNS, schema_of
+from patronmap.operators.relational import small_table
+from patronmap.sources.files import ANY_FILE_AGE, exists
 from patronmap.workspace import new_folder
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of a landing folder, empty ones included: `file_name` and `content`."""
+    """Every file of a landing folder, empty ones included: `file_name`, `length` and `content`."""
     _require_folder(spark, folder)
     files = _named(spark.read.format("binaryFile").schema(FILE_SCHEMA).load(folder))
     # Spark's file sources pass over files without bytes, but a delivery that came empty must be reported.
     file_system, path = _open(folder)
     listing = file_system.get_file_info(fs.FileSelector(path))
     empty = [entry.base_name for entry in listing if entry.size == 0 and entry.base_name[0] not in "._"]
-    if not empty:
-        return files
-    blanks = pa.table({"file_name": empty, "content": [b""] * len(empty)})
-    return files.unionByName(spark.createDataFrame(blanks, schema_of(ARCHIVE_COLUMNS)))
+    return files.unionByName(small_table(spark, [(name, 0, b"") for name in empty], files.schema.toDDL()))
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The files of a landing folder as they arrive. A file without bytes gives no row."""
     _require_folder(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    return _named(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
+    return _named(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).load(folder))
 
 
 def unpack_archive(archive: DataFrame, folder: str | None = None) -> str:
@@ -71,7 +68,7 @@ def with_archived_names(files: DataFrame) -> DataFrame:
 def _named(files: DataFrame) -> DataFrame:
     # Spark reports the name as part of a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), "content")
+    return files.select(name.alias("file_name"), "length", "content")
 
 
 def _safe_name(name: str) -> str:

@@ -2,20 +2,17 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from patronmap.operators.embedding.forest import Forest
+from patronmap.operators.relational import small_table
 from patronmap.operators.scaling import Scaler
 from patronmap.operators.scoring import SegmentModel
-from patronmap.sources.files import exists
+from patronmap.sources.files import finished_folders
 from patronmap.sources.tables import table_path
 
-MODEL_SCHEMA = (
-    "version bigint, features array<string>, shifts array<double>, scales array<double>, "
-    "centroids array<array<double>>"
-)
+MODEL_SCHEMA = "features array<string>, shifts array<double>, scales array<double>, centroids array<array<double>>"
 
 # Models travel to every task, so a table with more models or trees than this is refused.
 MAX_STORED_ROWS = 10_000
@@ -51,32 +48,20 @@ def saved_forest(spark: SparkSession, data_dir: str) -> Forest:
 def save_model(spark: SparkSession, model: SegmentModel, folder: str) -> None:
     """Make `model` the current model of a model folder.
 
-    Scaler and centroids go into one new file with the next version number. That file appears whole
-    or not at all, so a stopped run leaves the earlier model in force.
+    Scaler and centroids go together into a folder with the next version number. It counts only once
+    its write has committed, so a stopped run leaves the earlier model in force.
     """
-    current = _latest_version(spark, folder)
-    row = {
-        "version": current.version + 1 if current else 1,
-        "features": model.scaler.features,
-        "shifts": model.scaler.shifts,
-        "scales": model.scaler.scales,
-        "centroids": model.centroids,
-    }
-    spark.createDataFrame(pa.Table.from_pylist([row]), MODEL_SCHEMA).write.parquet(folder, "append")
+    version = max(map(int, finished_folders(spark, folder)), default=0) + 1
+    row = (model.scaler.features, model.scaler.shifts, model.scaler.scales, model.centroids)
+    small_table(spark, [row], MODEL_SCHEMA).write.parquet(f"{folder}/{version:06d}", "overwrite")
 
 
 def load_model(spark: SparkSession, folder: str) -> SegmentModel:
     """The current model of a model folder. A missing or malformed model is an error."""
-    current = _latest_version(spark, folder)
-    if current is None:
+    versions = finished_folders(spark, folder)
+    if not versions:
         raise LookupError(f"No model has been saved in {folder}")
-    return _to_model(current)
-
-
-def _latest_version(spark: SparkSession, folder: str) -> Row | None:
-    if not exists(spark, folder):
-        return None
-    return spark.read.schema(MODEL_SCHEMA).parquet(folder).orderBy(F.desc("version")).first()
+    return _to_model(spark.read.schema(MODEL_SCHEMA).parquet(f"{folder}/{versions[-1]}").first())
 
 
 def _fetch(stored: DataFrame) -> list[Row]:

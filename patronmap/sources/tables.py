@@ -53,14 +53,15 @@ def invoice_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name and bytes of every delivered CSV export."""
-    return read_declared(spark, table_path(data_dir, "export_files"), ARCHIVE_COLUMNS)
+    """The name, length and bytes of every delivered CSV export."""
+    archive = read_declared(spark, table_path(data_dir, "export_files"), ARCHIVE_COLUMNS)
+    return archive.selectExpr("file_name", "bigint(length(content)) AS length", "content")
 
 
 def customer_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the stored customer map; a coordinate that is not finite reads as null."""
     stored = read_declared(spark, table_path(data_dir, "customer_points"), MAP_COLUMNS)
-    return stored.withColumns({name: finite_or_null(F.col(name)) for name in COORDINATES})
+    return stored.withColumns({name: F.expr(finite_or_null(name)) for name in COORDINATES})
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronmap.functions.dates import utc_day
 from patronmap.operators import features
-from patronmap.operators.cleaning import clean_lines, usable_lines, without_redeliveries
+from patronmap.operators.cleaning import SALE_COLUMNS, clean_lines, usable_lines, without_redeliveries
 from patronmap.operators.relational import small_table
 from patronmap.operators.scoring import SegmentModel
 from patronmap.sources.files import finished_folders, write_table
@@ -34,7 +34,8 @@ def track_rfm(feed: DataFrame, folder: str, every: str | None = None) -> DataFra
     totals = state.totals.read()
     if totals is None:
         totals = features.customer_totals(features.order_ledger(feed.sparkSession.createDataFrame([], lines.schema)))
-    return features.rfm_from_totals(totals).drop("avg_ticket")
+    figures = features.baseline_figures(totals).selectExpr("* EXCEPT (avg_ticket)", "last_day AS last_date")
+    return features.with_recency(figures)
 
 
 def track_clusters(
@@ -50,8 +51,8 @@ def track_clusters(
     clusters = KeyedTable(feed.sparkSession, f"{folder}/clusters", ["customer_id"])
 
     def rescore(lines: DataFrame, version: int) -> None:
-        buyers = _timeless_features(state.add(features.full_ledger(lines), version))
-        clusters.upsert(model.transform(buyers), version, delete_if=features.is_heavy_returner())
+        buyers = features.buyer_figures(state.add(features.full_ledger(lines), version))
+        clusters.upsert(model.transform(buyers), version, delete_if=features.IS_HEAVY_RETURNER)
 
     if not clusters.versions():
         rescore(clean_lines(history), version=0)
@@ -82,33 +83,24 @@ class FeatureTable:
         if batch in merged:
             return
         version = len(merged)
-        buyers = _timeless_features(self._state.add(features.full_ledger(clean_lines(lines)), version))
-        self._features.upsert(buyers, version, delete_if=features.is_heavy_returner())
+        buyers = features.buyer_figures(self._state.add(features.full_ledger(clean_lines(lines)), version))
+        self._features.upsert(buyers, version, delete_if=features.IS_HEAVY_RETURNER)
         entry = small_table(self._spark, [[version, batch]], "version bigint, batch string")
         entry.write.parquet(f"{self._log}/{version:012d}-{batch}", "overwrite")
 
     def merge_months(self, feed: DataFrame) -> None:
         """Merge a feed of complete months, one batch per UTC month in which its lines were sent."""
-        dated = feed.withColumn("month", F.trunc(utc_day(F.col("sent_at")), "month"))
-        pending = dated.where(~F.col("month").cast("string").isin(self.batches())).drop("description", "country")
+        dated = feed.selectExpr("line_id", *SALE_COLUMNS, f"trunc({utc_day('sent_at')}, 'month') AS month")
+        pending = without_redeliveries(dated.where(~F.col("month").cast("string").isin(self.batches())))
         # Storing the feed by month lets each batch read only its own lines.
-        by_month = write_table(without_redeliveries(pending), new_folder(self._spark, "months"), ["month"])
+        by_month = write_table(pending, new_folder(self._spark, "months"), partition_by=["month"])
         for (month,) in sorted(by_month.select("month").distinct().collect()):
-            self.merge(by_month.where(F.col("month") == month), month.isoformat())
+            self.merge(by_month.where(f"month = DATE '{month}'"), str(month))
 
     def read(self) -> DataFrame:
         """The features of every qualifying customer, as if computed from all merged lines at once."""
         version = len(self.batches())
         if not version:
             raise LookupError("No batch has been merged into the feature table")
-        today = features.latest(self._state.totals.read(before=version), "last_purchase")
-        return (
-            self._features.read(before=version)
-            .withColumn("recency_days", F.datediff(today, "last_purchase").cast("bigint"))
-            .select("customer_id", *features.CUSTOMER_FEATURES)
-        )
-
-
-def _timeless_features(totals: DataFrame) -> DataFrame:
-    """The features of each buyer, with `last_purchase` in place of recency."""
-    return features.features_from_totals(totals, F.col("last_purchase"), keep=["last_purchase"]).drop("recency_days")
+        today = features.latest_day(self._state.totals.read(before=version), "last_purchase")
+        return features.with_recency(self._features.read(before=version), today)

@@ -1,37 +1,31 @@
 """Streams that append clean lines to a table, and what cannot be read to its quarantine partition."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from patronmap.operators.cleaning import is_clean, is_undated_sale, typed_lines, without_redeliveries
+from patronmap.operators.cleaning import IS_CLEAN, IS_UNDATED_SALE, typed_lines, without_redeliveries
 from patronmap.sources import exports
-from patronmap.sources.tables import LINE_COLUMNS
 from patronmap.streaming.runner import run
 
 
 def ingest_exports(files: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Parse and clean a stream of CSV exports, each exactly once, and return the lines kept so far."""
     parsed = exports.reject_undated(exports.parse_exports(files))
-    judged = parsed.withColumn("is_kept", exports.is_accepted() & is_clean())
-    return _append(judged.select(*exports.RECORD_KEY, *LINE_COLUMNS, "is_kept", "reason", "bad_value"), folder, every)
+    judged = parsed.selectExpr("*", f"{exports.IS_ACCEPTED} AND {IS_CLEAN} AS is_kept").drop(*exports.FILE_FACTS)
+    return _append(judged, folder, every)
 
 
 def clean_feed(feed: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Clean the feed, each `line_id` exactly once, and return the lines kept so far."""
-    verdict = {
-        "is_kept": is_clean(),
-        "reason": F.when(is_undated_sale(), "unreadable_date"),
-        "bad_value": F.when(is_undated_sale(), F.col("invoice_date")),
-    }
-    wanted = feed.where(is_clean() | is_undated_sale())
-    return _append(without_redeliveries(wanted).withColumns(verdict), folder, every)
+    judged = without_redeliveries(feed.where(f"{IS_CLEAN} OR {IS_UNDATED_SALE}")).selectExpr("*", f"{IS_CLEAN} AS is_kept")
+    reasons = ("if(is_kept, NULL, 'unreadable_date') AS reason", "if(is_kept, NULL, invoice_date) AS bad_value")
+    return _append(judged.selectExpr("*", *reasons), folder, every)
 
 
 def _append(judged: DataFrame, folder: str, every: str | None) -> DataFrame:
     """Write `lines/outcome=kept` and `lines/outcome=quarantined`. One sink commits both together."""
-    outcome = "CASE WHEN is_kept THEN array('kept') WHEN reason IS NOT NULL THEN array('quarantined') END"
-    # Exploding drops the other rows, as a filter would, but Spark cannot push it down and parse everything twice.
-    lines = typed_lines(judged.withColumn("outcome", F.explode(F.expr(outcome))).drop("is_kept"))
+    outcomes = "CASE WHEN is_kept THEN array('kept') WHEN reason IS NOT NULL THEN array('quarantined') END"
+    # Exploding drops the other rows, as a filter would, but Spark cannot push it down and judge everything twice.
+    lines = typed_lines(judged.selectExpr("* EXCEPT (is_kept)", f"explode({outcomes}) AS outcome"))
     path = f"{folder}/lines"
     run(lines.writeStream.format("parquet").partitionBy("outcome").option("path", path), folder, every)
     stored = lines.sparkSession.read.schema(lines.schema).parquet(path)

@@ -1,10 +1,10 @@
 """A running count of the feed's flaws per day on which lines were sent."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from patronmap.functions.dates import parse_readable_date, utc_day
-from patronmap.operators.cleaning import broken_rules, is_clean, without_redeliveries
+from patronmap.functions.dates import is_readable_date, parse_readable_date, utc_day
+from patronmap.functions.rows import aggregate, named
+from patronmap.operators.cleaning import CLEANING_RULES, IS_CLEAN, without_redeliveries
 from patronmap.sources.keyed import KeyedTable
 from patronmap.streaming.runner import run
 
@@ -13,20 +13,16 @@ COUNTED_RULES = ("no_customer", "unreadable_date", "price_not_positive", "code_n
 
 def daily_quality(feed: DataFrame) -> DataFrame:
     """Per UTC `sent_day`: all deliveries, the distinct lines, and how many of those have each flaw."""
-    sent_day, rules = utc_day(F.col("sent_at")), broken_rules()
+    dated = feed.selectExpr("*", f"{utc_day('sent_at')} AS sent_day")
     flags = {
-        "line_count": F.lit(True),
-        **{rule: rules[rule] for rule in COUNTED_RULES},
-        "backdated": ~rules["unreadable_date"] & (parse_readable_date(F.col("invoice_date")) < sent_day),
-        "kept": is_clean(),
+        "line_count": "true",
+        **{rule: CLEANING_RULES[rule] for rule in COUNTED_RULES},
+        "backdated": f"{is_readable_date('invoice_date')} AND {parse_readable_date('invoice_date')} < sent_day",
+        "kept": IS_CLEAN,
     }
-    flagged = feed.select("line_id", sent_day.alias("sent_day"), *(flag.alias(name) for name, flag in flags.items()))
-    deliveries = feed.select(sent_day.alias("sent_day"), F.lit(True).alias("deliveries"))
-    return (
-        deliveries.unionByName(without_redeliveries(flagged), allowMissingColumns=True)
-        .groupBy("sent_day")
-        .agg(*(F.count_if(name).alias(name) for name in ("deliveries", *flags)))
-    )
+    lines = without_redeliveries(dated.selectExpr("line_id", "sent_day", *named(flags)))
+    events = dated.selectExpr("sent_day", "true AS deliveries").unionByName(lines, allowMissingColumns=True)
+    return aggregate(events.groupBy("sent_day"), **{name: f"count_if({name})" for name in ("deliveries", *flags)})
 
 
 def monitor_feed(feed: DataFrame, folder: str, every: str | None = None) -> DataFrame:

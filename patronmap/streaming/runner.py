@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from patronmap.sources.files import ANY_FILE_AGE
 from patronmap.sources.tables import FEED_COLUMNS, read_declared, schema_of
 
 BYTES_PER_BATCH = 64 * 2**30
@@ -22,10 +23,10 @@ STATE_SETTINGS = {
 def read_feed(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The feed at `path`, a Parquet file or a folder to which files are added, redeliveries included."""
     read_declared(spark, path, FEED_COLUMNS)
-    reader = spark.readStream.schema(schema_of(FEED_COLUMNS)).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
     # Spark takes a plain path for a folder. As a pattern that matches only itself it may be a file too.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return reader.schema(schema_of(FEED_COLUMNS)).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def run(writer: DataStreamWriter, folder: str, every: str | None = None) -> None:
@@ -42,9 +43,10 @@ def run(writer: DataStreamWriter, folder: str, every: str | None = None) -> None
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A stream copies them when it starts."""
-    open_settings = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
     for name in open_settings:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

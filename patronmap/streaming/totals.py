@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronmap.operators.features import combined_totals, customer_totals
+from patronmap.functions.rows import aggregate
+from patronmap.operators.features import COMBINED_TOTALS, customer_totals
 from patronmap.sources.keyed import KeyedTable
 from patronmap.workspace import materialise
 
@@ -26,16 +27,15 @@ class RunningTotals:
         )
         known = self.counted.read(before=version, keys_of=entries)
         if known is None:
-            entries = entries.withColumn("is_new", F.lit(True))
+            entries = entries.withColumn("is_first", F.lit(True))
         else:
-            matched = entries.join(known.withColumn("is_new", F.lit(False)), self.counted.key, "left")
-            entries = materialise(matched.fillna({"is_new": True}))
-        self.counted.upsert(entries.where("is_new").select(self.counted.key), version)
+            matched = entries.join(known.withColumn("is_first", F.lit(False)), self.counted.key, "left")
+            entries = materialise(matched.fillna({"is_first": True}))
+        self.counted.upsert(entries.where("is_first").select(self.counted.key), version)
 
-        changed = materialise(customer_totals(entries, is_new=F.col("is_new")))
+        changed = materialise(customer_totals(entries, is_new="is_first"))
         earlier = self.totals.read(before=version, keys_of=changed)
         if earlier is not None:
-            sums = (total.alias(name) for name, total in combined_totals().items())
-            changed = materialise(earlier.unionByName(changed).groupBy("customer_id").agg(*sums))
+            changed = materialise(aggregate(earlier.unionByName(changed).groupBy("customer_id"), **COMBINED_TOTALS))
         self.totals.upsert(changed, version)
         return changed

@@ -5,12 +5,29 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from patronmap.plans import sql
 
 TABLES = ("invoice_lines", "invoice_feed", "customer_points", "saved_models", "saved_trees")
 
 
+def query_result(query, spark, data_dir: str) -> pa.Table:
+    """What a query gives on a data folder."""
+    return query(spark, data_dir).toArrow()
+
+
+def stored_table(name: str, data_dir: str) -> pa.Table:
+    """A table of a data folder."""
+    return pq.read_table(Path(data_dir, f"{name}.parquet"))
+
+
+def by_key(table: pa.Table) -> pd.DataFrame:
+    """A result as a pandas table, in the order of whichever common key columns it has."""
+    key = [name for name in ("customer_id", "k", "position", "model_name") if name in table.column_names]
+    return table.to_pandas().sort_values(key, ignore_index=True)
+
+
 def stated_result(name: str, data_dir: str) -> pa.Table:
     """What the SQL statement of this name gives on a data folder."""
     with duckdb.connect() as database:
