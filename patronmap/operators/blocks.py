@@ -25,6 +25,7 @@ MIN_BLOCK_ROWS = 256
 
 # The most partial results that are combined in one place.
 FAN_IN = 32
+GATHERS_PER_TASK = 4
 
 _SCHEMA = "block int, source int, payload binary"
 
@@ -42,7 +43,7 @@ def random_block(count: int, seed: int = 0) -> Column:
 
 
 def by_block(rows: DataFrame, count: int, key: str = "block") -> GroupedData:
-    """Group by a number below `count`, with a task of its own for each group."""
+    """Group by a number, dealing the groups out evenly to `count` tasks."""
     return rows.repartitionById(count, key).groupBy(key)
 
 
@@ -76,7 +77,8 @@ class Blocks:
             combined = combine(_decode(payload.as_py()) for payload in table.sort_by("source")["payload"])
             return pa.Table.from_batches([_encode(block, block, combined)])
 
-        return Blocks(by_block(self.frame, self.count).applyInArrow(run, _SCHEMA), self.count)
+        tasks = block_count(self.count, rows_per_block=GATHERS_PER_TASK, min_rows=1)
+        return Blocks(by_block(self.frame, tasks).applyInArrow(run, _SCHEMA), self.count)
 
     def fold(
         self,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.functions.arrays import list_matrix, matrix, row_lists, squared_distances, vector
+from patronmap.functions.distance_sums import mutual_sums
 from patronmap.functions.numbers import random_fraction
 from patronmap.operators.blocks import block_count, by_block, pack
 from patronmap.operators.clustering.summary import SUMMARY_CELLS, Cells, merge_summaries
@@ -19,11 +20,10 @@ from patronmap.operators.relational import small_table
 from patronmap.operators.space import partition_space
 from patronmap.workspace import materialise
 
-POINTS_PER_BLOCK = 32_768
+POINTS_PER_BLOCK = 65_536
 
 # A small table is cut into fewer blocks than elsewhere, because there is a task for each pair of them.
 _MIN_BLOCKS = 4
-_DISTANCES_AT_ONCE = 32_768
 
 _SUMS_SCHEMA = "block int, source int, cohort int, labels array<int>, size bigint, sums array<double>"
 _FIGURES = ("own_distance", "other_distance", "silhouette")
@@ -106,13 +106,12 @@ class _Cohorts:
 
     def __init__(self, tile: pa.Table, block: int, columns: Sequence[str]):
         rows = tile.filter(vector(tile, "block") == block)
-        self.block = block
-        self.labels, cohort, self.sizes = np.unique(
-            list_matrix(rows, "labels"), axis=0, return_inverse=True, return_counts=True
-        )
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.order = np.argsort(cohort, kind="stable")
-        self.points = np.asfortranarray(matrix(rows, columns)[self.order])
+        labels = np.ascontiguousarray(list_matrix(rows, "labels"))
+        # Sorting each point's labels as one string of bytes is much faster than comparing them one by one.
+        as_bytes = np.array([row.tobytes() for row in labels])
+        _, firsts, cohorts, self.sizes = np.unique(as_bytes, return_index=True, return_inverse=True, return_counts=True)
+        self.block, self.labels, self.order = block, labels[firsts], np.argsort(cohorts, kind="stable")
+        self.points, self.cohorts = np.asfortranarray(matrix(rows, columns)[self.order]), cohorts[self.order]
 
     def report(self, receiver: "_Cohorts", sums: np.ndarray) -> pa.Table:
         """A row per cohort with its `sums` for the receiver's points, put back in order of id."""
@@ -131,18 +130,10 @@ class _Cohorts:
 def _distance_sums(tile: pa.Table, columns: Sequence[str]) -> pa.Table:
     """For each cohort of one block, the summed distance to it from each point of the other, both ways."""
     tile = tile.sort_by("customer_id")
-    first, second = (_Cohorts(tile, tile[side][0].as_py(), columns) for side in ("block", "partner"))
-    to_second = np.empty((len(second.sizes), len(first.points)))
-    to_first = np.zeros((len(first.sizes), len(second.points)))
-    step = max(1, _DISTANCES_AT_ONCE // len(second.points))
-    for cohort, (start, size) in enumerate(zip(first.starts, first.sizes)):
-        for low in range(start, start + size, step):
-            chunk = slice(low, min(low + step, start + size))
-            distances = squared_distances(first.points[chunk], second.points)
-            np.sqrt(distances, out=distances)
-            to_second[:, chunk] = np.add.reduceat(distances, second.starts, axis=1).T
-            to_first[cohort] += distances.sum(axis=0)
-    if first.block == second.block:
+    sides = [_Cohorts(tile, block, columns) for block in np.unique(vector(tile, "block"))]
+    first, second = sides[0], sides[-1]
+    to_second, to_first = mutual_sums(first.points, first.cohorts, second.points, second.cohorts)
+    if first is second:
         return second.report(first, to_second)
     return pa.concat_tables([second.report(first, to_second), first.report(second, to_first)])
 

@@ -25,6 +25,11 @@ TREES_PER_BATCH = 25
 # Large blocks keep the histograms small in relation to the rows that they stand for.
 ROWS_PER_BLOCK = 262_144
 
+# How often a row is in a resample follows Poisson(1). Looking up a random quantile is the fast way to draw that.
+_POISSON_QUANTILES = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]), (np.arange(2**16) + 0.5) / 2**16
+).astype(np.uint8)
+
 _NODE = np.dtype(
     [("tree", int), ("axis", np.int16), ("cut", float), ("gain", float), ("children", np.int32, 2), ("mean", float)]
 )
@@ -95,7 +100,7 @@ def grow_forest(
             if not len(growth.open_nodes):
                 break
             shuffled = random.random((len(growth.open_nodes), len(names))).argsort(axis=1)
-            candidates = shuffled[:, : settings.features_per_split].astype(np.int16)
+            candidates = shuffled[:, : settings.features_per_split].astype(np.int16, order="F")
             level = _Level(growth.trees(), growth.open_nodes, candidates, edges, settings)
             growth.extend(level.best_splits(blocks), 2 * settings.min_leaf_rows)
     return growth.finish(names)
@@ -167,11 +172,15 @@ class _Level:
             if self.settings.shadows:
                 shuffle = random.permutation(len(rows))
                 values, bins = np.hstack([values, values[shuffle]]), np.hstack([bins, bins[shuffle]])
-            slots = slot_of[self.trees.leaves(values, slice(first, first + TREES_PER_BATCH))]
-            weights = random.poisson(1.0, slots.shape)
-            drawn = (slots >= 0) & (weights > 0)
-            row, slot, weight = drawn.nonzero()[0], slots[drawn], weights[drawn]
-            yield self._histogram(slot, bins[row, self.candidates[slot].T], weight, rows[row, -1])
+            roots = self.trees.roots[first : first + TREES_PER_BATCH]
+            weights = _POISSON_QUANTILES.take(random.integers(2**16, size=len(roots) * len(rows)))
+            drawn = np.flatnonzero(weights > 0)
+            tree = drawn // len(rows)
+            row = drawn - tree * len(rows)
+            slot = slot_of.take(self.trees.descend(values, row, roots.take(tree)))
+            row, slot, weight = (each.compress(slot >= 0) for each in (row, slot, weights.take(drawn)))
+            candidate_bins = bins.take(row * bins.shape[1] + self.candidates.T.take(slot, axis=1))
+            yield self._histogram(slot, candidate_bins, weight, rows[:, -1].take(row))
 
     def _histogram(self, slot: np.ndarray, bins: np.ndarray, weight: np.ndarray, target: np.ndarray) -> np.ndarray:
         candidates = len(bins)
@@ -179,7 +188,7 @@ class _Level:
         base = keys.min() if len(keys) else 0
         keys -= base
         counts = np.bincount(keys)
-        occupied = np.flatnonzero(counts)
+        occupied = np.flatnonzero(counts > 0)
         sums = (np.bincount(keys, np.tile(each, candidates))[occupied] for each in (weight, weight * target))
         return np.column_stack([occupied + base, counts[occupied], *sums])
 

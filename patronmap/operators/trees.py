@@ -20,11 +20,13 @@ class Trees:
     cuts: np.ndarray
     children: np.ndarray
 
-    def leaves(self, points: np.ndarray, trees: slice = slice(None)) -> np.ndarray:
+    def leaves(self, points: np.ndarray) -> np.ndarray:
         """The node at which each point (row) ends in each tree (column)."""
-        values = points.ravel()
-        row_starts = np.arange(len(points))[:, None] * points.shape[1]
-        nodes = np.tile(self.roots[trees], (len(points), 1))
+        return self.descend(points, np.arange(len(points))[:, None], np.tile(self.roots, (len(points), 1)))
+
+    def descend(self, points: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The leaves that the points in `rows` reach from the matching `nodes`."""
+        values, row_starts = points.ravel(), rows * points.shape[1]
         while ((axes := self.axes.take(nodes)) != NO_AXIS).any():
             nodes = self.children.take(2 * nodes + (values.take(row_starts + axes) > self.cuts.take(nodes)))
         return nodes
