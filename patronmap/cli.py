@@ -17,7 +17,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     """Read a command in any case, and its options. Anything else prints the usage and exits."""
     parser = argparse.ArgumentParser(prog="patronmap", description="Train a customer segment model, or apply it.")
     parser.add_argument("command", type=str.lower, choices=("train", "predict"))
-    parser.add_argument("--input", required=True, help="a folder of CSV exports, or a Parquet table")
+    parser.add_argument("--input", required=True, help="a CSV export, a folder of them, or a Parquet table")
     parser.add_argument("--format", choices=get_args(commands.InputFormat), default="csv", help="what --input holds")
     parser.add_argument("--model", required=True, help="the folder in which train saves the model")
     parser.add_argument("--model-name", help="predict with this row of saved_models.parquet in the --model folder")

@@ -1,5 +1,7 @@
 """Invoice dates, which arrive as text like 7-Mar-23. No session setting changes how they are read."""
 
+from itertools import product
+
 MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
 # Two-digit years from this one on belong to the 1900s.
@@ -15,6 +17,13 @@ _REAL_DAYS = (
     "29-FEB-(?:[02468][048]|[13579][26])",
 )
 
+# The twelve months over and over, in every mix of cases. Looking one up is faster than Spark's Unicode `upper`.
+_MONTH_SPELLINGS = ",".join(
+    "".join(case(letter) for case, letter in zip(cases, name))
+    for cases in product((str.upper, str.lower), (str.lower, str.upper), (str.lower, str.upper))
+    for name in MONTH_NAMES
+)
+
 
 def is_readable_date(text: str) -> str:
     """True if the text names a real day as day-month-year, in any case; false otherwise, also for null."""
@@ -24,7 +33,7 @@ def is_readable_date(text: str) -> str:
 def parse_readable_date(text: str) -> str:
     """The day named by text that passes `is_readable_date`. Other text never raises an error."""
     year = f"if(substring({text}, -2) >= '{FIRST_YEAR_OF_LAST_CENTURY}', '19', '20') || substring({text}, -2)"
-    month = f"string(find_in_set(upper(substring({text}, -6, 3)), '{','.join(MONTH_NAMES)}'))"
+    month = f"string((find_in_set(substring({text}, -6, 3), '{_MONTH_SPELLINGS}') - 1) % 12 + 1)"
     day = f"substring_index({text}, '-', 1)"
     return f"try_cast(concat_ws('-', {year}, {month}, {day}) AS date)"
 

@@ -1,14 +1,13 @@
-"""Summed Euclidean distances from each of some points to each group of others.
+"""Summed Euclidean distances from each of some points to each group of others. Results have a row per group."""
 
-Groups are given by a number per point, in ascending order. Results have a row per group.
-"""
+from typing import NamedTuple
 
 import numpy as np
 from numpy.polynomial import chebyshev
 
 from patronmap.functions.arrays import squared_distances
 
-_DISTANCES_AT_ONCE = 32_768
+_DISTANCES_AT_ONCE = 65_536
 
 # In the plane, sets of points that are both larger than this are summed faster through the far field.
 FAR_FIELD_POINTS = 12_000
@@ -19,27 +18,40 @@ _TO_NODE_WEIGHTS = np.linalg.inv(chebyshev.chebvander(_NODES, len(_NODES) - 1))
 _SMALLEST_BOX = 2 * len(_NODES) ** 2
 
 
-def mutual_sums(
-    left: np.ndarray, left_groups: np.ndarray, right: np.ndarray, right_groups: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+class Grouped(NamedTuple):
+    """Points, how many times each counts, and their group numbers, which ascend from 0 without a gap."""
+
+    points: np.ndarray
+    weights: np.ndarray
+    groups: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "Grouped":
+        """The points at the given row numbers, or where a mask is true."""
+        return Grouped(*(part[rows] for part in self))
+
+
+def mutual_sums(left: Grouped, right: Grouped) -> tuple[np.ndarray, np.ndarray]:
     """The sums from each left point to each right group, and from each right point to each left group."""
-    to_right, to_left = np.zeros((right_groups[-1] + 1, len(left))), np.zeros((left_groups[-1] + 1, len(right)))
-    if left.shape[1] == 2 and min(len(left), len(right)) > FAR_FIELD_POINTS:
-        _add_by_boxes(to_right, left, np.arange(len(left)), right, right_groups)
+    to_right = np.zeros((right.groups[-1] + 1, len(left.points)))
+    to_left = np.zeros((left.groups[-1] + 1, len(right.points)))
+    if left.points.shape[1] == 2 and min(len(left.points), len(right.points)) > FAR_FIELD_POINTS:
+        _add_by_boxes(to_right, left.points, np.arange(len(left.points)), right)
         if left is right:
             return to_right, to_right
-        _add_by_boxes(to_left, right, np.arange(len(right)), left, left_groups)
+        _add_by_boxes(to_left, right.points, np.arange(len(right.points)), left)
         return to_right, to_left
-    starts = np.searchsorted(right_groups, np.arange(len(to_right)))
+    starts = np.searchsorted(right.groups, np.arange(len(to_right)))
+    measure = _Distances(right.points)
     for group in range(len(to_left)):
-        for rows in _chunks(np.flatnonzero(left_groups == group), len(right)):
-            distances = _distances(left[rows], right)
+        for rows in _chunks(np.flatnonzero(left.groups == group), len(right.points)):
+            distances = measure(left.points[rows])
+            to_left[group] += left.weights[rows] @ distances
+            distances *= right.weights
             to_right[:, rows] = np.add.reduceat(distances, starts, axis=1).T
-            to_left[group] += distances.sum(axis=0)
     return to_right, to_left
 
 
-def _add_by_boxes(sums: np.ndarray, points: np.ndarray, rows: np.ndarray, others: np.ndarray, groups: np.ndarray) -> None:
+def _add_by_boxes(sums: np.ndarray, points: np.ndarray, rows: np.ndarray, others: Grouped) -> None:
     """Add the distances from `points[rows]` to all `others`, in about n log n steps.
 
     Seen from a box, the summed distance to everything a box's width or more away is a very smooth
@@ -49,36 +61,54 @@ def _add_by_boxes(sums: np.ndarray, points: np.ndarray, rows: np.ndarray, others
     inside = points[rows]
     low, high = inside.min(axis=0), inside.max(axis=0)
     width = (high - low).max()
-    if len(rows) <= _SMALLEST_BOX or len(others) <= _SMALLEST_BOX or not width:
-        present, totals = _plain_sums(inside if width else inside[:1], others, groups)
+    if len(rows) <= _SMALLEST_BOX or len(others.points) <= _SMALLEST_BOX or not width:
+        present, totals = _plain_sums(inside, others)
         sums[np.ix_(present, rows)] += totals
         return
-    is_far = ((others - np.clip(others, low, high)) ** 2).sum(axis=1) >= width**2
-    half_sides = np.maximum(high - low, 1e-3 * width) / 2
+    is_far = ((others.points - np.clip(others.points, low, high)) ** 2).sum(axis=1) >= width**2
+    far, half_sides = others.take(is_far), np.maximum(high - low, 1e-3 * width) / 2
     grid = np.stack(np.meshgrid(_NODES, _NODES, indexing="ij"), axis=-1).reshape(-1, 2)
-    present, at_nodes = _plain_sums((grid + 1) * half_sides, others[is_far] - low, groups[is_far])
+    present, at_nodes = _plain_sums((grid + 1) * half_sides, far._replace(points=far.points - low))
     along_x, along_y = chebyshev.chebvander(((inside - low) / half_sides - 1).T, len(_NODES) - 1) @ _TO_NODE_WEIGHTS
     for group, values in zip(present, at_nodes):
         sums[group, rows] += np.einsum("ij,ij->i", along_x @ values.reshape(len(_NODES), -1), along_y)
     is_upper = (inside - low)[:, (high - low).argmax()] > width / 2
     for half in (rows[~is_upper], rows[is_upper]):
-        _add_by_boxes(sums, points, half, others[~is_far], groups[~is_far])
+        _add_by_boxes(sums, points, half, others.take(~is_far))
 
 
-def _plain_sums(points: np.ndarray, others: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _plain_sums(points: np.ndarray, others: Grouped) -> tuple[np.ndarray, np.ndarray]:
     """The groups that occur, and each point's sum to each."""
-    starts = np.flatnonzero(np.diff(groups, prepend=-1))
-    others, totals = np.asfortranarray(others), np.empty((len(starts), len(points)))
-    for rows in _chunks(np.arange(len(points)), len(others)):
-        totals[:, rows] = np.add.reduceat(_distances(points[rows], others), starts, axis=1).T
-    return groups[starts], totals
+    starts = np.flatnonzero(np.diff(others.groups, prepend=-1))
+    measure, totals = _Distances(others.points), np.empty((len(starts), len(points)))
+    for rows in _chunks(np.arange(len(points)), len(others.points)):
+        totals[:, rows] = np.add.reduceat(measure(points[rows]) * others.weights, starts, axis=1).T
+    return others.groups[starts], totals
 
 
 def _chunks(rows: np.ndarray, others: int) -> list[np.ndarray]:
-    step = max(1, _DISTANCES_AT_ONCE // max(others, 1))
+    step = max(8, _DISTANCES_AT_ONCE // max(others, 1))
     return np.split(rows, range(step, len(rows), step))
 
 
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    squares = squared_distances(left, right)
-    return np.sqrt(squares, out=squares)
+class _Distances:
+    """Distances to fixed points. Beyond two dimensions, one matrix product beats taking differences."""
+
+    def __init__(self, targets: np.ndarray):
+        self.targets = np.asfortranarray(targets)
+        if targets.shape[1] > 2:
+            self.centre = np.median(targets, axis=0)
+            offsets = targets - self.centre
+            self.factors = np.vstack([-2 * offsets.T, np.ones(len(offsets)), (offsets**2).sum(axis=1)])
+
+    def __call__(self, points: np.ndarray) -> np.ndarray:
+        if points.shape[1] <= 2:
+            squares = squared_distances(points, self.targets)
+            return np.sqrt(squares, out=squares)
+        offsets = points - self.centre
+        norms = (offsets**2).sum(axis=1, keepdims=True)
+        squares = np.hstack([offsets, norms, np.ones_like(norms)]) @ self.factors
+        # The product loses digits for pairs much closer to each other than to the centre, so those are redone.
+        row, column = np.divmod(np.flatnonzero(squares <= 1e-4 * norms), len(self.targets))
+        squares[row, column] = ((points[row] - self.targets[column]) ** 2).sum(axis=1)
+        return np.sqrt(squares, out=squares)

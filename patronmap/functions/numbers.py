@@ -19,19 +19,24 @@ def finite_or_null(number: str) -> str:
     return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
+def rounded(number: str, decimals: int) -> str:
+    """The number scaled, rounded half to even and scaled back. Spark's `round` goes through text, which is slow."""
+    return f"(rint(({number}) * 1e{decimals}) / 1e{decimals} + 0D)"
+
+
 def money(total: str) -> str:
     """A sum of amounts without the noise of summation order, so that a full return nets exactly 0."""
-    return f"round({total}, {MONEY_DECIMALS})"
+    return rounded(total, MONEY_DECIMALS)
 
 
 def two_decimals(number: str) -> str:
-    """A report figure: scaled to hundredths and rounded half to even."""
-    return f"(rint(({number}) * 100) / 100)"
+    """A figure as reports show it."""
+    return rounded(number, 2)
 
 
 def comparable(score: str) -> str:
     """A score cut to the precision at which two scores count as tied."""
-    return f"round({score}, {SCORE_DECIMALS})"
+    return rounded(score, SCORE_DECIMALS)
 
 
 def sample_skew(value: str) -> str:

@@ -1,5 +1,7 @@
 """Text expressions. None of them trims, folds or normalises the text it tests."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from patronmap.functions.numbers import finite_or_null
 
 _WORD_BOUNDARY = r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])|-"
@@ -24,7 +26,7 @@ def letter_prefix(text: str) -> str:
 
 def snake_case(name: str) -> str:
     """CustomerID becomes customer_id."""
-    return f"lower(regexp_replace({name}, r'{_WORD_BOUNDARY}', '_'))"
+    return f"translate(regexp_replace({name}, r'{_WORD_BOUNDARY}', '_'), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def parse_whole_number(text: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronmap.operators.clustering.components import connected_components
-from patronmap.operators.relational import join_lookup, with_position
+from patronmap.operators.relational import join_lookup, spread, with_position
 from patronmap.workspace import materialise
 
 NOISE = -1
@@ -36,7 +36,7 @@ def dbscan(points: DataFrame, columns: Sequence[str], radii: Sequence[float], mi
     x, y = columns
     full = max(min_samples)
     placed = (
-        points.selectExpr("customer_id", f"{x} AS x", f"{y} AS y")
+        materialise(spread(points.selectExpr("customer_id", f"{x} AS x", f"{y} AS y")))
         .withColumn("eps", F.explode(F.lit([float(eps) for eps in radii])))
         .selectExpr("*", f"floor(x / {_CELL_SIDE}) AS cell_x", f"floor(y / {_CELL_SIDE}) AS cell_y")
     )

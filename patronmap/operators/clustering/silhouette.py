@@ -12,68 +12,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.functions.arrays import list_matrix, matrix, row_lists, squared_distances, vector
-from patronmap.functions.distance_sums import mutual_sums
-from patronmap.functions.numbers import random_fraction
+from patronmap.functions.distance_sums import Grouped, mutual_sums
+from patronmap.functions.rows import aggregate
 from patronmap.operators.blocks import block_count, by_block, pack
 from patronmap.operators.clustering.summary import SUMMARY_CELLS, Cells, merge_summaries
-from patronmap.operators.relational import small_table
+from patronmap.operators.relational import join_lookup, small_table
 from patronmap.operators.space import partition_space
 from patronmap.workspace import materialise
 
-POINTS_PER_BLOCK = 65_536
-
 # A small table is cut into fewer blocks than elsewhere, because there is a task for each pair of them.
+# Blocks of the plane may be larger, as the far field makes the work on a pair nearly linear.
+SITES_PER_BLOCK = 24_576
+PLANAR_SITES_PER_BLOCK = 65_536
 _MIN_BLOCKS = 4
 
-_SUMS_SCHEMA = "block int, source int, cohort int, labels array<int>, size bigint, sums array<double>"
+_SUMS_SCHEMA = "block int, source int, cohort int, labels array<int>, size double, sums array<double>"
 _FIGURES = ("own_distance", "other_distance", "silhouette")
-_SAMPLES_SCHEMA = ", ".join(["run int, customer_id bigint, cluster int", *(f"{name} double" for name in _FIGURES)])
+_SCORES_SCHEMA = (
+    "run int, customer_id bigint, cluster int, copies bigint, "
+    "own_distance double, other_distance double, silhouette double"
+)
 
 
-def silhouette_samples(
-    points: DataFrame, columns: Sequence[str], points_per_block: int = POINTS_PER_BLOCK
-) -> DataFrame:
+def silhouette_samples(points: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per `run` and point: the mean distances to its own and the nearest other cluster, and the `silhouette`.
 
-    A point alone in its cluster scores 0; with under two clusters the score is null. Every pair of
-    points counts, so the work is quadratic, but no pair becomes a row. Each pair of blocks is one task.
-    It computes each distance once for all runs, and passes on only sums per point and *cohort*, the
-    points with equal `labels`. Blocks are boxes in space, so each holds few cohorts.
+    A point alone in its cluster scores 0; with under two clusters the score is null.
     """
-    points = materialise(points.select("customer_id", *columns, "labels"))
-    rows = points.count()
-    count = block_count(rows, points_per_block, min_blocks=_MIN_BLOCKS)
-    # A tiny extra axis lets the partition split even a crowd of equal points.
-    spread = points.selectExpr("*", f"{random_fraction('customer_id', seed=1)} * 1e-12 AS tie_break")
-    space = partition_space(spread, rows, [*columns, "tie_break"], count)
-    placed = space.assign(spread).drop("tie_break")
-    tiles = (
-        placed.withColumn("partner", F.expr(f"explode(sequence(0, {space.count - 1}))"))
-        .withColumn("upper", F.greatest("block", "partner"))
-        .withColumn("tile", F.expr("int(upper * (upper + 1L) DIV 2 + least(block, partner))"))
-        .drop("upper")
-    )
-    sums = by_block(tiles, space.count * (space.count + 1) // 2, "tile").applyInArrow(
-        lambda tile: _distance_sums(tile, columns), _SUMS_SCHEMA
-    )
-    owners = by_block(placed.drop(*columns), space.count)
-    return owners.cogroup(by_block(sums, space.count)).applyInArrow(_score_block, _SAMPLES_SCHEMA)
+    sites = _sites(points, columns)
+    scores = materialise(_score_sites(sites, columns)).withColumnRenamed("customer_id", "site")
+    shared = sites.where("copies > 1").selectExpr(*columns, "labels", "customer_id AS site")
+    copies = join_lookup(points, shared, [*columns, "labels"]).select("customer_id", "site")
+    alone = scores.where("copies = 1").selectExpr("run", "site AS customer_id", "cluster", *_FIGURES)
+    return alone.unionByName(join_lookup(copies, scores.where("copies > 1"), ["site"]).select(alone.columns))
 
 
 def mean_silhouettes(points: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per `run` with a point: its clusters' number and extreme sizes, and the exact mean `silhouette`."""
-    clusters = silhouette_samples(points, columns).groupBy("run", "cluster")
-    return (
-        clusters.agg(F.expr("count(*) AS size"), F.expr("sum(silhouette) AS total"))
-        .groupBy("run")
-        .agg(
-            F.expr("sum(size) AS point_count"),
-            F.expr("int(count(*)) AS clusters_used"),
-            F.expr("min(size) AS smallest_cluster"),
-            F.expr("max(size) AS largest_cluster"),
-            # The digits beyond these depend on the order in which tasks finish.
-            F.expr("round(sum(total) / sum(size), 12) AS silhouette"),
-        )
+    scores = _score_sites(_sites(points, columns), columns)
+    clusters = aggregate(scores.groupBy("run", "cluster"), size="sum(copies)", total="sum(silhouette * copies)")
+    return aggregate(
+        clusters.groupBy("run"),
+        point_count="sum(size)",
+        clusters_used="int(count(*))",
+        smallest_cluster="min(size)",
+        largest_cluster="max(size)",
+        # The digits beyond these depend on the order in which tasks finish.
+        silhouette="round(sum(total) / sum(size), 12)",
     )
 
 
@@ -101,38 +86,63 @@ def estimate_silhouettes(points: DataFrame, columns: Sequence[str], runs: int, c
     return small_table(points.sparkSession, rows, "run int, point_count bigint, clusters_used int, silhouette double")
 
 
+def _sites(points: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct labelled points, each with the least id and the number of its `copies`."""
+    return materialise(aggregate(points.groupBy(*columns, "labels"), customer_id="min(customer_id)", copies="count(*)"))
+
+
+def _score_sites(sites: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The figures of each site in each run.
+
+    Every pair of sites counts, so the work is quadratic, but no pair becomes a row. Each pair of blocks
+    is one task. It computes each distance once for all runs, and passes on only sums per site and
+    *cohort*, the sites with equal `labels`. Blocks are boxes in space, so each holds few cohorts.
+    """
+    rows, per_block = sites.count(), PLANAR_SITES_PER_BLOCK if len(columns) == 2 else SITES_PER_BLOCK
+    space = partition_space(sites, rows, columns, block_count(rows, per_block, min_blocks=_MIN_BLOCKS))
+    placed = space.assign(sites)
+    tiles = (
+        placed.selectExpr("*", f"explode(sequence(0, {space.count - 1})) AS partner")
+        .selectExpr("*", "greatest(block, partner) AS upper")
+        .selectExpr(*placed.columns, "int(upper * (upper + 1L) DIV 2 + least(block, partner)) AS tile")
+    )
+    sums = by_block(tiles, space.count * (space.count + 1) // 2, "tile").applyInArrow(
+        lambda tile: _distance_sums(tile, columns), _SUMS_SCHEMA
+    )
+    owners = by_block(placed.drop(*columns), space.count)
+    return owners.cogroup(by_block(sums, space.count)).applyInArrow(_score_block, _SCORES_SCHEMA)
+
+
 class _Cohorts:
-    """One block of a tile, its points arranged so that those with equal labels are adjacent."""
+    """One block of a tile, its sites arranged so that those with equal labels are adjacent."""
 
     def __init__(self, tile: pa.Table, block: int, columns: Sequence[str]):
-        rows = tile.filter(vector(tile, "block") == block)
-        labels = np.ascontiguousarray(list_matrix(rows, "labels"))
-        # Sorting each point's labels as one string of bytes is much faster than comparing them one by one.
-        as_bytes = np.array([row.tobytes() for row in labels])
-        _, firsts, cohorts, self.sizes = np.unique(as_bytes, return_index=True, return_inverse=True, return_counts=True)
+        rows = tile.filter(vector(tile, "block") == block).sort_by("customer_id")
+        labels = list_matrix(rows, "labels")
+        # Sorting each site's labels as one string of bytes is much faster than comparing them one by one.
+        _, firsts, cohorts = np.unique([row.tobytes() for row in labels], return_index=True, return_inverse=True)
         self.block, self.labels, self.order = block, labels[firsts], np.argsort(cohorts, kind="stable")
-        self.points, self.cohorts = np.asfortranarray(matrix(rows, columns)[self.order]), cohorts[self.order]
+        self.sites = Grouped(matrix(rows, columns), vector(rows, "copies") * 1.0, cohorts).take(self.order)
 
     def report(self, receiver: "_Cohorts", sums: np.ndarray) -> pa.Table:
-        """A row per cohort with its `sums` for the receiver's points, put back in order of id."""
+        """A row per cohort with its `sums` for the receiver's sites, put back in order of id."""
         return pa.table(
             {
                 "block": np.full(len(sums), receiver.block, dtype=np.int32),
                 "source": np.full(len(sums), self.block, dtype=np.int32),
                 "cohort": np.arange(len(sums), dtype=np.int32),
                 "labels": row_lists(self.labels),
-                "size": self.sizes,
+                "size": np.bincount(self.sites.groups, self.sites.weights),
                 "sums": row_lists(sums[:, np.argsort(receiver.order)]),
             }
         )
 
 
 def _distance_sums(tile: pa.Table, columns: Sequence[str]) -> pa.Table:
-    """For each cohort of one block, the summed distance to it from each point of the other, both ways."""
-    tile = tile.sort_by("customer_id")
+    """For each cohort of one block, the summed distance to it from each site of the other, both ways."""
     sides = [_Cohorts(tile, block, columns) for block in np.unique(vector(tile, "block"))]
     first, second = sides[0], sides[-1]
-    to_second, to_first = mutual_sums(first.points, first.cohorts, second.points, second.cohorts)
+    to_second, to_first = mutual_sums(first.sites, second.sites)
     if first is second:
         return second.report(first, to_second)
     return pa.concat_tables([second.report(first, to_second), first.report(second, to_first)])
@@ -152,6 +162,7 @@ def _score_block(owners: pa.Table, cohorts: pa.Table) -> pa.Table:
                     "run": np.full(kept.sum(), run, dtype=np.int32),
                     "customer_id": vector(owners, "customer_id")[kept],
                     "cluster": labels[kept],
+                    "copies": vector(owners, "copies")[kept],
                     **{name: pa.array(values, mask=~np.isfinite(values)) for name, values in zip(_FIGURES, figures)},
                 }
             )

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from patronmap.functions.arrays import matrix, row_lists, vector
+from patronmap.operators.relational import spread
 from patronmap.operators.trees import NO_AXIS, Trees
 
 # A forest travels to every task, so its size is limited. A position within a tree fits 16 bits.
@@ -59,9 +60,7 @@ class Forest:
         unknown = [name for name in self.features if name not in customers.columns]
         if unknown:
             raise ValueError(f"The forest splits on unknown features: {', '.join(unknown)}")
-        narrow = customers.selectExpr(*dict.fromkeys(["customer_id", *also, *self.features]))
-        # Spark sizes partitions by bytes, but each of these small rows costs thousands of comparisons.
-        return narrow.repartition(customers.sparkSession.sparkContext.defaultParallelism, "customer_id")
+        return spread(customers.selectExpr(*dict.fromkeys(["customer_id", *also, *self.features])))
 
     def walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         """Slices of the batches, each with the node at which every customer (row) ends in every tree."""

@@ -37,7 +37,8 @@ def fuzzy_graph(lists: DataFrame, k: int) -> DataFrame:
         .selectExpr("least(own, other) AS customer_id", "greatest(own, other) AS neighbour_id", "weight")
     )
     either_way = "max(weight) + if(count(*) > 1, min(weight) * (1 - max(weight)), 0)"
-    return aggregate(directed.groupBy("customer_id", "neighbour_id"), weight=either_way).where(f"weight >= {MIN_WEIGHT}")
+    pairs = aggregate(directed.groupBy("customer_id", "neighbour_id"), weight=either_way)
+    return pairs.where(f"weight >= {MIN_WEIGHT}")
 
 
 def directed_weights(distances: np.ndarray, total: float) -> np.ndarray:

@@ -5,7 +5,6 @@ moves its own customers for some epochs. It sees where the linked customers of o
 fresh random share of all customers to push away from. One shuffle then passes the new places on.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

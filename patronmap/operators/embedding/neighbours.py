@@ -150,7 +150,8 @@ class _Search:
         ids, owner_of_list = np.unique(vector(lists, "customer_id"), return_inverse=True)
         owners = owner_of_list[np.asarray(pc.list_parent_indices(lists["distances"]))]
         entries = (np.asarray(pc.list_flatten(lists[name])) for name in _FOUND)
-        return pa.table({"block": lists["block"][: len(ids)], "customer_id": ids, **self._best(len(ids), owners, *entries)})
+        merged = self._best(len(ids), owners, *entries)
+        return pa.table({"block": lists["block"][: len(ids)], "customer_id": ids, **merged})
 
     def _find(self, seekers: pa.Table, sites: pa.Table, block: int, reach: np.ndarray) -> dict[str, pa.Array]:
         """The k best sites of a block within each seeker's `reach`, which is narrowed in place to the k-th."""

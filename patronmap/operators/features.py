@@ -89,7 +89,8 @@ def full_ledger(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def customer_totals(ledger: DataFrame, by: Sequence[str] = (), is_new: str = "true") -> DataFrame:
     """Sum a ledger per customer. An invoice or product that fails `is_new` adds to sums but not to counts."""
-    marked = ledger.selectExpr("*", f"{IS_RETURN} AS is_return", f"NOT {IS_RETURN} AS is_purchase", f"{is_new} AS is_new")
+    marks = {"is_return": IS_RETURN, "is_purchase": f"NOT {IS_RETURN}", "is_new": is_new}
+    marked = ledger.selectExpr("*", *named(marks))
     return aggregate(marked.groupBy("customer_id", *by), **{name: total for name, (total, _) in _TOTALS.items()})
 
 

@@ -39,8 +39,10 @@ def month_end_features(lines: DataFrame) -> DataFrame:
     ledger = features.full_ledger(lines.selectExpr("*", "last_day(invoice_date) AS month_end"), by=["month_end"])
     is_new = "month_end = min(month_end) OVER (PARTITION BY customer_id, invoice_no, product)"
     monthly = materialise(features.customer_totals(ledger, by=["month_end"], is_new=is_new))
-    calendar = aggregate(monthly.where("purchase_lines > 0").groupBy("month_end"), today="max(last_purchase)")
-    calendar = calendar.selectExpr("month_end AS as_of", "today", "lag(month_end) OVER (ORDER BY month_end) AS previous_as_of")
+    months = aggregate(monthly.where("purchase_lines > 0").groupBy("month_end"), today="max(last_purchase)")
+    calendar = months.selectExpr(
+        "month_end AS as_of", "today", "lag(month_end) OVER (ORDER BY month_end) AS previous_as_of"
+    )
     so_far = "OVER (PARTITION BY customer_id ORDER BY month_end)"
     running = monthly.selectExpr(
         "customer_id",
@@ -48,12 +50,12 @@ def month_end_features(lines: DataFrame) -> DataFrame:
         f"lead(month_end) {so_far} AS next_change",
         *(f"{total} {so_far} AS {name}" for name, total in features.COMBINED_TOTALS.items()),
     )
+    figures = features.without_heavy_returners(features.buyer_figures(running, keep=["month_end", "next_change"]))
     is_in_force = "month.as_of >= month_end AND (next_change IS NULL OR month.as_of < next_change)"
-    snapshots = running.withColumn("months", calendar.selectExpr("collect_list(struct(*))").scalar()).selectExpr(
-        "* EXCEPT (months)", f"inline(filter(months, month -> {is_in_force}))"
+    snapshots = figures.withColumn("months", calendar.selectExpr("collect_list(struct(*))").scalar()).selectExpr(
+        "* EXCEPT (months, month_end, next_change)", f"inline(filter(months, month -> {is_in_force}))"
     )
-    figures = features.buyer_figures(snapshots, keep=calendar.columns)
-    return features.without_heavy_returners(features.with_recency(figures, today="today"))
+    return features.with_recency(snapshots, today="today")
 
 
 def month_end_clusters(lines: DataFrame, model: SegmentModel) -> DataFrame:

@@ -6,7 +6,7 @@ The input is a table of customer features with `segment` and `is_champion`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronmap.functions.numbers import double
+from patronmap.functions.numbers import double, rounded
 from patronmap.functions.rows import as_rows
 from patronmap.operators.quantiles import exact_quantiles
 from patronmap.operators.relational import small_table, stack
@@ -106,7 +106,7 @@ def review_membership(current: DataFrame, customers: DataFrame) -> DataFrame:
 
     def passes(rule: str, feature: str, comparison: str) -> str:
         threshold = "double(NULL)" if thresholds[rule, feature] is None else double(thresholds[rule, feature])
-        return f"round({feature}, {THRESHOLD_DECIMALS}) {comparison} round({threshold}, {THRESHOLD_DECIMALS})"
+        return f"{rounded(feature, THRESHOLD_DECIMALS)} {comparison} {rounded(threshold, THRESHOLD_DECIMALS)}"
 
     champions = customers.where("is_champion").select("customer_id", "is_champion")
     return current.join(champions, "customer_id", "left").selectExpr(

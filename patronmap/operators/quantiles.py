@@ -48,7 +48,8 @@ def exact_quantiles(
 def _brackets(values: DataFrame, by: Sequence[str], quantiles: Sequence[float], accuracy: int) -> DataFrame:
     margin = 3 / accuracy
     edges = ", ".join(double(min(max(q + shift, 0), 1)) for q in quantiles for shift in (-margin, margin))
-    sketched = aggregate(values.groupBy(*by), n="count(*)", edges=f"percentile_approx(value, array({edges}), {accuracy})")
+    sketch = f"percentile_approx(value, array({edges}), {accuracy})"
+    sketched = aggregate(values.groupBy(*by), n="count(*)", edges=sketch)
     brackets = [
         {
             "quantile": double(q),

@@ -69,6 +69,11 @@ def with_position(
     return numbered.join(starts, key).selectExpr(*rows.columns, "range_start + range_place AS position")
 
 
+def spread(customers: DataFrame) -> DataFrame:
+    """Share customers out among all cores. Spark sizes tasks by bytes, which fails small rows that are costly."""
+    return customers.repartition(customers.sparkSession.sparkContext.defaultParallelism, "customer_id")
+
+
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows in `order`, led by their `position` from 0. Each task keeps only that many."""
     position = F.row_number().over(Window.orderBy(*order)) - 1

@@ -77,7 +77,9 @@ def best_cut(points: np.ndarray, share: float = 0.5) -> tuple[int, float]:
     axis = int(widths.argmax())
     values = np.sort(points[:, axis])
     steps = np.flatnonzero(values[:-1] < values[1:])
-    return axis, float(values[steps[np.abs(steps + 1 - share * len(values)).argmin()]])
+    step = steps[np.abs(steps + 1 - share * len(values)).argmin()]
+    # A cut halfway between two values keeps a count's many equal values away from the wall.
+    return axis, float(min(values[step : step + 2].mean(), np.nextafter(values[step + 1], -np.inf)))
 
 
 def compact_groups(points: np.ndarray, size: int) -> list[np.ndarray]:

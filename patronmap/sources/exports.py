@@ -41,23 +41,15 @@ def parse_exports(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
     """
     small = _split_records(files.where(f"length <= {large_file_bytes}"))
     large = _split_records(files.where(f"length > {large_file_bytes}")).repartition(*RECORD_KEY)
-    # As the output of a generator, the texts are found once, and not again by each filter pushed down to here.
     texts = {f"{name}_text": _field_text(f"get(fields, positions.{name})") for name in LINE_COLUMNS}
     typed = {name: _NUMBER_PARSERS.get(name, str)(f"{name}_text") for name in LINE_COLUMNS}
-    faults = [
-        ("status != 'ok' AND record_no = 0", "status", "NULL"),
-        ("status != 'ok' OR record_no = 0", "NULL", "NULL"),
-        ("field_count > width", "'extra_fields'", "NULL"),
-        *((f"{name}_text IS NOT NULL AND {name} IS NULL", f"'bad_{name}'", f"{name}_text") for name in _NUMBER_PARSERS),
-    ]
-    reason = " ".join(f"WHEN {condition} THEN {reason}" for condition, reason, _ in faults)
-    bad_value = " ".join(f"WHEN {condition} THEN {value}" for condition, _, value in faults)
     return (
         small.unionByName(large)
         .selectExpr("*", f"{_split_fields('record')} AS fields")
+        # As the output of a generator, the texts are found once, and not again by each filter that follows.
         .selectExpr(*RECORD_KEY, *FILE_FACTS, "width", as_rows([{"field_count": "size(fields)", **texts}]))
         .selectExpr("*", *named(typed))
-        .selectExpr(*RECORD_KEY, *FILE_FACTS, *typed, f"CASE {reason} END AS reason", f"CASE {bad_value} END AS bad_value")
+        .selectExpr(*RECORD_KEY, *FILE_FACTS, *typed, *_first_fault())
     )
 
 
@@ -112,6 +104,19 @@ def _split_records(files: DataFrame) -> DataFrame:
     )
 
 
+def _first_fault() -> list[str]:
+    """The columns `reason` and `bad_value` of a row with its texts and typed values."""
+    cases = [
+        ("status != 'ok' AND record_no = 0", "status", "NULL"),
+        ("status != 'ok' OR record_no = 0", "NULL", "NULL"),
+        ("field_count > width", "'extra_fields'", "NULL"),
+        *((f"{name}_text IS NOT NULL AND {name} IS NULL", f"'bad_{name}'", f"{name}_text") for name in _NUMBER_PARSERS),
+    ]
+    reasons = " ".join(f"WHEN {condition} THEN {reason}" for condition, reason, _ in cases)
+    values = " ".join(f"WHEN {condition} THEN {value}" for condition, _, value in cases)
+    return [f"CASE {reasons} END AS reason", f"CASE {values} END AS bad_value"]
+
+
 def _split_fields(record: str) -> str:
     with_quotes = f"regexp_extract_all(',' || {record}, r',({_FIELD})', 1)"
     return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""

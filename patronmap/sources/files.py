@@ -40,6 +40,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark would take it to be in."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_finished_folder(frame: DataFrame, path: str) -> None:
+    """Write a Parquet folder that `finished_folders` lists from the moment that it is whole."""
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, "overwrite")
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the numbered folders directly below `parent` to which a Spark write has committed."""
     file_system, pattern = _locate(spark, f"{parent}/[0-9]*/_SUCCESS")

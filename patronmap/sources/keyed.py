@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from patronmap.operators.relational import broadcast_if_small
-from patronmap.sources.files import finished_folders
+from patronmap.sources.files import finished_folders, write_finished_folder
 
 # Once a reader would have to merge this many folders, the next write stores the whole table.
 FOLDERS_PER_SNAPSHOT = 16
@@ -34,7 +34,7 @@ class KeyedTable:
         earlier, kind = self._folders(before=version), "changes"
         if len(earlier) >= FOLDERS_PER_SNAPSHOT:
             changes, kind = self._latest(self.spark.read.parquet(*earlier).unionByName(changes)), "snapshot"
-        changes.write.parquet(f"{self.path}/{version:012d}-{kind}", "overwrite")
+        write_finished_folder(changes, f"{self.path}/{version:012d}-{kind}")
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame | None:
         """The current rows, or those `before` a version; None if nothing has been written by then.

@@ -1,10 +1,9 @@
 """The landing folder in which CSV exports arrive, read as one row of name and bytes per file."""
 
-import os
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronmap.operators.relational import small_table
-from patronmap.sources.files import ANY_FILE_AGE, exists
+from patronmap.sources.files import ANY_FILE_AGE, exists, full_address
 from patronmap.workspace import new_folder
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of a landing folder, empty ones included: `file_name`, `length` and `content`."""
+    """Every file of a landing folder, empty ones included, or a single file: `file_name`, `length` and `content`."""
     _require_folder(spark, folder)
     files = _named(spark.read.format("binaryFile").schema(FILE_SCHEMA).load(folder))
     # Spark's file sources pass over files without bytes, but a delivery that came empty must be reported.
-    file_system, path = _open(folder)
-    listing = file_system.get_file_info(fs.FileSelector(path))
+    file_system, path = _open(spark, folder)
+    target = file_system.get_file_info(path)
+    listing = [target] if target.is_file else file_system.get_file_info(fs.FileSelector(path))
     empty = [entry.base_name for entry in listing if entry.size == 0 and entry.base_name[0] not in "._"]
     return files.unionByName(small_table(spark, [(name, 0, b"") for name in empty], files.schema.toDDL()))
 
@@ -43,7 +43,7 @@ def unpack_archive(archive: DataFrame, folder: str | None = None) -> str:
     `with_archived_names` undoes that.
     """
     folder = folder or new_folder(archive.sparkSession, "landing")
-    file_system, path = _open(folder)
+    file_system, path = _open(archive.sparkSession, folder)
     file_system.create_dir(path)
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,8 +80,9 @@ def _require_folder(spark: SparkSession, folder: str) -> None:
         raise FileNotFoundError(f"The input folder {folder} does not exist")
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    address = urlsplit(folder)
-    if address.scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(address.path)
-    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", folder))
+def _open(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """A folder that Spark can reach, as a PyArrow file system and a path in it."""
+    address = full_address(spark, folder)
+    if address.startswith("file:"):
+        return fs.LocalFileSystem(), address.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", address))

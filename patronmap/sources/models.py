@@ -9,7 +9,7 @@ from patronmap.operators.embedding.forest import Forest
 from patronmap.operators.relational import small_table
 from patronmap.operators.scaling import Scaler
 from patronmap.operators.scoring import SegmentModel
-from patronmap.sources.files import finished_folders
+from patronmap.sources.files import finished_folders, write_finished_folder
 from patronmap.sources.tables import table_path
 
 MODEL_SCHEMA = "features array<string>, shifts array<double>, scales array<double>, centroids array<array<double>>"
@@ -53,7 +53,7 @@ def save_model(spark: SparkSession, model: SegmentModel, folder: str) -> None:
     """
     version = max(map(int, finished_folders(spark, folder)), default=0) + 1
     row = (model.scaler.features, model.scaler.shifts, model.scaler.scales, model.centroids)
-    small_table(spark, [row], MODEL_SCHEMA).write.parquet(f"{folder}/{version:06d}", "overwrite")
+    write_finished_folder(small_table(spark, [row], MODEL_SCHEMA), f"{folder}/{version:06d}")
 
 
 def load_model(spark: SparkSession, folder: str) -> SegmentModel:

@@ -4,6 +4,8 @@ Recency moves for everyone whenever anyone buys. The tables therefore store each
 count the days when they are read, so that a batch rewrites only its own customers.
 """
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from patronmap.operators import features
 from patronmap.operators.cleaning import SALE_COLUMNS, clean_lines, usable_lines, without_redeliveries
 from patronmap.operators.relational import small_table
 from patronmap.operators.scoring import SegmentModel
-from patronmap.sources.files import finished_folders, write_table
+from patronmap.sources.files import finished_folders, write_finished_folder, write_table
 from patronmap.sources.keyed import KeyedTable
 from patronmap.streaming.runner import run
 from patronmap.streaming.totals import RunningTotals
@@ -30,7 +32,7 @@ def track_rfm(feed: DataFrame, folder: str, every: str | None = None) -> DataFra
     def add(batch: DataFrame, batch_id: int) -> None:
         state.add(features.order_ledger(batch), batch_id)
 
-    run(lines.writeStream.foreachBatch(add), folder, every)
+    run(feed.sparkSession, lines.writeStream.foreachBatch(add), folder, every)
     totals = state.totals.read()
     if totals is None:
         totals = features.customer_totals(features.order_ledger(feed.sparkSession.createDataFrame([], lines.schema)))
@@ -57,7 +59,8 @@ def track_clusters(
     if not clusters.versions():
         rescore(clean_lines(history), version=0)
     lines = without_redeliveries(clean_lines(feed).drop(*_UNUSED))
-    run(lines.writeStream.foreachBatch(lambda batch, batch_id: rescore(batch, batch_id + 1)), folder, every)
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: rescore(batch, version=batch_id + 1))
+    run(feed.sparkSession, writer, folder, every)
     return clusters.read().select("customer_id", *model.scaler.features, "cluster")
 
 
@@ -72,7 +75,7 @@ class FeatureTable:
 
     def batches(self) -> list[str]:
         """The names of the batches merged so far, in order."""
-        return [folder.partition("-")[2] for folder in finished_folders(self._spark, self._log)]
+        return [unquote(folder.partition("-")[2]) for folder in finished_folders(self._spark, self._log)]
 
     def merge(self, lines: DataFrame, batch: str) -> None:
         """Insert, update and delete the customers of a batch, unless one of this name is already merged.
@@ -86,7 +89,7 @@ class FeatureTable:
         buyers = features.buyer_figures(self._state.add(features.full_ledger(clean_lines(lines)), version))
         self._features.upsert(buyers, version, delete_if=features.IS_HEAVY_RETURNER)
         entry = small_table(self._spark, [[version, batch]], "version bigint, batch string")
-        entry.write.parquet(f"{self._log}/{version:012d}-{batch}", "overwrite")
+        write_finished_folder(entry, f"{self._log}/{version:012d}-{quote(batch, safe='')}")
 
     def merge_months(self, feed: DataFrame) -> None:
         """Merge a feed of complete months, one batch per UTC month in which its lines were sent."""

@@ -16,9 +16,11 @@ def ingest_exports(files: DataFrame, folder: str, every: str | None = None) -> D
 
 def clean_feed(feed: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Clean the feed, each `line_id` exactly once, and return the lines kept so far."""
-    judged = without_redeliveries(feed.where(f"{IS_CLEAN} OR {IS_UNDATED_SALE}")).selectExpr("*", f"{IS_CLEAN} AS is_kept")
-    reasons = ("if(is_kept, NULL, 'unreadable_date') AS reason", "if(is_kept, NULL, invoice_date) AS bad_value")
-    return _append(judged.selectExpr("*", *reasons), folder, every)
+    lines = without_redeliveries(feed.where(f"{IS_CLEAN} OR {IS_UNDATED_SALE}"))
+    judged = lines.selectExpr("*", f"{IS_CLEAN} AS is_kept").selectExpr(
+        "*", "if(is_kept, NULL, 'unreadable_date') AS reason", "if(is_kept, NULL, invoice_date) AS bad_value"
+    )
+    return _append(judged, folder, every)
 
 
 def _append(judged: DataFrame, folder: str, every: str | None) -> DataFrame:
@@ -27,6 +29,7 @@ def _append(judged: DataFrame, folder: str, every: str | None) -> DataFrame:
     # Exploding drops the other rows, as a filter would, but Spark cannot push it down and judge everything twice.
     lines = typed_lines(judged.selectExpr("* EXCEPT (is_kept)", f"explode({outcomes}) AS outcome"))
     path = f"{folder}/lines"
-    run(lines.writeStream.format("parquet").partitionBy("outcome").option("path", path), folder, every)
+    writer = lines.writeStream.format("parquet").partitionBy("outcome").option("path", path)
+    run(lines.sparkSession, writer, folder, every)
     stored = lines.sparkSession.read.schema(lines.schema).parquet(path)
     return stored.where("outcome = 'kept'").drop("outcome", "reason", "bad_value")

@@ -29,5 +29,5 @@ def monitor_feed(feed: DataFrame, folder: str, every: str | None = None) -> Data
     """Upsert the days that each batch changes, however late, and return the table so far."""
     table = KeyedTable(feed.sparkSession, f"{folder}/quality", ["sent_day"])
     counts = daily_quality(feed)
-    run(counts.writeStream.outputMode("update").foreachBatch(table.upsert), folder, every)
+    run(feed.sparkSession, counts.writeStream.outputMode("update").foreachBatch(table.upsert), folder, every)
     return table.read() or feed.sparkSession.createDataFrame([], counts.schema)

@@ -17,6 +17,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -29,13 +30,13 @@ def read_feed(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_B
     return reader.schema(schema_of(FEED_COLUMNS)).parquet(f"{parent}{slash}{{{name}}}")
 
 
-def run(writer: DataStreamWriter, folder: str, every: str | None = None) -> None:
+def run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None) -> None:
     """Run a stream from where it last stopped, keeping its progress below `folder`.
 
     It ends when it has caught up, unless `every` gives an interval such as '1 minute' at which to go on.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(SparkSession.active()):
+    with _state_on_disk(spark):
         query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
     query.awaitTermination()
 

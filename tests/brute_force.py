@@ -31,10 +31,10 @@ def lloyd(points, centroids):
     labels = None
     for _ in range(300):
         previous, labels = labels, nearest(points, centroids)
-        centroids = np.array([points[labels == k].mean(axis=0) if k in labels else old for k, old in enumerate(centroids)])
+        centroids = [points[labels == k].mean(axis=0) if k in labels else old for k, old in enumerate(centroids)]
         if np.array_equal(labels, previous):
             break
-    return labels, centroids
+    return labels, np.array(centroids)
 
 
 def single_kmeans(points, k, seed, spread_out=True):
@@ -129,7 +129,7 @@ def neighbour_order(gaps):
 def mismatches(leaves):
     """For each two customers, the number of trees in which their leaves differ."""
     counts = np.zeros((len(leaves), len(leaves)), dtype=np.int16)
-    for tree in np.transpose(leaves):
+    for tree in np.ascontiguousarray(np.transpose(leaves), dtype=np.int16):
         counts += tree[:, None] != tree
     return counts
 

@@ -10,9 +10,8 @@ import pyarrow.parquet as pq
 from patronmap.operators.relational import small_table
 from patronmap.sources.tables import LINE_COLUMNS, schema_of
 
-LINE_SCHEMA = pa.schema(
-    {name: {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}[kind] for name, kind in LINE_COLUMNS.items()}
-)
+ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
+LINE_SCHEMA = pa.schema({name: ARROW_TYPES[kind] for name, kind in LINE_COLUMNS.items()})
 FEED_SCHEMA = pa.schema([("line_id", pa.int64()), ("sent_at", pa.timestamp("us", "UTC")), *LINE_SCHEMA])
 XY = ("x", "y")
 

@@ -36,19 +36,21 @@ def test_everything_may_be_noise(spark):
 
 
 def test_sample_clusters(result, stored_map):
-    found, (labels, is_core) = result(clusters.dbscan_cluster), brute_force.dbscan(brute_force.distances(stored_map[1]), 2, 5)
+    found = result(clusters.dbscan_cluster)
+    labels, is_core = brute_force.dbscan(brute_force.distances(stored_map[1]), 2, 5)
     assert (found.cluster.tolist(), found.is_core.tolist()) == (labels.tolist(), is_core.tolist())
 
 
 def test_sample_grid_search(result, stored_map):
-    found, gaps = result(sweeps.dbscan_grid_search).sort_values(["min_samples", "eps"]), brute_force.distances(stored_map[1])
+    found = result(sweeps.dbscan_grid_search).sort_values(["min_samples", "eps"])
+    gaps = brute_force.distances(stored_map[1])
     assert len(found.groupby(["min_samples", "eps"])) == len(found) == 76
     for row in found.itertuples():
         labels, _ = brute_force.dbscan(gaps, row.eps, row.min_samples)
         kept = labels >= 0
         assert (row.k, row.noise_points) == (labels.max() + 1, (~kept).sum())
-        expected = brute_force.silhouettes(gaps[np.ix_(kept, kept)], labels[kept]).mean() if 2 <= row.k <= 20 else np.nan
-        assert row.silhouette == pytest.approx(expected, abs=1e-10, nan_ok=True)
+        expected = brute_force.silhouettes(gaps[np.ix_(kept, kept)], labels[kept]) if 2 <= row.k <= 20 else np.nan
+        assert row.silhouette == pytest.approx(np.mean(expected), abs=1e-10, nan_ok=True)
     assert_marks_best(found, "best_overall")
     assert not found[found.silhouette.isna()].best_for_k.any()
     for _, same_k in found.dropna().groupby("k"):

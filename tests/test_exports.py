@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -53,7 +54,8 @@ def in_file_order(table):
 
 
 def assert_parsed(parsed, files):
-    found = exports.file_audit(parsed), exports.accepted_lines(parsed), exports.rejections(parsed).where("record_no > 0")
+    rejected_records = exports.rejections(parsed).where("record_no > 0")
+    found = exports.file_audit(parsed), exports.accepted_lines(parsed), rejected_records
     assert tuple(in_file_order(frame.toArrow()) for frame in found) == expected_rows(files)
 
 
@@ -89,7 +91,9 @@ def test_a_missing_folder_is_a_clear_error(spark, tmp_path):
         landing.read_folder(spark, str(tmp_path / "nowhere"))
 
 
-@pytest.mark.parametrize("part, query", list(enumerate([ingest.csv_file_audit, ingest.csv_ingest, ingest.csv_rejected_records])))
+@pytest.mark.parametrize(
+    "part, query", [(0, ingest.csv_file_audit), (1, ingest.csv_ingest), (2, ingest.csv_rejected_records)]
+)
 def test_sample_archive(spark, data_dir, archive, part, query):
     assert in_file_order(compare.query_result(query, spark, data_dir)) == archive[part]
 
@@ -98,7 +102,7 @@ def test_sample_codes_show_their_first_line(spark, data_dir, archive):
     found = compare.query_result(ingest.first_line_per_lettered_code, spark, data_dir)
     first = {}
     for row in archive[1]:
-        if row["customer_id"] is not None and any(mark.isascii() and mark.isalpha() for mark in row["stock_code"] or ""):
+        if row["customer_id"] is not None and re.search("[A-Za-z]", row["stock_code"] or ""):
             first.setdefault(row["stock_code"], {name: row[name] for name in found.column_names})
     assert in_file_order(found) == list(first.values())
 

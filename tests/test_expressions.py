@@ -1,6 +1,7 @@
 """Dates, numbers and text at the edges where Spark's defaults would give another answer."""
 
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -22,7 +23,9 @@ def test_every_day_month_and_year_reads_as_the_calendar_says(spark):
             return None
 
     days = ("0", "00", "1", "01", "9", "10", "19", "28", "29", "30", "31", "32")
-    spellings = [f"{day}-{month.title()}-{year:02}" for day in days for month in dates.MONTH_NAMES for year in range(100)]
+    months = [name.title() for name in dates.MONTH_NAMES]
+    spellings = [f"{day}-{month}-{year:02}" for day, month, year in product(days, months, range(100))]
+    spellings += ["1-jan-23", "2-fEb-23", "3-maR-23", "4-aPR-23", "5-MaY-23", "6-JUn-23", "7-DEC-23"]
     formula = f"if({dates.is_readable_date('value')}, {dates.parse_readable_date('value')}, NULL)"
     assert evaluate(spark, formula, spellings) == list(map(calendar, spellings))
 

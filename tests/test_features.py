@@ -35,7 +35,7 @@ BY_HAND = {
 def shop(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("shop")
     (folder / "shop.csv").write_text(SHOP_EXPORT, encoding="latin1")
-    return commands.load_lines(spark, str(folder))
+    return commands.load_lines(spark, str(folder / "shop.csv"))
 
 
 def test_features_match_the_figures_worked_out_by_hand(shop):

@@ -45,7 +45,13 @@ def test_relevance_confirms_only_what_explains_the_target(spark):
 
 @pytest.mark.parametrize(
     "nodes",
-    [[], [("x", 1.0, 0, 1), LEAF], [("x", 1.0, 1, 5), LEAF], [("x", 1.0, 1, None), LEAF], [("x", None, 1, 2), LEAF, LEAF]],
+    [
+        [],
+        [("x", 1.0, 0, 1), LEAF],
+        [("x", 1.0, 1, 5), LEAF],
+        [("x", 1.0, 1, None), LEAF],
+        [("x", None, 1, 2), LEAF, LEAF],
+    ],
 )
 def test_a_malformed_tree_is_an_error(nodes):
     with pytest.raises(ValueError, match="Tree 3 is malformed"):

@@ -66,7 +66,8 @@ def test_sample_map_clusters(result, stored_map):
     found, points = result(clusters.kmeans_cluster), stored_map[1]
     labels = found.cluster.to_numpy()
     assert_good_kmeans(points, labels, 5, rival=min)
-    assert found[["centroid_x", "centroid_y"]].to_numpy() == pytest.approx(brute_force.cluster_means(points, labels)[labels])
+    means = brute_force.cluster_means(points, labels)
+    assert found[["centroid_x", "centroid_y"]].to_numpy() == pytest.approx(means[labels])
 
 
 def test_sample_refresh_follows_plain_iterations(result, stated, data_dir):
@@ -76,12 +77,19 @@ def test_sample_refresh_follows_plain_iterations(result, stated, data_dir):
     found = result(clusters.kmeans_refresh).sort_values("cluster")
     assert found.filter(like="z_").to_numpy() == pytest.approx(centroids)
     assert found.customer_count.tolist() == np.bincount(labels, minlength=3).tolist()
-    assert found.wss.to_numpy() == pytest.approx(np.bincount(labels, ((points - centroids[labels]) ** 2).sum(axis=1), 3))
+    squares = ((points - centroids[labels]) ** 2).sum(axis=1)
+    assert found.wss.to_numpy() == pytest.approx(np.bincount(labels, squares, minlength=3))
 
 
 @pytest.mark.parametrize(
     "query, source, last_k",
-    [(sweeps.elbow_sweep, "rfm_features", 11), (sweeps.rfm_silhouette_sweep, "minmax_scale", 11), (sweeps.kmeans_silhouette_sweep, None, 20)],
+    [
+        (sweeps.elbow_sweep, "rfm_features", 11),
+        (sweeps.rfm_ticket_elbow_sweep, "rfm_ticket_features", 11),
+        (sweeps.rfm_returns_elbow_sweep, "minmax_scale", 11),
+        (sweeps.rfm_silhouette_sweep, "minmax_scale", 11),
+        (sweeps.kmeans_silhouette_sweep, None, 20),
+    ],
 )
 def test_sample_sweeps(result, stated, stored_map, query, source, last_k):
     points = stated(source).drop(columns="customer_id").to_numpy(float) if source else stored_map[1]

@@ -11,8 +11,9 @@ from tests.laws import assert_marks_best
 
 
 def test_planted_components_and_a_crowd_of_copies_are_recovered(spark):
-    random, tilted = np.random.default_rng(3), [[4, 1.8], [1.8, 1]]
-    parts = [random.multivariate_normal([-20, 0], tilted, 3000), random.normal(size=(1000, 2)), np.full((2000, 2), 30.0)]
+    random = np.random.default_rng(3)
+    tilted = random.multivariate_normal([-20, 0], [[4, 1.8], [1.8, 1]], 3000)
+    parts = [tilted, random.normal(size=(1000, 2)), np.full((2000, 2), 30.0)]
     mixture = fit_mixture(points_frame(spark, np.concatenate(parts)), XY, 3, MixtureSettings()).mixture
     assert mixture.weights == pytest.approx([1 / 2, 1 / 6, 1 / 3])
     assert mixture.covariances == pytest.approx(np.array([np.cov(part.T, ddof=0) + 1e-6 * np.eye(2) for part in parts]))

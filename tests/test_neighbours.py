@@ -9,7 +9,7 @@ from patronmap.operators.embedding.layout import LayoutSettings, lay_out
 from patronmap.operators.embedding.metrics import Euclidean, LeafMismatch
 from patronmap.operators.embedding.neighbours import nearest_neighbours
 from patronmap.plans import similarity
-from tests import brute_force, compare
+from tests import brute_force
 from tests.builders import XY, by_customer, islands, points_frame
 
 LEAF = (None, None, None, None)
@@ -40,7 +40,8 @@ def test_leaf_neighbours_across_many_blocks_and_trees(spark):
     cuts = np.random.default_rng(4).choice(points, 300)
     trees = {tree: [("x", x, 1, 2), LEAF, ("y", y, 3, 4), LEAF, LEAF] for tree, (x, y) in enumerate(cuts)}
     leaves = np.where(points[:, :1] <= cuts[:, 0], 1, np.where(points[:, 1:] <= cuts[:, 1], 3, 4))
-    found = nearest_neighbours(points_frame(spark, points), LeafMismatch(Forest.from_trees(trees)), 5, sites_per_block=80)
+    metric = LeafMismatch(Forest.from_trees(trees))
+    found = nearest_neighbours(points_frame(spark, points), metric, 5, sites_per_block=80)
     assert_exact(found, brute_force.mismatches(leaves), 5)
 
 
@@ -100,7 +101,8 @@ def gaps_of(stated):
 def test_sample_recall(result, gaps_of, query, source, k, least_recall):
     found, gaps = result(query), gaps_of(source)
     others = np.searchsorted(found.customer_id.unique(), found.neighbour_id).reshape(len(gaps), k)
-    assert not found.duplicated(["customer_id", "neighbour_id"]).any() and (found.customer_id != found.neighbour_id).all()
+    assert not found.duplicated(["customer_id", "neighbour_id"]).any()
+    assert (found.customer_id != found.neighbour_id).all()
     assert (np.take_along_axis(gaps, others, axis=1) <= np.partition(gaps, k)[:, [k]] + 1e-6).mean() >= least_recall
 
 

@@ -51,7 +51,8 @@ def test_the_full_analysis_names_five_segments_and_writes_every_output(spark, da
     named = found.drop_duplicates(["cluster", "segment"]).sort_values("score", ascending=False)
     assert tuple(named.segment) == segments.SEGMENT_NAMES
     assert (found.is_champion == (found.segment == "Champions")).all()
-    rows = {"dropped_lines": 6, "removed_customers": 1, "segments": 5, "key_figures": 1, "members": customers, "hypotheses": 7}
+    rows = {"dropped_lines": 6, "removed_customers": 1, "segments": 5, "key_figures": 1, "hypotheses": 7}
+    rows |= {"members": customers, "champions_vs_others": 7, "membership_thresholds": 6}
     assert {name: spark.read.parquet(str(folder / name)).count() for name in rows} == rows
     assert spark.read.csv(str(folder / "embedding_csv"), header=True).select("customer_id").count() == customers
     assert spark.read.jdbc(sql_table(spark, "test_analysis").url, "test_analysis").count() == customers

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from patronmap.functions import distance_sums
 from patronmap.operators.clustering.silhouette import estimate_silhouettes, silhouette_samples
 from patronmap.plans import clusters, sweeps
 from tests import brute_force, compare
@@ -29,14 +30,34 @@ def labelled():
     return points, np.transpose([points[:, 0] > 0.5, np.random.default_rng(0).integers(4, size=len(points)), loner])
 
 
-def test_many_blocks_and_a_crowd_of_copies(spark, labelled):
+def test_many_blocks_and_a_crowd_of_copies(spark, labelled, monkeypatch):
+    monkeypatch.setattr("patronmap.operators.clustering.silhouette.PLANAR_SITES_PER_BLOCK", 400)
     points, runs = labelled
-    found = by_customer(silhouette_samples(points_frame(spark, points, labels=runs), XY, points_per_block=600))
+    found = by_customer(silhouette_samples(points_frame(spark, points, labels=runs), XY))
     for run, labels in enumerate(runs.T):
         expected = brute_force.silhouettes(brute_force.distances(points), labels)
         assert found[found.run == run].silhouette.to_numpy() == pytest.approx(expected, abs=1e-12)
 
 
+@pytest.mark.parametrize(
+    "points",
+    [
+        pytest.param(islands(4000) + 1e6, id="far field, far from the origin"),
+        pytest.param(islands(4000) * [1, 0], id="far field on a line"),
+        pytest.param(np.random.default_rng(0).lognormal(0, 4, (2000, 8)).round(1), id="eight heavy-tailed features"),
+    ],
+)
+def test_the_fast_ways_of_summing_agree_with_the_plain_sum(monkeypatch, points):
+    monkeypatch.setattr(distance_sums, "FAR_FIELD_POINTS", 100)
+    left, right = (
+        distance_sums.Grouped(part, 1.0 + np.arange(len(part)) % 3, np.arange(len(part)) * 3 // len(part))
+        for part in (points[:-500], points[500:])
+    )
+    for found, (source, target) in zip(distance_sums.mutual_sums(left, right), [(left, right), (right, left)]):
+        membership = (np.arange(3)[:, None] == target.groups) * target.weights
+        assert found == pytest.approx(membership @ brute_force.distances(target.points, source.points), rel=1e-11)
+
+
 def test_the_estimate_is_close_even_with_a_tiny_cluster(spark, labelled):
     points, runs = labelled
     found = sorted(estimate_silhouettes(points_frame(spark, points, labels=runs), XY, runs=3, cells=300).collect())
@@ -74,5 +95,6 @@ def test_sample_comparison_repeats_each_sweep(result):
     }
     compared = result(sweeps.model_comparison).groupby("algorithm")
     for name, source in sources.items():
-        assert compared.get_group(name)[["k", "silhouette"]].values.tolist() == source[["k", "silhouette"]].values.tolist()
-        assert_marks_best(compared.get_group(name))
+        found = compared.get_group(name)
+        assert dict(zip(found.k, found.silhouette)) == dict(zip(source.k, source.silhouette))
+        assert_marks_best(found)

@@ -65,7 +65,7 @@ ODD_FEED = [
     fed(4, "2024-04-05", 7, "11", invoice_date="5-Apr-24"),
     fed(5, "2024-04-06", 12, "12"),
 ]
-ODD_POINTS = [(1, 0.0, 0.0), (2, 0.0, 0.0), (3, None, 1.0), (4, nan, 1.0), (5, 2.0, inf), (6, -90.0, 80.0), (7, 1.0, 0.0)]
+ODD_POINTS = [(1, 0, 0), (2, 0, 0), (3, None, 1), (4, nan, 1), (5, 2, inf), (6, -90, 80), (7, 1, 0)]
 
 
 def data_folder(folder: Path, data_dir: str, lines, feed, points) -> str:

@@ -32,7 +32,14 @@ def test_the_latest_whole_model_is_the_current_one(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "shifts, scales, centroids",
-    [([0, 0], [1], [[0]]), ([0], [0], [[0]]), ([None], [1], [[0]]), ([0], [1], []), ([0], [1], [[0, 0]]), ([0], [1], [[nan]])],
+    [
+        ([0, 0], [1], [[0]]),
+        ([0], [0], [[0]]),
+        ([None], [1], [[0]]),
+        ([0], [1], []),
+        ([0], [1], [[0, 0]]),
+        ([0], [1], [[nan]]),
+    ],
 )
 def test_a_malformed_model_is_an_error(shifts, scales, centroids):
     with pytest.raises(ValueError, match="Malformed model"):

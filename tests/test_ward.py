@@ -56,7 +56,8 @@ def test_sample_clusters(result, map_merges):
 def test_sample_merge_table(result, stored_map, map_merges):
     ids = stored_map[0]
     expected = [(left_over, ids[a], ids[b], *rest) for left_over, (a, b, *rest) in enumerate(map_merges[:-20:-1], 1)]
-    assert result(clusters.ward_merge_table).sort_values("clusters_left").to_numpy() == pytest.approx(np.array(expected), rel=1e-9)
+    found = result(clusters.ward_merge_table).sort_values("clusters_left")
+    assert found.to_numpy() == pytest.approx(np.array(expected), rel=1e-9)
 
 
 def test_sample_approximation(result, stored_map, map_merges):
