@@ -12,7 +12,7 @@ from patronmap.functions.numbers import comparable
 from patronmap.operators.clustering.dbscan import NOISE, dbscan
 from patronmap.operators.clustering.kmeans import KMeansSettings, sweep_kmeans
 from patronmap.operators.clustering.mixture import MixtureSettings, label_with_mixtures, sweep_mixtures
-from patronmap.operators.clustering.silhouette import mean_silhouettes
+from patronmap.operators.clustering.silhouette import mean_silhouettes, silhouette_samples
 from patronmap.operators.clustering.ward import ward_tree
 from patronmap.operators.relational import join_lookup, small_table, with_position
 from patronmap.operators.scoring import SegmentModel, label_with_each
@@ -60,6 +60,15 @@ def kmeans_scores(points: DataFrame, columns: Sequence[str], ks: Sequence[int],
     return _with_silhouette(runs, labelled, columns).withColumn("is_best", is_best(["k"]))
 
 
+def kmeans_panels(points: DataFrame, columns: Sequence[str], ks: Sequence[int], settings: KMeansSettings) -> DataFrame:
+    """Per `k`: the `silhouette_panels` of the k-means clusters."""
+    fits = sweep_kmeans(points, columns, ks, settings)
+    labelled = label_with_each(points, [SegmentModel.unscaled(columns, fit.centroids) for fit in fits])
+    counts = ", ".join(str(len(fit.centroids)) for fit in fits)
+    panels = silhouette_panels(silhouette_samples(labelled, columns))
+    return panels.selectExpr(f"int(array({counts})[run]) AS k", "* EXCEPT (run)")
+
+
 def mixture_scores(
     points: DataFrame, columns: Sequence[str], ks: Sequence[int], settings: MixtureSettings
 ) -> DataFrame:

@@ -29,7 +29,9 @@ from patronmap.operators.space import best_cut, partition_space
 from patronmap.operators.trees import NO_AXIS
 from patronmap.workspace import materialise
 
+# The size of a block grows with the square root of the number of points, from this least size on.
 CLUSTERS_PER_BLOCK = 4096
+_BLOCK_GROWTH = 32
 
 # A task halves its block until this many clusters are compared with each other.
 _COMPARED_AT_ONCE = 512
@@ -94,7 +96,7 @@ class WardTree:
             owner = F.when(is_named, F.col("customer_id")).otherwise(F.coalesce("left_id", "customer_id"))
             links = clusters.select("block", F.col("customer_id").alias("a"), owner.alias("b"))
             members = small_components(links, ["block"]).where(~F.col("node").isin(names))
-            inherited = members.join(labels.withColumnRenamed("node", "component"), "component")
+            inherited = members.join(labels.withColumnRenamed("node", "component").hint("merge"), "component")
             labels = inherited.select("node", "labels").unionByName(named)
         node = F.when(is_named, F.col("customer_id")).otherwise(F.col("site"))
         labelled = join_lookup(self._with_sites().withColumn("node", node), materialise(labels), ["node"])
@@ -108,7 +110,7 @@ class WardTree:
 
 
 def ward_tree(
-    points: DataFrame, columns: Sequence[str], max_clusters: int, clusters_per_block: int = CLUSTERS_PER_BLOCK
+    points: DataFrame, columns: Sequence[str], max_clusters: int, clusters_per_block: int | None = None
 ) -> WardTree:
     """Build the exact merge tree of the points."""
     sites = materialise(
@@ -116,6 +118,7 @@ def ward_tree(
     )
     clusters = sites.withColumn("height", F.lit(0.0))
     remaining, passes = sites.count(), []
+    clusters_per_block = clusters_per_block or max(CLUSTERS_PER_BLOCK, _BLOCK_GROWTH * math.isqrt(remaining))
     count = block_count(remaining, clusters_per_block)
     while True:
         passes.append(materialise(_merge_pass(clusters, remaining, columns, count, turn=len(passes))))

@@ -20,8 +20,6 @@ from patronmap.operators.embedding.forest import Forest
 from patronmap.operators.space import sample_points
 from patronmap.operators.trees import NO_AXIS, Trees
 
-TREES_PER_BATCH = 25
-
 # Large blocks keep the histograms small in relation to the rows that they stand for.
 ROWS_PER_BLOCK = 262_144
 
@@ -47,6 +45,7 @@ class ForestSettings:
     min_leaf_rows: int = 10
     features_per_split: int = 2
     bins: int = 64
+    trees_per_batch: int = 25
     shadows: bool = False
     seed: int = 42
 
@@ -155,7 +154,7 @@ class _Level:
     settings: ForestSettings
 
     def best_splits(self, blocks: Blocks) -> np.ndarray:
-        batches = math.ceil(self.settings.trees / TREES_PER_BATCH)
+        batches = math.ceil(self.settings.trees / self.settings.trees_per_batch)
         histograms = blocks.fold(self._histograms, _add_histograms, batches)
         chosen = histograms.gather(lambda parts: self._choose(_add_histograms(parts))).collect()
         return np.concatenate([np.zeros(0, _SPLIT), *(splits for _, splits in chosen)])
@@ -165,14 +164,14 @@ class _Level:
         slot_of[self.open_nodes] = np.arange(len(self.open_nodes))
         own_values = np.ascontiguousarray(rows[:, :-1])
         own_bins = np.column_stack([np.searchsorted(edges, column) for edges, column in zip(self.edges, own_values.T)])
-        for first in range(0, self.settings.trees, TREES_PER_BATCH):
+        for first in range(0, self.settings.trees, self.settings.trees_per_batch):
             # Seeded by block and batch, so every level sees the same resamples and shuffles.
             random = np.random.default_rng([self.settings.seed, block, first])
             values, bins = own_values, own_bins
             if self.settings.shadows:
                 shuffle = random.permutation(len(rows))
                 values, bins = np.hstack([values, values[shuffle]]), np.hstack([bins, bins[shuffle]])
-            roots = self.trees.roots[first : first + TREES_PER_BATCH]
+            roots = self.trees.roots[first : first + self.settings.trees_per_batch]
             weights = _POISSON_QUANTILES.take(random.integers(2**16, size=len(roots) * len(rows)))
             drawn = np.flatnonzero(weights > 0)
             tree = drawn // len(rows)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from patronmap.operators.embedding.regression import TREES_PER_BATCH, ForestSettings, grow_forest
+from patronmap.operators.embedding.regression import ForestSettings, grow_forest
 from patronmap.operators.relational import small_table
 
 _SCHEMA = (
@@ -19,26 +19,30 @@ def feature_relevance(
     features: Sequence[str],
     target: str,
     trials: int = 20,
-    max_depth: int = 7,
+    trees_per_trial: int = 4,
+    max_depth: int = 6,
     significance: float = 0.05,
     seed: int = 42,
 ) -> DataFrame:
     """One row per feature with the `decision` 'confirmed', 'tentative' or 'rejected'.
 
     Each trial fits a forest to the features and to shuffled copies of them, which cannot explain
-    anything. A feature scores a hit if it is more important than the best copy. Significantly more
-    hits than a fair coin would give confirm it, and significantly fewer reject it; the level is divided
-    by the number of features. All trials grow in the same passes over the customers.
+    anything. Every split may choose among all of them, so a feature counts only for what it adds to the
+    others. It scores a hit if it is more important than the best copy. Significantly more hits than a
+    fair coin would give confirm it, and significantly fewer reject it; the level is divided by the
+    number of features. All trials grow in the same passes over the customers.
     """
     settings = ForestSettings(
-        trees=trials * TREES_PER_BATCH,
+        trees=trials * trees_per_trial,
+        trees_per_batch=trees_per_trial,
         max_depth=max_depth,
-        features_per_split=math.isqrt(2 * len(features)),
+        features_per_split=2 * len(features),
+        bins=32,
         shadows=True,
         seed=seed,
     )
     per_tree = grow_forest(customers, features, target, settings).importances()
-    per_trial = per_tree.reshape(trials, TREES_PER_BATCH, -1).mean(axis=1)
+    per_trial = per_tree.reshape(trials, trees_per_trial, -1).mean(axis=1)
     best_copy = per_trial[:, len(features) :].max(axis=1)
     level = significance / len(features)
     rows = []

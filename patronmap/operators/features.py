@@ -10,6 +10,7 @@ Recency is the only feature that depends on other customers. Tables of *figures*
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -134,9 +135,10 @@ def with_recency(figures: DataFrame, today: str | None = None) -> DataFrame:
     return figures.selectExpr(*(recency if name == "last_day" else name for name in figures.columns))
 
 
-def buyer_features(lines: DataFrame) -> DataFrame:
-    """The 17 features of everyone who bought something. Recency counts back from anyone's last purchase."""
-    return with_recency(materialise(buyer_figures(customer_totals(full_ledger(lines)))))
+def buyer_features(lines: DataFrame, today: date | None = None) -> DataFrame:
+    """The 17 features of every buyer. Recency counts back from `today`, or else from anyone's last purchase."""
+    figures = materialise(buyer_figures(customer_totals(full_ledger(lines))))
+    return with_recency(figures, f"DATE '{today}'" if today else None)
 
 
 def without_heavy_returners(buyers: DataFrame) -> DataFrame:
@@ -144,9 +146,9 @@ def without_heavy_returners(buyers: DataFrame) -> DataFrame:
     return buyers.where(f"NOT {IS_HEAVY_RETURNER}")
 
 
-def customer_features(lines: DataFrame) -> DataFrame:
+def customer_features(lines: DataFrame, today: date | None = None) -> DataFrame:
     """The 17 features of every buyer who is no heavy returner."""
-    return without_heavy_returners(buyer_features(lines))
+    return without_heavy_returners(buyer_features(lines, today))
 
 
 def rfm_ticket_features(lines: DataFrame) -> DataFrame:

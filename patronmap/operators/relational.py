@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from patronmap.functions.rows import aggregate, as_rows
-from patronmap.workspace import materialise
+from patronmap.workspace import materialise, parallelism
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -71,7 +71,7 @@ def with_position(
 
 def spread(customers: DataFrame) -> DataFrame:
     """Share customers out among all cores. Spark sizes tasks by bytes, which fails small rows that are costly."""
-    return customers.repartition(customers.sparkSession.sparkContext.defaultParallelism, "customer_id")
+    return customers.repartition(parallelism(customers.sparkSession), "customer_id")
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

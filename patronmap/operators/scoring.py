@@ -41,7 +41,8 @@ class SegmentModel:
 
         # Were `cluster` nullable, a join on it would push a copy of the whole formula down as a null check.
         return (
-            customers.selectExpr("*", *named(scaled))
+            customers.drop("cluster")
+            .selectExpr("*", *named(scaled))
             .selectExpr("*", f"array({', '.join(map(squared_distance, self.centroids))}) AS squares")
             .selectExpr("*", "int(coalesce(array_position(squares, array_min(squares)), 0) - 1) AS cluster")
             .drop("squares", *scaled)

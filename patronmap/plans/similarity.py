@@ -47,13 +47,13 @@ def revenue_forest_fit(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def feature_relevance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the other 16 features explain revenue better than shuffled copies of the features do.
+    """Which customer features explain revenue better than shuffled copies of the features do.
 
-    Revenue is taken on a log scale. On the plain scale, a single reseller holds nearly all of the
-    squared error, and any column that happens to single them out looks important.
+    Net revenue is no candidate, since it only restates the target. Revenue is taken on a log scale: on the
+    plain scale one reseller holds nearly all of the error, and any column that singles them out looks important.
     """
     customers = customer_features_strict(spark, data_dir).withColumn("log_revenue", F.log1p("gross_revenue"))
-    candidates = [name for name in CUSTOMER_FEATURES if name != "gross_revenue"]
+    candidates = [name for name in CUSTOMER_FEATURES if name not in ("gross_revenue", "net_revenue")]
     return feature_relevance(customers, candidates, "log_revenue")
 
 

@@ -13,6 +13,7 @@ from patronmap.workspace import concurrently, materialise, output_path
 
 FEATURE_CLUSTER_COUNTS = range(2, 12)
 FEATURE_SWEEP = KMeansSettings(restarts=1, max_iterations=300, seed=42)
+PANEL_SWEEP = KMeansSettings(start="random", restarts=10, max_iterations=100, seed=42)
 
 MAP_CLUSTER_COUNTS = range(2, 21)
 MAP_SWEEP = KMeansSettings(restarts=50, max_iterations=500, seed=42)
@@ -45,6 +46,12 @@ def rfm_silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.kmeans_scores(customers, RFM_RETURN_FEATURES, FEATURE_CLUSTER_COUNTS, FEATURE_SWEEP)
 
 
+def rfm_ticket_silhouette_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A silhouette panel for each of 2 to 11 k-means clusters of the ticket features, to compare side by side."""
+    customers = rfm_ticket_features(spark, data_dir)
+    return selection.kmeans_panels(customers, RFM_TICKET_FEATURES, FEATURE_CLUSTER_COUNTS, PANEL_SWEEP)
+
+
 def kmeans_silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silhouette of 2 to 20 k-means clusters of the map, each the best of 50 restarts."""
     return selection.kmeans_scores(map_points(spark, data_dir), COORDINATES, MAP_CLUSTER_COUNTS, MAP_SWEEP)

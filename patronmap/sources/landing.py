@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 
 from patronmap.operators.relational import small_table
 from patronmap.sources.files import ANY_FILE_AGE, exists, full_address
-from patronmap.workspace import new_folder
+from patronmap.workspace import new_folder, parallelism
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+BYTES_PER_TASK = 64 * 2**20
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of a landing folder, empty ones included, or a single file: `file_name`, `length` and `content`."""
     _require_folder(spark, folder)
-    files = _named(spark.read.format("binaryFile").schema(FILE_SCHEMA).load(folder))
-    # Spark's file sources pass over files without bytes, but a delivery that came empty must be reported.
     file_system, path = _open(spark, folder)
     target = file_system.get_file_info(path)
     listing = [target] if target.is_file else file_system.get_file_info(fs.FileSelector(path))
+    # Spark gives a task only a few dozen files, however small, which would make every output file tiny.
+    tasks = max(parallelism(spark), sum(entry.size or 0 for entry in listing) // BYTES_PER_TASK)
+    files = _named(spark.read.format("binaryFile").schema(FILE_SCHEMA).load(folder)).coalesce(tasks)
+    # Spark also passes over files without bytes, but a delivery that came empty must be reported.
     empty = [entry.base_name for entry in listing if entry.size == 0 and entry.base_name[0] not in "._"]
     return files.unionByName(small_table(spark, [(name, 0, b"") for name in empty], files.schema.toDDL()))
 
@@ -32,8 +35,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The files of a landing folder as they arrive. A file without bytes gives no row."""
     _require_folder(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    return _named(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).load(folder))
+    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return _named(reader.schema(FILE_SCHEMA).load(folder)).coalesce(parallelism(spark))
 
 
 def unpack_archive(archive: DataFrame, folder: str | None = None) -> str:

@@ -20,7 +20,7 @@ MAX_STORED_ROWS = 10_000
 
 def named_model(spark: SparkSession, data_dir: str, name: str) -> SegmentModel:
     """One model of a data folder. A missing or malformed model is an error."""
-    stored = spark.read.parquet(table_path(data_dir, "saved_models"))
+    stored = _stored_models(spark, data_dir)
     rows = _fetch(stored.where(F.col("model_name") == name))
     if len(rows) != 1:
         raise LookupError(f"Expected one saved model named {name!r}, found {len(rows)}")
@@ -29,7 +29,7 @@ def named_model(spark: SparkSession, data_dir: str, name: str) -> SegmentModel:
 
 def models_on(spark: SparkSession, data_dir: str, features: Sequence[str]) -> dict[str, SegmentModel]:
     """The models of a data folder whose inputs are exactly `features`, in order of name."""
-    stored = spark.read.parquet(table_path(data_dir, "saved_models"))
+    stored = _stored_models(spark, data_dir)
     rows = _fetch(stored.where(F.col("features") == F.lit(list(features))))
     return {row.model_name: _to_model(row) for row in sorted(rows, key=lambda row: row.model_name)}
 
@@ -64,6 +64,10 @@ def load_model(spark: SparkSession, folder: str) -> SegmentModel:
     return _to_model(spark.read.schema(MODEL_SCHEMA).parquet(f"{folder}/{versions[-1]}").first())
 
 
+def _stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(f"model_name string, {MODEL_SCHEMA}").parquet(table_path(data_dir, "saved_models"))
+
+
 def _fetch(stored: DataFrame) -> list[Row]:
     rows = stored.take(MAX_STORED_ROWS + 1)
     if len(rows) > MAX_STORED_ROWS:

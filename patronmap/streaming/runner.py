@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from patronmap.sources.files import ANY_FILE_AGE
 from patronmap.sources.tables import FEED_COLUMNS, read_declared, schema_of
+from patronmap.workspace import parallelism
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -44,7 +45,7 @@ def run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str |
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A stream copies them when it starts."""
-    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
     open_settings = [name for name in settings if spark.conf.get(name, None) is None]
     for name in open_settings:
         spark.conf.set(name, settings[name])

@@ -18,6 +18,12 @@ def is_single_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the session busy. A cluster may grow, so there its present cores are only a floor."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_process(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 

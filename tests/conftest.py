@@ -8,6 +8,9 @@ import pytest
 from patronmap.session import build_session
 from tests import compare
 
+# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="the folder of TEST_DATA_DIR on which queries are checked")
@@ -19,8 +22,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the time zone, so the tests run far from UTC.

@@ -1,5 +1,7 @@
 """Customer features on lines whose figures were worked out by hand, and the shape of their plans."""
 
+from datetime import date
+
 import pytest
 
 from patronmap import commands
@@ -43,8 +45,8 @@ def test_features_match_the_figures_worked_out_by_hand(shop):
 
 
 def test_strict_features_ignore_a_negative_purchase(shop):
-    customer = features.customer_features(strict_lines(shop)).where("customer_id = 6").first()
-    assert (customer.gross_revenue, customer.frequency, customer.customer_lifetime_days) == (10, 1, 0)
+    customer = features.customer_features(strict_lines(shop), today=date(2016, 12, 10)).where("customer_id = 6").first()
+    assert (customer.gross_revenue, customer.frequency, customer.recency_days) == (10, 1, 3)
 
 
 def test_gaps_of_a_day_with_more_lines_than_one_run(spark):

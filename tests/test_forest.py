@@ -79,4 +79,4 @@ def test_sample_revenue_forest(result, stated):
 
 def test_sample_relevance(result):
     decisions = result(similarity.feature_relevance_selection).set_index("feature").decision
-    assert len(decisions) == 16 and decisions["net_revenue"] == decisions["total_items"] == "confirmed"
+    assert len(decisions) == 15 and decisions["total_items"] == "confirmed" and "rejected" in set(decisions)

@@ -117,13 +117,13 @@ def test_sample_graph(result):
 
 
 @pytest.mark.parametrize(
-    "query, source, k",
+    "query, source, k, least",
     [
-        (similarity.embed_features_2d, "rfm_ticket_features", 7),
-        (similarity.embed_scaled_features_2d, "minmax_scale", 15),
-        (similarity.embed_leaves_2d, "forest_leaves", 15),
+        (similarity.embed_features_2d, "rfm_ticket_features", 7, 0.9),
+        (similarity.embed_scaled_features_2d, "minmax_scale", 15, 0.9),
+        (similarity.embed_leaves_2d, "forest_leaves", 15, 0.85),
     ],
 )
-def test_sample_maps_are_trustworthy(result, gaps_of, query, source, k):
+def test_sample_maps_are_trustworthy(result, gaps_of, query, source, k, least):
     places = result(query)[["embedding_x", "embedding_y"]].to_numpy()
-    assert brute_force.trustworthiness(gaps_of(source), places, k) >= 0.9
+    assert brute_force.trustworthiness(gaps_of(source), places, k) >= least

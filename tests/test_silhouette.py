@@ -85,6 +85,15 @@ def test_sample_profile(result, stated, data_dir):
     assert found.overall_mean.to_numpy() == pytest.approx(scores.mean())
 
 
+def test_sample_panels(result, stated):
+    gaps = brute_force.distances(stated("rfm_ticket_features").drop(columns="customer_id").to_numpy())
+    panels = result(sweeps.rfm_ticket_silhouette_panels).groupby("k")
+    assert panels.cluster.nunique().tolist() == list(range(2, 12))
+    for _, panel in panels:
+        assert panel.silhouette.to_numpy() == pytest.approx(brute_force.silhouettes(gaps, panel.cluster.to_numpy()))
+        assert (panel.position == panel.silhouette.round(9).groupby(panel.cluster).rank("first") - 1).all()
+
+
 def test_sample_comparison_repeats_each_sweep(result):
     density = result(sweeps.dbscan_grid_search)
     sources = {
