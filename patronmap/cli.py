@@ -21,7 +21,8 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--format", choices=get_args(commands.InputFormat), default="csv", help="what --input holds")
     parser.add_argument("--model", required=True, help="the folder in which train saves the model")
     parser.add_argument("--model-name", help="predict with this row of saved_models.parquet in the --model folder")
-    parser.add_argument("--table", default="scored_customers", help=f"the table to replace; see {JDBC_URL_SETTING}")
+    parser.add_argument("--table", default="scored_customers", help="the table that predict replaces")
+    parser.add_argument("--jdbc-url", help=f"the database of that table, if not the session's {JDBC_URL_SETTING}")
     parser.add_argument("--output", help="the folder below which unreadable input is set aside")
     return parser.parse_args(arguments)
 
@@ -40,7 +41,7 @@ def run_command(arguments: Sequence[str] | None = None, spark: SparkSession | No
         model = named_model(spark, options.model, options.model_name)
     else:
         model = load_model(spark, options.model)
-    return commands.predict(lines(), model, sql_table(spark, options.table))
+    return commands.predict(lines(), model, sql_table(spark, options.table, options.jdbc_url))
 
 
 def main() -> None:

@@ -58,9 +58,8 @@ def usable_lines(lines: DataFrame) -> DataFrame:
 
 
 def without_redeliveries(feed: DataFrame) -> DataFrame:
-    """Each line of the feed once. A stream remembers every line id, since a copy may come at any time."""
-    # Copies are equal in all columns, and comparing whole rows spares a batch the sort that picking one would need.
-    return feed.dropDuplicates(["line_id"]) if feed.isStreaming else feed.distinct()
+    """Each line of the feed once. Copies are equal in all columns, so no sort is needed to pick one."""
+    return feed.distinct()
 
 
 def feed_sales(feed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """SQL tables to which scored customers are published."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -14,6 +15,8 @@ EMBEDDED_URL = "jdbc:derby:memory:patronmap;create=true"
 ROWS_PER_INSERT = 1000
 LOAD_ATTEMPTS = 3
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -115,17 +118,18 @@ class CatalogTable:
 SqlTable = JdbcTable | CatalogTable
 
 
-def sql_table(spark: SparkSession, name: str) -> SqlTable:
-    """The table of this name in the database that the session's `spark.patronmap.jdbc.url` names.
+def sql_table(spark: SparkSession, name: str, url: str | None = None) -> SqlTable:
+    """The table of this name in the database at `url`, or else at the session's `spark.patronmap.jdbc.url`.
 
-    Without that setting, a single-process session uses an in-memory Derby database, which only
+    With neither, a single-process session uses an in-memory Derby database, which only
     that process sees. A cluster's executors could not reach it, so a cluster uses Spark's catalog.
     """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
+    url = url or spark.conf.get(JDBC_URL_SETTING, None)
     if url:
         return JdbcTable(url, name)
     if not is_single_process(spark):
         return CatalogTable(name)
+    log.warning("No database is set, so %s is kept in memory and ends with this process", name)
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return JdbcTable(EMBEDDED_URL, name)

@@ -1,67 +1,85 @@
-"""Upserts and deletes on plain Parquet, for deployments without a table format that has them."""
+"""Inserts, upserts and deletes on plain Parquet, for deployments without a table format that has them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronmap.operators.relational import broadcast_if_small
 from patronmap.sources.files import finished_folders, write_finished_folder
+from patronmap.workspace import materialise
 
-# Once a reader would have to merge this many folders, the next write stores the whole table.
-FOLDERS_PER_SNAPSHOT = 16
+# Every 16th write takes in the 15 before it, every 256th the 255 before it, and so on.
+FOLDERS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table stored as numbered versions, each a folder with the rows that it changed.
+    """A table with versions numbered from 0, stored as folders with the changes of a run of versions.
 
     Readers see a version only once it is complete, and writing one again replaces it, so a batch that is
-    replayed after a stop changes nothing twice. Folders before the latest snapshot are never read again.
+    replayed after a stop changes nothing twice. A folder that a later one has taken in may be expired.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
 
-    def versions(self) -> list[int]:
-        """The complete versions, in ascending order."""
-        return [_version_of(folder) for folder in finished_folders(self.spark, self.path)]
+    def exists(self) -> bool:
+        """Whether any version is complete."""
+        return bool(self._folders())
 
     def upsert(self, rows: DataFrame, version: int, delete_if: str = "false") -> None:
         """Insert or replace `rows`, one per key. Those that meet `delete_if` remove their key instead."""
         changes = rows.selectExpr("*", f"{version}L AS version", f"{delete_if} AS is_deleted")
-        earlier, kind = self._folders(before=version), "changes"
-        if len(earlier) >= FOLDERS_PER_SNAPSHOT:
-            changes, kind = self._latest(self.spark.read.parquet(*earlier).unionByName(changes)), "snapshot"
-        write_finished_folder(changes, f"{self.path}/{version:012d}-{kind}")
+        span = 1
+        while (version + 1) % (span * FOLDERS_PER_MERGE) == 0:
+            span *= FOLDERS_PER_MERGE
+        first = version + 1 - span
+        if earlier := self._folders(before=version, since=first):
+            changes = self._latest(self.spark.read.parquet(*earlier).unionByName(changes))
+        write_finished_folder(changes, f"{self.path}/{version:012d}-from-{first}")
+
+    def insert_new(self, rows: DataFrame, version: int) -> DataFrame:
+        """Insert, once each, the rows whose key is new, and return them. Rows with one key must be copies.
+
+        Each task drops its own copies before the shuffle, so any number of them is harmless.
+        """
+        new = materialise(rows.distinct())
+        known = self.read(before=version, keys_of=new)
+        if known is not None:
+            new = materialise(new.join(known, list(self.key), "left_anti").select(new.columns))
+        self.upsert(new, version)
+        return new
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame | None:
         """The current rows, or those `before` a version; None if nothing has been written by then.
 
-        `keys_of` narrows them to the keys of a stored table, ahead of any shuffle if that table is small.
+        `keys_of` narrows them to the keys of a stored table. Files outside the range of those keys
+        are skipped, and if the keys are few the rest is filtered ahead of any shuffle.
         """
         folders = self._folders(before)
         if not folders:
             return None
         changes = self.spark.read.parquet(*folders)
         if keys_of is not None:
-            changes = changes.join(broadcast_if_small(keys_of.select(*self.key)), list(self.key), "left_semi")
-        current = self._latest(changes) if len(folders) > 1 else changes.where("NOT is_deleted")
-        return current.drop("version", "is_deleted")
+            leading = F.col(self.key[0])
+            in_range = changes.where(leading.between(*keys_of.select(F.min(leading), F.max(leading)).first()))
+            changes = in_range.join(broadcast_if_small(keys_of.select(*self.key)), list(self.key), "left_semi")
+        current = self._latest(changes) if len(folders) > 1 else changes
+        return current.where("NOT is_deleted").drop("version", "is_deleted")
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC) AS age"
-        return changes.selectExpr("*", age).where("age = 1 AND NOT is_deleted").drop("age")
-
-    def _folders(self, before: int | None) -> list[str]:
-        """The latest snapshot and the changes since."""
-        folders: list[str] = []
-        for folder in finished_folders(self.spark, self.path):
-            if before is None or _version_of(folder) < before:
-                folders = [folder] if folder.endswith("snapshot") else [*folders, folder]
-        return [f"{self.path}/{folder}" for folder in folders]
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.partition("-")[0])
+        return changes.selectExpr("*", age).where("age = 1").drop("age")
+
+    def _folders(self, before: int | None = None, since: int = 0) -> list[str]:
+        """The fewest folders that hold the versions from `since` up to `before`."""
+        folders = []
+        for name in reversed(finished_folders(self.spark, self.path)):
+            last, first = map(int, name.split("-from-"))
+            if since <= last and (before is None or last < before):
+                folders.append(f"{self.path}/{name}")
+                before = first
+        return folders

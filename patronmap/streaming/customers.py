@@ -16,7 +16,7 @@ from patronmap.operators.relational import small_table
 from patronmap.operators.scoring import SegmentModel
 from patronmap.sources.files import finished_folders, write_finished_folder, write_table
 from patronmap.sources.keyed import KeyedTable
-from patronmap.streaming.runner import run
+from patronmap.streaming.runner import no_rows, run_on_new_lines
 from patronmap.streaming.totals import RunningTotals
 from patronmap.workspace import new_folder
 
@@ -27,15 +27,9 @@ _UNUSED = ("sent_at", "description", "country", "unit_price")
 def track_rfm(feed: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Upsert the totals of the customers in each batch, and return everyone's baseline features so far."""
     state = RunningTotals(feed.sparkSession, folder)
-    lines = without_redeliveries(usable_lines(feed).drop("stock_code", *_UNUSED))
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        state.add(features.order_ledger(batch), batch_id)
-
-    run(feed.sparkSession, lines.writeStream.foreachBatch(add), folder, every)
-    totals = state.totals.read()
-    if totals is None:
-        totals = features.customer_totals(features.order_ledger(feed.sparkSession.createDataFrame([], lines.schema)))
+    lines = usable_lines(feed).drop("stock_code", *_UNUSED)
+    run_on_new_lines(lines, lambda new, batch_id: state.add(features.order_ledger(new), batch_id), folder, every)
+    totals = state.totals.read() or features.customer_totals(features.order_ledger(no_rows(lines)))
     figures = features.baseline_figures(totals).selectExpr("* EXCEPT (avg_ticket)", "last_day AS last_date")
     return features.with_recency(figures)
 
@@ -56,11 +50,9 @@ def track_clusters(
         buyers = features.buyer_figures(state.add(features.full_ledger(lines), version))
         clusters.upsert(model.transform(buyers), version, delete_if=features.IS_HEAVY_RETURNER)
 
-    if not clusters.versions():
+    if not clusters.exists():
         rescore(clean_lines(history), version=0)
-    lines = without_redeliveries(clean_lines(feed).drop(*_UNUSED))
-    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: rescore(batch, version=batch_id + 1))
-    run(feed.sparkSession, writer, folder, every)
+    run_on_new_lines(clean_lines(feed).drop(*_UNUSED), lambda new, batch_id: rescore(new, batch_id + 1), folder, every)
     return clusters.read().select("customer_id", *model.scaler.features, "cluster")
 
 

@@ -1,35 +1,40 @@
-"""Streams that append clean lines to a table, and what cannot be read to its quarantine partition."""
+"""Streams that append clean lines to a table, and quarantine what cannot be read."""
 
 from pyspark.sql import DataFrame
 
-from patronmap.operators.cleaning import IS_CLEAN, IS_UNDATED_SALE, typed_lines, without_redeliveries
+from patronmap.operators.cleaning import IS_CLEAN, IS_UNDATED_SALE, clean_lines, typed_lines
 from patronmap.sources import exports
-from patronmap.streaming.runner import run
+from patronmap.sources.keyed import KeyedTable
+from patronmap.streaming.runner import no_rows, run
 
 
 def ingest_exports(files: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Parse and clean a stream of CSV exports, each exactly once, and return the lines kept so far."""
+    """Parse and clean a stream of CSV exports, each exactly once, and return the lines kept so far.
+
+    One sink writes `lines/outcome=kept` and `lines/outcome=quarantined`, so each file is parsed once.
+    """
+    outcomes = f"""CASE WHEN {exports.IS_ACCEPTED} AND {IS_CLEAN} THEN array('kept')
+                        WHEN reason IS NOT NULL THEN array('quarantined') END"""
     parsed = exports.reject_undated(exports.parse_exports(files))
-    judged = parsed.selectExpr("*", f"{exports.IS_ACCEPTED} AND {IS_CLEAN} AS is_kept").drop(*exports.FILE_FACTS)
-    return _append(judged, folder, every)
+    # Exploding drops the other rows, as a filter would, but Spark cannot push it down and judge everything twice.
+    lines = typed_lines(parsed.selectExpr("*", f"explode({outcomes}) AS outcome").drop(*exports.FILE_FACTS))
+    path = f"{folder}/lines"
+    run(lines.writeStream.format("parquet").partitionBy("outcome").option("path", path), folder, every)
+    stored = lines.sparkSession.read.schema(lines.schema).parquet(path)
+    return stored.where("outcome = 'kept'").drop("outcome", "reason", "bad_value")
 
 
 def clean_feed(feed: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Clean the feed, each `line_id` exactly once, and return the lines kept so far."""
-    lines = without_redeliveries(feed.where(f"{IS_CLEAN} OR {IS_UNDATED_SALE}"))
-    judged = lines.selectExpr("*", f"{IS_CLEAN} AS is_kept").selectExpr(
-        "*", "if(is_kept, NULL, 'unreadable_date') AS reason", "if(is_kept, NULL, invoice_date) AS bad_value"
-    )
-    return _append(judged, folder, every)
+    """Add each clean line of the feed to `lines` and each undated sale to `quarantine`, once per `line_id`.
 
+    Returns the lines kept so far.
+    """
+    kept = KeyedTable(feed.sparkSession, f"{folder}/lines", ["line_id"])
+    quarantine = KeyedTable(feed.sparkSession, f"{folder}/quarantine", ["line_id"])
 
-def _append(judged: DataFrame, folder: str, every: str | None) -> DataFrame:
-    """Write `lines/outcome=kept` and `lines/outcome=quarantined`. One sink commits both together."""
-    outcomes = "CASE WHEN is_kept THEN array('kept') WHEN reason IS NOT NULL THEN array('quarantined') END"
-    # Exploding drops the other rows, as a filter would, but Spark cannot push it down and judge everything twice.
-    lines = typed_lines(judged.selectExpr("* EXCEPT (is_kept)", f"explode({outcomes}) AS outcome"))
-    path = f"{folder}/lines"
-    writer = lines.writeStream.format("parquet").partitionBy("outcome").option("path", path)
-    run(lines.sparkSession, writer, folder, every)
-    stored = lines.sparkSession.read.schema(lines.schema).parquet(path)
-    return stored.where("outcome = 'kept'").drop("outcome", "reason", "bad_value")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        kept.insert_new(clean_lines(batch), batch_id)
+        quarantine.insert_new(batch.where(IS_UNDATED_SALE), batch_id)
+
+    run(feed.writeStream.foreachBatch(append), folder, every)
+    return kept.read() or clean_lines(no_rows(feed))

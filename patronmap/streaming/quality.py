@@ -1,33 +1,49 @@
-"""A running count of the feed's flaws per day on which lines were sent."""
+"""A running count of the feed's flaws per UTC day on which lines were sent."""
 
 from pyspark.sql import DataFrame
 
 from patronmap.functions.dates import is_readable_date, parse_readable_date, utc_day
 from patronmap.functions.rows import aggregate, named
-from patronmap.operators.cleaning import CLEANING_RULES, IS_CLEAN, without_redeliveries
+from patronmap.operators.cleaning import CLEANING_RULES, IS_CLEAN
 from patronmap.sources.keyed import KeyedTable
-from patronmap.streaming.runner import run
+from patronmap.streaming.runner import no_rows, run
+from patronmap.workspace import materialise
 
 COUNTED_RULES = ("no_customer", "unreadable_date", "price_not_positive", "code_not_digits")
 
-
-def daily_quality(feed: DataFrame) -> DataFrame:
-    """Per UTC `sent_day`: all deliveries, the distinct lines, and how many of those have each flaw."""
-    dated = feed.selectExpr("*", f"{utc_day('sent_at')} AS sent_day")
-    flags = {
-        "line_count": "true",
-        **{rule: CLEANING_RULES[rule] for rule in COUNTED_RULES},
-        "backdated": f"{is_readable_date('invoice_date')} AND {parse_readable_date('invoice_date')} < sent_day",
-        "kept": IS_CLEAN,
-    }
-    lines = without_redeliveries(dated.selectExpr("line_id", "sent_day", *named(flags)))
-    events = dated.selectExpr("sent_day", "true AS deliveries").unionByName(lines, allowMissingColumns=True)
-    return aggregate(events.groupBy("sent_day"), **{name: f"count_if({name})" for name in ("deliveries", *flags)})
+# The counts of distinct lines, each with the condition under which a line adds to it. They overlap.
+LINE_COUNTS = {
+    "line_count": "true",
+    **{rule: CLEANING_RULES[rule] for rule in COUNTED_RULES},
+    "backdated": f"{is_readable_date('invoice_date')} AND {parse_readable_date('invoice_date')} < {utc_day('sent_at')}",
+    "kept": IS_CLEAN,
+}
 
 
 def monitor_feed(feed: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Upsert the days that each batch changes, however late, and return the table so far."""
-    table = KeyedTable(feed.sparkSession, f"{folder}/quality", ["sent_day"])
-    counts = daily_quality(feed)
-    run(feed.sparkSession, counts.writeStream.outputMode("update").foreachBatch(table.upsert), folder, every)
-    return table.read() or feed.sparkSession.createDataFrame([], counts.schema)
+    """Upsert the days that each batch changes, however late, and return the table so far.
+
+    Per `sent_day` it has all `deliveries`, copies included, and the `LINE_COUNTS`.
+    """
+    seen = KeyedTable(feed.sparkSession, f"{folder}/seen_lines", ["line_id"])
+    days = KeyedTable(feed.sparkSession, f"{folder}/quality", ["sent_day"])
+    flagged = feed.selectExpr("line_id", f"{utc_day('sent_at')} AS sent_day", *named(LINE_COUNTS))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        changed = materialise(_daily_counts(batch, seen.insert_new(batch, batch_id)))
+        earlier = days.read(before=batch_id, keys_of=changed)
+        days.upsert(changed if earlier is None else _summed(earlier.unionByName(changed)), batch_id)
+
+    run(flagged.writeStream.foreachBatch(add), folder, every)
+    return days.read() or _daily_counts(no_rows(flagged), no_rows(flagged))
+
+
+def _daily_counts(delivered: DataFrame, new_lines: DataFrame) -> DataFrame:
+    deliveries = delivered.selectExpr("sent_day", "1 AS deliveries")
+    lines = new_lines.selectExpr("sent_day", *(f"int({name}) AS {name}" for name in LINE_COUNTS))
+    return _summed(deliveries.unionByName(lines, allowMissingColumns=True))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    sums = {name: f"nvl(sum({name}), 0)" for name in ("deliveries", *LINE_COUNTS)}
+    return aggregate(counts.groupBy("sent_day"), **sums)

@@ -1,26 +1,17 @@
 """Reading the line feed as a stream, and running streams with durable progress."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from patronmap.operators.relational import small_table
 from patronmap.sources.files import ANY_FILE_AGE
+from patronmap.sources.keyed import KeyedTable
 from patronmap.sources.tables import FEED_COLUMNS, read_declared, schema_of
-from patronmap.workspace import parallelism
 
 BYTES_PER_BATCH = 64 * 2**30
 
-# Every line id is remembered for good, which outgrows the heap. RocksDB keeps that state on disk.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def read_feed(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The feed at `path`, a Parquet file or a folder to which files are added, redeliveries included."""
@@ -31,26 +22,31 @@ def read_feed(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_B
     return reader.schema(schema_of(FEED_COLUMNS)).parquet(f"{parent}{slash}{{{name}}}")
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None) -> None:
+def run(writer: DataStreamWriter, folder: str, every: str | None = None) -> None:
     """Run a stream from where it last stopped, keeping its progress below `folder`.
 
     It ends when it has caught up, unless `every` gives an interval such as '1 minute' at which to go on.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(spark):
-        query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
-    query.awaitTermination()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A stream copies them when it starts."""
-    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+    writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start().awaitTermination()
+
+
+def run_on_new_lines(
+    lines: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, every: str | None = None
+) -> None:
+    """`run` a stream of feed lines, handing each batch's first deliveries and its number to `handle`.
+
+    A redelivery may come at any time, so no watermark could ever clear Spark's state store. The lines
+    seen are kept in a table instead, which also lets tasks drop copies before they are shuffled.
+    """
+    seen = KeyedTable(lines.sparkSession, f"{folder}/seen_lines", ["line_id"])
+
+    def handle_new(batch: DataFrame, batch_id: int) -> None:
+        handle(seen.insert_new(batch, batch_id), batch_id)
+
+    run(lines.writeStream.foreachBatch(handle_new), folder, every)
+
+
+def no_rows(stream: DataFrame) -> DataFrame:
+    """An empty batch of a stream, from which to derive the result of a job that has had no input yet."""
+    return small_table(stream.sparkSession, [], stream.schema.toDDL())

@@ -70,8 +70,8 @@ def test_a_failed_load_leaves_the_publication_as_it_was(spark):
     assert sorted(spark.read.jdbc(table.url, table.name).collect()) == sorted(AWKWARD)
 
 
-def test_a_keyed_table_upserts_deletes_replays_and_takes_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "FOLDERS_PER_SNAPSHOT", 2)
+def test_a_keyed_table_upserts_deletes_replays_and_merges_its_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "FOLDERS_PER_MERGE", 2)
     table = keyed.KeyedTable(spark, str(tmp_path), ["key"])
     assert table.read() is None
     batches = [(0, [(1, 1), (2, 1), (3, 1)]), (1, [(1, 2), (2, -1)]), (2, [(9, 9)]), (2, [(3, -1)]), (3, [(2, 5)])]
@@ -79,7 +79,11 @@ def test_a_keyed_table_upserts_deletes_replays_and_takes_snapshots(spark, tmp_pa
         table.upsert(small_table(spark, rows, "key int, value int"), version, delete_if="value < 0")
     assert sorted(table.read().collect()) == [(1, 2), (2, 5)]
     assert sorted(table.read(before=2).collect()) == [(1, 2), (3, 1)]
-    assert {path.split("/")[-2][-10:] for path in table.read().inputFiles()} == {"2-snapshot", "03-changes"}
+    assert sorted(table.read(before=3).collect()) == [(1, 2)]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"000000000003-from-0"}
+    offered = small_table(spark, [(1, 7), (3, 7), (3, 7)], "key int, value int")
+    assert table.insert_new(offered, 4).collect() == [(3, 7)]
+    assert table.insert_new(offered.limit(0), 5).isEmpty() and table.read().count() == 3
 
 
 def test_a_second_csv_export_replaces_the_first(spark, tmp_path):
