@@ -160,6 +160,7 @@ class _Level:
         return np.concatenate([np.zeros(0, _SPLIT), *(splits for _, splits in chosen)])
 
     def _histograms(self, block: int, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """One block's histogram for each batch of trees. A node's *slot* is its place among the open nodes."""
         slot_of = np.full(len(self.trees.axes), -1)
         slot_of[self.open_nodes] = np.arange(len(self.open_nodes))
         own_values = np.ascontiguousarray(rows[:, :-1])
@@ -172,12 +173,10 @@ class _Level:
                 shuffle = random.permutation(len(rows))
                 values, bins = np.hstack([values, values[shuffle]]), np.hstack([bins, bins[shuffle]])
             roots = self.trees.roots[first : first + self.settings.trees_per_batch]
-            weights = _POISSON_QUANTILES.take(random.integers(2**16, size=len(roots) * len(rows)))
-            drawn = np.flatnonzero(weights > 0)
-            tree = drawn // len(rows)
-            row = drawn - tree * len(rows)
+            tree, row, weight = _resample(len(roots), len(rows), random)
             slot = slot_of.take(self.trees.descend(values, row, roots.take(tree)))
-            row, slot, weight = (each.compress(slot >= 0) for each in (row, slot, weights.take(drawn)))
+            is_open = slot >= 0
+            row, slot, weight = (each.compress(is_open) for each in (row, slot, weight))
             candidate_bins = bins.take(row * bins.shape[1] + self.candidates.T.take(slot, axis=1))
             yield self._histogram(slot, candidate_bins, weight, rows[:, -1].take(row))
 
@@ -213,6 +212,14 @@ class _Level:
         return splits
 
 
+def _resample(trees: int, rows: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tree, row and number of draws for each row that is in a tree's resample."""
+    draws = _POISSON_QUANTILES.take(random.integers(len(_POISSON_QUANTILES), size=trees * rows))
+    drawn = np.flatnonzero(draws > 0)
+    tree = drawn // rows
+    return tree, drawn - tree * rows, draws.take(drawn)
+
+
 def _add_histograms(parts: Iterable[np.ndarray]) -> np.ndarray:
     rows = np.concatenate(list(parts))
     keys, position = np.unique(rows[:, 0], return_inverse=True)

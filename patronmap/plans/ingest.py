@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronmap.operators import audits, cleaning
 from patronmap.sources import exports, landing, tables
-from patronmap.sources.files import write_table
+from patronmap.sources.files import write_table, write_tables
 from patronmap.workspace import materialise, output_path
 
 
@@ -13,8 +13,8 @@ def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None
     folder = output_path(spark, output_dir, "csv_ingest")
     landed = landing.read_folder(spark, landing.unpack_archive(tables.export_archive(spark, data_dir)))
     parsed = materialise(exports.parse_exports(landing.with_archived_names(landed)))
-    write_table(exports.rejections(parsed), f"{folder}/quarantine")
-    return write_table(exports.accepted_lines(parsed), f"{folder}/lines")
+    lines, _ = write_tables({"lines": exports.accepted_lines(parsed), "quarantine": exports.rejections(parsed)}, folder)
+    return lines
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patronmap.operators import features, programme, segments
 from patronmap.operators.activity import removed_customer_audit
 from patronmap.operators.cleaning import IS_USABLE, STRICT_RULES, dropped_row_audit, strict_lines, usable_lines
-from patronmap.operators.clustering.kmeans import KMeansSettings, fit_kmeans
+from patronmap.operators.clustering.kmeans import KMeansFit, KMeansSettings, fit_kmeans
 from patronmap.operators.clustering.silhouette import estimate_silhouettes, mean_silhouettes
 from patronmap.operators.relational import join_lookup, small_table
 from patronmap.operators.scaling import Scaler, fit_min_max
@@ -22,7 +22,7 @@ from patronmap.plans.segments import RETURNS_PROFILE
 from patronmap.plans.similarity import grow_revenue_forest, leaf_map
 from patronmap.sources.files import write_csv, write_table, write_tables
 from patronmap.sources.tables import COORDINATES, invoice_lines
-from patronmap.workspace import materialise, output_path
+from patronmap.workspace import concurrently, materialise, output_path
 
 BASELINE_FIT = KMeansSettings(start="random", restarts=10, max_iterations=300, seed=42)
 
@@ -82,8 +82,11 @@ def segment(lines: DataFrame, recipe: Recipe, folder: str) -> DataFrame:
     scaler = fit_min_max(customers, recipe.scaled).widened(inputs) if recipe.scaled else Scaler.identity(inputs)
     fit = fit_kmeans(scaler.transform(customers), inputs, recipe.clusters, BASELINE_FIT)
     labelled = SegmentModel(scaler, fit.centroids.tolist()).transform(customers)
-    write_table(_fit_report(lines, scaler.transform(labelled), inputs, int(fit.sizes.sum())), f"{folder}/report")
-    profile = write_table(recipe.rank(labelled), f"{folder}/profile")
+    profile, _ = concurrently(
+        lines.sparkSession,
+        lambda: write_table(recipe.rank(labelled), f"{folder}/profile"),
+        lambda: write_table(_fit_report(lines, scaler.transform(labelled), inputs, fit), f"{folder}/report"),
+    )
     standing = [name for name in ("score", "position") if name in profile.columns]
     ranked = join_lookup(labelled, profile.select("cluster", *standing), ["cluster"])
     return ranked.select(*labelled.columns, *standing, F.lit(fit.recentred().wss).alias("wss"))
@@ -120,9 +123,10 @@ def embedding_segmentation(
     return segmented.select("customer_id", "gross_revenue", *COORDINATES, "cluster", "score", "segment", "is_champion")
 
 
-def _fit_report(lines: DataFrame, labelled: DataFrame, inputs: Sequence[str], customers: int) -> DataFrame:
+def _fit_report(lines: DataFrame, labelled: DataFrame, inputs: Sequence[str], fit: KMeansFit) -> DataFrame:
     """One row with the share of lines dropped and the mean silhouette of the labelled, scaled customers."""
     dropped = lines.selectExpr(f"avg(int(NOT {IS_USABLE}))").first()[0]
+    customers = int(fit.sizes.sum())
     points, is_exact = labelled.withColumn("labels", F.array("cluster")), customers <= EXACT_SILHOUETTE_CUSTOMERS
     scores = mean_silhouettes(points, inputs) if is_exact else estimate_silhouettes(points, inputs, runs=1)
     silhouette = scores.first().silhouette

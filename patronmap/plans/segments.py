@@ -8,7 +8,7 @@ from patronmap.operators.profiling import QUARTILES, sketch_cluster_quantiles
 from patronmap.plans import customers
 from patronmap.plans.clusters import dbscan_cluster
 from patronmap.sources.models import named_model
-from patronmap.workspace import materialise
+from patronmap.workspace import concurrently, materialise
 
 RETURNS_PROFILE = (*RFM_TICKET_FEATURES, "return_rate")
 
@@ -66,8 +66,11 @@ def segment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named and tiered segments from the density clusters of the map, with the outliers as one of them."""
-    labelled = customers.customer_features_strict(spark, data_dir).join(dbscan_cluster(spark, data_dir), "customer_id")
-    return segments.segment_overview(segments.rank_segments(segments.value_profile(materialise(labelled))))
+    features, labels = concurrently(
+        spark, lambda: customers.customer_features_strict(spark, data_dir), lambda: dbscan_cluster(spark, data_dir)
+    )
+    labelled = materialise(features.join(labels, "customer_id"))
+    return segments.segment_overview(segments.rank_segments(segments.value_profile(labelled)))
 
 
 def _ticket_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

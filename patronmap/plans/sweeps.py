@@ -75,14 +75,14 @@ def dbscan_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare four methods on the map by silhouette, and write the matrix of method by cluster count."""
-    sweeps = {
-        "KMeans": lambda: kmeans_silhouette_sweep(spark, data_dir),
-        "GMM": lambda: gmm_silhouette_sweep(spark, data_dir),
-        "H-Clustering": lambda: ward_silhouette_sweep(spark, data_dir),
-        "DBSCAN": lambda: dbscan_grid_search(spark, data_dir).where("best_for_k"),
-    }
-    scores = concurrently(spark, lambda sweep: materialise(sweep()), sweeps.values())
-    comparison = selection.compare_methods(dict(zip(sweeps, scores)))
+    kmeans, mixtures, ward, density = concurrently(
+        spark,
+        lambda: materialise(kmeans_silhouette_sweep(spark, data_dir)),
+        lambda: materialise(gmm_silhouette_sweep(spark, data_dir)),
+        lambda: materialise(ward_silhouette_sweep(spark, data_dir)),
+        lambda: materialise(dbscan_grid_search(spark, data_dir).where("best_for_k")),
+    )
+    comparison = selection.compare_methods({"KMeans": kmeans, "GMM": mixtures, "H-Clustering": ward, "DBSCAN": density})
     matrix = selection.comparison_matrix(comparison, MAP_CLUSTER_COUNTS)
     write_table(matrix, output_path(spark, output_dir, "model_comparison"))
     return comparison

@@ -15,23 +15,28 @@ from patronmap.sources.files import replace_partitions
 from patronmap.sources.models import named_model
 from patronmap.sources.tables import invoice_feed, invoice_lines
 from patronmap.streaming.customers import FeatureTable
-from patronmap.workspace import output_path
+from patronmap.workspace import concurrently, output_path
 
 
 def membership_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test everyone's figures, with the feed added, against the thresholds that the year's champions set."""
-    current = customer_features(strict_lines(_year_and_feed(spark, data_dir)))
-    return review_membership(current, segmented_customers(spark, data_dir))
+    current, segmented = concurrently(
+        spark,
+        lambda: customer_features(strict_lines(_year_and_feed(spark, data_dir))),
+        lambda: segmented_customers(spark, data_dir),
+    )
+    return review_membership(current, segmented)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers and revenue move between the production model's clusters once the feed is added."""
     model = named_model(spark, data_dir, "production")
-    before, after = (
-        model.transform(customer_features(clean_lines(lines)))
-        for lines in (invoice_lines(spark, data_dir), _year_and_feed(spark, data_dir))
+    before, after = concurrently(
+        spark,
+        lambda: customer_features(clean_lines(invoice_lines(spark, data_dir))),
+        lambda: customer_features(clean_lines(_year_and_feed(spark, data_dir))),
     )
-    return cluster_migration(before, after)
+    return cluster_migration(model.transform(before), model.transform(after))
 
 
 def incremental_feature_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

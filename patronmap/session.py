@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write purchases and returns to their two partitions at once, instead of sorting all lines first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Let Spark drop a checkpoint once no DataFrame points to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans slow to build.

@@ -1,6 +1,7 @@
 """Result tables in any file system that Spark can reach."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +17,10 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return _read_like(frame, path)
 
 
-def write_tables(frames: Mapping[str, DataFrame], folder: str) -> None:
-    """Replace one Parquet table below `folder` for each name."""
-    spark = next(iter(frames.values())).sparkSession
-    concurrently(spark, lambda name: frames[name].write.parquet(f"{folder}/{name}", "overwrite"), frames)
+def write_tables(frames: Mapping[str, DataFrame], folder: str) -> list[DataFrame]:
+    """Replace one Parquet table below `folder` for each name, and return them as stored."""
+    writes = (partial(write_table, frame, f"{folder}/{name}") for name, frame in frames.items())
+    return concurrently(next(iter(frames.values())).sparkSession, *writes)
 
 
 def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -56,8 +56,9 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir.rstrip('/')}/{name}" if output_dir else new_folder(spark, name)
 
 
-def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
-    """`work(item)` for each item, side by side, so that small independent Spark jobs share the cluster."""
+def concurrently(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps side by side, so that one's tasks fill the gaps between another's jobs."""
+    shared_folder(spark)
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [job.result() for job in running]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
