@@ -3,6 +3,7 @@
 from math import nan
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from patronmap.operators.relational import small_table
 from patronmap.operators.scaling import Scaler
@@ -70,6 +71,19 @@ def test_a_failed_load_leaves_the_publication_as_it_was(spark):
     assert sorted(spark.read.jdbc(table.url, table.name).collect()) == sorted(AWKWARD)
 
 
+def test_rows_doubled_by_a_retried_task_are_loaded_again(spark, monkeypatch):
+    load, retries = DataFrameWriter.jdbc, ["append"]
+
+    def load_with_a_retry(writer, url, name, mode, properties):
+        load(writer, url, name, mode, properties)
+        if retries:
+            load(writer, url, name, retries.pop(), properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", load_with_a_retry)
+    published = database.sql_table(spark, "test_retried").publish(small_table(spark, AWKWARD, SCHEMA))
+    assert not retries and sorted(published.collect()) == sorted(AWKWARD)
+
+
 def test_a_keyed_table_upserts_deletes_replays_and_merges_its_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "FOLDERS_PER_MERGE", 2)
     table = keyed.KeyedTable(spark, str(tmp_path), ["key"])

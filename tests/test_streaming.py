@@ -27,9 +27,9 @@ FIRST = [
     fed(6, "2024-05-02", None, "14", stock_code="POST", unit_price=0.0),
 ]
 
-# A redelivery, a line that is months late, and a purchase that brings customer 2 back.
+# Many redeliveries of one line, a line that is months late, and a purchase that brings customer 2 back.
 SECOND = [
-    FIRST[0],
+    *[FIRST[0]] * 50,
     fed(7, "2024-01-01", 1, "10", invoice_date="1-Jan-24", stock_code="200"),
     fed(8, "2024-05-02", 2, "15", quantity=3, invoice_date="20-Apr-24"),
     fed(9, "2024-05-03", 6, "16", invoice_date="3-May-24"),
@@ -103,7 +103,7 @@ def test_each_landed_file_is_loaded_once_and_its_flaws_are_quarantined(spark, tm
 
 def test_batches_merge_in_any_order_and_only_once(spark, shop, tmp_path, monkeypatch):
     write_rows(shop / "invoice_feed.parquet/second.parquet", SECOND, FEED_SCHEMA)
-    batches = {"second": SECOND[1:], "history": HISTORY, "first": FIRST}
+    batches = {"second": SECOND[50:], "history": HISTORY, "first": FIRST}
     table = FeatureTable(spark, str(tmp_path / "output"))
     table.merge(lines_frame(spark, batches["second"]), "second")
     before = sorted(table.read().collect())
