@@ -17,7 +17,7 @@ from tests.llm.corpus import counted, documents, odd_rows, prose, sample_table
 def test_union_find_joins_long_paths_and_a_hub(spark):
     shuffled = random.Random(0).sample(range(100, 130), 30)
     links = [*pairwise(range(20)), *pairwise(shuffled), *((999, spoke) for spoke in range(500, 900)), (7, 7), (50, 50)]
-    expected = [(node, first) for first, last in ((0, 19), (100, 129), (500, 899)) for node in range(first + 1, last + 1)]
+    expected = [(node, nodes[0]) for nodes in (range(20), range(100, 130), range(500, 900)) for node in nodes[1:]]
     assert sorted(unite(small_table(spark, links, "a bigint, b bigint")).collect()) == [*expected, (999, 500)]
 
 

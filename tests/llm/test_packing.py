@@ -39,7 +39,8 @@ def test_odd_rows_are_packed_whole_in_order_whatever_the_partitioning(spark):
     rows = [*odd_rows(), *((key * 37 % 101 + 20, prose(key, key)) for key in range(101))]
     table, encoder, settings = documents(spark, rows), queries.document_encoder(2), PackingSettings(256, pad_id=9)
     packed, again = (
-        sorted(pack_documents(table.repartition(count), encoder, settings, shard_bytes=9000).collect()) for count in (1, 5)
+        sorted(pack_documents(table.repartition(count), encoder, settings, shard_bytes=9000).collect())
+        for count in (1, 5)
     )
     assert packed == again
     rebuilt = []

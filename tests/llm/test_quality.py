@@ -97,4 +97,5 @@ def test_held_out_sample_labels_are_predicted(spark, data_dir):
     assert len(scored) == len(sample_table(data_dir, "documents"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scored)
     assert all(row.predicted == (row.score >= 0.7) for row in scored)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in scored if row.held_out and row.doc_id in labels]) > 0.9
+    held_out = [row for row in scored if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in held_out]) > 0.9

@@ -85,7 +85,8 @@ def test_stripes_row_indexes_and_bloom_filters_prune_reads(spark, encoder, tmp_p
     assert 0 < scanned_rows(stored.where("doc_id = 9000")) <= 1024
     # An odd id lies between the least and the greatest of its row group, so only the Bloom filter can rule it out.
     assert scanned_rows(stored.where("doc_id = 9001")) == 0
-    assert "EqualTo(doc_id,9000)" in read_tokens(spark, str(tmp_path)).where("doc_id = 9000")._jdf.queryExecution().toString()
+    one_document = read_tokens(spark, str(tmp_path)).where("doc_id = 9000")
+    assert "EqualTo(doc_id,9000)" in one_document._jdf.queryExecution().toString()
 
 
 def test_an_empty_store_can_be_read_but_not_overwritten(spark, encoder, tmp_path):
