@@ -5,7 +5,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronmap.operators.cleaning import clean_lines, feed_sales
+from patronmap.operators.cleaning import SALE_COLUMNS, clean_lines, feed_sales
 from patronmap.operators.clustering.kmeans import KMeansSettings, fit_kmeans
 from patronmap.operators.features import BEHAVIOUR_FEATURES, customer_features
 from patronmap.operators.scaling import fit_standard
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 def load_lines(
     spark: SparkSession, path: str, input_format: InputFormat = "csv", output_dir: str | None = None
 ) -> DataFrame:
-    """Raw invoice lines from a folder of CSV exports, a Parquet table of lines, or one of the feed.
+    """Raw invoice lines from a CSV export of any size or a folder of them, or from a Parquet table.
 
     Unreadable files, records and dates of CSV exports are counted in the log and set aside in the
     table `quarantine` below `output_dir`.
@@ -36,11 +36,13 @@ def load_lines(
         return tables.read_declared(spark, path, tables.LINE_COLUMNS)
     if input_format == "feed":
         return feed_sales(tables.read_declared(spark, path, tables.FEED_COLUMNS))
-    parsed = materialise(exports.reject_undated(exports.parse_exports(landing.read_folder(spark, path))))
+    judged = exports.reject_undated(landing.LandingFolder(spark, path).parse_all())
+    # Descriptions are most of a line's bytes, and no feature needs them.
+    parsed = materialise(judged.select(*exports.RECORD_KEY, "status", "reason", "bad_value", *SALE_COLUMNS))
     quarantine_path = f"{output_dir or new_folder(spark, 'input')}/quarantine"
     counts = write_table(exports.rejections(parsed), quarantine_path).groupBy("reason").count()
     log.info("Set aside in %s: %s", quarantine_path, dict(counts.collect()))
-    return exports.accepted_lines(parsed)
+    return parsed.where(exports.IS_ACCEPTED).select(*SALE_COLUMNS)
 
 
 def train(lines: DataFrame, model_dir: str) -> DataFrame:

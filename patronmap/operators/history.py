@@ -12,6 +12,18 @@ from patronmap.workspace import materialise
 ABSENT = -1
 
 
+def features_before_and_after(lines: DataFrame, is_later: str) -> tuple[DataFrame, DataFrame]:
+    """The customer features without and with the typed lines that meet `is_later`, from one scan of them."""
+    ledger = features.full_ledger(lines.selectExpr("*", f"{is_later} AS period"), by=["period"])
+    is_new = "period = min(period) OVER (PARTITION BY customer_id, invoice_no, product)"
+    totals = materialise(features.customer_totals(ledger, by=["period"], is_new=is_new))
+    before, after = (
+        features.without_heavy_returners(features.with_recency(materialise(features.buyer_figures(part))))
+        for part in (totals.where("NOT period"), aggregate(totals.groupBy("customer_id"), **features.COMBINED_TOTALS))
+    )
+    return before, after
+
+
 def cluster_migration(before: DataFrame, after: DataFrame) -> DataFrame:
     """Customers and their revenue for each move between the clusters of two labelled tables."""
     earlier, later = (

@@ -8,13 +8,20 @@ from patronmap.sources.files import write_table, write_tables
 from patronmap.workspace import materialise, output_path
 
 
+def load_exports(spark: SparkSession, path: str, output_dir: str, **options) -> DataFrame:
+    """Load a CSV export of any size, or a folder of them, as the table `lines`; rejects go to `quarantine`.
+
+    The `options` are those of a `LandingFolder`.
+    """
+    parsed = materialise(landing.LandingFolder(spark, path, **options).parse_all())
+    outputs = {"lines": exports.accepted_lines(parsed), "quarantine": exports.rejections(parsed)}
+    return write_tables(outputs, output_dir)[0]
+
+
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the archived exports and load them as the table `lines`; rejects go to `quarantine`."""
-    folder = output_path(spark, output_dir, "csv_ingest")
-    landed = landing.read_folder(spark, landing.unpack_archive(tables.export_archive(spark, data_dir)))
-    parsed = materialise(exports.parse_exports(landing.with_archived_names(landed)))
-    lines, _ = write_tables({"lines": exports.accepted_lines(parsed), "quarantine": exports.rejections(parsed)}, folder)
-    return lines
+    landed = landing.unpack_archive(tables.export_archive(spark, data_dir))
+    return load_exports(spark, landed, output_path(spark, output_dir, "csv_ingest"), is_archive=True)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     """Land the archived exports, and load and clean each file of the landing folder exactly once."""
     folder = output_path(spark, output_dir, "stream_csv_ingest")
     landed = landing.unpack_archive(export_archive(spark, data_dir), f"{folder}/landing")
-    return ingest_exports(landing.with_archived_names(landing.stream_folder(spark, landed)), folder)
+    return ingest_exports(landing.LandingFolder(spark, landed, is_archive=True), folder)
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

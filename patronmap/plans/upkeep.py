@@ -4,45 +4,37 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronmap.operators.cleaning import SALE_COLUMNS, clean_lines, feed_sales, strict_lines
-from patronmap.operators.features import RFM_FEATURES, customer_features
-from patronmap.operators.history import cluster_migration, month_end_clusters
+from patronmap.operators.features import RFM_FEATURES
+from patronmap.operators.history import cluster_migration, features_before_and_after, month_end_clusters
 from patronmap.operators.programme import review_membership
-from patronmap.plans.loyalty import segmented_customers
-from patronmap.sources.files import replace_partitions
+from patronmap.operators.segments import rank_segments, value_profile, with_segments
+from patronmap.sources.files import replace_days, write_table
 from patronmap.sources.models import named_model
 from patronmap.sources.tables import invoice_feed, invoice_lines
 from patronmap.streaming.customers import FeatureTable
-from patronmap.workspace import concurrently, output_path
+from patronmap.workspace import output_path
 
 
 def membership_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test everyone's figures, with the feed added, against the thresholds that the year's champions set."""
-    current, segmented = concurrently(
-        spark,
-        lambda: customer_features(strict_lines(_year_and_feed(spark, data_dir))),
-        lambda: segmented_customers(spark, data_dir),
-    )
-    return review_membership(current, segmented)
+    year, current = features_before_and_after(strict_lines(_year_and_feed(spark, data_dir)), "is_fed")
+    labelled = named_model(spark, data_dir, "analysis").transform(year)
+    return review_membership(current, with_segments(labelled, rank_segments(value_profile(labelled))))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers and revenue move between the production model's clusters once the feed is added."""
     model = named_model(spark, data_dir, "production")
-    before, after = concurrently(
-        spark,
-        lambda: customer_features(clean_lines(invoice_lines(spark, data_dir))),
-        lambda: customer_features(clean_lines(_year_and_feed(spark, data_dir))),
-    )
+    before, after = features_before_and_after(clean_lines(_year_and_feed(spark, data_dir)), "is_fed")
     return cluster_migration(model.transform(before), model.transform(after))
 
 
 def incremental_feature_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the feature table from the year's lines, then merge the feed into it month by month.
 
-    Run again with the same `output_dir`, it merges only the months that are not in the table yet.
+    Run again with the same `output_dir`, it merges only the lines that are not in the table yet, however late.
     """
     table = FeatureTable(spark, output_path(spark, output_dir, "incremental_features"))
     table.merge(invoice_lines(spark, data_dir), "history")
@@ -55,16 +47,18 @@ def monthly_rescoring(
 ) -> DataFrame:
     """Write a snapshot of every customer's production cluster for each month's end, and return them all.
 
-    Given `month_ends`, only those snapshots are replaced.
+    Given `month_ends`, only those snapshots are replaced. A month without a customer is left with an empty one.
     """
     model = named_model(spark, data_dir, "production")
     snapshots = month_end_clusters(clean_lines(invoice_lines(spark, data_dir)), model).select(
         "as_of", "customer_id", *RFM_FEATURES, "unique_products", "cluster", "previous_cluster"
     )
-    if month_ends is not None:
-        snapshots = snapshots.where(F.col("as_of").isin(list(month_ends)))
-    return replace_partitions(snapshots, output_path(spark, output_dir, "monthly_clusters"), "as_of")
+    path = output_path(spark, output_dir, "monthly_clusters")
+    if month_ends is None:
+        return write_table(snapshots, path, partition_by=["as_of"])
+    return replace_days(snapshots, path, "as_of", month_ends)
 
 
 def _year_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return invoice_lines(spark, data_dir).select(*SALE_COLUMNS).unionByName(feed_sales(invoice_feed(spark, data_dir)))
+    year = invoice_lines(spark, data_dir).selectExpr(*SALE_COLUMNS, "false AS is_fed")
+    return year.unionByName(feed_sales(invoice_feed(spark, data_dir)).selectExpr("*", "true AS is_fed"))

@@ -41,11 +41,15 @@ def parse_exports(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
     """
     small = _split_records(files.where(f"length <= {large_file_bytes}"))
     large = _split_records(files.where(f"length > {large_file_bytes}")).repartition(*RECORD_KEY)
+    return parse_records(small.unionByName(large))
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Type and judge each numbered `record`, given its file's `encoding` and the columns of `with_layout`."""
     texts = {f"{name}_text": _field_text(f"get(fields, positions.{name})") for name in LINE_COLUMNS}
     typed = {name: _NUMBER_PARSERS.get(name, str)(f"{name}_text") for name in LINE_COLUMNS}
     return (
-        small.unionByName(large)
-        .selectExpr("*", f"{_split_fields('record')} AS fields")
+        records.selectExpr("*", f"{_split_fields('record')} AS fields")
         # As the output of a generator, the texts are found once, and not again by each filter that follows.
         .selectExpr(*RECORD_KEY, *FILE_FACTS, "width", as_rows([{"field_count": "size(fields)", **texts}]))
         .selectExpr("*", *named(typed))
@@ -79,10 +83,13 @@ def file_audit(parsed: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "records - accepted AS rejected")
 
 
-def _split_records(files: DataFrame) -> DataFrame:
-    """Decode each file, read its header once, and give each record a row that carries the layout."""
-    text = r"""if(
-        encoding = 'utf-8', regexp_replace(string(content), r'\A\x{FEFF}', ''), decode(content, 'ISO-8859-1'))"""
+def records_of(text: str) -> str:
+    """The records of a text, without their line ends and without blank lines."""
+    return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
+
+
+def with_layout(files: DataFrame, record: str) -> DataFrame:
+    """Add what the header `record`, null if there is none, says: `status`, `unnamed_columns`, `width`, `positions`."""
     wanted = ", ".join(f"'{name}'" for name in sorted(LINE_COLUMNS))
     positions = {name: f"int(array_position(names, '{name}') - 1)" for name in LINE_COLUMNS}
     layout = {
@@ -94,11 +101,19 @@ def _split_records(files: DataFrame) -> DataFrame:
         "positions": f"struct({', '.join(named(positions))})",
     }
     return (
-        files.selectExpr("*", "if(is_valid_utf8(string(content)), 'utf-8', 'latin1') AS encoding")
-        .selectExpr("file_name", "encoding", f"regexp_extract_all({text}, r'{_RECORD}', 0) AS records")
-        .selectExpr("*", f"transform({_split_fields('get(records, 0)')}, field -> {_field_text('field')}) AS header")
+        files.selectExpr("*", f"transform({_split_fields(record)}, field -> {_field_text('field')}) AS header")
         .selectExpr("*", f"transform(header, name -> {snake_case('name')}) AS names")
-        .selectExpr("file_name", "encoding", "records", *named(layout))
+        .selectExpr(*files.columns, *named(layout))
+    )
+
+
+def _split_records(files: DataFrame) -> DataFrame:
+    """Decode each file, read its header once, and give each record a row that carries the layout."""
+    text = r"""if(
+        encoding = 'utf-8', regexp_replace(string(content), r'\A\x{FEFF}', ''), decode(content, 'ISO-8859-1'))"""
+    decoded = files.selectExpr("*", "if(is_valid_utf8(string(content)), 'utf-8', 'latin1') AS encoding")
+    return (
+        with_layout(decoded.selectExpr("file_name", "encoding", f"{records_of(text)} AS records"), "get(records, 0)")
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (place, record)")
         .selectExpr("* EXCEPT (place)", "nvl(place, 0L) AS record_no")
     )

@@ -1,11 +1,13 @@
 """Result tables in any file system that Spark can reach."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patronmap.workspace import concurrently
+from patronmap.workspace import concurrently, materialise
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
@@ -23,9 +25,12 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str) -> list[DataFrame
     return concurrently(next(iter(frames.values())).sparkSession, *writes)
 
 
-def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Replace only the partitions in which `frame` has rows, and return the whole table."""
-    frame.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition_by)
+def replace_days(frame: DataFrame, path: str, column: str, days: Sequence[date]) -> DataFrame:
+    """Replace the partitions of the given days, also where `frame` has no row, and return the whole table."""
+    rows = materialise(frame.where(F.col(column).isin(list(days))))
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+    for day in set(days) - {day for (day,) in rows.select(column).distinct().collect()}:
+        rows.drop(column).limit(0).write.parquet(f"{path}/{column}={day}", "overwrite")
     return _read_like(frame, path)
 
 
@@ -47,6 +52,26 @@ def full_address(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files with bytes directly in `folder` whose names fit a glob pattern, even if Spark's readers hide them."""
+    file_system, location = _locate(spark, folder)
+    matches = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return [match.getPath().getName() for match in matches if match.isFile() and match.getLen()]
+
+
+def listed_paths(files: DataFrame) -> DataFrame:
+    """As `value`, the URI of each file that Spark has listed for a scan, even of those without a byte to read."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    dataset = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark)
+
+
+def size_of(files: DataFrame) -> int:
+    """The bytes of the files that Spark has listed for a scan."""
+    return int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def write_finished_folder(frame: DataFrame, path: str) -> None:
     """Write a Parquet folder that `finished_folders` lists from the moment that it is whole."""
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, "overwrite")

@@ -1,49 +1,98 @@
-"""The landing folder in which CSV exports arrive, read as one row of name and bytes per file."""
+"""The landing folder in which CSV exports arrive.
+
+Small files are read whole, many to a task, and large ones by byte range; both give the same rows. Every file is
+accounted for, except that a name starting with a dot marks a delivery that is still being written.
+"""
 
 import re
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronmap.operators.relational import small_table
-from patronmap.sources.files import ANY_FILE_AGE, exists, full_address
+from patronmap.sources.exports import parse_exports
+from patronmap.sources.files import ANY_FILE_AGE, exists, full_address, listed_paths, names_matching, size_of
+from patronmap.sources.large_exports import parse_lines
 from patronmap.workspace import new_folder, parallelism
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 BYTES_PER_TASK = 64 * 2**20
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of a landing folder, empty ones included, or a single file: `file_name`, `length` and `content`."""
-    _require_folder(spark, folder)
-    file_system, path = _open(spark, folder)
-    target = file_system.get_file_info(path)
-    listing = [target] if target.is_file else file_system.get_file_info(fs.FileSelector(path))
-    # Spark gives a task only a few dozen files, however small, which would make every output file tiny.
-    tasks = max(parallelism(spark), sum(entry.size or 0 for entry in listing) // BYTES_PER_TASK)
-    files = _named(spark.read.format("binaryFile").schema(FILE_SCHEMA).load(folder)).coalesce(tasks)
-    # Spark also passes over files without bytes, but a delivery that came empty must be reported.
-    empty = [entry.base_name for entry in listing if entry.size == 0 and entry.base_name[0] not in "._"]
-    return files.unionByName(small_table(spark, [(name, 0, b"") for name in empty], files.schema.toDDL()))
-
-
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files of a landing folder as they arrive. A file without bytes gives no row."""
-    _require_folder(spark, folder)
-    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _named(reader.schema(FILE_SCHEMA).load(folder)).coalesce(parallelism(spark))
+WHOLE_FILE_BYTES = 8 * 2**20
+
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """A folder of CSV exports, or a single one. With `is_archive`, names are those from before `unpack_archive`."""
+
+    spark: SparkSession
+    path: str
+    is_archive: bool = False
+    whole_file_bytes: int = WHOLE_FILE_BYTES
+
+    def __post_init__(self) -> None:
+        if not exists(self.spark, self.path):
+            raise FileNotFoundError(f"The input folder or file {self.path} does not exist")
+
+    def parse_all(self) -> DataFrame:
+        """The rows of `exports.parse_exports` for every file, those that are `passed_over` included."""
+        files = self._reader().load(self.path)
+        # Spark gives a task only a few dozen files, however small, which would make every output file tiny.
+        tasks = max(parallelism(self.spark), size_of(files) // BYTES_PER_TASK)
+        parsed = self._parse(self._small(files).coalesce(tasks), F.col("_metadata.file_size") > self.whole_file_bytes)
+        return parsed.unionByName(self.passed_over(), allowMissingColumns=True)
+
+    def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
+        """A stream with a row per new file, whose batches are for `parse_arrivals`. Large files come without bytes."""
+        reader = self.spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+        files = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).load(self.path)
+        large = files.where(F.col("length") > self.whole_file_bytes).select("_metadata.file_name", "length")
+        return self._small(files).unionByName(large, allowMissingColumns=True).coalesce(parallelism(self.spark))
+
+    def parse_arrivals(self, batch: DataFrame) -> DataFrame:
+        """The rows of `exports.parse_exports` for one batch of `arrivals`."""
+        large = [name for (name,) in batch.where("content IS NULL").select("file_name").collect()]
+        return self._parse(batch.where("content IS NOT NULL"), F.col("_metadata.file_name").isin(large))
+
+    def passed_over(self) -> DataFrame:
+        """A rejection for each file that Spark's readers skip: it is `empty`, or its `hidden_name` starts with `_`."""
+        files = self._reader().load(self.path)
+        listed = listed_paths(files).select(_decoded(F.substring_index("value", "/", -1)).alias("file_name"))
+        read = files.select(_decoded(F.col("_metadata.file_name")).alias("file_name"))
+        empty = listed.join(read, "file_name", "left_anti")
+        hidden = small_table(self.spark, list(zip(names_matching(self.spark, self.path, "_*"))), "name string")
+        reasons = empty.selectExpr("file_name", "'empty' AS reason").union(hidden.selectExpr("name", "'hidden_name'"))
+        facts = ("0L AS record_no", "'utf-8' AS encoding", "reason AS status", "0L AS unnamed_columns")
+        return self._renamed(reasons.selectExpr("*", *facts))
+
+    def _reader(self):
+        return self.spark.read.format("binaryFile").schema(FILE_SCHEMA)
+
+    def _small(self, files: DataFrame) -> DataFrame:
+        return files.where(F.col("length") <= self.whole_file_bytes).select("_metadata.file_name", "length", "content")
+
+    def _parse(self, small: DataFrame, is_large: Column) -> DataFrame:
+        parsed, lines = parse_exports(small), self.spark.read.text(self.path, lineSep="\n").where(is_large)
+        if not lines.isEmpty():
+            place = ("_metadata.file_size AS length", "_metadata.file_block_start AS range_start")
+            placed = lines.selectExpr("_metadata.file_name", *place, "binary(value) AS line")
+            parsed = parsed.unionByName(parse_lines(placed))
+        return self._renamed(parsed.withColumn("file_name", _decoded(F.col("file_name"))))
+
+    def _renamed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("file_name", F.url_decode("file_name")) if self.is_archive else rows
 
 
 def unpack_archive(archive: DataFrame, folder: str | None = None) -> str:
     """Deliver archived exports again, byte for byte, to a landing folder or a new one, and return its path.
 
     Characters of a name that could leave the folder or hide the file are percent-encoded;
-    `with_archived_names` undoes that.
+    a `LandingFolder` with `is_archive` undoes that.
     """
     folder = folder or new_folder(archive.sparkSession, "landing")
     file_system, path = _open(archive.sparkSession, folder)
@@ -63,28 +112,17 @@ def unpack_archive(archive: DataFrame, folder: str | None = None) -> str:
     return folder
 
 
-def with_archived_names(files: DataFrame) -> DataFrame:
-    """Give the files of an unpacked archive the names that they have in the archive."""
-    return files.withColumn("file_name", F.url_decode("file_name"))
-
-
-def _named(files: DataFrame) -> DataFrame:
-    # Spark reports the name as part of a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), "length", "content")
+def _decoded(name: Column) -> Column:
+    # Spark reports a name as part of a URI, where a plus sign stands for itself.
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def _safe_name(name: str) -> str:
     return re.sub(r"\A[._]|_\Z", lambda match: f"%{ord(match[0]):02X}", quote(name, safe=""))
 
 
-def _require_folder(spark: SparkSession, folder: str) -> None:
-    if not exists(spark, folder):
-        raise FileNotFoundError(f"The input folder {folder} does not exist")
-
-
 def _open(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """A folder that Spark can reach, as a PyArrow file system and a path in it."""
+    """A folder as a PyArrow file system and a path in it. Spark has no writer for files of given names and bytes."""
     address = full_address(spark, folder)
     if address.startswith("file:"):
         return fs.LocalFileSystem(), address.removeprefix("file:")

@@ -3,25 +3,34 @@
 from pyspark.sql import DataFrame
 
 from patronmap.operators.cleaning import IS_CLEAN, IS_UNDATED_SALE, clean_lines, typed_lines
+from patronmap.operators.relational import small_table
 from patronmap.sources import exports
+from patronmap.sources.files import exists, write_table
 from patronmap.sources.keyed import KeyedTable
+from patronmap.sources.landing import LandingFolder
 from patronmap.streaming.runner import no_rows, run
 
 
-def ingest_exports(files: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Parse and clean a stream of CSV exports, each exactly once, and return the lines kept so far.
+def ingest_exports(inbox: LandingFolder, folder: str, every: str | None = None) -> DataFrame:
+    """Parse and clean CSV exports of any size as they land, each exactly once, and return the lines kept so far.
 
-    One sink writes `lines/outcome=kept` and `lines/outcome=quarantined`, so each file is parsed once.
+    Each batch replaces its own `lines/batch=N`, with `outcome=kept` and `outcome=quarantined` below it, so each file
+    is parsed once and a replay doubles nothing. A file with a hidden name is reported by the next batch.
     """
-    outcomes = f"""CASE WHEN {exports.IS_ACCEPTED} AND {IS_CLEAN} THEN array('kept')
-                        WHEN reason IS NOT NULL THEN array('quarantined') END"""
-    parsed = exports.reject_undated(exports.parse_exports(files))
-    # Exploding drops the other rows, as a filter would, but Spark cannot push it down and judge everything twice.
-    lines = typed_lines(parsed.selectExpr("*", f"explode({outcomes}) AS outcome").drop(*exports.FILE_FACTS))
-    path = f"{folder}/lines"
-    run(lines.writeStream.format("parquet").partitionBy("outcome").option("path", path), folder, every)
-    stored = lines.sparkSession.read.schema(lines.schema).parquet(path)
-    return stored.where("outcome = 'kept'").drop("outcome", "reason", "bad_value")
+    spark, path = inbox.spark, f"{folder}/lines"
+    reported = KeyedTable(spark, f"{folder}/passed_over", ["file_name"])
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        unread = reported.insert_new(inbox.passed_over(), batch_id)
+        parsed = inbox.parse_arrivals(batch).unionByName(unread, allowMissingColumns=True)
+        write_table(_with_outcome(parsed), f"{path}/batch={batch_id}", partition_by=["outcome"])
+
+    run(inbox.arrivals().writeStream.foreachBatch(load), folder, every)
+    no_files = small_table(spark, [], "file_name string, length bigint, content binary")
+    lines = _with_outcome(exports.parse_exports(no_files))
+    if exists(spark, path):
+        lines = spark.read.schema(lines.schema).parquet(path).select(lines.columns)
+    return lines.where("outcome = 'kept'").drop("outcome", "reason", "bad_value")
 
 
 def clean_feed(feed: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -38,3 +47,11 @@ def clean_feed(feed: DataFrame, folder: str, every: str | None = None) -> DataFr
 
     run(feed.writeStream.foreachBatch(append), folder, every)
     return kept.read() or clean_lines(no_rows(feed))
+
+
+def _with_outcome(parsed: DataFrame) -> DataFrame:
+    outcomes = f"""CASE WHEN {exports.IS_ACCEPTED} AND {IS_CLEAN} THEN array('kept')
+                        WHEN reason IS NOT NULL THEN array('quarantined') END"""
+    # Exploding drops the other rows, as a filter would, but Spark cannot push it down and judge everything twice.
+    judged = exports.reject_undated(parsed).selectExpr("*", f"explode({outcomes}) AS outcome")
+    return typed_lines(judged.drop(*exports.FILE_FACTS))

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 
 import pytest
@@ -12,6 +13,7 @@ from patronmap.operators.cleaning import clean_lines
 from patronmap.operators.relational import small_table
 from patronmap.plans import ingest, streams
 from patronmap.sources import exports, landing
+from patronmap.workspace import materialise
 from tests import brute_force, compare
 from tests.builders import SHOP_EXPORT
 
@@ -66,8 +68,40 @@ def archive(data_dir):
 
 
 def test_odd_files_keep_their_names_and_bytes_through_a_landing_folder(spark):
-    landed = landing.read_folder(spark, landing.unpack_archive(files_frame(spark, ODD_FILES)))
-    assert_parsed(exports.parse_exports(landing.with_archived_names(landed), large_file_bytes=200), ODD_FILES)
+    landed = landing.LandingFolder(spark, landing.unpack_archive(files_frame(spark, ODD_FILES)), is_archive=True)
+    assert_parsed(materialise(landed.parse_all()), ODD_FILES)
+
+
+def test_the_records_of_larger_files_are_shared_out(spark):
+    assert_parsed(exports.parse_exports(files_frame(spark, ODD_FILES), large_file_bytes=200), ODD_FILES)
+
+
+def test_byte_ranges_may_end_inside_quotes_and_characters(spark):
+    chance, content = random.Random(0), io.StringIO()
+    notes = ("".join(chance.choices(['"', ",", "\n", "\r\n", "é", "\U0001f642", "a"], k=12)) for _ in range(25))
+    csv.writer(content).writerows([HEADER.split(","), *([1, 2, note, 3] for note in notes)])
+    files = {
+        **ODD_FILES,
+        "notes.csv": content.getvalue().encode(),
+        "late latin.csv": (SHOP_EXPORT + "\n" * 99).encode() + b'1,2,"\xe9\r',
+        "marked latin.csv": SHOP_EXPORT.encode("utf-8-sig")[:150] + b"\xe9",
+        "long header.csv": ("\n" * 40 + f'"{"a\n" * 40}",{HEADER}\n,1,2').encode(),
+    }
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "13")
+    session.conf.set("spark.sql.files.maxPartitionNum", "8")
+    folder = landing.unpack_archive(files_frame(spark, files))
+    assert_parsed(materialise(landing.LandingFolder(session, folder, True, whole_file_bytes=0).parse_all()), files)
+
+
+def test_a_file_that_spark_hides_is_reported(spark, tmp_path):
+    (tmp_path / "_b.csv").write_text(SHOP_EXPORT, encoding="utf-8")
+    (tmp_path / "_SUCCESS").touch()
+    (tmp_path / "no bytes+é.csv").touch()
+    assert sorted(exports.rejections(landing.LandingFolder(spark, str(tmp_path)).parse_all()).collect()) == [
+        ("_b.csv", 0, "hidden_name", None),
+        ("no bytes+é.csv", 0, "empty", None),
+    ]
 
 
 @settings(max_examples=3, deadline=None, database=None, derandomize=True)
@@ -88,7 +122,7 @@ def test_a_very_long_field_is_read_whole(spark):
 
 def test_a_missing_folder_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="input folder"):
-        landing.read_folder(spark, str(tmp_path / "nowhere"))
+        landing.LandingFolder(spark, str(tmp_path / "nowhere"))
 
 
 @pytest.mark.parametrize(
@@ -111,3 +145,21 @@ def test_sample_stream_keeps_what_the_batch_keeps(spark, data_dir):
     loaded = spark.createDataFrame(compare.query_result(ingest.csv_ingest, spark, data_dir))
     streamed = compare.query_result(streams.stream_csv_ingest, spark, data_dir)
     compare.assert_same_rows(streamed, clean_lines(loaded).toArrow())
+
+
+def test_sample_rejects_are_quarantined_with_their_reason(spark, data_dir, archive, tmp_path):
+    ingest.csv_ingest(spark, data_dir, str(tmp_path))
+    files = [(audit["file_name"], 0, audit["status"], None) for audit in archive[0] if audit["status"] != "ok"]
+    records = [(row["file_name"], row["record_no"], row["reason"], row["bad_value"]) for row in archive[2]]
+    assert sorted(spark.read.parquet(f"{tmp_path}/csv_ingest/quarantine").collect()) == sorted(files + records) != []
+
+
+def test_sample_sales_without_a_date_are_quarantined(spark, data_dir, stated, tmp_path):
+    ingest.clean_invoice_lines(spark, data_dir, str(tmp_path))
+    quarantined = spark.read.parquet(f"{tmp_path}/clean_invoice_lines/quarantine").toArrow()
+    lines = compare.stated_result("year_lines", data_dir)
+    undated = lines.filter(lines["unreadable_date"].to_numpy() & ~lines["no_customer"].to_numpy())
+    assert undated.num_rows
+    compare.assert_same_rows(quarantined, undated.select(quarantined.column_names))
+    returns = spark.read.parquet(f"{tmp_path}/clean_invoice_lines/lines/is_return=true")
+    assert returns.count() == stated("clean_invoice_lines").is_return.sum()
