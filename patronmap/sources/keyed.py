@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronmap.operators.relational import broadcast_if_small
@@ -13,6 +13,10 @@ from patronmap.workspace import materialise
 # Every 16th write takes in the 15 before it, every 256th the 255 before it, and so on.
 FOLDERS_PER_MERGE = 16
 
+# The keys of a batch are measured in this many cells, and looked up as at most that many ranges.
+KEY_CELLS = 1024
+KEY_RANGES = 64
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -20,6 +24,8 @@ class KeyedTable:
 
     Readers see a version only once it is complete, and writing one again replaces it, so a batch that is
     replayed after a stop changes nothing twice. A folder that a later one has taken in may be expired.
+
+    Each folder is partitioned and sorted by key, so Parquet's statistics tell where a key can be.
     """
 
     spark: SparkSession
@@ -39,7 +45,8 @@ class KeyedTable:
         first = version + 1 - span
         if earlier := self._folders(before=version, since=first):
             changes = self._latest(self.spark.read.parquet(*earlier).unionByName(changes))
-        write_finished_folder(changes, f"{self.path}/{version:012d}-from-{first}")
+        ordered = changes.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+        write_finished_folder(ordered, f"{self.path}/{version:012d}-from-{first}")
 
     def insert_new(self, rows: DataFrame, version: int) -> DataFrame:
         """Insert, once each, the rows whose key is new, and return them. Rows with one key must be copies.
@@ -56,16 +63,15 @@ class KeyedTable:
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame | None:
         """The current rows, or those `before` a version; None if nothing has been written by then.
 
-        `keys_of` narrows them to the keys of a stored table. Files outside the range of those keys
-        are skipped, and if the keys are few the rest is filtered ahead of any shuffle.
+        `keys_of` narrows them to the keys of a stored table. Files, row groups and pages that lie between
+        those keys are skipped, and if the keys are few the rest is filtered ahead of any shuffle.
         """
         folders = self._folders(before)
         if not folders:
             return None
         changes = self.spark.read.parquet(*folders)
         if keys_of is not None:
-            leading = F.col(self.key[0])
-            in_range = changes.where(leading.between(*keys_of.select(F.min(leading), F.max(leading)).first()))
+            in_range = changes.where(_near_keys(keys_of, self.key[0]))
             changes = in_range.join(broadcast_if_small(keys_of.select(*self.key)), list(self.key), "left_semi")
         current = self._latest(changes) if len(folders) > 1 else changes
         return current.where("NOT is_deleted").drop("version", "is_deleted")
@@ -83,3 +89,17 @@ class KeyedTable:
                 folders.append(f"{self.path}/{name}")
                 before = first
         return folders
+
+
+def _near_keys(keys: DataFrame, name: str) -> Column:
+    """A filter that Parquet can apply: a few ranges that hold all the keys, and leave out the widest gaps."""
+    key = F.col(name)
+    least, greatest = keys.select(F.min(key), F.max(key)).first()
+    if not isinstance(least, int):
+        return key.between(least, greatest)
+    cell = F.expr(f"{name} DIV {(greatest - least) // KEY_CELLS + 1}")
+    lows, highs = zip(*sorted(row[1:] for row in keys.groupBy(cell).agg(F.min(key), F.max(key)).collect()))
+    gaps = {place: low - high for place, (low, high) in enumerate(zip(lows[1:], highs), 1) if low > high + 1}
+    starts = [0, *sorted(sorted(gaps, key=gaps.get, reverse=True)[: KEY_RANGES - 1])]
+    ranges = (f"{name} BETWEEN {lows[start]} AND {highs[stop - 1]}" for start, stop in zip(starts, [*starts[1:], 0]))
+    return F.expr(" OR ".join(ranges))

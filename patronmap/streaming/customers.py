@@ -7,7 +7,6 @@ count the days when they are read, so that a batch rewrites only its own custome
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronmap.functions.dates import utc_day
 from patronmap.operators import features
@@ -18,7 +17,7 @@ from patronmap.sources.files import finished_folders, write_finished_folder, wri
 from patronmap.sources.keyed import KeyedTable
 from patronmap.streaming.runner import no_rows, run_on_new_lines
 from patronmap.streaming.totals import RunningTotals
-from patronmap.workspace import new_folder
+from patronmap.workspace import materialise, new_folder
 
 # No feature depends on these columns of a line.
 _UNUSED = ("sent_at", "description", "country", "unit_price")
@@ -64,33 +63,32 @@ class FeatureTable:
         self._log = f"{folder}/batches"
         self._state = RunningTotals(spark, folder)
         self._features = KeyedTable(spark, f"{folder}/features", ["customer_id"])
+        self._seen = KeyedTable(spark, f"{folder}/seen_lines", ["line_id"])
 
     def batches(self) -> list[str]:
         """The names of the batches merged so far, in order."""
         return [unquote(folder.partition("-")[2]) for folder in finished_folders(self._spark, self._log)]
 
     def merge(self, lines: DataFrame, batch: str) -> None:
-        """Insert, update and delete the customers of a batch, unless one of this name is already merged.
-
-        The batch is logged last. Until then readers ignore it, and the next merge takes its place.
-        """
-        merged = self.batches()
-        if batch in merged:
-            return
-        version = len(merged)
-        buyers = features.buyer_figures(self._state.add(features.full_ledger(clean_lines(lines)), version))
-        self._features.upsert(buyers, version, delete_if=features.IS_HEAVY_RETURNER)
-        entry = small_table(self._spark, [[version, batch]], "version bigint, batch string")
-        write_finished_folder(entry, f"{self._log}/{version:012d}-{quote(batch, safe='')}")
+        """Insert, update and delete the customers of a batch, unless one of this name is already merged."""
+        if batch not in self.batches():
+            self._apply(lines, batch, small_table(self._spark, [], "line_id bigint"))
 
     def merge_months(self, feed: DataFrame) -> None:
-        """Merge a feed of complete months, one batch per UTC month in which its lines were sent."""
+        """Merge the lines of a feed whose `line_id` is new, one batch per UTC month in which they were sent.
+
+        Lines may arrive at any time. Late ones of a month that has been merged make a further batch of that month.
+        """
         dated = feed.selectExpr("line_id", *SALE_COLUMNS, f"trunc({utc_day('sent_at')}, 'month') AS month")
-        pending = without_redeliveries(dated.where(~F.col("month").cast("string").isin(self.batches())))
+        pending = materialise(without_redeliveries(dated))
+        seen = self._seen.read(before=len(self.batches()), keys_of=pending)
+        if seen is not None:
+            pending = pending.join(seen, "line_id", "left_anti")
         # Storing the feed by month lets each batch read only its own lines.
         by_month = write_table(pending, new_folder(self._spark, "months"), partition_by=["month"])
         for (month,) in sorted(by_month.select("month").distinct().collect()):
-            self.merge(by_month.where(f"month = DATE '{month}'"), str(month))
+            lines = by_month.where(f"month = DATE '{month}'")
+            self._apply(lines, str(month), lines.select("line_id"))
 
     def read(self) -> DataFrame:
         """The features of every qualifying customer, as if computed from all merged lines at once."""
@@ -99,3 +97,12 @@ class FeatureTable:
             raise LookupError("No batch has been merged into the feature table")
         today = features.latest_day(self._state.totals.read(before=version), "last_purchase")
         return features.with_recency(self._features.read(before=version), today)
+
+    def _apply(self, lines: DataFrame, batch: str, line_ids: DataFrame) -> None:
+        """The batch is logged last. Until then readers ignore what it wrote, and the next batch takes its place."""
+        version = len(self.batches())
+        self._seen.upsert(line_ids, version)
+        buyers = features.buyer_figures(self._state.add(features.full_ledger(clean_lines(lines)), version))
+        self._features.upsert(buyers, version, delete_if=features.IS_HEAVY_RETURNER)
+        entry = small_table(self._spark, [[version, batch]], "version bigint, batch string")
+        write_finished_folder(entry, f"{self._log}/{version:012d}-{quote(batch, safe='')}")

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from patronmap.plans import streams
+from patronmap.plans import streams, upkeep
 from patronmap.sources import landing
 from patronmap.sources.keyed import KeyedTable
 from patronmap.streaming.customers import FeatureTable
@@ -60,7 +60,7 @@ def stop_after_writing(patch, table_name):
 @pytest.mark.parametrize(
     "job, stop_at",
     [
-        (streams.stream_clean_lines, None),
+        (streams.stream_clean_lines, "lines"),
         (streams.stream_rfm_features, "totals"),
         (streams.stream_segment_scoring, "totals"),
         (streams.stream_quality_monitor, "quality"),
@@ -73,19 +73,27 @@ def test_a_stream_resumes_without_losing_or_doubling_lines(spark, shop, tmp_path
 
     catch_up()
     write_rows(shop / "invoice_feed.parquet/second.parquet", SECOND, FEED_SCHEMA)
-    if stop_at:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-            stop_after_writing(patch, stop_at)
-            catch_up()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        stop_after_writing(patch, stop_at)
+        catch_up()
     catch_up()
 
 
+def test_the_clean_stream_quarantines_an_undated_sale_once(spark, shop, tmp_path):
+    write_rows(shop / "invoice_feed.parquet/again.parquet", FIRST, FEED_SCHEMA)
+    streams.stream_clean_lines(spark, str(shop), str(tmp_path))
+    quarantine = KeyedTable(spark, f"{tmp_path}/stream_clean_lines/quarantine", ["line_id"]).read()
+    assert quarantine.select("line_id", "invoice_date").collect() == [(5, "31-Apr-24")]
+
+
 def test_each_landed_file_is_loaded_once_and_its_flaws_are_quarantined(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    # The first file is just large enough to be read by byte range.
+    landed = landing.LandingFolder(spark, str(inbox), whole_file_bytes=len(SHOP_EXPORT.encode()))
 
     def catch_up():
-        kept = ingest_exports(landing.stream_folder(spark, str(inbox)), str(tmp_path / "output"))
+        kept = ingest_exports(landed, str(tmp_path / "output"))
         return dict(kept.groupBy("file_name").count().collect())
 
     (inbox / "a.csv").write_text(SHOP_EXPORT + "1,100,MUG,1,someday,5.0,1\n", encoding="utf-8")
@@ -93,11 +101,16 @@ def test_each_landed_file_is_loaded_once_and_its_flaws_are_quarantined(spark, tm
     (inbox / "b.csv").write_text(SHOP_EXPORT, encoding="utf-8")
     os.utime(inbox / "b.csv", (1e9, 1e9))
     (inbox / "c.csv").write_text("Total\n12\n", encoding="utf-8")
+    (inbox / "_hidden.csv").write_text(SHOP_EXPORT, encoding="utf-8")
+    assert catch_up() == {"a.csv": 13, "b.csv": 13}
+    (inbox / "d.csv").touch()
     assert catch_up() == {"a.csv": 13, "b.csv": 13}
     quarantined = spark.read.parquet(str(tmp_path / "output/lines")).where("outcome = 'quarantined'")
     assert sorted(quarantined.select("file_name", "reason", "bad_value").collect()) == [
+        ("_hidden.csv", "hidden_name", None),
         ("a.csv", "unreadable_date", "someday"),
         ("c.csv", "bad_header", None),
+        ("d.csv", "empty", None),
     ]
 
 
@@ -115,3 +128,17 @@ def test_batches_merge_in_any_order_and_only_once(spark, shop, tmp_path, monkeyp
         table.merge(lines_frame(spark, lines), name)
     assert table.batches() == list(batches)
     compare.assert_same_rows(table.read().toArrow(), compare.stated_result("incremental_feature_merge", str(shop)))
+
+
+def test_late_lines_of_a_merged_month_count_once_also_after_a_stop(spark, shop, tmp_path, monkeypatch):
+    def catch_up():
+        found = upkeep.incremental_feature_merge(spark, str(shop), str(tmp_path / "output")).toArrow()
+        compare.assert_same_rows(found, compare.stated_result("incremental_feature_merge", str(shop)))
+        return sorted((tmp_path / "output").rglob("*"))
+
+    catch_up()
+    write_rows(shop / "invoice_feed.parquet/second.parquet", SECOND, FEED_SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after_writing(patch, "totals")
+        catch_up()
+    assert catch_up() == catch_up()
