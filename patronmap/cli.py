@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 from collections.abc import Sequence
 from typing import get_args
 
@@ -9,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronmap import commands
 from patronmap.session import build_session
-from patronmap.sources.database import JDBC_URL_SETTING, sql_table
+from patronmap.sources.database import JDBC_URL_SETTING, CatalogTable, SqlTable, sql_table
 from patronmap.sources.models import load_model, named_model
 
+PASSWORD_VARIABLE = "PATRONMAP_JDBC_PASSWORD"
+
 
 def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     """Read a command in any case, and its options. Anything else prints the usage and exits."""
@@ -22,13 +25,28 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--model", required=True, help="the folder in which train saves the model")
     parser.add_argument("--model-name", help="predict with this row of saved_models.parquet in the --model folder")
     parser.add_argument("--table", default="scored_customers", help="the table that predict replaces")
-    parser.add_argument("--jdbc-url", help=f"the database of that table, if not the session's {JDBC_URL_SETTING}")
+    target = parser.add_mutually_exclusive_group()
+    target.add_argument("--jdbc-url", help=f"the database of that table, if not the session's {JDBC_URL_SETTING}")
+    target.add_argument("--catalog", action="store_true", help="keep that table in Spark's catalog and warehouse")
+    parser.add_argument(
+        "--jdbc-option",
+        action="append",
+        default=[],
+        type=_name_and_value,
+        metavar="NAME=VALUE",
+        help=f"a connection option such as user=shop; a password is best given in {PASSWORD_VARIABLE}",
+    )
     parser.add_argument("--output", help="the folder below which unreadable input is set aside")
     return parser.parse_args(arguments)
 
 
-def run_command(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> DataFrame:
-    """Run `train` or `predict`, and return the customers that it labelled."""
+def run_command(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, needs_target: bool = False
+) -> DataFrame:
+    """Run `train` or `predict`, and return the customers that it labelled.
+
+    With `needs_target`, `predict` refuses to fall back on a table that may end with this process.
+    """
     options = parse_arguments(arguments)
     spark = spark or build_session()
 
@@ -37,15 +55,30 @@ def run_command(arguments: Sequence[str] | None = None, spark: SparkSession | No
 
     if options.command == "train":
         return commands.train(lines(), options.model)
+    table = _target(spark, options, needs_target)
     if options.model_name:
         model = named_model(spark, options.model, options.model_name)
     else:
         model = load_model(spark, options.model)
-    return commands.predict(lines(), model, sql_table(spark, options.table, options.jdbc_url))
+    return commands.predict(lines(), model, table)
 
 
 def main() -> None:
     """Run the command on the command line and report how many customers it labelled."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("patronmap").setLevel(logging.INFO)
-    logging.getLogger(__name__).info("Labelled %d customers", run_command().count())
+    logging.getLogger(__name__).info("Labelled %d customers", run_command(needs_target=True).count())
+
+
+def _target(spark: SparkSession, options: argparse.Namespace, needs_target: bool) -> SqlTable:
+    if options.catalog:
+        return CatalogTable(options.table)
+    if needs_target and not (options.jdbc_url or spark.conf.get(JDBC_URL_SETTING, None)):
+        raise SystemExit(f"predict needs somewhere to publish: give --jdbc-url or --catalog, or set {JDBC_URL_SETTING}")
+    password = {"password": os.environ[PASSWORD_VARIABLE]} if PASSWORD_VARIABLE in os.environ else {}
+    return sql_table(spark, options.table, options.jdbc_url, {**password, **dict(options.jdbc_option)})
+
+
+def _name_and_value(option: str) -> tuple[str, str]:
+    name, value = option.split("=", 1)
+    return name, value

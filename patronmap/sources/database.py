@@ -1,6 +1,7 @@
 """SQL tables to which scored customers are published."""
 
 import logging
+import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -8,9 +9,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronmap.workspace import is_single_process, materialise, new_folder
+from patronmap.workspace import is_single_process, materialise
 
 JDBC_URL_SETTING = "spark.patronmap.jdbc.url"
+JDBC_OPTION_PREFIX = "spark.patronmap.jdbc.option."
 EMBEDDED_URL = "jdbc:derby:memory:patronmap;create=true"
 ROWS_PER_INSERT = 1000
 LOAD_ATTEMPTS = 3
@@ -101,32 +103,43 @@ class JdbcTable:
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A table in Spark's own catalog, for clusters that have no database."""
+    """A name in Spark's own catalog, for deployments that have no database. Its data lies in the warehouse."""
 
     name: str
 
     def publish(self, rows: DataFrame) -> DataFrame:
-        """Write the rows to a new folder, point the table to it, and return what a query of it gives."""
-        spark = rows.sparkSession
-        location = new_folder(spark, self.name)
+        """Write the rows to a new folder, switch the name to it, and return what a query of it gives.
+
+        The name is a view, which one catalog update redefines, so a stopped run leaves the earlier publication
+        whole. Earlier folders stay, in order of time, until they are expired.
+        """
+        spark, names = rows.sparkSession, {"name": self.name}
+        location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{self.name}_versions/{time.time_ns()}"
         rows.write.parquet(location)
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.name})
-        spark.catalog.createTable(self.name, location, "parquet", rows.schema)
-        return spark.sql("SELECT * FROM IDENTIFIER(:name)", {"name": self.name})
+        if spark.catalog.tableExists(self.name) and spark.catalog.getTable(self.name).tableType != "VIEW":
+            spark.sql("DROP TABLE IDENTIFIER(:name)", names)
+        verb = "ALTER" if spark.catalog.tableExists(self.name) else "CREATE"
+        spark.sql(f"{verb} VIEW {self.name} AS SELECT * FROM parquet.`{location.replace('`', '``')}`")
+        return spark.sql("SELECT * FROM IDENTIFIER(:name)", names)
 
 
 SqlTable = JdbcTable | CatalogTable
 
 
-def sql_table(spark: SparkSession, name: str, url: str | None = None) -> SqlTable:
+def sql_table(
+    spark: SparkSession, name: str, url: str | None = None, options: Mapping[str, str] | None = None
+) -> SqlTable:
     """The table of this name in the database at `url`, or else at the session's `spark.patronmap.jdbc.url`.
 
-    With neither, a single-process session uses an in-memory Derby database, which only
+    Connection `options`, such as `user` and `password`, add to the session's `spark.patronmap.jdbc.option.*`.
+    Without a database, a single-process session uses an in-memory Derby database, which only
     that process sees. A cluster's executors could not reach it, so a cluster uses Spark's catalog.
     """
     url = url or spark.conf.get(JDBC_URL_SETTING, None)
     if url:
-        return JdbcTable(url, name)
+        settings = {key: value for key, value in spark.conf.getAll.items() if key.startswith(JDBC_OPTION_PREFIX)}
+        defaults = {key.removeprefix(JDBC_OPTION_PREFIX): value for key, value in settings.items()}
+        return JdbcTable(url, name, {**defaults, **(options or {})})
     if not is_single_process(spark):
         return CatalogTable(name)
     log.warning("No database is set, so %s is kept in memory and ends with this process", name)

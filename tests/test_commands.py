@@ -39,6 +39,16 @@ def test_predict_publishes_the_clusters_that_train_found(spark, tmp_path):
     assert spark.read.jdbc(sql_table(spark, "test_scored").url, "test_scored").count() == 3
 
 
+def test_the_command_line_takes_one_file_and_needs_a_lasting_target(spark, tmp_path):
+    (tmp_path / "year.csv").write_text(SHOP_EXPORT, encoding="latin1")
+    options = ["--input", str(tmp_path / "year.csv"), "--model", str(tmp_path / "model"), "--table", "test_year"]
+    run_command(["train", *options], spark, needs_target=True)
+    with pytest.raises(SystemExit, match="somewhere to publish"):
+        run_command(["predict", *options], spark, needs_target=True)
+    run_command(["predict", *options, "--catalog"], spark, needs_target=True)
+    assert spark.table("test_year").count() == 3
+
+
 @pytest.fixture(scope="module")
 def exported_customers(spark, data_dir):
     lines = spark.createDataFrame(compare.query_result(ingest.csv_ingest, spark, data_dir))

@@ -1,5 +1,7 @@
 """Models, SQL tables, keyed tables and CSV exports give back what was stored, also after a stop."""
 
+import shutil
+from datetime import date
 from math import nan
 
 import pytest
@@ -12,6 +14,7 @@ from patronmap.plans.similarity import embedding_csv_export
 from patronmap.plans.upkeep import monthly_rescoring
 from patronmap.sources import database, files, keyed, models
 from tests import compare
+from tests.builders import LINE_SCHEMA, line, write_rows
 
 AWKWARD = [(1, 0.1 + 0.2, 0), (2**53 + 1, 1.7976931348623e308, 1), (-5, 1e-300, 2)]
 SCHEMA = "customer_id bigint, worth double, cluster int"
@@ -71,6 +74,31 @@ def test_a_failed_load_leaves_the_publication_as_it_was(spark):
     assert sorted(spark.read.jdbc(table.url, table.name).collect()) == sorted(AWKWARD)
 
 
+def test_a_catalog_table_lies_in_the_warehouse_and_survives_a_stop(spark, monkeypatch):
+    table, run_sql = database.CatalogTable("test_lasting"), spark.sql
+    published = table.publish(small_table(spark, AWKWARD, SCHEMA))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    assert published.inputFiles() and all(warehouse in path for path in published.inputFiles())
+
+    def stop_at_the_switch(statement, *arguments):
+        if " VIEW " in statement:
+            raise InterruptedError("stopped for the test")
+        return run_sql(statement, *arguments)
+
+    monkeypatch.setattr(spark, "sql", stop_at_the_switch)
+    with pytest.raises(InterruptedError):
+        table.publish(small_table(spark, [], SCHEMA))
+    assert sorted(spark.table("test_lasting").collect()) == sorted(AWKWARD)
+
+
+def test_connection_options_come_from_the_session_and_the_caller(spark):
+    # The address and the credentials are made up for the test, and no connection is opened.
+    session = spark.newSession()
+    session.conf.set(f"{database.JDBC_OPTION_PREFIX}user", "shop")
+    table = database.sql_table(session, "scored", "jdbc:postgresql://db.example.com/shop", {"password": "made-up"})
+    assert table.properties == {"user": "shop", "password": "made-up"} and "made-up" not in repr(table)
+
+
 def test_rows_doubled_by_a_retried_task_are_loaded_again(spark, monkeypatch):
     load, retries = DataFrameWriter.jdbc, ["append"]
 
@@ -100,6 +128,18 @@ def test_a_keyed_table_upserts_deletes_replays_and_merges_its_folders(spark, tmp
     assert table.insert_new(offered.limit(0), 5).isEmpty() and table.read().count() == 3
 
 
+def test_a_small_batch_with_far_apart_keys_reads_only_the_files_that_it_touches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "1000")
+    table = keyed.KeyedTable(session, str(tmp_path), ["key"])
+    table.upsert(session.range(50_000).selectExpr("id * 7919 % 50000 AS key"), 0)
+    found = table.read(keys_of=small_table(session, [(-4,), (3,), (20_000,), (49_990,), (70_000,)], "key bigint"))
+    assert sorted(found.collect()) == [(3,), (20_000,), (49_990,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    assert scan.apply("numFiles").value() >= 50 and scan.apply("numOutputRows").value() <= 3 * 1000
+
+
 def test_a_second_csv_export_replaces_the_first(spark, tmp_path):
     files.write_csv(small_table(spark, [(7, 7.0, 7)], SCHEMA), str(tmp_path / "export"))
     rows = [*AWKWARD, (3, None, None)]
@@ -115,3 +155,14 @@ def test_rescoring_a_month_replaces_only_its_snapshot(spark, data_dir, tmp_path)
     before, month_end = set(tmp_path.rglob("*.parquet")), everything[-1].as_of
     assert sorted(monthly_rescoring(spark, data_dir, str(tmp_path), [month_end]).collect()) == everything
     assert {path.parent.name for path in before ^ set(tmp_path.rglob("*.parquet"))} == {f"as_of={month_end}"}
+
+
+@pytest.mark.parametrize("month_ends", [None, [date(2023, 3, 31)]])
+def test_a_month_that_has_lost_its_customers_loses_its_snapshot(spark, data_dir, tmp_path, month_ends):
+    shutil.copyfile(f"{data_dir}/saved_models.parquet", tmp_path / "saved_models.parquet")
+    lines = [line(1, "1"), line(2, "2", invoice_date="7-Apr-23")]
+    write_rows(tmp_path / "invoice_lines.parquet/first.parquet", lines, LINE_SCHEMA)
+    assert monthly_rescoring(spark, str(tmp_path), f"{tmp_path}/output").select("as_of").distinct().count() == 2
+    write_rows(tmp_path / "invoice_lines.parquet/late.parquet", [line(1, "C1", quantity=-1)], LINE_SCHEMA)
+    rescored = monthly_rescoring(spark, str(tmp_path), f"{tmp_path}/output", month_ends)
+    assert rescored.select("as_of").distinct().collect() == [(date(2023, 4, 30),)]
