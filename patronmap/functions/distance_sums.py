@@ -9,12 +9,10 @@ from patronmap.functions.arrays import squared_distances
 
 _DISTANCES_AT_ONCE = 65_536
 
-# In the plane, sets of points that are both larger than this are summed faster through the far field.
-FAR_FIELD_POINTS = 12_000
-
 # With this many nodes per axis, the far field agrees with the plain sum to about 13 digits.
 _NODES = chebyshev.chebpts1(16)
 _TO_NODE_WEIGHTS = np.linalg.inv(chebyshev.chebvander(_NODES, len(_NODES) - 1))
+_GRID = np.stack(np.meshgrid(_NODES, _NODES, indexing="ij"), axis=-1).reshape(-1, 2)
 _SMALLEST_BOX = 2 * len(_NODES) ** 2
 
 
@@ -30,11 +28,32 @@ class Grouped(NamedTuple):
         return Grouped(*(part[rows] for part in self))
 
 
+class Box(NamedTuple):
+    """A rectangle with a grid of Chebyshev nodes, from which smooth functions are interpolated inside it."""
+
+    low: np.ndarray
+    high: np.ndarray
+
+    def nodes(self, origin: np.ndarray) -> np.ndarray:
+        """The nodes as seen from a nearby origin, which keeps their digits far from zero."""
+        return (_GRID + 1) * self._half_sides() + (self.low - origin)
+
+    def node_weights(self, points: np.ndarray) -> np.ndarray:
+        """How much each node (column) counts towards the value at each point (row)."""
+        scaled = (points - self.low) / self._half_sides() - 1
+        along_x, along_y = chebyshev.chebvander(scaled.T, len(_NODES) - 1) @ _TO_NODE_WEIGHTS
+        return (along_x[:, :, None] * along_y[:, None, :]).reshape(len(points), -1)
+
+    def _half_sides(self) -> np.ndarray:
+        sides = self.high - self.low
+        return np.maximum(sides, 1e-3 * sides.max() + 1e-100) / 2
+
+
 def mutual_sums(left: Grouped, right: Grouped) -> tuple[np.ndarray, np.ndarray]:
     """The sums from each left point to each right group, and from each right point to each left group."""
     to_right = np.zeros((right.groups[-1] + 1, len(left.points)))
     to_left = np.zeros((left.groups[-1] + 1, len(right.points)))
-    if left.points.shape[1] == 2 and min(len(left.points), len(right.points)) > FAR_FIELD_POINTS:
+    if left.points.shape[1] == 2:
         _add_by_boxes(to_right, left.points, np.arange(len(left.points)), right)
         if left is right:
             return to_right, to_right
@@ -66,12 +85,10 @@ def _add_by_boxes(sums: np.ndarray, points: np.ndarray, rows: np.ndarray, others
         sums[np.ix_(present, rows)] += totals
         return
     is_far = ((others.points - np.clip(others.points, low, high)) ** 2).sum(axis=1) >= width**2
-    far, half_sides = others.take(is_far), np.maximum(high - low, 1e-3 * width) / 2
-    grid = np.stack(np.meshgrid(_NODES, _NODES, indexing="ij"), axis=-1).reshape(-1, 2)
-    present, at_nodes = _plain_sums((grid + 1) * half_sides, far._replace(points=far.points - low))
-    along_x, along_y = chebyshev.chebvander(((inside - low) / half_sides - 1).T, len(_NODES) - 1) @ _TO_NODE_WEIGHTS
-    for group, values in zip(present, at_nodes):
-        sums[group, rows] += np.einsum("ij,ij->i", along_x @ values.reshape(len(_NODES), -1), along_y)
+    if is_far.any():
+        box, far = Box(low, high), others.take(is_far)
+        present, at_nodes = _plain_sums(box.nodes(origin=low), far._replace(points=far.points - low))
+        sums[np.ix_(present, rows)] += at_nodes @ box.node_weights(inside).T
     is_upper = (inside - low)[:, (high - low).argmax()] > width / 2
     for half in (rows[~is_upper], rows[is_upper]):
         _add_by_boxes(sums, points, half, others.take(~is_far))

@@ -6,7 +6,7 @@ A fit therefore gives the same bits whatever the row order, the cluster's size o
 
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -60,7 +60,7 @@ class Blocks:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_pylist():
-                    for target, values in emit(row["block"], _decode(row["payload"])):
+                    for target, values in emit(row["block"], decode(row["payload"])):
                         yield _encode(target, row["block"], values)
 
         return Blocks(self.frame.mapInArrow(run, _SCHEMA), count)
@@ -74,12 +74,25 @@ class Blocks:
 
         def run(table: pa.Table) -> pa.Table:
             block = table["block"][0].as_py()
-            combined = combine(_decode(payload.as_py()) for payload in table.sort_by("source")["payload"])
+            combined = combine(decode(payload.as_py()) for payload in table.sort_by("source")["payload"])
             return pa.Table.from_batches([_encode(block, block, combined)])
 
         tasks = block_count(self.count, rows_per_block=GATHERS_PER_TASK, min_rows=1)
         return Blocks(by_block(self.frame, tasks).applyInArrow(run, _SCHEMA), self.count)
 
+    def meet(
+        self, count: int, emit: Callable[[int, Mapping[int, np.ndarray]], Iterable[tuple[int, np.ndarray]]]
+    ) -> "Blocks":
+        """Shuffle what was sent to a task per block, which sees the arrays by sender and emits like `send`."""
+
+        def run(table: pa.Table) -> pa.Table:
+            block = table["block"][0].as_py()
+            arrays = {row["source"]: decode(row["payload"]) for row in table.sort_by("source").to_pylist()}
+            emitted = [_encode(target, block, values) for target, values in emit(block, arrays)]
+            return pa.Table.from_batches(emitted) if emitted else pa.table({})
+
+        return Blocks(by_block(self.frame, self.count).applyInArrow(run, _SCHEMA), count)
+
     def fold(
         self,
         measure: Callable[[int, np.ndarray], Iterable[np.ndarray]],
@@ -94,6 +107,11 @@ class Blocks:
         partial = self.send(
             groups * results, lambda block, values: enumerate(measure(block, values), block // FAN_IN * results)
         )
+        return partial.thinned(combine, results)
+
+    def thinned(self, combine: Callable[[Iterable[np.ndarray]], np.ndarray], results: int) -> "Blocks":
+        """The tree of `fold`, for arrays that were sent to the block group * `results` + result."""
+        partial, groups = self, self.count // results
 
         def pass_up(block: int, values: np.ndarray) -> list[tuple[int, np.ndarray]]:
             group, result = divmod(block, results)
@@ -111,18 +129,23 @@ class Blocks:
     def collect(self) -> list[tuple[int, np.ndarray]]:
         """Fetch the arrays with their block numbers. Only for results of the size of a model."""
         rows = sorted(self.frame.collect(), key=lambda row: (row.block, row.source))
-        return [(row.block, _decode(row.payload)) for row in rows]
+        return [(row.block, decode(row.payload)) for row in rows]
 
 
 def pack(points: DataFrame, columns: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK) -> Blocks:
     """The named columns as float matrices, each holding a random share of the customers in order of id."""
     count = block_count(points.count(), rows_per_block)
+    return pack_placed(points.withColumn("block", random_block(count)), columns, count)
+
+
+def pack_placed(points: DataFrame, columns: Sequence[str], count: int) -> Blocks:
+    """`pack` for customers that already have their `block`."""
 
     def to_matrix(table: pa.Table) -> pa.Table:
         block = table["block"][0].as_py()
         return pa.Table.from_batches([_encode(block, block, matrix(table.sort_by("customer_id"), columns))])
 
-    placed = points.select(random_block(count).alias("block"), "customer_id", *columns)
+    placed = points.select("block", "customer_id", *columns)
     return Blocks(by_block(placed, count).applyInArrow(to_matrix, _SCHEMA), count)
 
 
@@ -136,11 +159,12 @@ def cached(blocks: Blocks) -> Iterator[Blocks]:
         blocks.frame.unpersist()
 
 
+def decode(payload: bytes) -> np.ndarray:
+    """The array in a row of `Blocks`."""
+    return np.load(io.BytesIO(payload))
+
+
 def _encode(block: int, source: int, values: np.ndarray) -> pa.RecordBatch:
     payload = io.BytesIO()
     np.save(payload, values, allow_pickle=False)
     return pa.record_batch({"block": np.int32([block]), "source": np.int32([source]), "payload": [payload.getvalue()]})
-
-
-def _decode(payload: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(payload))

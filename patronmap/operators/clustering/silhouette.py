@@ -11,22 +11,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronmap.functions.arrays import list_matrix, matrix, row_lists, squared_distances, vector
-from patronmap.functions.distance_sums import Grouped, mutual_sums
+from patronmap.functions.arrays import list_matrix, matrix, squared_distances, vector
 from patronmap.functions.rows import aggregate
-from patronmap.operators.blocks import block_count, by_block, pack
+from patronmap.operators.blocks import block_count, by_block, decode, pack, pack_placed
 from patronmap.operators.clustering.summary import SUMMARY_CELLS, Cells, merge_summaries
+from patronmap.operators.clustering.tiles import Tiling
 from patronmap.operators.relational import join_lookup, small_table
 from patronmap.operators.space import partition_space
 from patronmap.workspace import materialise
 
 # A small table is cut into fewer blocks than elsewhere, because there is a task for each pair of them.
-# Blocks of the plane may be larger, as the far field makes the work on a pair nearly linear.
 SITES_PER_BLOCK = 24_576
-PLANAR_SITES_PER_BLOCK = 65_536
 _MIN_BLOCKS = 4
 
-_SUMS_SCHEMA = "block int, source int, cohort int, labels array<int>, size double, sums array<double>"
 _FIGURES = ("own_distance", "other_distance", "silhouette")
 _SCORES_SCHEMA = (
     "run int, customer_id bigint, cluster int, copies bigint, "
@@ -94,66 +91,28 @@ def _sites(points: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _score_sites(sites: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The figures of each site in each run.
 
-    Every pair of sites counts, so the work is quadratic, but no pair becomes a row. Each pair of blocks
-    is one task. It computes each distance once for all runs, and passes on only sums per site and
-    *cohort*, the sites with equal `labels`. Blocks are boxes in space, so each holds few cohorts.
+    Every pair of sites counts, but no pair becomes a row. Blocks of space exchange only sums per site and
+    cohort, which serve all runs at once; see `tiles`. Blocks are boxes, so each holds few cohorts.
     """
-    rows, per_block = sites.count(), PLANAR_SITES_PER_BLOCK if len(columns) == 2 else SITES_PER_BLOCK
-    space = partition_space(sites, rows, columns, block_count(rows, per_block, min_blocks=_MIN_BLOCKS))
+    rows, runs = sites.selectExpr("count(*)", "nvl(max(size(labels)), 0)").first()
+    space = partition_space(sites, rows, columns, block_count(rows, SITES_PER_BLOCK, min_blocks=_MIN_BLOCKS))
     placed = space.assign(sites)
-    tiles = (
-        placed.selectExpr("*", f"explode(sequence(0, {space.count - 1})) AS partner")
-        .selectExpr("*", "greatest(block, partner) AS upper")
-        .selectExpr(*placed.columns, "int(upper * (upper + 1L) DIV 2 + least(block, partner)) AS tile")
-    )
-    sums = by_block(tiles, space.count * (space.count + 1) // 2, "tile").applyInArrow(
-        lambda tile: _distance_sums(tile, columns), _SUMS_SCHEMA
-    )
-    owners = by_block(placed.drop(*columns), space.count)
-    return owners.cogroup(by_block(sums, space.count)).applyInArrow(_score_block, _SCORES_SCHEMA)
-
-
-class _Cohorts:
-    """One block of a tile, its sites arranged so that those with equal labels are adjacent."""
-
-    def __init__(self, tile: pa.Table, block: int, columns: Sequence[str]):
-        rows = tile.filter(vector(tile, "block") == block).sort_by("customer_id")
-        labels = list_matrix(rows, "labels")
-        # Sorting each site's labels as one string of bytes is much faster than comparing them one by one.
-        _, firsts, cohorts = np.unique([row.tobytes() for row in labels], return_index=True, return_inverse=True)
-        self.block, self.labels, self.order = block, labels[firsts], np.argsort(cohorts, kind="stable")
-        self.sites = Grouped(matrix(rows, columns), vector(rows, "copies") * 1.0, cohorts).take(self.order)
-
-    def report(self, receiver: "_Cohorts", sums: np.ndarray) -> pa.Table:
-        """A row per cohort with its `sums` for the receiver's sites, put back in order of id."""
-        return pa.table(
-            {
-                "block": np.full(len(sums), receiver.block, dtype=np.int32),
-                "source": np.full(len(sums), self.block, dtype=np.int32),
-                "cohort": np.arange(len(sums), dtype=np.int32),
-                "labels": row_lists(self.labels),
-                "size": np.bincount(self.sites.groups, self.sites.weights),
-                "sums": row_lists(sums[:, np.argsort(receiver.order)]),
-            }
-        )
-
-
-def _distance_sums(tile: pa.Table, columns: Sequence[str]) -> pa.Table:
-    """For each cohort of one block, the summed distance to it from each site of the other, both ways."""
-    sides = [_Cohorts(tile, block, columns) for block in np.unique(vector(tile, "block"))]
-    first, second = sides[0], sides[-1]
-    to_second, to_first = mutual_sums(first.sites, second.sites)
-    if first is second:
-        return second.report(first, to_second)
-    return pa.concat_tables([second.report(first, to_second), first.report(second, to_first)])
+    tiling = Tiling.of(placed, columns, space.count, runs)
+    labels = {f"label_{run}": F.expr(f"labels[{run}]") for run in range(runs)}
+    reports = tiling.reports(pack_placed(placed.withColumns(labels), [*labels, "copies", *columns], space.count))
+    scoring = by_block(placed, space.count).cogroup(by_block(reports, space.count))
+    return scoring.applyInArrow(lambda owners, sums: _score_block(owners, sums, tiling, columns), _SCORES_SCHEMA)
 
 
-def _score_block(owners: pa.Table, cohorts: pa.Table) -> pa.Table:
+def _score_block(owners: pa.Table, reports: pa.Table, tiling: Tiling, columns: Sequence[str]) -> pa.Table:
     owners = owners.sort_by("customer_id")
-    cohorts = cohorts.sort_by([("source", "ascending"), ("cohort", "ascending")])
-    sums, sizes = list_matrix(cohorts, "sums"), vector(cohorts, "size")
+    reports = reports.sort_by([("at_nodes", "ascending"), ("source", "ascending")])
+    block, points = owners["block"][0].as_py(), matrix(owners, columns)
+    arrays = zip((decode(payload.as_py()) for payload in reports["payload"]), reports["at_nodes"].to_pylist())
+    total = tiling.add(tiling.at_points(block, report, points) if at_nodes else report for report, at_nodes in arrays)
+    cohorts, sizes, sums = total[:, : tiling.runs], total[:, tiling.runs], total[:, tiling.runs + 1 :]
     tables = []
-    for run, (labels, theirs) in enumerate(zip(list_matrix(owners, "labels").T, list_matrix(cohorts, "labels").T)):
+    for run, (labels, theirs) in enumerate(zip(list_matrix(owners, "labels").T, cohorts.T)):
         kept = labels >= 0
         figures = _score(labels[kept], theirs, sizes, sums if kept.all() else sums[:, kept])
         tables.append(

@@ -29,6 +29,11 @@ DENDROGRAM_CLUSTERS = 20
 DENSITY_RADIUS = 2.0
 DENSITY_MIN_SAMPLES = 5
 
+FEATURE_MODEL = "rfm_returns"
+
+# Eight dimensions need a finer summary than the plane.
+FEATURE_CELLS = 2048
+
 
 def fit_map_clusters(points: DataFrame) -> DataFrame:
     """Add each point's k-means `cluster` and that cluster's mean, `centroid_x` and `centroid_y`."""
@@ -119,10 +124,18 @@ def silhouette_samples(spark: SparkSession, data_dir: str, model_name: str = "ma
 
 def silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silhouette panel of the stored eight-feature model: coefficients sorted within each cluster."""
-    model = named_model(spark, data_dir, "rfm_returns")
-    labelled = model.transform(rfm_return_features(spark, data_dir)).withColumn("labels", F.array("cluster"))
-    samples = silhouette.silhouette_samples(model.scaler.transform(labelled), model.scaler.features)
-    return silhouette_panels(samples).drop("run")
+    return silhouette_panels(silhouette.silhouette_samples(*_scaled_customers(spark, data_dir))).drop("run")
+
+
+def feature_silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row with the mean silhouette of the stored eight-feature model, estimated in linear time."""
+    scores = silhouette.estimate_silhouettes(*_scaled_customers(spark, data_dir), runs=1, cells=FEATURE_CELLS)
+    return scores.selectExpr(
+        f"'{FEATURE_MODEL}' AS model_name",
+        "nvl(max(point_count), 0) AS customer_count",
+        "nvl(max(clusters_used), 0) AS clusters_used",
+        "max(silhouette) AS silhouette",
+    )
 
 
 def silhouette_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +155,13 @@ def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("model_name", "point_count", "clusters_used", "silhouette")
 
 
+def _scaled_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The customers as the stored eight-feature model scales and labels them, and its features."""
+    model = named_model(spark, data_dir, FEATURE_MODEL)
+    labelled = model.transform(rfm_return_features(spark, data_dir)).withColumn("labels", F.array("cluster"))
+    return model.scaler.transform(labelled), list(model.scaler.features)
+
+
 def _assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     models = models_on(spark, data_dir, COORDINATES)
     return (

@@ -1,11 +1,16 @@
 """Silhouettes summed over pairs of blocks equal those from the matrix of all distances."""
 
+import shutil
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from patronmap.functions import distance_sums
+from patronmap.operators.blocks import pack_placed
 from patronmap.operators.clustering.silhouette import estimate_silhouettes, silhouette_samples
+from patronmap.operators.clustering.tiles import Tiling
 from patronmap.plans import clusters, sweeps
 from tests import brute_force, compare
 from tests.builders import XY, by_customer, islands, points_frame
@@ -31,7 +36,7 @@ def labelled():
 
 
 def test_many_blocks_and_a_crowd_of_copies(spark, labelled, monkeypatch):
-    monkeypatch.setattr("patronmap.operators.clustering.silhouette.PLANAR_SITES_PER_BLOCK", 400)
+    monkeypatch.setattr("patronmap.operators.clustering.silhouette.SITES_PER_BLOCK", 400)
     points, runs = labelled
     found = by_customer(silhouette_samples(points_frame(spark, points, labels=runs), XY))
     for run, labels in enumerate(runs.T):
@@ -47,8 +52,7 @@ def test_many_blocks_and_a_crowd_of_copies(spark, labelled, monkeypatch):
         pytest.param(np.random.default_rng(0).lognormal(0, 4, (2000, 8)).round(1), id="eight heavy-tailed features"),
     ],
 )
-def test_the_fast_ways_of_summing_agree_with_the_plain_sum(monkeypatch, points):
-    monkeypatch.setattr(distance_sums, "FAR_FIELD_POINTS", 100)
+def test_the_fast_ways_of_summing_agree_with_the_plain_sum(points):
     left, right = (
         distance_sums.Grouped(part, 1.0 + np.arange(len(part)) % 3, np.arange(len(part)) * 3 // len(part))
         for part in (points[:-500], points[500:])
@@ -58,6 +62,21 @@ def test_the_fast_ways_of_summing_agree_with_the_plain_sum(monkeypatch, points):
         assert found == pytest.approx(membership @ brute_force.distances(target.points, source.points), rel=1e-11)
 
 
+def test_distant_blocks_exchange_only_nodes_and_sums_climb_a_tree(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("patronmap.operators.clustering.silhouette.SITES_PER_BLOCK", 150)
+    for module in ("blocks", "clustering.tiles"):
+        monkeypatch.setattr(f"patronmap.operators.{module}.FAN_IN", 3)
+    monkeypatch.setattr("patronmap.operators.clustering.silhouette.pack_placed", packing := Mock(wraps=pack_placed))
+    points = np.random.default_rng(0).normal(size=(1800, 2)) + np.repeat([[-60, 0], [0, 50], [70, -20]], 600, axis=0)
+    points_frame(spark, points, ["embedding_x", "embedding_y"]).write.parquet(f"{tmp_path}/customer_points.parquet")
+    shutil.copyfile(f"{data_dir}/saved_models.parquet", tmp_path / "saved_models.parquet")
+    found = by_customer(clusters.silhouette_samples(spark, str(tmp_path), "map_20"))
+    expected = brute_force.silhouettes(brute_force.distances(points), found.cluster.to_numpy())
+    assert found.silhouette.to_numpy() == pytest.approx(expected, abs=1e-10)
+    placed, _, blocks = packing.call_args.args
+    assert Tiling.of(placed, ["embedding_x", "embedding_y"], blocks, runs=1).is_far(0).sum() >= 3
+
+
 def test_the_estimate_is_close_even_with_a_tiny_cluster(spark, labelled):
     points, runs = labelled
     found = sorted(estimate_silhouettes(points_frame(spark, points, labels=runs), XY, runs=3, cells=300).collect())
@@ -85,6 +104,12 @@ def test_sample_profile(result, stated, data_dir):
     assert found.overall_mean.to_numpy() == pytest.approx(scores.mean())
 
 
+def test_sample_feature_estimate(result):
+    (estimate,), exact = result(clusters.feature_silhouette_estimate).itertuples(), result(clusters.silhouette_profile)
+    assert estimate[1:4] == ("rfm_returns", len(exact), exact.cluster.nunique())
+    assert estimate.silhouette == pytest.approx(exact.silhouette.mean(), abs=0.01)
+
+
 def test_sample_panels(result, stated):
     gaps = brute_force.distances(stated("rfm_ticket_features").drop(columns="customer_id").to_numpy())
     panels = result(sweeps.rfm_ticket_silhouette_panels).groupby("k")
@@ -94,7 +119,7 @@ def test_sample_panels(result, stated):
         assert (panel.position == panel.silhouette.round(9).groupby(panel.cluster).rank("first") - 1).all()
 
 
-def test_sample_comparison_repeats_each_sweep(result):
+def test_sample_comparison_repeats_each_sweep_and_writes_its_matrix(spark, data_dir, result, tmp_path):
     density = result(sweeps.dbscan_grid_search)
     sources = {
         "DBSCAN": density[density.best_for_k],
@@ -102,8 +127,10 @@ def test_sample_comparison_repeats_each_sweep(result):
         "H-Clustering": result(sweeps.ward_silhouette_sweep),
         "KMeans": result(sweeps.kmeans_silhouette_sweep),
     }
-    compared = result(sweeps.model_comparison).groupby("algorithm")
+    compared = compare.by_key(sweeps.model_comparison(spark, data_dir, str(tmp_path)).toArrow()).groupby("algorithm")
+    matrix = {name: scores for name, *scores in spark.read.parquet(f"{tmp_path}/model_comparison").collect()}
     for name, source in sources.items():
         found = compared.get_group(name)
         assert dict(zip(found.k, found.silhouette)) == dict(zip(source.k, source.silhouette))
+        assert matrix[name] == [dict(zip(source.k, source.silhouette)).get(k) for k in range(2, 21)]
         assert_marks_best(found)
