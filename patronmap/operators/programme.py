@@ -3,6 +3,8 @@
 The input is a table of customer features with `segment` and `is_champion`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from patronmap.functions.numbers import double, rounded
 from patronmap.functions.rows import as_rows
 from patronmap.operators.quantiles import exact_quantiles
 from patronmap.operators.relational import small_table, stack
+from patronmap.workspace import concurrently, materialise
 
 # How the member list says yes and no.
 MEMBER_LABELS = ("Sim", "Não")
@@ -29,6 +32,9 @@ MEMBERSHIP_RULES = (
 )
 THRESHOLD_DECIMALS = 6
 
+_RULE_QUANTILES = [(feature, quantile) for _, feature, _, quantile in MEMBERSHIP_RULES]
+_MEDIAN_BASKET = ("basket_size", 0.5)
+
 COMPARED_FEATURES = (
     "gross_revenue",
     "frequency",
@@ -64,40 +70,12 @@ def with_expected_revenue(customers: DataFrame) -> DataFrame:
 
 def key_figures(customers: DataFrame) -> DataFrame:
     """One row: how many champions there are, what they contribute and what they should bring next."""
-    baskets = customers.where("is_champion").selectExpr("is_champion", "basket_size AS value")
-    median_basket = exact_quantiles(baskets, ["is_champion"], [0.5]).select("value").scalar()
-    totals = with_expected_revenue(customers).selectExpr(
-        "count(*) AS customers",
-        "count_if(is_champion) AS champions",
-        "sum(gross_revenue) AS total_revenue",
-        "sum(gross_revenue) FILTER (WHERE is_champion) AS champion_revenue",
-        "avg(return_rate) FILTER (WHERE is_champion) AS avg_return_rate",
-        "sum(expected_revenue_30d) FILTER (WHERE is_champion) AS expected_revenue_30d",
-        "sum(expected_revenue_30d_adj) FILTER (WHERE is_champion) AS expected_revenue_30d_adj",
-    )
-    return totals.select(
-        "customers",
-        "champions",
-        F.expr("try_divide(100 * champions, customers) AS perc_customers"),
-        "total_revenue",
-        "champion_revenue",
-        F.expr("try_divide(100 * champion_revenue, total_revenue) AS perc_revenue"),
-        "avg_return_rate",
-        median_basket.alias("median_basket_size"),
-        "expected_revenue_30d",
-        "expected_revenue_30d_adj",
-    )
+    return _key_figures(_group_figures(customers), _champion_quantiles(customers, [_MEDIAN_BASKET]))
 
 
 def membership_thresholds(customers: DataFrame) -> DataFrame:
     """The six membership rules, each with its exact quantile among the champions as `threshold`."""
-    features = sorted({feature for _, feature, _, _ in MEMBERSHIP_RULES})
-    quantiles = sorted({quantile for *_, quantile in MEMBERSHIP_RULES})
-    cuts = exact_quantiles(stack(customers.where("is_champion"), features), ["feature"], quantiles)
-    rules = small_table(
-        customers.sparkSession, MEMBERSHIP_RULES, "rule string, feature string, comparison string, quantile double"
-    )
-    return rules.join(cuts, ["feature", "quantile"], "left").selectExpr(*rules.columns, "value AS threshold")
+    return _thresholds(_champion_quantiles(customers, _RULE_QUANTILES))
 
 
 def review_membership(current: DataFrame, customers: DataFrame) -> DataFrame:
@@ -121,15 +99,7 @@ def champions_vs_others(customers: DataFrame) -> DataFrame:
 
     For recency the ratio is turned around, so that it too says how many times ahead the champions are.
     """
-
-    def compared(feature: str) -> dict[str, str]:
-        champions, others = f"champion_{feature}", f"others_{feature}"
-        ratio = f"try_divide({champions}, {others})"
-        if feature == "recency_days":
-            ratio = f"{others} / if({champions} < 1, 1D, {champions})"
-        return {"feature": f"'{feature}'", "champion_mean": champions, "others_mean": others, "ratio": ratio}
-
-    return _group_figures(customers).selectExpr(as_rows([compared(feature) for feature in COMPARED_FEATURES]))
+    return _comparison(_group_figures(customers))
 
 
 def hypothesis_verdicts(customers: DataFrame) -> DataFrame:
@@ -139,7 +109,82 @@ def hypothesis_verdicts(customers: DataFrame) -> DataFrame:
     bought more recently (H3), buy more different products (H4), do both and buy more often (H5),
     spend faster (H6) and return less (H7).
     """
+    return _verdicts(_group_figures(customers))
+
+
+def report_tables(customers: DataFrame) -> dict[str, DataFrame]:
+    """The tables of the programme's report by name. They share one aggregate and one search for quantiles."""
+    figures, cuts = concurrently(
+        customers.sparkSession,
+        lambda: materialise(_group_figures(customers)),
+        lambda: materialise(_champion_quantiles(customers, [*_RULE_QUANTILES, _MEDIAN_BASKET])),
+    )
+    return {
+        "key_figures": _key_figures(figures, cuts),
+        "members": member_list(customers),
+        "champions_vs_others": _comparison(figures),
+        "membership_thresholds": _thresholds(cuts),
+        "hypotheses": _verdicts(figures),
+    }
+
+
+def _champion_quantiles(customers: DataFrame, wanted: Sequence[tuple[str, float]]) -> DataFrame:
+    """The exact `value` among champions of each wanted `feature` and `quantile`."""
+    features, quantiles = (sorted(set(column)) for column in zip(*wanted))
+    only = " OR ".join(f"feature = '{feature}' AND quantile = {double(quantile)}" for feature, quantile in wanted)
+    return exact_quantiles(stack(customers.where("is_champion"), features), ["feature"], quantiles, only=only)
+
+
+def _group_figures(customers: DataFrame) -> DataFrame:
+    """One row with the champions' totals and shares, and both groups' feature means."""
+    return with_expected_revenue(customers).selectExpr(
+        "count(*) AS customers",
+        "count_if(is_champion) AS champions",
+        "sum(gross_revenue) AS total_revenue",
+        "sum(gross_revenue) FILTER (WHERE is_champion) AS champion_revenue",
+        "sum(expected_revenue_30d) FILTER (WHERE is_champion) AS expected_revenue_30d",
+        "sum(expected_revenue_30d_adj) FILTER (WHERE is_champion) AS expected_revenue_30d_adj",
+        "count_if(is_champion) > 0 AND count_if(NOT is_champion) > 0 AS has_both_groups",
+        "try_divide(count_if(is_champion), count(*)) AS customer_share",
+        "try_divide(sum(gross_revenue) FILTER (WHERE is_champion), sum(gross_revenue)) AS revenue_share",
+        *(f"avg({name}) FILTER (WHERE is_champion) AS champion_{name}" for name in COMPARED_FEATURES),
+        *(f"avg({name}) FILTER (WHERE NOT is_champion) AS others_{name}" for name in COMPARED_FEATURES),
+    )
+
+
+def _key_figures(figures: DataFrame, cuts: DataFrame) -> DataFrame:
+    return figures.select(
+        "customers",
+        "champions",
+        F.expr("try_divide(100 * champions, customers) AS perc_customers"),
+        "total_revenue",
+        "champion_revenue",
+        F.expr("try_divide(100 * champion_revenue, total_revenue) AS perc_revenue"),
+        F.col("champion_return_rate").alias("avg_return_rate"),
+        cuts.where("feature = 'basket_size'").select("value").scalar().alias("median_basket_size"),
+        "expected_revenue_30d",
+        "expected_revenue_30d_adj",
+    )
+
+
+def _thresholds(cuts: DataFrame) -> DataFrame:
+    schema = "rule string, feature string, comparison string, quantile double"
+    rules = small_table(cuts.sparkSession, MEMBERSHIP_RULES, schema)
+    return rules.join(cuts, ["feature", "quantile"], "left").selectExpr(*rules.columns, "value AS threshold")
+
+
+def _comparison(figures: DataFrame) -> DataFrame:
+    def compared(feature: str) -> dict[str, str]:
+        champions, others = f"champion_{feature}", f"others_{feature}"
+        ratio = f"try_divide({champions}, {others})"
+        if feature == "recency_days":
+            ratio = f"{others} / if({champions} < 1, 1D, {champions})"
+        return {"feature": f"'{feature}'", "champion_mean": champions, "others_mean": others, "ratio": ratio}
+
+    return figures.selectExpr(as_rows([compared(feature) for feature in COMPARED_FEATURES]))
 
+
+def _verdicts(group_figures: DataFrame) -> DataFrame:
     def claim(name: str, a: str, b: str, rule: str, otherwise: str = "Not Confirmed") -> dict[str, str]:
         verdict = f"if({rule.format(a=a, b=b)}, 'Confirmed', '{otherwise}')"
         figures = {"value_a": f"double({a})", "value_b": f"double({b})", "verdict": verdict}
@@ -165,25 +210,4 @@ def hypothesis_verdicts(customers: DataFrame) -> DataFrame:
         claim("H6", *means("revenue_velocity"), "{a} > {b}"),
         claim("H7", *means("return_rate"), "{a} < {b}"),
     ]
-    return _group_figures(customers).selectExpr(as_rows(claims))
-
-
-def report_tables(customers: DataFrame) -> dict[str, DataFrame]:
-    """The tables that accompany the key figures in the programme's report, by name."""
-    return {
-        "members": member_list(customers),
-        "champions_vs_others": champions_vs_others(customers),
-        "membership_thresholds": membership_thresholds(customers),
-        "hypotheses": hypothesis_verdicts(customers),
-    }
-
-
-def _group_figures(customers: DataFrame) -> DataFrame:
-    """One row with the champions' shares and both groups' feature means."""
-    return customers.selectExpr(
-        "count_if(is_champion) > 0 AND count_if(NOT is_champion) > 0 AS has_both_groups",
-        "try_divide(count_if(is_champion), count(*)) AS customer_share",
-        "try_divide(sum(gross_revenue) FILTER (WHERE is_champion), sum(gross_revenue)) AS revenue_share",
-        *(f"avg({name}) FILTER (WHERE is_champion) AS champion_{name}" for name in COMPARED_FEATURES),
-        *(f"avg({name}) FILTER (WHERE NOT is_champion) AS others_{name}" for name in COMPARED_FEATURES),
-    )
+    return group_figures.selectExpr(as_rows(claims))

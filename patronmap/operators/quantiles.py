@@ -16,17 +16,22 @@ VALUES_PER_TASK = 1_000_000
 
 
 def exact_quantiles(
-    values: DataFrame, by: Sequence[str], quantiles: Sequence[float], accuracy: int = SKETCH_ACCURACY
+    values: DataFrame,
+    by: Sequence[str],
+    quantiles: Sequence[float],
+    accuracy: int = SKETCH_ACCURACY,
+    only: str = "true",
 ) -> DataFrame:
     """The quantiles of the non-null `value`s of each group, as rows of `by`, `quantile` and `value`.
 
     A quantile q is interpolated linearly at 0-based position q * (n - 1) of the sorted values.
     A first pass brackets it with a sketch whose rank error is at most n / `accuracy`. A second pass
     counts what lies on either side of the bracket and sorts only the distinct values inside it.
+    It covers `only` the pairs of group and `quantile` that meet that condition.
     """
     values = values.where("value IS NOT NULL")
     key = [*by, "quantile", "place"]
-    brackets = materialise(_brackets(values, by, quantiles, accuracy))
+    brackets = materialise(_brackets(values, by, quantiles, accuracy).where(only))
     sided = join_lookup(values, brackets, by).selectExpr(
         "*", "value < low AS is_below", "if(value BETWEEN low AND high, value, NULL) AS inside"
     )

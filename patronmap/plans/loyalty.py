@@ -61,9 +61,9 @@ def group_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def programme_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the member list, comparison, thresholds and verdicts, and return the programme's key figures."""
-    segmented = segmented_customers(spark, data_dir)
-    write_tables(programme.report_tables(segmented), output_path(spark, output_dir, "programme_report"))
-    return programme.key_figures(segmented)
+    report = programme.report_tables(segmented_customers(spark, data_dir))
+    write_tables(report, output_path(spark, output_dir, "programme_report"))
+    return report["key_figures"]
 
 
 def publish_segment_table(spark: SparkSession, data_dir: str, table: str = "customer_segments") -> DataFrame:
