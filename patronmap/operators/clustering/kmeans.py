@@ -1,8 +1,9 @@
 """K-means with many restarts and many cluster counts in the same few passes over the data.
 
 MLlib's k-means has neither restarts nor given starting centroids, and a sweep here has up to 950 runs.
-Each run is seeded and brought close to its optimum on the summary of the data. All runs then go on with
-Lloyd's iterations over every customer, sharing one Spark job per iteration, and the least error wins.
+Each run starts from random customers, or from k-means++ on the summary of the data, and is brought close to
+its optimum on that summary. All runs then go on with Lloyd's iterations over every customer, sharing one
+Spark job per iteration, and the least error wins.
 """
 
 import math
@@ -12,6 +13,7 @@ from typing import Literal
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronmap.functions.arrays import group_sums, squared_distances
 from patronmap.operators.blocks import Blocks, cached, pack
@@ -65,6 +67,14 @@ def fit_kmeans(points: DataFrame, columns: Sequence[str], k: int, settings: KMea
     return fits[0]
 
 
+def fit_up_to(points: DataFrame, columns: Sequence[str], k: int, settings: KMeansSettings) -> KMeansFit:
+    """`fit_kmeans`, with a cluster per distinct point where those are fewer, and one unused cluster for none."""
+    if fits := sweep_kmeans(points, columns, [k], settings):
+        return fits[0]
+    distinct = points.select(*columns).distinct().count()
+    return fit_kmeans(points, columns, distinct, settings) if distinct else _unused(np.zeros((1, len(columns))))
+
+
 def sweep_kmeans(
     points: DataFrame, columns: Sequence[str], ks: Sequence[int], settings: KMeansSettings
 ) -> list[KMeansFit]:
@@ -77,8 +87,9 @@ def sweep_kmeans(
         is_steady = not is_leading or fit.switched <= SWITCH_TOLERANCE * fit.sizes.sum()
         return is_steady and fit.sizes.all() and fit.recentred().wss >= (1 - GAIN_TOLERANCE) * fit.wss
 
+    drawn = _draw(points, columns, sum(k for k, _ in runs), settings.seed) if settings.start == "random" else None
     with cached(pack(points, columns)) as blocks:
-        starts = run_trials(blocks, len(runs), lambda run, cells: kmeans_on_cells(cells, *runs[run], settings))
+        starts = run_trials(blocks, len(runs), lambda run, cells: kmeans_on_cells(cells, *runs[run], settings, drawn))
         fits = _iterate(blocks, starts, settings.max_iterations, is_finished, lambda fit: _refilled(blocks, fit))
     return [fits[run] for run in _leaders(fits)]
 
@@ -88,20 +99,27 @@ def refine_kmeans(
 ) -> KMeansFit:
     """Plain Lloyd's iterations from given centroids until no point switches. An unused centroid stays."""
     if points.isEmpty():
-        nothing = np.zeros(len(centroids))
-        return KMeansFit(centroids, nothing, nothing, centroids, switched=0, iterations=0)
+        return _unused(centroids)
     with cached(pack(points, columns)) as blocks:
         (fit,) = _iterate(blocks, [centroids], max_iterations, lambda fit, _: not fit.switched, lambda fit: fit.means)
     return fit.recentred()
 
 
-def kmeans_on_cells(cells: Cells, k: int, restart: int, settings: KMeansSettings) -> np.ndarray | None:
-    """One seeded run on a summary: its centroids in ascending order, or None with under `k` cells."""
+def kmeans_on_cells(
+    cells: Cells, k: int, restart: int, settings: KMeansSettings, customers: np.ndarray | None = None
+) -> np.ndarray | None:
+    """One seeded run on a summary: its centroids in ascending order, or None with under `k` cells.
+
+    A random start takes different ones of the randomly drawn `customers`.
+    """
     if len(cells.centres) < k:
         return None
     random = np.random.default_rng([settings.seed, k, restart])
     if settings.start == "random":
-        centroids = random.choice(cells.centres, k, replace=False, p=cells.weights / cells.weights.sum())
+        shuffled = random.permutation(customers)
+        firsts = np.sort(np.unique(shuffled, axis=0, return_index=True)[1])
+        # If a crowd of equal customers leaves too few, centroids repeat, and the empty ones are refilled later.
+        centroids = shuffled[np.resize(firsts, k)]
     else:
         centroids = _spread_out_start(cells, k, random)
     weighted = cells.weights[:, None] * cells.centres
@@ -114,6 +132,17 @@ def kmeans_on_cells(cells: Cells, k: int, restart: int, settings: KMeansSettings
     return centroids[np.lexsort(centroids.T[::-1])]
 
 
+def _draw(points: DataFrame, columns: Sequence[str], count: int, seed: int) -> np.ndarray:
+    """At least `count` customers, if there are as many, each as likely as any other. Every task keeps only its best."""
+    drawn = points.orderBy(F.xxhash64("customer_id", F.lit(seed)), "customer_id").select(*columns).take(count + 256)
+    return np.array(drawn, dtype=np.float64).reshape(len(drawn), len(columns))
+
+
+def _unused(centroids: np.ndarray) -> KMeansFit:
+    nothing = np.zeros(len(centroids))
+    return KMeansFit(centroids, nothing, nothing, centroids, switched=0, iterations=0)
+
+
 def _spread_out_start(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far candidates, keep the best."""
     chosen = [random.choice(cells.centres, p=cells.weights / cells.weights.sum())]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patronmap.operators import features, programme, segments
 from patronmap.operators.activity import removed_customer_audit
 from patronmap.operators.cleaning import IS_USABLE, STRICT_RULES, dropped_row_audit, strict_lines, usable_lines
-from patronmap.operators.clustering.kmeans import KMeansFit, KMeansSettings, fit_kmeans
+from patronmap.operators.clustering.kmeans import KMeansFit, KMeansSettings, fit_up_to
 from patronmap.operators.clustering.silhouette import estimate_silhouettes, mean_silhouettes
 from patronmap.operators.relational import join_lookup, small_table
 from patronmap.operators.scaling import Scaler, fit_min_max
@@ -26,9 +26,6 @@ from patronmap.workspace import concurrently, materialise, output_path
 
 BASELINE_FIT = KMeansSettings(start="random", restarts=10, max_iterations=300, seed=42)
 
-# The exact silhouette is quadratic. Above this many customers a job reports the estimate, and says so.
-EXACT_SILHOUETTE_CUSTOMERS = 30_000
-
 log = logging.getLogger(__name__)
 
 
@@ -72,20 +69,23 @@ def rfm_returns_segmentation(spark: SparkSession, data_dir: str, output_dir: str
     return segment(invoice_lines(spark, data_dir), recipe, output_path(spark, output_dir, "rfm_returns_segmentation"))
 
 
-def segment(lines: DataFrame, recipe: Recipe, folder: str) -> DataFrame:
+def segment(lines: DataFrame, recipe: Recipe, folder: str, exact_silhouette: bool = True) -> DataFrame:
     """Fit a baseline segmentation, and write its ranked `profile` and a `report` on input and fit.
 
-    Returns the customers with their cluster, its standing and the fit's `wss`.
+    Returns the customers with their cluster, its standing and the fit's `wss`. Fewer distinct customers than
+    clusters get a cluster each. The exact silhouette takes in all pairs of customers; without `exact_silhouette`
+    the report has an estimate that takes linear time, and says so.
     """
     customers = recipe.build_features(usable_lines(lines))
     inputs = [name for name in customers.columns if name != "customer_id"]
     scaler = fit_min_max(customers, recipe.scaled).widened(inputs) if recipe.scaled else Scaler.identity(inputs)
-    fit = fit_kmeans(scaler.transform(customers), inputs, recipe.clusters, BASELINE_FIT)
+    fit = fit_up_to(scaler.transform(customers), inputs, recipe.clusters, BASELINE_FIT)
     labelled = SegmentModel(scaler, fit.centroids.tolist()).transform(customers)
+    points = scaler.transform(labelled).withColumn("labels", F.array("cluster"))
     profile, _ = concurrently(
         lines.sparkSession,
         lambda: write_table(recipe.rank(labelled), f"{folder}/profile"),
-        lambda: write_table(_fit_report(lines, scaler.transform(labelled), inputs, fit), f"{folder}/report"),
+        lambda: write_table(_fit_report(lines, points, inputs, fit, exact_silhouette), f"{folder}/report"),
     )
     standing = [name for name in ("score", "position") if name in profile.columns]
     ranked = join_lookup(labelled, profile.select("cluster", *standing), ["cluster"])
@@ -115,7 +115,6 @@ def embedding_segmentation(
         "dropped_lines": dropped_row_audit(lines, STRICT_RULES),
         "removed_customers": removed_customer_audit(buyers),
         "segments": ranking,
-        "key_figures": programme.key_figures(segmented),
         **programme.report_tables(segmented),
     }
     write_tables(outputs, folder)
@@ -123,13 +122,12 @@ def embedding_segmentation(
     return segmented.select("customer_id", "gross_revenue", *COORDINATES, "cluster", "score", "segment", "is_champion")
 
 
-def _fit_report(lines: DataFrame, labelled: DataFrame, inputs: Sequence[str], fit: KMeansFit) -> DataFrame:
-    """One row with the share of lines dropped and the mean silhouette of the labelled, scaled customers."""
+def _fit_report(lines: DataFrame, points: DataFrame, inputs: list[str], fit: KMeansFit, is_exact: bool) -> DataFrame:
+    """One row with the share of lines dropped and the mean silhouette, which is null with under two clusters."""
     dropped = lines.selectExpr(f"avg(int(NOT {IS_USABLE}))").first()[0]
     customers = int(fit.sizes.sum())
-    points, is_exact = labelled.withColumn("labels", F.array("cluster")), customers <= EXACT_SILHOUETTE_CUSTOMERS
     scores = mean_silhouettes(points, inputs) if is_exact else estimate_silhouettes(points, inputs, runs=1)
-    silhouette = scores.first().silhouette
-    log.info("Dropped %.1f%% of the lines; mean silhouette %.3f", 100 * dropped, silhouette)
+    silhouette = next((row.silhouette for row in scores.collect()), None)
+    log.info("Share of lines dropped: %s; mean silhouette: %s", dropped, silhouette)
     schema = "share_of_lines_dropped double, customers bigint, silhouette double, silhouette_is_exact boolean"
     return small_table(lines.sparkSession, [(dropped, customers, silhouette, is_exact)], schema)

@@ -6,35 +6,59 @@ import pytest
 from patronmap.operators import features, segments
 from patronmap.operators.relational import small_table
 from patronmap.plans import segmentation
-from patronmap.plans.segments import RETURNS_PROFILE
+from patronmap.plans.similarity import revenue_forest_fit
 from patronmap.sources.database import sql_table
+from patronmap.sources.tables import invoice_lines
 from tests import brute_force
-from tests.builders import by_customer
+from tests.builders import LINE_SCHEMA, by_customer, line, write_rows
 from tests.laws import assert_good_kmeans
 
 
+def scores_by_hand(customers, weights):
+    """Each cluster's score: weighted, rescaled means, the less the better for recency and returns, minus its size."""
+    clusters = customers.groupby("cluster")
+    profile = clusters[list(weights)].mean().round(2).assign(size=clusters.size())
+    scaled = (profile - profile.min()) / (profile.max() - profile.min())
+    inverted = {name: 1 - scaled[name] for name in ("recency_days", "return_rate") if name in weights}
+    return scaled.assign(**inverted).fillna(0) @ np.array([*weights.values(), -0.2])
+
+
 @pytest.mark.parametrize(
-    "job, space, k, profiled, terms",
+    "job, space, k, weights",
     [
-        (segmentation.rfm_segmentation, "rfm_features", 5, features.RFM_FEATURES, None),
-        (segmentation.rfm_ticket_segmentation, "rfm_ticket_features", 6, features.RFM_FEATURES, segments.RFM_SCORE),
-        (segmentation.rfm_returns_segmentation, "minmax_scale", 6, RETURNS_PROFILE, segments.RETURNS_SCORE),
+        (segmentation.rfm_segmentation, "rfm_features", 5, None),
+        (segmentation.rfm_ticket_segmentation, "rfm_ticket_features", 6, [0.5, 0.25, 0.25]),
+        (segmentation.rfm_returns_segmentation, "minmax_scale", 6, [0.45, 0.25, 0.2, 0.1]),
     ],
 )
-def test_sample_baseline_jobs(spark, result, stated, job, space, k, profiled, terms):
+def test_sample_baseline_jobs(result, stated, job, space, k, weights):
     found, points = result(job), stated(space).drop(columns="customer_id").to_numpy(float)
     assert_good_kmeans(points, found.cluster.to_numpy(), k, spread_out=False)
     assert found.wss.to_numpy() == pytest.approx(brute_force.wss(points, found.cluster.to_numpy()))
-    profile = segments.rounded_profile(spark.createDataFrame(found), profiled)
-    ranked = segments.score_clusters(profile, terms) if terms else segments.order_by_revenue(profile)
-    assert set(zip(found.cluster, found.position)) == set(ranked.select("cluster", "position").collect())
+    merit = found.groupby("cluster").gross_revenue.sum()
+    if weights:
+        merit = scores_by_hand(found, dict(zip(["gross_revenue", "frequency", "recency_days", "return_rate"], weights)))
+        assert found.score.to_numpy() == pytest.approx(merit[found.cluster].to_numpy())
+    assert (found.position.to_numpy() == merit.rank(method="first", ascending=False)[found.cluster] - 1).all()
+
+
+@pytest.mark.parametrize("job", [segmentation.rfm_segmentation, segmentation.rfm_returns_segmentation])
+@pytest.mark.parametrize("quantities", [[], [4, 9, 9]])
+def test_fewer_customers_than_clusters_still_get_a_row_each(spark, tmp_path, job, quantities):
+    lines = [line(customer, str(customer), quantity=quantity) for customer, quantity in enumerate(quantities)]
+    write_rows(tmp_path / "invoice_lines.parquet", lines, LINE_SCHEMA)
+    found = by_customer(job(spark, str(tmp_path)))
+    assert len(found) == len(quantities) and found.cluster.nunique() == len(set(quantities)) and not found.wss.any()
 
 
 @pytest.mark.parametrize("is_exact", [True, False])
-def test_a_baseline_job_reports_dropped_lines_and_silhouette(spark, data_dir, stated, tmp_path, monkeypatch, is_exact):
-    if not is_exact:
-        monkeypatch.setattr(segmentation, "EXACT_SILHOUETTE_CUSTOMERS", 10)
-    found = by_customer(segmentation.rfm_segmentation(spark, data_dir, str(tmp_path)))
+def test_a_baseline_job_reports_dropped_lines_and_silhouette(spark, data_dir, stated, tmp_path, is_exact):
+    if is_exact:
+        found = by_customer(segmentation.rfm_segmentation(spark, data_dir, str(tmp_path)))
+    else:
+        recipe = segmentation.Recipe(features.rfm_features, 5, lambda labelled: labelled.select("cluster").distinct())
+        lines, folder = invoice_lines(spark, data_dir), f"{tmp_path}/rfm_segmentation"
+        found = by_customer(segmentation.segment(lines, recipe, folder, exact_silhouette=False))
     report = spark.read.parquet(f"{tmp_path}/rfm_segmentation/report").first()
     gaps = brute_force.distances(found[list(features.RFM_FEATURES)].to_numpy())
     assert report.share_of_lines_dropped == pytest.approx(1 - stated("year_lines").is_usable.mean())
@@ -56,6 +80,11 @@ def test_the_full_analysis_names_five_segments_and_writes_every_output(spark, da
     assert {name: spark.read.parquet(str(folder / name)).count() for name in rows} == rows
     assert spark.read.csv(str(folder / "embedding_csv"), header=True).select("customer_id").count() == customers
     assert spark.read.jdbc(sql_table(spark, "test_analysis").url, "test_analysis").count() == customers
+    revenue_forest_fit(spark, data_dir, str(tmp_path))
+    leaves = np.stack(by_customer(spark.read.parquet(f"{tmp_path}/revenue_forest_leaves")).leaves)
+    places = found[["embedding_x", "embedding_y"]].to_numpy()
+    assert leaves.shape == (customers, 500)
+    assert brute_force.trustworthiness(brute_force.mismatches(leaves), places, 15) >= 0.9
 
 
 def test_a_metric_that_is_equal_everywhere_adds_nothing_and_ties_go_to_the_lower_cluster(spark):
