@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame
 from patronmap.functions.arrays import group_sums, row_lists
 from patronmap.operators.blocks import Blocks, cached, pack
 from patronmap.operators.embedding.forest import Forest
-from patronmap.operators.space import sample_points
 from patronmap.operators.trees import NO_AXIS, Trees
 
 # Large blocks keep the histograms small in relation to the rows that they stand for.
 ROWS_PER_BLOCK = 262_144
 
+# Beyond the outermost even quantiles come this many more edges, each leaving that share of the rest outside.
+TAIL_EDGES = 16
+TAIL_SHRINK = 0.6
+
 # How often a row is in a resample follows Poisson(1). Looking up a random quantile is the fast way to draw that.
 _POISSON_QUANTILES = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]), (np.arange(2**16) + 0.5) / 2**16
@@ -83,18 +86,11 @@ def grow_forest(
     customers: DataFrame, features: Sequence[str], target: str, settings: ForestSettings
 ) -> RegressionForest:
     """Fit trees to Poisson bootstrap resamples of all customers, splitting by squared error."""
-    # As in MLlib, only the bin edges come from a sample.
-    sample = sample_points(customers, customers.count(), [*features, target], settings.bins**2)
-    if not len(sample):
-        sample = np.zeros((1, len(features) + 1))
-    edges = np.quantile(sample[:, :-1], np.arange(1, settings.bins) / settings.bins, axis=0).T
-    names = list(features)
-    if settings.shadows:
-        names, edges = names + [f"shuffled_{name}" for name in features], np.concatenate([edges, edges])
-
-    growth = _Growth(settings.trees, sample[:, -1].mean())
+    names = [*features, *(f"shuffled_{name}" for name in features if settings.shadows)]
     random = np.random.default_rng(settings.seed)
     with cached(pack(customers, [*features, target], ROWS_PER_BLOCK)) as blocks:
+        edges, mean = _edges_and_mean(blocks, len(features), settings.bins)
+        edges, growth = np.tile(edges, (1 + settings.shadows, 1)), _Growth(settings.trees, mean)
         for _ in range(settings.max_depth):
             if not len(growth.open_nodes):
                 break
@@ -105,6 +101,23 @@ def grow_forest(
     return growth.finish(names)
 
 
+def _edges_and_mean(blocks: Blocks, features: int, bins: int) -> tuple[np.ndarray, float]:
+    """The values at which each feature (row) may be split, and the target's mean, from all customers.
+
+    Edges lie at `bins` even quantiles and ever closer together in both tails, where the best customers are.
+    Each block is a random share of the customers, so the mean of the blocks' exact quantiles is a close sketch.
+    """
+    tail = TAIL_SHRINK ** np.arange(1, TAIL_EDGES + 1) / bins
+    levels = np.concatenate([tail[::-1], np.arange(1, bins) / bins, 1 - tail])
+
+    def measure(rows: np.ndarray) -> np.ndarray:
+        return len(rows) * np.concatenate([[1, rows[:, -1].mean()], np.quantile(rows[:, :-1].T, levels, 1).T.ravel()])
+
+    sums = np.zeros(2 + features * len(levels)) + blocks.total(measure)
+    means = sums / max(sums[0], 1)
+    return np.sort(means[2:].reshape(features, -1)), means[1]
+
+
 class _Growth:
     """The nodes so far in order of creation, and those that may still be split, in order of tree."""
 
@@ -182,7 +195,7 @@ class _Level:
 
     def _histogram(self, slot: np.ndarray, bins: np.ndarray, weight: np.ndarray, target: np.ndarray) -> np.ndarray:
         candidates = len(bins)
-        keys = ((slot * candidates + np.arange(candidates)[:, None]) * self.settings.bins + bins).ravel()
+        keys = ((slot * candidates + np.arange(candidates)[:, None]) * (self.edges.shape[1] + 1) + bins).ravel()
         base = keys.min() if len(keys) else 0
         keys -= base
         counts = np.bincount(keys)
@@ -192,7 +205,7 @@ class _Level:
 
     def _choose(self, histogram: np.ndarray) -> np.ndarray:
         """The best split of each node; with a `gain` of 0 and the node's own mean if there is none."""
-        series, bin_no = np.divmod(histogram[:, 0].astype(int), self.settings.bins)
+        series, bin_no = np.divmod(histogram[:, 0].astype(int), self.edges.shape[1] + 1)
         slot, candidate = np.divmod(series, self.candidates.shape[1])
         running = np.vstack([np.zeros(3), np.cumsum(histogram[:, 1:], axis=0)])
         left = running[1:] - running[np.searchsorted(series, series, "left")]
@@ -207,7 +220,7 @@ class _Level:
         best = np.maximum.reduceat(is_top * np.arange(len(gains)), starts)
         splits = np.zeros(len(best), _SPLIT)
         splits["node"], splits["axis"] = self.open_nodes[slot[best]], self.candidates[slot[best], candidate[best]]
-        splits["cut"] = self.edges[splits["axis"], np.minimum(bin_no[best], self.settings.bins - 2)]
+        splits["cut"] = self.edges[splits["axis"], np.minimum(bin_no[best], self.edges.shape[1] - 1)]
         splits["gain"], splits["rows"], splits["means"] = gains[best], rows[best], means[best]
         return splits
 

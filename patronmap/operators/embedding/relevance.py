@@ -19,25 +19,28 @@ def feature_relevance(
     features: Sequence[str],
     target: str,
     trials: int = 20,
-    trees_per_trial: int = 4,
-    max_depth: int = 6,
+    trees_per_trial: int = 25,
+    max_depth: int = 20,
+    min_leaf_rows: int = 5,
+    min_leaf_share: float = 1 / 4096,
     significance: float = 0.05,
     seed: int = 42,
 ) -> DataFrame:
     """One row per feature with the `decision` 'confirmed', 'tentative' or 'rejected'.
 
     Each trial fits a forest to the features and to shuffled copies of them, which cannot explain
-    anything. Every split may choose among all of them, so a feature counts only for what it adds to the
-    others. It scores a hit if it is more important than the best copy. Significantly more hits than a
-    fair coin would give confirm it, and significantly fewer reject it; the level is divided by the
-    number of features. All trials grow in the same passes over the customers.
+    anything. A split chooses among the square root of their number, so a feature shows its worth even beside
+    a stronger one that says the same. It scores a hit if it is more important than the best copy.
+    Significantly more hits than a fair coin would give confirm it, and significantly fewer reject it; the
+    level is divided by the number of features. All trials grow in the same passes over all customers.
+    A leaf holds at least `min_leaf_rows` and `min_leaf_share` of them, which bounds the size of the trees.
     """
     settings = ForestSettings(
         trees=trials * trees_per_trial,
         trees_per_batch=trees_per_trial,
         max_depth=max_depth,
-        features_per_split=2 * len(features),
-        bins=32,
+        min_leaf_rows=max(min_leaf_rows, math.ceil(min_leaf_share * customers.count())),
+        features_per_split=math.ceil(math.sqrt(2 * len(features))),
         shadows=True,
         seed=seed,
     )

@@ -79,7 +79,7 @@ def fuzzy_neighbour_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of each customer's 80 nearest others on the scaled purchase and return features."""
-    return _scaled_neighbours(spark, data_dir).rows()
+    return _scaled_neighbours(spark, data_dir, SEARCH_SLACK).rows()
 
 
 def leaf_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +98,8 @@ def embed_features_2d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_scaled_features_2d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A broader map, from 80 neighbours on the scaled purchase and return features."""
-    return lay_out(_scaled_neighbours(spark, data_dir), LAYOUT)
+    """A broader map, from the exact 80 nearest neighbours on the scaled purchase and return features."""
+    return lay_out(_scaled_neighbours(spark, data_dir, slack=0.0), LAYOUT)
 
 
 def embed_leaves_2d(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +117,9 @@ def _ticket_neighbours(spark: SparkSession, data_dir: str) -> Neighbours:
     return nearest_neighbours(rfm_ticket_features(spark, data_dir), metric, FEATURE_NEIGHBOURS)
 
 
-def _scaled_neighbours(spark: SparkSession, data_dir: str) -> Neighbours:
+def _scaled_neighbours(spark: SparkSession, data_dir: str, slack: float) -> Neighbours:
     metric = Euclidean(RFM_RETURN_FEATURES, decimals=9)
-    return nearest_neighbours(minmax_scale(spark, data_dir), metric, SCALED_FEATURE_NEIGHBOURS, SEARCH_SLACK)
+    return nearest_neighbours(minmax_scale(spark, data_dir), metric, SCALED_FEATURE_NEIGHBOURS, slack)
 
 
 def _leaf_lists(spark: SparkSession, data_dir: str, slack: float) -> DataFrame:

@@ -36,6 +36,24 @@ def test_too_few_rows_to_split_give_a_prediction_within_their_range(spark):
     assert found.prediction.between(found.target.min(), found.target.max()).all()
 
 
+def test_a_step_inside_the_top_percent_is_learnt(spark):
+    size = np.random.default_rng(0).lognormal(0, 2, 20_000)
+    is_top = size > np.quantile(size, 0.995)
+    customers = points_frame(spark, np.column_stack([size, is_top]), ["size", "target"])
+    model = grow_forest(customers, ["size"], "target", ForestSettings(trees=10, max_depth=3, features_per_split=1))
+    predicted = by_customer(model.predict(customers)).prediction
+    assert predicted[is_top].mean() > 0.8 and predicted[~is_top & (size > np.quantile(size, 0.99))].mean() < 0.2
+
+
+def test_relevance_confirms_a_weak_and_a_correlated_feature_but_no_noise(spark):
+    strong, weak, blur, *noise = np.random.default_rng(0).normal(size=(6, 3000))
+    columns = {"strong": strong, "weak": weak, "echo": strong + blur, **dict(zip("abc", noise))}
+    customers = points_frame(spark, np.column_stack([*columns.values(), strong + 0.25 * weak]), [*columns, "target"])
+    decisions = dict(feature_relevance(customers, list(columns), "target").select("feature", "decision").collect())
+    assert [name for name in columns if decisions[name] == "confirmed"] == ["strong", "weak", "echo"]
+    assert "rejected" in decisions.values()
+
+
 def test_relevance_confirms_only_what_explains_the_target(spark):
     found = feature_relevance(planted(spark, 1500, seed=2), INPUTS, "target", trials=12, max_depth=4).collect()
     decisions = {row.feature: row.decision for row in found}
@@ -77,6 +95,8 @@ def test_sample_revenue_forest(result, stated):
     assert found.prediction.rank().corr(revenue.rank()) >= customers.total_items.rank().corr(revenue.rank()) - 0.1
 
 
-def test_sample_relevance(result):
+def test_sample_relevance(result, stated):
     decisions = result(similarity.feature_relevance_selection).set_index("feature").decision
-    assert len(decisions) == 15 and decisions["total_items"] == "confirmed" and "rejected" in set(decisions)
+    strength = stated("customer_features_strict").rank().corr().gross_revenue.abs()[decisions.index]
+    assert len(decisions) == 15 and decisions["total_items"] == "confirmed"
+    assert set(decisions[strength > 0.6]) == {"confirmed"} and "rejected" not in set(decisions[strength > 0.4])
