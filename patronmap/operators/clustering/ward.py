@@ -4,18 +4,20 @@ Merging never brings a cluster closer to a third one. Two clusters that are each
 partner may therefore merge at any time, and the tree equals that of always merging the cheapest pair
 (Murtagh, 1983). Each block of space merges such pairs wherever its walls are too far away for an outsider
 to be cheaper. The survivors are cut into new blocks at another angle, until one block holds them all.
+Blocks never grow. When a pass makes little progress, the next one finds such pairs across blocks by a join.
 
 A cluster is named by its least `customer_id`. Among equal heights, lower names merge first.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ from patronmap.operators.space import best_cut, partition_space
 from patronmap.operators.trees import NO_AXIS
 from patronmap.workspace import materialise
 
-# The size of a block grows with the square root of the number of points, from this least size on.
-CLUSTERS_PER_BLOCK = 4096
+# The size of a block follows the square root of the number of points, between these limits.
+CLUSTERS_PER_BLOCK = (4096, 65_536)
 _BLOCK_GROWTH = 32
 
 # A task halves its block until this many clusters are compared with each other.
@@ -118,18 +120,20 @@ def ward_tree(
     )
     clusters = sites.withColumn("height", F.lit(0.0))
     remaining, passes = sites.count(), []
-    clusters_per_block = clusters_per_block or max(CLUSTERS_PER_BLOCK, _BLOCK_GROWTH * math.isqrt(remaining))
-    count = block_count(remaining, clusters_per_block)
+    clusters_per_block = clusters_per_block or int(np.clip(_BLOCK_GROWTH * math.isqrt(remaining), *CLUSTERS_PER_BLOCK))
+    count, is_stalled = block_count(remaining, clusters_per_block), False
     while True:
-        passes.append(materialise(_merge_pass(clusters, remaining, columns, count, turn=len(passes))))
+        if is_stalled:
+            passes.append(materialise(_merge_across_blocks(clusters, remaining, columns, count)))
+        else:
+            passes.append(materialise(_merge_pass(clusters, remaining, columns, count, turn=len(passes))))
         if count == 1:
             return WardTree(points, columns, sites, passes, max_clusters)
         clusters = passes[-1].where("left_id IS NULL").select(clusters.columns)
         before, remaining = remaining, clusters.count()
-        # Large clusters must be far from a wall to rule out a lone outsider, so blocks grow when progress slows.
-        if remaining > before / 2:
-            clusters_per_block *= 2
         count = math.ceil(remaining / clusters_per_block)
+        # Large clusters must be far from a wall to rule out a lone outsider, so blocks alone may get nowhere.
+        is_stalled = not is_stalled and count > 1 and remaining > before / 2
 
 
 def approximate_cuts(
@@ -176,11 +180,92 @@ def _merge_pass(clusters: DataFrame, rows: int, columns: Sequence[str], count: i
     space = partition_space(clusters, rows, list(turned), count)
     lows, highs = (bounds[space.tree.axes == NO_AXIS] for bounds in space.tree.boxes(len(columns)))
 
+    def merge_inside(block: _Block, table: pa.Table) -> None:
+        number = table["block"][0].as_py()
+        block.merge_inside(np.arange(table.num_rows), lows[number], highs[number])
+
+    return _merge_blocks(space.assign(clusters).drop(*turned), columns, space.count, rotation, merge_inside)
+
+
+def _merge_across_blocks(clusters: DataFrame, rows: int, columns: Sequence[str], count: int) -> DataFrame:
+    """Merge all clusters that are each other's cheapest partner anywhere. The cheapest pair of all always is."""
+    choices = materialise(_cheapest_partners(clusters, rows, columns, count))
+    returned = choices.selectExpr("partner AS customer_id", "customer_id AS partner")
+    paired = clusters.join(choices.join(returned, ["customer_id", "partner"], "left_semi"), "customer_id", "left")
+    placed = paired.selectExpr("*", f"int(pmod(xxhash64(least(customer_id, partner)), {count})) AS block")
+
+    def join_pairs(block: _Block, table: pa.Table) -> None:
+        names = vector(table, "customer_id")
+        partners = np.asarray(pc.coalesce(table["partner"], table["customer_id"]))
+        lefts = np.flatnonzero(names < partners)
+        block.costs = vector(table, "cost")
+        block.join(lefts, np.searchsorted(names, partners[lefts]))
+
+    return _merge_blocks(placed, columns, count, np.eye(len(columns)), join_pairs)
+
+
+def _cheapest_partners(clusters: DataFrame, rows: int, columns: Sequence[str], count: int) -> DataFrame:
+    """Each cluster's `partner` and its `cost`. A task compares one block with one other that is within reach."""
+    space = partition_space(clusters, rows, columns, count)
+    placed = materialise(space.assign(clusters))
+
+    def extent(table: pa.Table) -> pa.Table:
+        # Even a single point is dearer than a cluster's best partner at home, if it is farther away than this.
+        centres, reach = matrix(table, columns), _offers(table, table, columns)[1] * (1 + 1 / vector(table, "size"))
+        box = {"low": [centres.min(axis=0)], "high": [centres.max(axis=0)], "reach": [1.000001 * np.sqrt(reach.max())]}
+        return pa.table({"block": table["block"][:1], **box})
+
+    schema = "block int, low array<double>, high array<double>, reach double"
+    numbers, lows, highs, reaches = map(np.array, zip(*by_block(placed, count).applyInArrow(extent, schema).collect()))
+    visits = [
+        (int(number), int(host))
+        for number, low, high, reach in zip(numbers, lows, highs, reaches)
+        for host in numbers[np.linalg.norm(np.maximum(lows - high, low - highs).clip(0), axis=1) <= reach]
+    ]
+    seats = [(visit, bool(side), block) for visit, pair in enumerate(visits) for side, block in enumerate(pair)]
+    seated = placed.join(small_table(placed.sparkSession, seats, "visit int, is_host boolean, block int"), "block")
+
+    def compare(table: pa.Table) -> pa.Table:
+        seekers, hosts = table.filter(pc.invert(table["is_host"])), table.filter(table["is_host"])
+        partners, costs = _offers(seekers, hosts.sort_by("customer_id"), columns)
+        return pa.table({"customer_id": seekers["customer_id"], "cost": costs, "partner": partners})
+
+    offers = by_block(seated, len(visits), "visit").applyInArrow(compare, "customer_id long, cost double, partner long")
+    cheapest = offers.groupBy("customer_id").agg(F.expr("min(struct(cost, partner)) AS best"))
+    return cheapest.select("customer_id", "best.*")
+
+
+def _offers(seekers: pa.Table, hosts: pa.Table, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each seeker, the first of the cheapest hosts other than itself, and the cost; infinite without one."""
+    names, centres, sizes = vector(hosts, "customer_id"), matrix(hosts, columns), vector(hosts, "size") * 1.0
+    partners, least = [], []
+    for chunk in seekers.to_batches(64):
+        costs = _costs(matrix(chunk, columns), vector(chunk, "size") * 1.0, centres, sizes)
+        costs[vector(chunk, "customer_id")[:, None] == names] = np.inf
+        partners.append(names[costs.argmin(axis=1)])
+        least.append(costs.min(axis=1))
+    return np.concatenate(partners), np.concatenate(least)
+
+
+def _costs(centres: np.ndarray, sizes: np.ndarray, other_centres: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """Half the squared height at which each cluster (row) would merge with each other one (column)."""
+    return squared_distances(centres, other_centres) * (sizes[:, None] * other_sizes / (sizes[:, None] + other_sizes))
+
+
+def _merge_blocks(
+    placed: DataFrame,
+    columns: Sequence[str],
+    count: int,
+    rotation: np.ndarray,
+    make_merges: Callable[["_Block", pa.Table], None],
+) -> DataFrame:
+    """One pass of the tree, in which `make_merges` works on each block and its rows in order of name."""
+
     def merge(table: pa.Table) -> pa.Table:
         table = table.sort_by("customer_id")
-        names, number = vector(table, "customer_id"), table["block"][0].as_py()
+        names = vector(table, "customer_id")
         block = _Block(vector(table, "size"), matrix(table, columns), vector(table, "height"), rotation)
-        block.merge_inside(np.arange(len(names)), lows[number], highs[number])
+        make_merges(block, table)
         return pa.table(
             {
                 "block": table["block"],
@@ -195,7 +280,7 @@ def _merge_pass(clusters: DataFrame, rows: int, columns: Sequence[str], count: i
 
     centre = ", ".join(f"{name} double" for name in columns)
     schema = f"block int, customer_id bigint, size bigint, height double, left_id bigint, left_size bigint, {centre}"
-    return by_block(space.assign(clusters).drop(*turned), space.count).applyInArrow(merge, schema)
+    return by_block(placed, count).applyInArrow(merge, schema)
 
 
 class _Block:
@@ -219,7 +304,7 @@ class _Block:
             partners = self.partners[safe]
             lefts = safe[(safe < partners) & (self.partners[partners] == safe) & np.isin(partners, safe)]
             rights = self.partners[lefts]
-            self._join(lefts, rights)
+            self.join(lefts, rights)
             members = members[self.lefts[members] < 0]
             stale = members[np.isin(self.partners[members], np.concatenate([lefts, rights]))]
         return members
@@ -236,8 +321,7 @@ class _Block:
     def _find_partners(self, seekers: np.ndarray, members: np.ndarray) -> None:
         centres, sizes = np.asfortranarray(self.centres[members]), self.sizes[members]
         for chunk in np.array_split(seekers, math.ceil(len(seekers) / 64)):
-            own = self.sizes[chunk, None]
-            costs = squared_distances(self.centres[chunk], centres) * (own * sizes / (own + sizes))
+            costs = _costs(self.centres[chunk], self.sizes[chunk], centres, sizes)
             costs[np.arange(len(chunk)), np.searchsorted(members, chunk)] = np.inf
             self.partners[chunk], self.costs[chunk] = members[costs.argmin(axis=1)], costs.min(axis=1)
 
@@ -247,7 +331,8 @@ class _Block:
         clearance = np.minimum(turned - low, high - turned).min(axis=1) - 1e-12 * np.abs(turned).sum(axis=1)
         return np.maximum(clearance, 0) ** 2 * self.sizes[members] / (self.sizes[members] + 1)
 
-    def _join(self, lefts: np.ndarray, rights: np.ndarray) -> None:
+    def join(self, lefts: np.ndarray, rights: np.ndarray) -> None:
+        """Merge each right cluster into its left one, at the left one's cost."""
         # A merge must sort after those that it builds on, even where rounding says otherwise.
         floor = np.nextafter(np.maximum(self.heights[lefts], self.heights[rights]), np.inf)
         self.heights[lefts] = self.heights[rights] = np.maximum(np.sqrt(2 * self.costs[lefts]), floor)

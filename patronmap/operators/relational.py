@@ -32,7 +32,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """Join `rows`, whose keys may be hot, to a stored `lookup` that has few rows per key.
 
     The lookup is broadcast if it is small. Otherwise each hot key's rows are spread over as many
-    salts as they need, and the lookup's rows for that key are repeated under each.
+    salts as they need, and the lookup's rows for that key are repeated under each. A salt comes
+    from the row and its partition, so equal rows spread too, and a retried task salts its rows as before.
     """
     on = list(on)
     if is_broadcastable(lookup):
@@ -40,7 +41,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     sampled = rows.sample(SAMPLED_PER_SALT / ROWS_PER_SALT, seed=0)
     hot = materialise(aggregate(sampled.groupBy(on), salts=f"ceil(count(*) / {SAMPLED_PER_SALT})").where("salts > 1"))
     salted = rows.join(broadcast_if_small(hot), on, "left").selectExpr(
-        *rows.columns, "pmod(hash(*), nvl(salts, 1)) AS salt"
+        *rows.columns, "pmod(hash(hash(*), spark_partition_id()), nvl(salts, 1)) AS salt"
     )
     repeated = lookup.join(hot, on, "left").selectExpr(
         *lookup.columns, "explode(sequence(0L, nvl(salts, 1) - 1)) AS salt"

@@ -24,6 +24,17 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, capsys, h
     assert sorted(joined.collect(), key=str) == sorted(rows.join(lookup, "key", how).collect(), key=str)
 
 
+def test_a_hot_key_of_equal_rows_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 500)
+    monkeypatch.setattr(relational, "ROWS_PER_SALT", 200)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(0, 6400, 1, 32).selectExpr("id DIV 6400 AS key")
+    joined = relational.join_lookup(rows, session.range(150).selectExpr("id AS key"), ["key"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6400 and max(sizes) < 3200
+
+
 def test_a_few_wide_rows_are_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(relational, "BROADCAST_BYTES", 5000)
     shapes = {"id": True, "repeat('x', 2000)": False, "struct(sequence(0L, 300L) AS ids)": False}

@@ -30,6 +30,15 @@ def test_tree_and_cuts(spark, points, clusters_per_block):
     assert tree.sizes() == np.bincount(labels[:, -1]).tolist()
 
 
+def test_a_long_chain_is_merged_across_blocks_that_never_grow(spark):
+    points = np.column_stack([1.03 ** np.arange(120), np.zeros(120)])
+    merges, tree = brute_force.ward_merges(points), ward_tree(points_frame(spark, points), XY, 120, 30)
+    assert np.ravel(tree.last_merges) == pytest.approx(np.ravel(merges[::-1]))
+    assert np.concatenate(by_customer(tree.cut([7])).labels).tolist() == brute_force.ward_labels(merges, 7).tolist()
+    sizes = [size for clusters in tree.passes for _, size in clusters.groupBy("block").count().collect()]
+    assert len(tree.passes) > 2 and max(sizes) <= 1.5 * 30
+
+
 def assert_close_to_exact(points, merges, coarse, fine):
     assert len(set(zip(coarse, fine))) == len(set(fine)) == 20 and len(set(coarse)) == 5
     for k, labels in ((5, coarse), (20, fine)):
