@@ -2,14 +2,14 @@
 
 1. Every line gets a MinHash signature of its character shingles, cut into bands. Lines that agree on a band
    share a bucket. Only hashes are shuffled.
-2. The lines of a bucket are compared with one pivot by exact Jaccard similarity, and united. That settles a
-   crowd of near copies in linear time.
-3. What a bucket still holds outside its largest component is compared with the rest of the bucket, in salted
-   blocks, so that no link within a bucket is lost.
+2. Each bucket is dealt into small random blocks. A line picks one likely partner in its block, the pair is
+   verified by exact Jaccard similarity, and matches are united. That connects a crowd of near copies in linear time.
+3. What a bucket still holds outside its largest component is held against the rest of the bucket, in salted
+   blocks, so that no link within a bucket is lost. In both steps a bitmap rules out, without loss, nearly all
+   pairs that cannot match.
 4. The first line of each component stays.
 """
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,12 +22,15 @@ from patronmap.llm.union_find import unite, with_root
 from patronmap.operators.relational import broadcast_if_small, join_lookup
 from patronmap.workspace import parallelism
 
-# A line is known by 128 bits of hash. They travel as two longs where Spark aggregates once per shingle.
+# A line is known by 128 bits of hash. They travel as two longs through the aggregates over shingles.
 LINE_HASHES = ("xxhash64(text) AS high", "xxhash64(1, text) AS low")
 LINE_KEY = "unhex(lpad(hex(high), 16, '0') || lpad(hex(low), 16, '0')) AS line"
 
+SHINGLES_PER_ROW = 8
+LINES_PER_FIRST_BLOCK = 16
 LINES_PER_BLOCK = 256
 BITMAP_WORDS = 16
+SIDES = ("host", "guest")
 
 
 @dataclass(frozen=True)
@@ -35,8 +38,8 @@ class LineMatching:
     """When two lines count as the same, and how they are searched for.
 
     Lines match if the Jaccard similarity of their sets of `shingle_chars` consecutive characters reaches
-    `threshold`; a shorter line is its own only shingle. Lines of similarity s share a bucket with probability
-    1 - (1 - s ** band_size) ** bands, which by default is 0.997 at the threshold and 0.99997 at 0.9.
+    `threshold`; a shorter line is its own only shingle. Lines of similarity s share a bucket with a probability
+    of about 1 - (1 - s ** band_size) ** bands, which by default is 0.997 at the threshold and 0.99997 at 0.9.
     """
 
     threshold: float = 0.8
@@ -48,17 +51,10 @@ class LineMatching:
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.band_size) < 1:
             raise ValueError("The threshold must be in (0, 1], and shingles and bands must not be empty")
 
-    def starts(self, characters: str) -> str:
-        """Where the shingles start in a line encoded as UTF-32, which can be sliced in constant time."""
-        return f"sequence(1, greatest(length({characters}) - {4 * self.shingle_chars - 1}, 1), 4)"
-
-    def shingle(self, characters: str) -> str:
-        """The shingle at `start`."""
-        return f"substring({characters}, start, {4 * self.shingle_chars})"
-
-    def shingle_set(self, characters: str) -> str:
-        """The distinct shingles, as strings because Spark's set functions hash those."""
-        return f"array_distinct(transform({self.starts(characters)}, start -> string({self.shingle(characters)})))"
+    def shingle_set(self, text: str) -> str:
+        """The distinct shingles of a line."""
+        shingles = f"regexp_extract_all({text}, '(?s)(?=(.{{{self.shingle_chars}}})).', 1)"
+        return f"if(length({text}) < {self.shingle_chars}, array({text}), array_distinct({shingles}))"
 
 
 def duplicate_lines(
@@ -77,14 +73,16 @@ def duplicate_lines(
     lines = split.where(F.col("text").rlike(r"\S")).selectExpr("*", *LINE_HASHES)
 
     members = _bucket_members(lines, matching)
-    candidates = store(members.select("line").distinct(), "candidates")
-    wanted = join_lookup(lines.selectExpr(LINE_KEY, "text"), candidates, ["line"], "left_semi")
-    texts = store(wanted.distinct(), "line-texts")
-    forest = unite(_verified(_pivot_pairs(members), texts, matching))
-    forest = unite(_verified(_remaining_pairs(members, forest, texts, matching), texts, matching), forest)
-
-    places = with_root(lines.selectExpr(LINE_KEY, "struct(document, line_no) AS place"), forest, "line")
-    places = store(places.drop("line"), "places")
+    candidates = store(members.selectExpr("line", "true AS is_candidate").distinct(), "candidates")
+    placed = lines.selectExpr(LINE_KEY, "struct(document, line_no) AS place", "text")
+    marked = join_lookup(placed, candidates, ["line"], "left")
+    occurrences = store(marked.selectExpr("line", "place", "if(is_candidate, text, NULL) AS text"), "occurrences")
+    texts = store(occurrences.where("text IS NOT NULL").select("line", "text").distinct(), "line-texts")
+    members = store(join_lookup(members, store(_bitmaps(texts, matching), "bitmaps"), ["line"]), "members")
+    forest = unite(_verified(_first_pairs(members, matching), texts, matching))
+    forest = unite(_verified(_remaining_pairs(members, forest, matching), texts, matching), forest)
+
+    places = with_root(occurrences.drop("text"), forest, "line")
     firsts = aggregate(places.groupBy("root"), first="min(place)", copies="count(*)").where("copies > 1")
     repeated = join_lookup(places, store(firsts.drop("copies"), "first-lines"), ["root"]).where("place != first")
     return repeated.selectExpr(
@@ -125,35 +123,50 @@ def remove_duplicate_lines(
     )
 
 
-def _shingle_hashes(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """One row per shingle, with its 32-bit `hash`. Aggregated at once, these rows never leave generated code."""
-    encoded = lines.selectExpr("high", "low", "encode(text, 'UTF-32') AS characters")
-    shingles = encoded.selectExpr("*", f"explode({matching.starts('characters')}) AS start")
-    return shingles.selectExpr("high", "low", f"xxhash64({matching.shingle('characters')}) >>> 32 AS hash")
+def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each distinct `line` and its `buckets`, one per band.
+
+    Shingles are exploded and aggregated at once, so they never leave generated code. Updating an aggregate costs far
+    more than a comparison, so each exploded row stands for several shingles. UTF-32 can be sliced in constant time.
+    """
+    width, slots, rows = 4 * matching.shingle_chars, range(SHINGLES_PER_ROW), range(matching.band_size)
+    shingles = (f"xxhash64(substring(characters, least(start + {4 * at}, last), {width})) AS s{at}" for at in slots)
+    hashed = (
+        lines.selectExpr("high", "low", "encode(text, 'UTF-32') AS characters")
+        .selectExpr("*", f"greatest(length(characters) - {width - 1}, 1) AS last")
+        .selectExpr("*", f"explode(sequence(1, last, {4 * SHINGLES_PER_ROW})) AS start")
+        .selectExpr("high", "low", *shingles)
+        .selectExpr("high", "low", *(f"hash({row}, s{slot}) AS h{row}_{slot}" for row in rows for slot in slots))
+    )
+
+    def bucket(band: int) -> str:
+        # The rows of a band have independent hashes. Each band orders them starting from another part of their range.
+        mask = band * 2**32 // matching.bands - 2**31 + 1
+        minima = (f"min(least({', '.join(f'h{row}_{slot} ^ {mask}' for slot in slots)}))" for row in rows)
+        return f"xxhash64({band}, {', '.join(minima)})"
+
+    buckets = f"array({', '.join(map(bucket, range(matching.bands)))})"
+    return aggregate(hashed.groupBy("high", "low"), buckets=buckets).selectExpr(LINE_KEY, "buckets")
 
 
 def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The stored `bucket`, its `size` and `pivot`, and each `line` in it, for buckets of several lines."""
-    # Multiplying by an odd number permutes the 32-bit hashes, and cannot overflow a long.
-    factors = random.Random(0).sample(range(2**30 + 1, 2**31, 2), matching.bands * matching.band_size)
-    minima = [f"min((hash * {factor}) & {2**32 - 1})" for factor in factors]
-    bands = (f"xxhash64({band}, {', '.join(minima[band :: matching.bands])})" for band in range(matching.bands))
-    signed = aggregate(_shingle_hashes(lines, matching).groupBy("high", "low"), buckets=f"array({', '.join(bands)})")
-    signatures = store(signed.selectExpr(LINE_KEY, "buckets"), "signatures")
-    placed = signatures.selectExpr("line", "explode(buckets) AS bucket")
+    """The stored `bucket`, its `size` and each `line` in it, for buckets of several lines."""
+    placed = store(_signatures(lines, matching), "signatures").selectExpr("line", "explode(buckets) AS bucket")
     shared = store(aggregate(placed.groupBy("bucket"), size="count(*)").where("size > 1"), "buckets")
-    members = store(join_lookup(placed, shared, ["bucket"]), "members")
-    pivots = aggregate(members.groupBy("bucket"), pivot="min_by(line, xxhash64(bucket, line))")
-    return store(join_lookup(members, store(pivots, "pivots"), ["bucket"]), "members")
+    return store(join_lookup(placed, shared, ["bucket"]), "members")
 
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    return members.where("line != pivot").selectExpr("least(line, pivot) AS a", "greatest(line, pivot) AS b")
+def _first_pairs(members: DataFrame, matching: LineMatching) -> DataFrame:
+    """For each line of each bucket, the least line of its block that it could match."""
+    block = f"pmod(xxhash64(bucket, line), ceil(size / {LINES_PER_FIRST_BLOCK})) AS block"
+    hosts, guests = (members.selectExpr("bucket", block, f"struct(line, shingles, bitmap) AS {side}") for side in SIDES)
+    pairs = hosts.join(guests, ["bucket", "block"]).where(f"host.line < guest.line AND {_could_match(matching)}")
+    return aggregate(pairs.groupBy("bucket", F.col("guest.line").alias("b")), a="min(host.line)").select("a", "b")
 
 
-def _remaining_pairs(members: DataFrame, forest: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The pairs within buckets that were not compared, are not yet connected, and could still match."""
-    others = with_root(members.where("size > 2 AND line != pivot").select("bucket", "line"), forest, "line")
+def _remaining_pairs(members: DataFrame, forest: DataFrame, matching: LineMatching) -> DataFrame:
+    """The pairs within buckets that are not yet connected and could match. Buckets of two are already settled."""
+    others = with_root(members.where("size > 2"), forest, "line")
     parts = aggregate(others.groupBy("bucket", "root"), lines="count(*)")
     summary = aggregate(
         parts.groupBy("bucket"),
@@ -161,30 +174,34 @@ def _remaining_pairs(members: DataFrame, forest: DataFrame, texts: DataFrame, ma
         roots="count(*)",
         blocks=f"ceil(sum(lines) / {LINES_PER_BLOCK})",
     )
-    unsettled = store(join_lookup(others, store(summary.where("roots > 1"), "unsettled"), ["bucket"]), "unsettled")
-    needed = texts.join(broadcast_if_small(unsettled.select("line")), "line", "left_semi")
-    described = join_lookup(unsettled, store(_bitmaps(needed, matching), "bitmaps"), ["line"])
-
+    unsettled = join_lookup(others, store(summary.where("roots > 1"), "unsettled"), ["bucket"])
     side = "struct(line, root, root = core AS in_core, shingles, bitmap)"
-    hosts = described.selectExpr("bucket", "pmod(xxhash64(line), blocks) AS block", f"{side} AS host")
-    strays = described.where("root != core").selectExpr(
-        "bucket", "explode(sequence(0L, blocks - 1)) AS block", f"{side} AS stray"
+    hosts = unsettled.selectExpr("bucket", "pmod(xxhash64(line), blocks) AS block", f"{side} AS host")
+    guests = unsettled.where("root != core").selectExpr(
+        "bucket", "explode(sequence(0L, blocks - 1)) AS block", f"{side} AS guest"
     )
-    # Each bit in which the bitmaps differ proves one shingle that only one of the lines has.
-    unshared = " + ".join(f"bit_count(host.bitmap[{word}] ^ stray.bitmap[{word}])" for word in range(BITMAP_WORDS))
-    most_shared = "least(host.shingles, stray.shingles)"
-    pairs = hosts.join(strays, ["bucket", "block"]).where(
-        "host.root != stray.root AND (host.in_core OR host.line < stray.line)"
-        f" AND {most_shared} / ({most_shared} + {unshared}) >= {matching.threshold!r}D"
+    pairs = hosts.join(guests, ["bucket", "block"]).where(
+        f"host.root != guest.root AND (host.in_core OR host.line < guest.line) AND {_could_match(matching)}"
     )
-    return pairs.selectExpr("least(host.line, stray.line) AS a", "greatest(host.line, stray.line) AS b")
+    return pairs.selectExpr("least(host.line, guest.line) AS a", "greatest(host.line, guest.line) AS b")
+
+
+def _could_match(matching: LineMatching) -> str:
+    """False only if host and guest do not match. Each bit in which their bitmaps differ proves an unshared shingle."""
+    bits = " + ".join(f"bit_count(host.bitmap[{word}] ^ guest.bitmap[{word}])" for word in range(BITMAP_WORDS))
+    share = (1 - matching.threshold) / (1 + matching.threshold) + 1e-9
+    return f"greatest({bits}, abs(host.shingles - guest.shingles)) <= {share!r}D * (host.shingles + guest.shingles)"
 
 
 def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """For each `line`, its number of `shingles` and a `bitmap` in which each of them sets one bit."""
-    bit, place = "shiftleft(1L, int(hash % 64))", f"hash DIV 64 % {BITMAP_WORDS}"
-    words = ", ".join(f"bit_or(if({place} = {word}, {bit}, 0L))" for word in range(BITMAP_WORDS))
-    hashes = _shingle_hashes(texts.selectExpr("text", *LINE_HASHES), matching)
+    """For each `line`, its number of distinct `shingles` and a `bitmap` in which each of them flips one bit."""
+    words = ", ".join(f"bit_xor(if(word = {word}, bit, 0L))" for word in range(BITMAP_WORDS))
+    hashes = (
+        texts.selectExpr("text", *LINE_HASHES)
+        .selectExpr("high", "low", f"explode({matching.shingle_set('text')}) AS shingle")
+        .selectExpr("high", "low", "hash(shingle) AS hash")
+        .selectExpr("high", "low", f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word", "shiftleft(1L, hash) AS bit")
+    )
     summed = aggregate(hashes.groupBy("high", "low"), shingles="count(*)", bitmap=f"array({words})")
     return summed.selectExpr(LINE_KEY, "shingles", "bitmap")
 
@@ -197,11 +214,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     # Spark would size tasks by the bytes of these rows, not by the work that each of them takes.
     pairs = pairs.repartition(parallelism(pairs.sparkSession), "a", "b")
     steps = (
-        "encode(text_a, 'UTF-32') AS x, encode(text_b, 'UTF-32') AS y",
-        f"{matching.shingle_set('x')} AS x, {matching.shingle_set('y')} AS y",
-        "size(array_intersect(x, y)) AS shared, size(x) + size(y) AS total",
+        f"{matching.shingle_set('text_a')} AS x, {matching.shingle_set('text_b')} AS y",
+        "size(x) AS size_x, size(y) AS size_y, size(array_except(x, y)) AS only_x",
     )
     for step in steps:
         # A generator keeps Spark from copying these costly expressions into each place that uses them.
         pairs = pairs.selectExpr("a", "b", f"inline(array(struct({step})))")
-    return store(pairs.where(f"shared / (total - shared) >= {matching.threshold!r}D").select("a", "b"), "matches")
+    matches = pairs.where(f"(size_x - only_x) / (size_y + only_x) >= {matching.threshold!r}D")
+    return store(matches.select("a", "b"), "matches")
