@@ -1,4 +1,4 @@
-"""Lines that repeat across a corpus, exactly or nearly, found by MinHash in DataFrame operations only.
+"""Lines that repeat across a corpus, exactly or nearly, found by MinHash.
 
 1. Every line gets a MinHash signature of its character shingles, cut into bands. Lines that agree on a band
    share a bucket. Only hashes are shuffled.
@@ -8,55 +8,29 @@
    blocks, so that no link within a bucket is lost. In both steps a bitmap rules out, without loss, nearly all
    pairs that cannot match.
 4. The first line of each component stays.
+
+All of this is DataFrame operations, except that the work on single shingles may be done on Arrow batches.
 """
 
-from dataclasses import dataclass
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.functions.rows import aggregate
+from patronmap.llm import shingles_arrow, shingles_sql
+from patronmap.llm.line_matching import BITMAP_WORDS, LINE_HASHES, LINE_KEY, LineMatching
 from patronmap.llm.rows import id_of, key_of, named, valid_text_of
 from patronmap.llm.staging import store
 from patronmap.llm.union_find import unite, with_root
 from patronmap.operators.relational import broadcast_if_small, join_lookup
 from patronmap.workspace import parallelism
 
-# A line is known by 128 bits of hash. They travel as two longs through the aggregates over shingles.
-LINE_HASHES = ("xxhash64(text) AS high", "xxhash64(1, text) AS low")
-LINE_KEY = "unhex(lpad(hex(high), 16, '0') || lpad(hex(low), 16, '0')) AS line"
-
-SHINGLES_PER_ROW = 8
 LINES_PER_FIRST_BLOCK = 16
 LINES_PER_BLOCK = 256
-BITMAP_WORDS = 16
 SIDES = ("host", "guest")
 
 
-@dataclass(frozen=True)
-class LineMatching:
-    """When two lines count as the same, and how they are searched for.
-
-    Lines match if the Jaccard similarity of their sets of `shingle_chars` consecutive characters reaches
-    `threshold`; a shorter line is its own only shingle. Lines of similarity s share a bucket with a probability
-    of about 1 - (1 - s ** band_size) ** bands, which by default is 0.997 at the threshold and 0.99997 at 0.9.
-    """
-
-    threshold: float = 0.8
-    shingle_chars: int = 10
-    bands: int = 8
-    band_size: int = 3
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.band_size) < 1:
-            raise ValueError("The threshold must be in (0, 1], and shingles and bands must not be empty")
-
-    def shingle_set(self, text: str) -> str:
-        """The distinct shingles of a line."""
-        shingles = f"regexp_extract_all({text}, '(?s)(?=(.{{{self.shingle_chars}}})).', 1)"
-        return f"if(length({text}) < {self.shingle_chars}, array({text}), array_distinct({shingles}))"
-
-
 def duplicate_lines(
     documents: DataFrame,
     matching: LineMatching = LineMatching(),
@@ -78,7 +52,8 @@ def duplicate_lines(
     marked = join_lookup(placed, candidates, ["line"], "left")
     occurrences = store(marked.selectExpr("line", "place", "if(is_candidate, text, NULL) AS text"), "occurrences")
     texts = store(occurrences.where("text IS NOT NULL").select("line", "text").distinct(), "line-texts")
-    members = store(join_lookup(members, store(_bitmaps(texts, matching), "bitmaps"), ["line"]), "members")
+    bitmaps = store(_shingles(matching).bitmaps(texts, matching), "bitmaps")
+    members = store(join_lookup(members, bitmaps, ["line"]), "members")
     forest = unite(_verified(_first_pairs(members, matching), texts, matching))
     forest = unite(_verified(_remaining_pairs(members, forest, matching), texts, matching), forest)
 
@@ -123,35 +98,14 @@ def remove_duplicate_lines(
     )
 
 
-def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each distinct `line` and its `buckets`, one per band.
-
-    Shingles are exploded and aggregated at once, so they never leave generated code. Updating an aggregate costs far
-    more than a comparison, so each exploded row stands for several shingles. UTF-32 can be sliced in constant time.
-    """
-    width, slots, rows = 4 * matching.shingle_chars, range(SHINGLES_PER_ROW), range(matching.band_size)
-    shingles = (f"xxhash64(substring(characters, least(start + {4 * at}, last), {width})) AS s{at}" for at in slots)
-    hashed = (
-        lines.selectExpr("high", "low", "encode(text, 'UTF-32') AS characters")
-        .selectExpr("*", f"greatest(length(characters) - {width - 1}, 1) AS last")
-        .selectExpr("*", f"explode(sequence(1, last, {4 * SHINGLES_PER_ROW})) AS start")
-        .selectExpr("high", "low", *shingles)
-        .selectExpr("high", "low", *(f"hash({row}, s{slot}) AS h{row}_{slot}" for row in rows for slot in slots))
-    )
-
-    def bucket(band: int) -> str:
-        # The rows of a band have independent hashes. Each band orders them starting from another part of their range.
-        mask = band * 2**32 // matching.bands - 2**31 + 1
-        minima = (f"min(least({', '.join(f'h{row}_{slot} ^ {mask}' for slot in slots)}))" for row in rows)
-        return f"xxhash64({band}, {', '.join(minima)})"
-
-    buckets = f"array({', '.join(map(bucket, range(matching.bands)))})"
-    return aggregate(hashed.groupBy("high", "low"), buckets=buckets).selectExpr(LINE_KEY, "buckets")
+def _shingles(matching: LineMatching) -> ModuleType:
+    return shingles_sql if matching.native else shingles_arrow
 
 
 def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The stored `bucket`, its `size` and each `line` in it, for buckets of several lines."""
-    placed = store(_signatures(lines, matching), "signatures").selectExpr("line", "explode(buckets) AS bucket")
+    signatures = store(_shingles(matching).signatures(lines, matching), "signatures")
+    placed = signatures.selectExpr("line", "explode(buckets) AS bucket")
     shared = store(aggregate(placed.groupBy("bucket"), size="count(*)").where("size > 1"), "buckets")
     return store(join_lookup(placed, shared, ["bucket"]), "members")
 
@@ -193,19 +147,6 @@ def _could_match(matching: LineMatching) -> str:
     return f"greatest({bits}, abs(host.shingles - guest.shingles)) <= {share!r}D * (host.shingles + guest.shingles)"
 
 
-def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """For each `line`, its number of distinct `shingles` and a `bitmap` in which each of them flips one bit."""
-    words = ", ".join(f"bit_xor(if(word = {word}, bit, 0L))" for word in range(BITMAP_WORDS))
-    hashes = (
-        texts.selectExpr("text", *LINE_HASHES)
-        .selectExpr("high", "low", f"explode({matching.shingle_set('text')}) AS shingle")
-        .selectExpr("high", "low", "hash(shingle) AS hash")
-        .selectExpr("high", "low", f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word", "shiftleft(1L, hash) AS bit")
-    )
-    summed = aggregate(hashes.groupBy("high", "low"), shingles="count(*)", bitmap=f"array({words})")
-    return summed.selectExpr(LINE_KEY, "shingles", "bitmap")
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The stored pairs whose exact Jaccard similarity, on the shingles themselves, reaches the threshold."""
     pairs = store(pairs.distinct(), "pairs")
@@ -213,12 +154,5 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
         pairs = join_lookup(pairs, texts.selectExpr(f"line AS {end}", f"text AS text_{end}"), [end])
     # Spark would size tasks by the bytes of these rows, not by the work that each of them takes.
     pairs = pairs.repartition(parallelism(pairs.sparkSession), "a", "b")
-    steps = (
-        f"{matching.shingle_set('text_a')} AS x, {matching.shingle_set('text_b')} AS y",
-        "size(x) AS size_x, size(y) AS size_y, size(array_except(x, y)) AS only_x",
-    )
-    for step in steps:
-        # A generator keeps Spark from copying these costly expressions into each place that uses them.
-        pairs = pairs.selectExpr("a", "b", f"inline(array(struct({step})))")
-    matches = pairs.where(f"(size_x - only_x) / (size_y + only_x) >= {matching.threshold!r}D")
+    matches = _shingles(matching).similarities(pairs, matching).where(F.col("similarity") >= matching.threshold)
     return store(matches.select("a", "b"), "matches")

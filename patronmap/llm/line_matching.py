@@ -1,0 +1,32 @@
+"""When two lines count as the same, and how a line is identified."""
+
+from dataclasses import dataclass
+
+# A line is known by 128 bits of hash. They travel as two longs through the aggregates over shingles.
+LINE_HASHES = ("xxhash64(text) AS high", "xxhash64(1, text) AS low")
+LINE_KEY = "unhex(lpad(hex(high), 16, '0') || lpad(hex(low), 16, '0')) AS line"
+
+# A line's bitmap has this many longs. Each distinct shingle flips one of their bits.
+BITMAP_WORDS = 16
+
+
+@dataclass(frozen=True)
+class LineMatching:
+    """When two lines count as the same, and how they are searched for.
+
+    Lines match if the Jaccard similarity of their sets of `shingle_chars` consecutive characters reaches
+    `threshold`; a shorter line is its own only shingle. Lines of similarity s share a bucket with a probability
+    of about 1 - (1 - s ** band_size) ** bands, which by default is 0.997 at the threshold and 0.99997 at 0.9.
+
+    With `native`, no Python runs on the executors. That takes about twice the CPU time.
+    """
+
+    threshold: float = 0.8
+    shingle_chars: int = 10
+    bands: int = 8
+    band_size: int = 3
+    native: bool = False
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.band_size) < 1:
+            raise ValueError("The threshold must be in (0, 1], and shingles and bands must not be empty")

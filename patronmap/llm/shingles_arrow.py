@@ -1,0 +1,75 @@
+"""Signatures, bitmaps and similarities of lines, computed on Arrow batches. `shingles_sql` needs no Python."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from patronmap.functions.arrays import row_lists
+from patronmap.llm.batches import Columns, annotate, code_points, offsets_of, owners_of, ranges
+from patronmap.llm.line_matching import BITMAP_WORDS, LINE_KEY, LineMatching
+
+# 2 ** 64 divided by the golden ratio, the usual factor of multiplicative hashing.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each distinct `line` and its `buckets`, one per band."""
+    # Multiplying by an odd number permutes the 32-bit hashes.
+    factors = np.random.default_rng(0).integers(2**32, size=(matching.bands, matching.band_size), dtype=np.uint32) | 1
+
+    def sign(texts: pa.Array) -> Columns:
+        hashes, counts = _shingle_hashes(texts, matching.shingle_chars)
+        hashes, starts = (hashes >> 32).astype(np.uint32), offsets_of(counts)[:-1]
+        buckets = np.repeat(np.arange(matching.bands, dtype=np.uint64)[:, None] << 32, len(texts), axis=1)
+        for (band, _), factor in np.ndenumerate(factors):
+            buckets[band] = _mixed(buckets[band] ^ np.minimum.reduceat(hashes * factor, starts))
+        return {"buckets": row_lists(buckets.view(np.int64).T)}
+
+    return annotate(lines, sign, [F.col("text")], "buckets array<bigint>").selectExpr(LINE_KEY, "buckets").distinct()
+
+
+def bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """For each `line`, its number of distinct `shingles` and a `bitmap` in which each of them flips one bit."""
+
+    def describe(lines: pa.Array) -> Columns:
+        hashes, counts = _shingle_hashes(lines, matching.shingle_chars)
+        keys = np.sort(owners_of(counts).astype(np.uint64) << 50 | hashes >> 14)
+        keys = keys[np.append(True, keys[1:] != keys[:-1])].view(np.int64)
+        words = np.zeros(len(lines) * BITMAP_WORDS, np.int64)
+        np.bitwise_xor.at(words, (keys >> 50) * BITMAP_WORDS + (keys >> 6) % BITMAP_WORDS, 1 << (keys & 63))
+        return {"shingles": np.bincount(keys >> 50), "bitmap": row_lists(words.reshape(-1, BITMAP_WORDS))}
+
+    return annotate(texts, describe, [F.col("text")], "shingles bigint, bitmap array<bigint>").drop("text")
+
+
+def similarities(pairs: DataFrame, matching: LineMatching) -> DataFrame:
+    """For lines `a` and `b`, the exact Jaccard `similarity` of the shingles of `text_a` and `text_b`."""
+    width = matching.shingle_chars
+
+    def jaccard(*lines: str) -> float:
+        one, other = ({line[at : at + width] for at in range(max(len(line) - width + 1, 1))} for line in lines)
+        shared = len(one & other)
+        return shared / (len(one) + len(other) - shared)
+
+    def compare(firsts: pa.Array, seconds: pa.Array) -> Columns:
+        return {"similarity": list(map(jaccard, firsts.to_pylist(), seconds.to_pylist()))}
+
+    return annotate(pairs, compare, [F.col("text_a"), F.col("text_b")], "similarity double")
+
+
+def _shingle_hashes(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the shingles of all lines, and how many each has. Line feeds, which no line has, pad short ones."""
+    padded = pc.utf8_rpad(lines, width, "\n")
+    points, lengths = code_points(padded)[0], np.asarray(pc.utf8_length(padded))
+    hashes = np.zeros(len(points) - width, np.uint64)
+    for offset in range(width):
+        hashes += points[offset : offset + len(hashes)]
+        hashes *= GOLDEN
+    counts = lengths - width + 1
+    return _mixed(hashes[ranges(offsets_of(lengths + 1)[:-1], counts)]), counts
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ hashes >> 29) * GOLDEN

@@ -1,0 +1,64 @@
+"""Signatures, bitmaps and similarities of lines in SQL functions only. `shingles_arrow` is the faster twin."""
+
+from pyspark.sql import DataFrame
+
+from patronmap.functions.rows import aggregate
+from patronmap.llm.line_matching import BITMAP_WORDS, LINE_HASHES, LINE_KEY, LineMatching
+
+SHINGLES_PER_ROW = 8
+
+
+def signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each distinct `line` and its `buckets`, one per band.
+
+    Shingles are exploded and aggregated at once, so they never leave generated code. Updating an aggregate costs far
+    more than a comparison, so each exploded row stands for several shingles. UTF-32 can be sliced in constant time.
+    """
+    width, slots, rows = 4 * matching.shingle_chars, range(SHINGLES_PER_ROW), range(matching.band_size)
+    shingles = (f"xxhash64(substring(characters, least(start + {4 * at}, last), {width})) AS s{at}" for at in slots)
+    hashed = (
+        lines.selectExpr("high", "low", "encode(text, 'UTF-32') AS characters")
+        .selectExpr("*", f"greatest(length(characters) - {width - 1}, 1) AS last")
+        .selectExpr("*", f"explode(sequence(1, last, {4 * SHINGLES_PER_ROW})) AS start")
+        .selectExpr("high", "low", *shingles)
+        .selectExpr("high", "low", *(f"hash({row}, s{slot}) AS h{row}_{slot}" for row in rows for slot in slots))
+    )
+
+    def bucket(band: int) -> str:
+        # The rows of a band have independent hashes. Each band orders them starting from another part of their range.
+        mask = band * 2**32 // matching.bands - 2**31 + 1
+        minima = (f"min(least({', '.join(f'h{row}_{slot} ^ {mask}' for slot in slots)}))" for row in rows)
+        return f"xxhash64({band}, {', '.join(minima)})"
+
+    buckets = f"array({', '.join(map(bucket, range(matching.bands)))})"
+    return aggregate(hashed.groupBy("high", "low"), buckets=buckets).selectExpr(LINE_KEY, "buckets")
+
+
+def bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """For each `line`, its number of distinct `shingles` and a `bitmap` in which each of them flips one bit."""
+    words = ", ".join(f"bit_xor(if(word = {word}, bit, 0L))" for word in range(BITMAP_WORDS))
+    hashes = (
+        texts.selectExpr("text", *LINE_HASHES)
+        .selectExpr("high", "low", f"explode({_shingle_set('text', matching)}) AS shingle")
+        .selectExpr("high", "low", "hash(shingle) AS hash")
+        .selectExpr("high", "low", f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word", "shiftleft(1L, hash) AS bit")
+    )
+    summed = aggregate(hashes.groupBy("high", "low"), shingles="count(*)", bitmap=f"array({words})")
+    return summed.selectExpr(LINE_KEY, "shingles", "bitmap")
+
+
+def similarities(pairs: DataFrame, matching: LineMatching) -> DataFrame:
+    """For lines `a` and `b`, the exact Jaccard `similarity` of the shingles of `text_a` and `text_b`."""
+    steps = (
+        f"{_shingle_set('text_a', matching)} AS x, {_shingle_set('text_b', matching)} AS y",
+        "size(x) AS size_x, size(y) AS size_y, size(array_except(x, y)) AS only_x",
+    )
+    for step in steps:
+        # A generator keeps Spark from copying these costly expressions into each place that uses them.
+        pairs = pairs.selectExpr("a", "b", f"inline(array(struct({step})))")
+    return pairs.selectExpr("a", "b", "(size_x - only_x) / (size_y + only_x) AS similarity")
+
+
+def _shingle_set(text: str, matching: LineMatching) -> str:
+    shingles = f"regexp_extract_all({text}, '(?s)(?=(.{{{matching.shingle_chars}}})).', 1)"
+    return f"if(length({text}) < {matching.shingle_chars}, array({text}), array_distinct({shingles}))"

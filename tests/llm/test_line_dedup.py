@@ -7,7 +7,8 @@ from itertools import pairwise
 import pytest
 
 from patronmap.llm import queries
-from patronmap.llm.line_dedup import LineMatching, duplicate_lines, remove_duplicate_lines
+from patronmap.llm.line_dedup import duplicate_lines, remove_duplicate_lines
+from patronmap.llm.line_matching import LineMatching
 from patronmap.llm.union_find import unite
 from patronmap.operators.relational import small_table
 from tests.llm import plain
@@ -21,24 +22,28 @@ def test_union_find_joins_long_paths_and_a_hub(spark):
     assert sorted(unite(small_table(spark, links, "a bigint, b bigint")).collect()) == [*expected, (999, 500)]
 
 
-def test_odd_rows_chains_and_crowds_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("native", [False, True])
+def test_odd_rows_chains_and_crowds_match_brute_force(spark, monkeypatch, native):
     monkeypatch.setattr("patronmap.llm.line_dedup.LINES_PER_BLOCK", 8)
+    monkeypatch.setattr("patronmap.llm.line_dedup.LINES_PER_FIRST_BLOCK", 2)
     ribbon, notice, chance = prose(1, 150, "äöüßéñ\U0001f642xyz"), prose(2, 16), random.Random(0)
     # Each link of the chain matches only its neighbours. The crowd shares buckets, but only some of it matches.
     chain = [ribbon[start : start + 200] for start in range(0, 300, 14)]
     crowd = [notice[:at] + prose(at, 1) + notice[at:] for at in chance.choices(range(len(notice)), k=120)]
     lines = chance.sample([*chain, *crowd, *["Menu"] * 60, *[""] * 9, "menu"], len(chain) + len(crowd) + 70)
     rows = [*odd_rows(), *((20 + first, "\n".join(lines[first : first + 4])) for first in range(0, len(lines), 4))]
-    left = remove_duplicate_lines(documents(spark, rows), LineMatching(bands=14, band_size=2)).collect()
+    left = remove_duplicate_lines(documents(spark, rows), LineMatching(bands=14, band_size=2, native=native)).collect()
     assert Counter((row.doc_id, row.text) for row in left) == Counter(plain.without_repeated_lines(rows))
     assert all(row.n_removed == len(row.removed_lines) <= row.n_lines for row in left)
 
 
-def test_default_bands_find_pairs_just_over_the_threshold_and_none_under_it(spark):
+@pytest.mark.parametrize("native", [False, True])
+def test_default_bands_find_pairs_just_over_the_threshold_and_none_under_it(spark, native):
     lines = [prose(seed, 60)[:240] for seed in range(600)]
     pairs = [(line[:200], line[shift : shift + 200]) for line, shift in zip(lines, [20, 23] * 300)]
     matching = {key for key, pair in enumerate(pairs) if plain.similarity(*pair) >= 0.8}
-    found = duplicate_lines(documents(spark, [(key, "\n".join(pair)) for key, pair in enumerate(pairs)])).collect()
+    table = documents(spark, [(key, "\n".join(pair)) for key, pair in enumerate(pairs)])
+    found = duplicate_lines(table, LineMatching(native=native)).collect()
     assert all(row.doc_id in matching and row[:4] == (row.doc_id, 1, row.doc_id, 0) for row in found)
     assert len(matching) == 300 and len(found) >= 0.98 * len(matching)
 
