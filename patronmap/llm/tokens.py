@@ -2,7 +2,8 @@
 
 import os
 from array import array
-from itertools import chain, repeat
+from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,10 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from patronmap.llm.batches import offsets_of, ranges
+from patronmap.llm.batches import offsets_of, ranges, slices
 
-# The words that a worker remembers take about 130 bytes each.
+# The words that a worker remembers take about 45 bytes each, beside a table of 16 MB in which they are found.
 REMEMBERED_WORDS = 1_200_000
+WORD_SLOTS = 2**22
 STRINGS_PER_CALL = 1024
 
 # Words, punctuation and a combining accent around every kind of ASCII white space.
@@ -41,7 +43,7 @@ class DocumentEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.end_id, self.by_word = end_id, by_word
-        self._forget_words()
+        self._memory: _WordMemory | None = None
         if by_word and self._encode([SPACING_PROBE])[0] != self._encode(SPACING_PROBE.split())[0]:
             raise ValueError(f"The ids of {path} depend on white space, so it cannot encode word by word")
 
@@ -56,11 +58,10 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets at which the texts start and end in it."""
-        if self.by_word:
-            ids, ends = self._encode_words(texts)
-        else:
-            flat, lengths = self._encode(texts.to_pylist())
-            ids, ends = np.asarray(flat), offsets_of(lengths)[1:]
+        encode = self._encode_words if self.by_word else lambda some: self._encode(some.to_pylist())
+        parts = [encode(part["text"]) for part in slices([pa.record_batch({"text": texts})])]
+        ids, lengths = map(np.concatenate, zip(*parts))
+        ends = np.cumsum(lengths)
         return np.insert(ids, ends, self.end_id), np.append(0, ends + np.arange(1, len(ends) + 1))
 
     def _encode(self, strings: list[str]) -> tuple[array, list[int]]:
@@ -75,28 +76,48 @@ class DocumentEncoder:
         return ids, lengths
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._memory is None or len(self._memory) > REMEMBERED_WORDS:
+            self._memory = _WordMemory()
         split = pc.ascii_split_whitespace(texts)
         words = pc.dictionary_encode(split.flatten())
-        numbers = self._word_numbers(words.dictionary.to_numpy(zero_copy_only=False))
-        offsets = np.asarray(self._offsets)
-        starts, lengths, uses = offsets[numbers], offsets[numbers + 1] - offsets[numbers], np.asarray(words.indices)
-        # Gathering the batch's distinct words first keeps the far larger second step within the CPU's cache.
-        distinct_ids, used_lengths = np.asarray(self._ids)[ranges(starts, lengths)], lengths[uses]
+        distinct_ids, lengths = self._memory.ids_of(words.dictionary, self._encode)
+        uses = np.asarray(words.indices)
+        used_lengths = lengths[uses]
         ids = distinct_ids[ranges(offsets_of(lengths)[uses], used_lengths)]
-        return ids, offsets_of(used_lengths)[offsets_of(split.value_lengths())[1:]]
-
-    def _word_numbers(self, words: np.ndarray) -> np.ndarray:
-        """Where each of some distinct words is remembered, after encoding those that are new."""
-        if len(self._numbers) > REMEMBERED_WORDS:
-            self._forget_words()
-        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._numbers) + np.arange(len(new))
-        ids, lengths = self._encode(words[new].tolist())
-        self._offsets.extend((len(self._ids) + offsets_of(lengths)[1:]).tolist())
-        self._ids.extend(ids)
-        self._numbers.update(zip(words[new], numbers[new].tolist()))
-        return numbers
-
-    def _forget_words(self) -> None:
-        self._numbers, self._ids, self._offsets = {}, array("i"), array("q", [0])
+        return ids, np.diff(offsets_of(used_lengths)[offsets_of(split.value_lengths())])
+
+
+class _WordMemory:
+    """Words and their ids in flat arrays, which take a third of the memory of a dictionary. Word 0 is empty.
+
+    A word's hash names a slot that holds the last word to have had it. Spellings are compared, so a collision only
+    costs encoding a word again.
+    """
+
+    def __init__(self):
+        self.slots = np.zeros(WORD_SLOTS, np.int32)
+        self.spellings, self.spelling_offsets = bytearray(), array("q", [0, 0])
+        self.ids, self.id_offsets = array("i"), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self.id_offsets) - 1
+
+    def ids_of(self, words: pa.Array, encode: Callable[[list[str]], tuple[array, list[int]]]) -> tuple[np.ndarray, ...]:
+        """The ids of some distinct words, one word after the other, and how many each has."""
+        strings = words.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, strings), np.int64, len(strings)) % WORD_SLOTS
+        numbers = self.slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._spelt(numbers), words))
+        self.slots[slots[new]] = numbers[new] = len(self) + np.arange(len(new))
+        ids, lengths = encode(strings[new].tolist())
+        sizes = np.asarray(pc.binary_length(words))[new]
+        self.id_offsets.frombytes((len(self.ids) + offsets_of(lengths)[1:]).tobytes())
+        self.spelling_offsets.frombytes((len(self.spellings) + offsets_of(sizes)[1:]).tobytes())
+        self.ids += ids
+        self.spellings += "".join(strings[new]).encode()
+        starts, stops = np.asarray(self.id_offsets)[np.stack([numbers, numbers + 1])]
+        return np.asarray(self.ids)[ranges(starts, stops - starts)], stops - starts
+
+    def _spelt(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self.spelling_offsets), pa.py_buffer(self.spellings)]
+        return pa.Array.from_buffers(pa.large_string(), len(self), buffers).take(numbers)

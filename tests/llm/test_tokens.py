@@ -43,8 +43,9 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, texts):
     assert split(*encoder.encode(pa.array(texts))) == expected
 
 
-def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr("patronmap.llm.tokens.REMEMBERED_WORDS", 10)
+@pytest.mark.parametrize("limit", ["REMEMBERED_WORDS", "WORD_SLOTS"])
+def test_forgetting_words_or_colliding_hashes_change_no_id(monkeypatch, limit):
+    monkeypatch.setattr(f"patronmap.llm.tokens.{limit}", 10)
     rows, encoder = [(seed, prose(seed % 2, 30)) for seed in range(4)], queries.document_encoder(end_id=1)
     assert [(key, encoder.encode(pa.array([text]))[0].tolist()) for key, text in rows] == plain.token_ids(rows, 1)
 
