@@ -122,7 +122,7 @@ def stored_tokens(
     """Write every document's ids to the ORC store `tokens`, and report its place, length and CRC-32 from the files."""
     path = output_path(spark, output_dir, "tokens")
     write_tokens(read_table(spark, data_dir, "documents"), document_encoder(STORED_END_ID, tokenizer_dir), path)
-    return annotate(read_tokens(spark, path), _checksums, [F.col("token_ids")], "ids_crc32 bigint").drop("token_ids")
+    return annotate(read_tokens(spark, path), _crc32s, [F.col("token_ids")], "ids_crc32 bigint").drop("token_ids")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
-def _checksums(token_ids: pa.ListArray) -> Columns:
+def _crc32s(token_ids: pa.ListArray) -> Columns:
     ids, offsets = np.asarray(token_ids.flatten()).astype("<u4"), offsets_of(token_ids.value_lengths())
     return {"ids_crc32": [zlib.crc32(ids[start:stop]) for start, stop in pairwise(offsets)]}
 
