@@ -18,7 +18,7 @@ class LineMatching:
     `threshold`; a shorter line is its own only shingle. Lines of similarity s share a bucket with a probability
     of about 1 - (1 - s ** band_size) ** bands, which by default is 0.997 at the threshold and 0.99997 at 0.9.
 
-    With `native`, no Python runs on the executors. That takes about twice the CPU time.
+    With `native`, no Python runs on the executors. That takes more CPU time.
     """
 
     threshold: float = 0.8
