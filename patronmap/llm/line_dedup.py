@@ -2,34 +2,34 @@
 
 1. Every line gets a MinHash signature of its character shingles, cut into bands. Lines that agree on a band
    share a bucket. Only hashes are shuffled.
-2. Each bucket is dealt into small random blocks. A line picks one likely partner in its block, the pair is
-   verified by exact Jaccard similarity, and matches are united. That connects a crowd of near copies in linear time.
+2. The two lines of a bucket of two are a pair. A larger bucket is dealt into small random blocks, in which each line
+   picks one likely partner. Pairs are verified by exact Jaccard similarity, and matches are united. That connects
+   a crowd of near copies in linear time.
 3. What a bucket still holds outside its largest component is held against the rest of the bucket, in salted
    blocks, so that no link within a bucket is lost. In both steps a bitmap rules out, without loss, nearly all
    pairs that cannot match.
 4. The first line of each component stays.
 
-All of this is DataFrame operations, except that the work on single shingles may be done on Arrow batches.
+All of this is DataFrame operations: no Python runs on the executors.
 """
 
-from types import ModuleType
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.functions.rows import aggregate
-from patronmap.llm import shingles_arrow, shingles_sql
-from patronmap.llm.line_matching import BITMAP_WORDS, LINE_HASHES, LINE_KEY, LineMatching
 from patronmap.llm.rows import id_of, key_of, named, valid_text_of
+from patronmap.llm.shingles import LineMatching, bitmaps, could_match, signatures, similarities
 from patronmap.llm.staging import store
 from patronmap.llm.union_find import unite, with_root
 from patronmap.operators.relational import broadcast_if_small, join_lookup
-from patronmap.workspace import parallelism
 
 LINES_PER_FIRST_BLOCK = 16
 LINES_PER_BLOCK = 256
 SIDES = ("host", "guest")
 
+# Equal lines are known by 128 bits of hash.
+LINE_HASHES = ("xxhash64(text) AS high", "xxhash64(1, text) AS low")
+
 
 def duplicate_lines(
     documents: DataFrame,
@@ -46,18 +46,13 @@ def duplicate_lines(
     split = keyed.select("document", F.posexplode(F.split("body", "\n")).alias("line_no", "text"))
     lines = split.where(F.col("text").rlike(r"\S")).selectExpr("*", *LINE_HASHES)
 
-    members = _bucket_members(lines, matching)
-    candidates = store(members.selectExpr("line", "true AS is_candidate").distinct(), "candidates")
-    placed = lines.selectExpr(LINE_KEY, "struct(document, line_no) AS place", "text")
-    marked = join_lookup(placed, candidates, ["line"], "left")
-    occurrences = store(marked.selectExpr("line", "place", "if(is_candidate, text, NULL) AS text"), "occurrences")
-    texts = store(occurrences.where("text IS NOT NULL").select("line", "text").distinct(), "line-texts")
-    bitmaps = store(_shingles(matching).bitmaps(texts, matching), "bitmaps")
-    members = store(join_lookup(members, bitmaps, ["line"]), "members")
-    forest = unite(_verified(_first_pairs(members, matching), texts, matching))
-    forest = unite(_verified(_remaining_pairs(members, forest, matching), texts, matching), forest)
-
-    places = with_root(occurrences.drop("text"), forest, "line")
+    # Once stored, a plain number stands for each distinct line. No result depends on which number a line gets.
+    signed = store(signatures(lines, matching).withColumn("line", F.monotonically_increasing_id()), "signatures")
+    members = _bucket_members(signed)
+    occurrences = _suspect_occurrences(lines, signed, members)
+    forest = _components(members, occurrences, matching)
+
+    places = with_root(occurrences.select("line", "place"), forest, "line")
     firsts = aggregate(places.groupBy("root"), first="min(place)", copies="count(*)").where("copies > 1")
     repeated = join_lookup(places, store(firsts.drop("copies"), "first-lines"), ["root"]).where("place != first")
     return repeated.selectExpr(
@@ -98,29 +93,46 @@ def remove_duplicate_lines(
     )
 
 
-def _shingles(matching: LineMatching) -> ModuleType:
-    return shingles_sql if matching.native else shingles_arrow
-
-
-def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The stored `bucket`, its `size` and each `line` in it, for buckets of several lines."""
-    signatures = store(_shingles(matching).signatures(lines, matching), "signatures")
-    placed = signatures.selectExpr("line", "explode(buckets) AS bucket")
+def _bucket_members(signed: DataFrame) -> DataFrame:
+    """The stored `bucket`, its `size` and each `line` in it with its hashes, for buckets of several lines."""
+    placed = signed.selectExpr("line", "high", "low", "explode(buckets) AS bucket")
     shared = store(aggregate(placed.groupBy("bucket"), size="count(*)").where("size > 1"), "buckets")
     return store(join_lookup(placed, shared, ["bucket"]), "members")
 
 
-def _first_pairs(members: DataFrame, matching: LineMatching) -> DataFrame:
+def _suspect_occurrences(lines: DataFrame, signed: DataFrame, members: DataFrame) -> DataFrame:
+    """Each stored `place` of a `line` that has copies or shares a bucket, with the `size` of its largest bucket.
+
+    Only lines that share a bucket keep their `text`.
+    """
+    copied = signed.where("copies > 1").selectExpr("line", "high", "low", "1L AS size")
+    suspects = aggregate(members.drop("bucket").unionByName(copied).groupBy("line", "high", "low"), size="max(size)")
+    placed = lines.selectExpr("high", "low", "struct(document, line_no) AS place", "text")
+    found = join_lookup(placed, store(suspects, "suspects"), ["high", "low"])
+    return store(found.selectExpr("line", "place", "size", "if(size > 1, text, NULL) AS text"), "occurrences")
+
+
+def _components(members: DataFrame, occurrences: DataFrame, matching: LineMatching) -> DataFrame:
+    """The union-find forest of the lines that share a bucket and match."""
+    texts = store(occurrences.where("size > 1").select("line", "size", "text").distinct(), "line-texts")
+    described = store(bitmaps(texts.where("size > 2"), matching), "bitmaps")
+    crowds = store(join_lookup(members.where("size > 2").drop("high", "low"), described, ["line"]), "crowds")
+    couples = aggregate(members.where("size = 2").groupBy("bucket"), a="min(line)", b="max(line)").select("a", "b")
+    forest = unite(_verified(couples.union(_first_pairs(crowds, matching)), texts, matching))
+    return unite(_verified(_remaining_pairs(crowds, forest, matching), texts, matching), forest)
+
+
+def _first_pairs(crowds: DataFrame, matching: LineMatching) -> DataFrame:
     """For each line of each bucket, the least line of its block that it could match."""
     block = f"pmod(xxhash64(bucket, line), ceil(size / {LINES_PER_FIRST_BLOCK})) AS block"
-    hosts, guests = (members.selectExpr("bucket", block, f"struct(line, shingles, bitmap) AS {side}") for side in SIDES)
-    pairs = hosts.join(guests, ["bucket", "block"]).where(f"host.line < guest.line AND {_could_match(matching)}")
+    hosts, guests = (crowds.selectExpr("bucket", block, f"struct(line, shingles, bitmap) AS {side}") for side in SIDES)
+    pairs = hosts.join(guests, ["bucket", "block"]).where(f"host.line < guest.line AND {could_match(*SIDES, matching)}")
     return aggregate(pairs.groupBy("bucket", F.col("guest.line").alias("b")), a="min(host.line)").select("a", "b")
 
 
-def _remaining_pairs(members: DataFrame, forest: DataFrame, matching: LineMatching) -> DataFrame:
-    """The pairs within buckets that are not yet connected and could match. Buckets of two are already settled."""
-    others = with_root(members.where("size > 2"), forest, "line")
+def _remaining_pairs(crowds: DataFrame, forest: DataFrame, matching: LineMatching) -> DataFrame:
+    """The pairs within buckets that are not yet connected and could match."""
+    others = with_root(crowds, forest, "line")
     parts = aggregate(others.groupBy("bucket", "root"), lines="count(*)")
     summary = aggregate(
         parts.groupBy("bucket"),
@@ -135,24 +147,15 @@ def _remaining_pairs(members: DataFrame, forest: DataFrame, matching: LineMatchi
         "bucket", "explode(sequence(0L, blocks - 1)) AS block", f"{side} AS guest"
     )
     pairs = hosts.join(guests, ["bucket", "block"]).where(
-        f"host.root != guest.root AND (host.in_core OR host.line < guest.line) AND {_could_match(matching)}"
+        f"host.root != guest.root AND (host.in_core OR host.line < guest.line) AND {could_match(*SIDES, matching)}"
     )
     return pairs.selectExpr("least(host.line, guest.line) AS a", "greatest(host.line, guest.line) AS b")
 
 
-def _could_match(matching: LineMatching) -> str:
-    """False only if host and guest do not match. Each bit in which their bitmaps differ proves an unshared shingle."""
-    bits = " + ".join(f"bit_count(host.bitmap[{word}] ^ guest.bitmap[{word}])" for word in range(BITMAP_WORDS))
-    share = (1 - matching.threshold) / (1 + matching.threshold) + 1e-9
-    return f"greatest({bits}, abs(host.shingles - guest.shingles)) <= {share!r}D * (host.shingles + guest.shingles)"
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The stored pairs whose exact Jaccard similarity, on the shingles themselves, reaches the threshold."""
+    """The stored pairs whose exact Jaccard similarity, over all their shingles, reaches the threshold."""
     pairs = store(pairs.distinct(), "pairs")
     for end in "ab":
         pairs = join_lookup(pairs, texts.selectExpr(f"line AS {end}", f"text AS text_{end}"), [end])
-    # Spark would size tasks by the bytes of these rows, not by the work that each of them takes.
-    pairs = pairs.repartition(parallelism(pairs.sparkSession), "a", "b")
-    matches = _shingles(matching).similarities(pairs, matching).where(F.col("similarity") >= matching.threshold)
+    matches = similarities(pairs, matching).where(F.col("similarity") >= matching.threshold)
     return store(matches.select("a", "b"), "matches")
