@@ -21,7 +21,7 @@ from patronmap.llm.rows import id_of, key_of, named, valid_text_of
 from patronmap.llm.shingles import LineMatching, bitmaps, could_match, signatures, similarities
 from patronmap.llm.staging import store
 from patronmap.llm.union_find import unite, with_root
-from patronmap.operators.relational import broadcast_if_small, join_lookup
+from patronmap.operators.relational import broadcast_if_small, is_broadcastable, join_lookup
 
 LINES_PER_FIRST_BLOCK = 16
 LINES_PER_BLOCK = 256
@@ -154,8 +154,8 @@ def _remaining_pairs(crowds: DataFrame, forest: DataFrame, matching: LineMatchin
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The stored pairs whose exact Jaccard similarity, over all their shingles, reaches the threshold."""
-    pairs = store(pairs.distinct(), "pairs")
-    for end in "ab":
-        pairs = join_lookup(pairs, texts.selectExpr(f"line AS {end}", f"text AS text_{end}"), [end])
-    matches = similarities(pairs, matching).where(F.col("similarity") >= matching.threshold)
+    ends = store(pairs.distinct(), "pairs").selectExpr("a", "b", "explode(array(a, b)) AS line")
+    # Pairs are far smaller than texts. While they are few, the texts that none of them needs are never shuffled.
+    sides = texts.join(F.broadcast(ends), "line") if is_broadcastable(ends) else join_lookup(ends, texts, ["line"])
+    matches = similarities(sides, matching).where(F.col("similarity") >= matching.threshold)
     return store(matches.select("a", "b"), "matches")

@@ -79,13 +79,12 @@ def could_match(one: str, other: str, matching: LineMatching) -> str:
     return f"{unshared} <= {share!r}D * ({one}.shingles + {other}.shingles)"
 
 
-def similarities(pairs: DataFrame, matching: LineMatching) -> DataFrame:
-    """For lines `a` and `b`, the Jaccard `similarity` of all the shingles of `text_a` and `text_b`.
+def similarities(sides: DataFrame, matching: LineMatching) -> DataFrame:
+    """The Jaccard `similarity` of all shingles of lines `a` and `b`, from one row for each `line` and its `text`.
 
     Shingles are told apart by 64 bits of hash. For lines of 1,000 characters, one pair in 10 ** 13 is off by one.
     """
-    sides = _dealt(pairs, "a", "b").selectExpr("a", "b", "explode(map('a', text_a, 'b', text_b)) AS (side, text)")
-    sets = _hash_sets(sides, ["a", "b", "side"], matching).groupBy("a", "b")
+    sets = _hash_sets(_dealt(sides, "a", "b"), ["a", "b", "line"], matching).groupBy("a", "b")
     sizes = "summed, size(array_distinct(hashes)) AS united"
     both = aggregate(sets, summed="sum(size(hashes))", hashes="flatten(collect_list(hashes))")
     # A generator keeps Spark from copying the costly expression into a later filter.

@@ -49,9 +49,10 @@ def test_default_bands_find_pairs_just_over_the_threshold_and_none_under_it(spar
 def test_similarities_and_shingle_counts_match_brute_force(spark):
     essay = prose(3, 4000)
     lines = ["x", "x", "short", "exactly 10", "exactly 10!", "ab" * 40, "ab" * 6, "\U0001f642é" * 9, essay, essay[9:]]
-    pairs = [(key, key + 1, *pair) for key, pair in enumerate(pairwise(lines))]
-    found = similarities(small_table(spark, pairs, "a bigint, b bigint, text_a string, text_b string"), LineMatching())
-    assert sorted(found.collect()) == [(a, b, plain.similarity(*texts)) for a, b, *texts in pairs]
+    pairs = list(pairwise(range(len(lines))))
+    sides = [(*pair, line, lines[line]) for pair in pairs for line in pair]
+    found = similarities(small_table(spark, sides, "a bigint, b bigint, line bigint, text string"), LineMatching())
+    assert sorted(found.collect()) == [(a, b, plain.similarity(lines[a], lines[b])) for a, b in pairs]
     described = bitmaps(small_table(spark, list(enumerate(lines)), "line bigint, text string"), LineMatching())
     assert [row.shingles for row in sorted(described.collect())] == [len(plain.shingles(line, 10)) for line in lines]
 
