@@ -7,6 +7,7 @@ those *sites*; further copies take over the list of the last of them.
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronmap.functions.arrays import matrix, ragged_lists, vector
+from patronmap.functions.rows import aggregate
 from patronmap.operators.blocks import MIN_BLOCK_ROWS, block_count, by_block
 from patronmap.operators.embedding.metrics import Metric
-from patronmap.operators.relational import join_lookup
+from patronmap.operators.relational import join_lookup, small_table
 from patronmap.operators.space import SpacePartition, compact_groups, partition_space
 from patronmap.operators.trees import NO_AXIS
 from patronmap.workspace import materialise
 
 SITES_PER_BLOCK = 32_768
 
+# A task receives about this many blocks' worth of visitors at most.
+BLOCKS_PER_VISIT = 2
+
 # Within a task, seekers are handled in compact groups and compared with whole buckets of sites.
 _SEEKERS_AT_ONCE = 96
 _SITES_PER_BUCKET = 48
@@ -96,9 +101,10 @@ def nearest_neighbours(
     visitors = homes.selectExpr("explode(hosts) AS host", "block", "reach", *customers.columns)
     # Selecting under fresh aliases keeps the columns of the two sides of the cogroup apart.
     residents = homes.selectExpr("block AS host", *(f"{name} AS {name}" for name in customers.columns))
+    visitors, residents, visits = _in_visits(visitors, residents, BLOCKS_PER_VISIT * sites_per_block)
     away = (
-        by_block(visitors, space.count, "host")
-        .cogroup(by_block(residents, space.count, "host"))
+        by_block(visitors, visits, "visit")
+        .cogroup(by_block(residents, visits, "visit"))
         .applyInArrow(lambda guests, block: search.on_visit(guests, block), _LISTS_SCHEMA)
     )
     findings = by_block(homes.selectExpr(*away.columns).unionByName(away), space.count)
@@ -106,6 +112,24 @@ def nearest_neighbours(
     return Neighbours(metric, k, space, customers, homes.selectExpr(*placed.columns), rows, site_lists)
 
 
+def _in_visits(visitors: DataFrame, residents: DataFrame, size: int) -> tuple[DataFrame, DataFrame, int]:
+    """Split each host's visitors into numbered visits of about `size`, and repeat its residents for each `visit`.
+
+    The schedule has one row per block, so it is smaller than the tree of cuts that every task already holds.
+    """
+    needed = sorted(aggregate(visitors.groupBy("host"), visits=f"ceil(count(*) / {size})").collect())
+    firsts = list(accumulate((row.visits for row in needed), initial=0))
+    rows = [(*row, first) for row, first in zip(needed, firsts)]
+    schedule = F.broadcast(small_table(visitors.sparkSession, rows, "host int, visits int, first_visit int"))
+    one_visit = "int(first_visit + pmod(xxhash64(customer_id), visits)) AS visit"
+    every_visit = "explode(sequence(first_visit, first_visit + visits - 1)) AS visit"
+    return (
+        visitors.join(schedule, "host").selectExpr(*visitors.columns, one_visit),
+        residents.join(schedule, "host").selectExpr(*residents.columns, every_visit),
+        max(firsts[-1], 1),
+    )
+
+
 class _Buckets:
     """The sites of a block in small groups, each with its bounding box."""
 
