@@ -25,6 +25,7 @@ def test_union_find_joins_long_paths_and_a_hub(spark):
 def test_odd_rows_chains_and_crowds_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr("patronmap.llm.line_dedup.LINES_PER_BLOCK", 8)
     monkeypatch.setattr("patronmap.llm.line_dedup.LINES_PER_FIRST_BLOCK", 2)
+    monkeypatch.setattr("patronmap.llm.line_dedup.is_broadcastable", lambda pairs: False)
     ribbon, notice, chance = prose(1, 150, "äöüßéñ\U0001f642xyz"), prose(2, 16), random.Random(0)
     # Each link of the chain matches only its neighbours. The crowd shares buckets, but only some of it matches.
     chain = [ribbon[start : start + 200] for start in range(0, 300, 14)]
