@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from patronmap.functions.rows import aggregate
 from patronmap.llm.rows import id_of, key_of, named, valid_text_of
-from patronmap.llm.shingles import LineMatching, bitmaps, could_match, signatures, similarities
+from patronmap.llm.shingles import LineMatching, as_side, bitmaps, could_match, signatures, similarities
 from patronmap.llm.staging import store
 from patronmap.llm.union_find import unite, with_root
 from patronmap.operators.relational import broadcast_if_small, is_broadcastable, join_lookup
@@ -125,9 +125,9 @@ def _components(members: DataFrame, occurrences: DataFrame, matching: LineMatchi
 def _first_pairs(crowds: DataFrame, matching: LineMatching) -> DataFrame:
     """For each line of each bucket, the least line of its block that it could match."""
     block = f"pmod(xxhash64(bucket, line), ceil(size / {LINES_PER_FIRST_BLOCK})) AS block"
-    hosts, guests = (crowds.selectExpr("bucket", block, f"struct(line, shingles, bitmap) AS {side}") for side in SIDES)
-    pairs = hosts.join(guests, ["bucket", "block"]).where(f"host.line < guest.line AND {could_match(*SIDES, matching)}")
-    return aggregate(pairs.groupBy("bucket", F.col("guest.line").alias("b")), a="min(host.line)").select("a", "b")
+    hosts, guests = (crowds.selectExpr("bucket", block, *as_side(side)) for side in SIDES)
+    pairs = hosts.join(guests, ["bucket", "block"]).where(f"host < guest AND {could_match(*SIDES, matching)}")
+    return aggregate(pairs.groupBy("bucket", F.col("guest").alias("b")), a="min(host)").select("a", "b")
 
 
 def _remaining_pairs(crowds: DataFrame, forest: DataFrame, matching: LineMatching) -> DataFrame:
@@ -141,15 +141,14 @@ def _remaining_pairs(crowds: DataFrame, forest: DataFrame, matching: LineMatchin
         blocks=f"ceil(sum(lines) / {LINES_PER_BLOCK})",
     )
     unsettled = join_lookup(others, store(summary.where("roots > 1"), "unsettled"), ["bucket"])
-    side = "struct(line, root, root = core AS in_core, shingles, bitmap)"
-    hosts = unsettled.selectExpr("bucket", "pmod(xxhash64(line), blocks) AS block", f"{side} AS host")
+    hosts = unsettled.selectExpr("bucket", "pmod(xxhash64(line), blocks) AS block", "root", "core", *as_side("host"))
     guests = unsettled.where("root != core").selectExpr(
-        "bucket", "explode(sequence(0L, blocks - 1)) AS block", f"{side} AS guest"
+        "bucket", "explode(sequence(0L, blocks - 1)) AS block", "root AS guest_root", *as_side("guest")
     )
     pairs = hosts.join(guests, ["bucket", "block"]).where(
-        f"host.root != guest.root AND (host.in_core OR host.line < guest.line) AND {could_match(*SIDES, matching)}"
+        f"root != guest_root AND (root = core OR host < guest) AND {could_match(*SIDES, matching)}"
     )
-    return pairs.selectExpr("least(host.line, guest.line) AS a", "greatest(host.line, guest.line) AS b")
+    return pairs.selectExpr("least(host, guest) AS a", "greatest(host, guest) AS b")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:

@@ -68,15 +68,21 @@ def bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
     return aggregate(bits.groupBy("line"), shingles="count(*)", bitmap=f"array({words})")
 
 
+def as_side(side: str) -> list[str]:
+    """A select list for `line`, `shingles` and `bitmap` as flat columns, which a join compares without unpacking."""
+    words = (f"bitmap[{word}] AS {side}_word_{word}" for word in range(BITMAP_WORDS))
+    return [f"line AS {side}", f"shingles AS {side}_shingles", *words]
+
+
 def could_match(one: str, other: str, matching: LineMatching) -> str:
-    """A condition on two structs of `shingles` and `bitmap` that is false only if their lines do not match.
+    """A condition on two lines, each given by `as_side`, that is false only if they do not match.
 
     Each bit in which the bitmaps differ proves a shingle that the lines do not share.
     """
-    bits = " + ".join(f"bit_count({one}.bitmap[{word}] ^ {other}.bitmap[{word}])" for word in range(BITMAP_WORDS))
-    unshared = f"greatest({bits}, abs({one}.shingles - {other}.shingles))"
+    bits = " + ".join(f"bit_count({one}_word_{word} ^ {other}_word_{word})" for word in range(BITMAP_WORDS))
+    unshared = f"greatest({bits}, abs({one}_shingles - {other}_shingles))"
     share = (1 - matching.threshold) / (1 + matching.threshold) + 1e-9
-    return f"{unshared} <= {share!r}D * ({one}.shingles + {other}.shingles)"
+    return f"{unshared} <= {share!r}D * ({one}_shingles + {other}_shingles)"
 
 
 def similarities(sides: DataFrame, matching: LineMatching) -> DataFrame:
