@@ -25,11 +25,11 @@ BATCH_BYTES = 4 * 2**20
 Columns = Mapping[str, Sequence]
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of the batches, in order, in slices that are small or else have a single row."""
     for batch in batches:
-        if batch.num_rows > SLICE_ROWS or (batch.num_rows > 1 and batch.nbytes > SLICE_BYTES):
-            yield from slices([batch[: batch.num_rows // 2], batch[batch.num_rows // 2 :]])
+        if batch.num_rows > SLICE_ROWS or (batch.num_rows > 1 and batch.nbytes > most_bytes):
+            yield from slices([batch[: batch.num_rows // 2], batch[batch.num_rows // 2 :]], most_bytes)
         elif batch.num_rows:
             yield batch
 

@@ -10,15 +10,19 @@
    pairs that cannot match.
 4. The first line of each component stays.
 
-All of this is DataFrame operations: no Python runs on the executors.
+Grouping, pairing and uniting are DataFrame operations. The work on single shingles is done on Arrow batches, or
+with `LineMatching(sql_only=True)` in SQL functions as well.
 """
 
+from types import ModuleType
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.functions.rows import aggregate
+from patronmap.llm import shingle_arrays, shingles
 from patronmap.llm.rows import id_of, key_of, named, valid_text_of
-from patronmap.llm.shingles import LineMatching, as_side, bitmaps, could_match, signatures, similarities
+from patronmap.llm.shingles import LineMatching, as_side, could_match
 from patronmap.llm.staging import store
 from patronmap.llm.union_find import unite, with_root
 from patronmap.operators.relational import broadcast_if_small, is_broadcastable, join_lookup
@@ -47,7 +51,8 @@ def duplicate_lines(
     lines = split.where(F.col("text").rlike(r"\S")).selectExpr("*", *LINE_HASHES)
 
     # Once stored, a plain number stands for each distinct line. No result depends on which number a line gets.
-    signed = store(signatures(lines, matching).withColumn("line", F.monotonically_increasing_id()), "signatures")
+    signatures = _shingle_work(matching).signatures(lines, matching)
+    signed = store(signatures.withColumn("line", F.monotonically_increasing_id()), "signatures")
     members = _bucket_members(signed)
     occurrences = _suspect_occurrences(lines, signed, members)
     forest = _components(members, occurrences, matching)
@@ -93,6 +98,10 @@ def remove_duplicate_lines(
     )
 
 
+def _shingle_work(matching: LineMatching) -> ModuleType:
+    return shingles if matching.sql_only else shingle_arrays
+
+
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """The stored `bucket`, its `size` and each `line` in it with its hashes, for buckets of several lines."""
     placed = signed.selectExpr("line", "high", "low", "explode(buckets) AS bucket")
@@ -115,7 +124,7 @@ def _suspect_occurrences(lines: DataFrame, signed: DataFrame, members: DataFrame
 def _components(members: DataFrame, occurrences: DataFrame, matching: LineMatching) -> DataFrame:
     """The union-find forest of the lines that share a bucket and match."""
     texts = store(occurrences.where("size > 1").select("line", "size", "text").distinct(), "line-texts")
-    described = store(bitmaps(texts.where("size > 2"), matching), "bitmaps")
+    described = store(_shingle_work(matching).bitmaps(texts.where("size > 2"), matching), "bitmaps")
     crowds = store(join_lookup(members.where("size > 2").drop("high", "low"), described, ["line"]), "crowds")
     couples = aggregate(members.where("size = 2").groupBy("bucket"), a="min(line)", b="max(line)").select("a", "b")
     forest = unite(_verified(couples.union(_first_pairs(crowds, matching)), texts, matching))
@@ -156,5 +165,5 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     ends = store(pairs.distinct(), "pairs").selectExpr("a", "b", "explode(array(a, b)) AS line")
     # Pairs are far smaller than texts. While they are few, the texts that none of them needs are never shuffled.
     sides = texts.join(F.broadcast(ends), "line") if is_broadcastable(ends) else join_lookup(ends, texts, ["line"])
-    matches = similarities(sides, matching).where(F.col("similarity") >= matching.threshold)
+    matches = _shingle_work(matching).similarities(sides, matching).where(F.col("similarity") >= matching.threshold)
     return store(matches.select("a", "b"), "matches")

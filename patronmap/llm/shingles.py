@@ -29,12 +29,16 @@ class LineMatching:
     Lines match if the Jaccard similarity of their sets of `shingle_chars` consecutive characters reaches
     `threshold`; a shorter line is its own only shingle. Lines of similarity s share a bucket with a probability
     of about 1 - (1 - s ** band_size) ** bands, which by default is 0.997 at the threshold and 0.99997 at 0.9.
+
+    With `sql_only`, no Python runs on the executors, at the price of more CPU time. The two forms hash shingles
+    differently, so the rare matches that share no bucket are not the same ones.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 10
     bands: int = 8
     band_size: int = 3
+    sql_only: bool = False
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.band_size) < 1:
@@ -62,7 +66,7 @@ def signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
 def bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """For each `line`, the number of distinct `shingles` of its `text` and a `bitmap` in which each flips one bit."""
-    hashes = _hash_sets(_dealt(texts, "line"), ["line"], matching).selectExpr("line", "explode_outer(hashes) AS hash")
+    hashes = _hash_sets(dealt(texts, "line"), ["line"], matching).selectExpr("line", "explode_outer(hashes) AS hash")
     bits = hashes.selectExpr("line", f"pmod(hash >> 6, {BITMAP_WORDS}) AS word", "1L << int(hash & 63) AS bit")
     words = ", ".join(f"bit_xor(if(word = {word}, bit, 0L))" for word in range(BITMAP_WORDS))
     return aggregate(bits.groupBy("line"), shingles="count(*)", bitmap=f"array({words})")
@@ -90,7 +94,7 @@ def similarities(sides: DataFrame, matching: LineMatching) -> DataFrame:
 
     Shingles are told apart by 64 bits of hash. For lines of 1,000 characters, one pair in 10 ** 13 is off by one.
     """
-    sets = _hash_sets(_dealt(sides, "a", "b"), ["a", "b", "line"], matching).groupBy("a", "b")
+    sets = _hash_sets(dealt(sides, "a", "b"), ["a", "b", "line"], matching).groupBy("a", "b")
     sizes = "summed, size(array_distinct(hashes)) AS united"
     both = aggregate(sets, summed="sum(size(hashes))", hashes="flatten(collect_list(hashes))")
     # A generator keeps Spark from copying the costly expression into a later filter.
@@ -98,7 +102,7 @@ def similarities(sides: DataFrame, matching: LineMatching) -> DataFrame:
     return counted.selectExpr("a", "b", "(summed - united) / united AS similarity")
 
 
-def _dealt(lines: DataFrame, *keys: str) -> DataFrame:
+def dealt(lines: DataFrame, *keys: str) -> DataFrame:
     """Spread texts over all cores by their keys, so that their shingles can be gathered without being shuffled."""
     return lines.repartition(parallelism(lines.sparkSession), *keys)
 

@@ -6,14 +6,16 @@ from itertools import pairwise
 
 import pytest
 
-from patronmap.llm import queries
+from patronmap.llm import queries, shingle_arrays, shingles
 from patronmap.llm.line_dedup import duplicate_lines, remove_duplicate_lines
-from patronmap.llm.shingles import LineMatching, bitmaps, similarities
+from patronmap.llm.shingles import LineMatching
 from patronmap.llm.union_find import unite
 from patronmap.operators.relational import small_table
 from tests.llm import plain
 from tests.llm.corpus import counted, documents, odd_rows, prose, sample_table
 
+in_both_forms = pytest.mark.parametrize("sql_only", [False, True], ids=["arrays", "sql"])
+
 
 def test_union_find_joins_long_paths_and_a_hub(spark):
     shuffled = random.Random(0).sample(range(100, 130), 30)
@@ -22,7 +24,8 @@ def test_union_find_joins_long_paths_and_a_hub(spark):
     assert sorted(unite(small_table(spark, links, "a bigint, b bigint")).collect()) == [*expected, (999, 500)]
 
 
-def test_odd_rows_chains_and_crowds_match_brute_force(spark, monkeypatch):
+@in_both_forms
+def test_odd_rows_chains_and_crowds_match_brute_force(spark, monkeypatch, sql_only):
     monkeypatch.setattr("patronmap.llm.line_dedup.LINES_PER_BLOCK", 8)
     monkeypatch.setattr("patronmap.llm.line_dedup.LINES_PER_FIRST_BLOCK", 2)
     monkeypatch.setattr("patronmap.llm.line_dedup.is_broadcastable", lambda pairs: False)
@@ -32,29 +35,32 @@ def test_odd_rows_chains_and_crowds_match_brute_force(spark, monkeypatch):
     crowd = [notice[:at] + prose(at, 1) + notice[at:] for at in chance.choices(range(len(notice)), k=120)]
     lines = chance.sample([*chain, *crowd, *["Menu"] * 60, *[""] * 9, "menu"], len(chain) + len(crowd) + 70)
     rows = [*odd_rows(), *((20 + first, "\n".join(lines[first : first + 4])) for first in range(0, len(lines), 4))]
-    left = remove_duplicate_lines(documents(spark, rows), LineMatching(bands=14, band_size=2)).collect()
+    matching = LineMatching(bands=14, band_size=2, sql_only=sql_only)
+    left = remove_duplicate_lines(documents(spark, rows), matching).collect()
     assert Counter((row.doc_id, row.text) for row in left) == Counter(plain.without_repeated_lines(rows))
     assert all(row.n_removed == len(row.removed_lines) <= row.n_lines for row in left)
 
 
-def test_default_bands_find_pairs_just_over_the_threshold_and_none_under_it(spark):
+@in_both_forms
+def test_default_bands_find_pairs_just_over_the_threshold_and_none_under_it(spark, sql_only):
     lines = [prose(seed, 60)[:240] for seed in range(600)]
     pairs = [(line[:200], line[shift : shift + 200]) for line, shift in zip(lines, [20, 23] * 300)]
     matching = {key for key, pair in enumerate(pairs) if plain.similarity(*pair) >= 0.8}
     table = documents(spark, [(key, "\n".join(pair)) for key, pair in enumerate(pairs)])
-    found = duplicate_lines(table).collect()
+    found = duplicate_lines(table, LineMatching(sql_only=sql_only)).collect()
     assert all(row.doc_id in matching and row[:4] == (row.doc_id, 1, row.doc_id, 0) for row in found)
     assert len(matching) == 300 and len(found) >= 0.98 * len(matching)
 
 
-def test_similarities_and_shingle_counts_match_brute_force(spark):
+@pytest.mark.parametrize("form", [shingle_arrays, shingles], ids=["arrays", "sql"])
+def test_similarities_and_shingle_counts_match_brute_force(spark, form):
     essay = prose(3, 4000)
     lines = ["x", "x", "short", "exactly 10", "exactly 10!", "ab" * 40, "ab" * 6, "\U0001f642é" * 9, essay, essay[9:]]
     pairs = list(pairwise(range(len(lines))))
     sides = [(*pair, line, lines[line]) for pair in pairs for line in pair]
-    found = similarities(small_table(spark, sides, "a bigint, b bigint, line bigint, text string"), LineMatching())
+    found = form.similarities(small_table(spark, sides, "a bigint, b bigint, line bigint, text string"), LineMatching())
     assert sorted(found.collect()) == [(a, b, plain.similarity(lines[a], lines[b])) for a, b in pairs]
-    described = bitmaps(small_table(spark, list(enumerate(lines)), "line bigint, text string"), LineMatching())
+    described = form.bitmaps(small_table(spark, list(enumerate(lines)), "line bigint, text string"), LineMatching())
     assert [row.shingles for row in sorted(described.collect())] == [len(plain.shingles(line, 10)) for line in lines]
 
 
