@@ -1,5 +1,7 @@
 """Summed Euclidean distances from each of some points to each group of others. Results have a row per group."""
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +11,9 @@ from patronmap.functions.arrays import squared_distances
 
 _DISTANCES_AT_ONCE = 65_536
 
+# Two strips of this many points are compared at once, so that their distances stay in the processor's cache.
+_STRIP_POINTS = (128, 512)
+
 # With this many nodes per axis, the far field agrees with the plain sum to about 13 digits.
 _NODES = chebyshev.chebpts1(16)
 _TO_NODE_WEIGHTS = np.linalg.inv(chebyshev.chebvander(_NODES, len(_NODES) - 1))
@@ -59,15 +64,48 @@ def mutual_sums(left: Grouped, right: Grouped) -> tuple[np.ndarray, np.ndarray]:
             return to_right, to_right
         _add_by_boxes(to_left, right.points, np.arange(len(right.points)), left)
         return to_right, to_left
-    starts = np.searchsorted(right.groups, np.arange(len(to_right)))
-    measure = _Distances(right.points)
-    for group in range(len(to_left)):
-        for rows in _chunks(np.flatnonzero(left.groups == group), len(right.points)):
-            distances = measure(left.points[rows])
-            to_left[group] += left.weights[rows] @ distances
-            distances *= right.weights
-            to_right[:, rows] = np.add.reduceat(distances, starts, axis=1).T
-    return to_right, to_left
+    strips = _strips(left, _STRIP_POINTS[0])
+    order, ends = np.concatenate(strips), np.cumsum([0, *map(len, strips)])
+    points, weights, groups = left.take(order)
+    for columns in _strips(right, _STRIP_POINTS[1]):
+        targets, their_weights, their_groups = right.take(columns)
+        forth, back = to_right[their_groups[0]], np.zeros((len(to_left), len(columns)))
+        for rows, distances in _distances(points, ends, targets):
+            forth[rows] += distances @ their_weights
+            back[groups[rows.start]] += weights[rows] @ distances
+        to_left[:, columns] = back
+    return to_right[:, np.argsort(order)], to_left
+
+
+def _strips(side: Grouped, size: int) -> list[np.ndarray]:
+    """The row numbers in sets of at most `size` that are of one group and lie close together."""
+    pending, strips = np.split(np.arange(len(side.groups)), np.flatnonzero(np.diff(side.groups)) + 1), []
+    while pending:
+        rows = pending.pop()
+        if len(rows) <= size:
+            strips.append(rows)
+        else:
+            inside = side.points[rows]
+            along = inside[:, inside.std(axis=0).argmax()].argsort(kind="stable")
+            pending += np.split(rows[along], [math.ceil(len(rows) / size) // 2 * size])
+    return strips
+
+
+def _distances(points: np.ndarray, ends: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The distances to `targets` from the points between each two `ends`. A matrix product beats taking differences."""
+    centre = np.median(targets, axis=0)
+    theirs, own = targets - centre, points - centre
+    their_norms, norms = (np.einsum("ij,ij->i", offsets, offsets) for offsets in (theirs, own))
+    factors = np.vstack([-2 * theirs.T, np.ones(len(theirs)), their_norms])
+    terms = np.column_stack([own, norms, np.ones(len(own))])
+    may_be_close = np.minimum.reduceat(norms, ends[:-1]) <= 1.1 * their_norms.max()
+    for rows, is_checked in zip(map(slice, ends, ends[1:]), may_be_close):
+        squares = terms[rows] @ factors
+        if is_checked:
+            # The product loses digits for pairs much closer to each other than to the centre, so those are redone.
+            row, column = np.divmod(np.flatnonzero(squares <= 1e-4 * norms[rows, None]), len(targets))
+            squares[row, column] = ((points[rows][row] - targets[column]) ** 2).sum(axis=1)
+        yield rows, np.sqrt(squares, out=squares)
 
 
 def _add_by_boxes(sums: np.ndarray, points: np.ndarray, rows: np.ndarray, others: Grouped) -> None:
@@ -97,35 +135,13 @@ def _add_by_boxes(sums: np.ndarray, points: np.ndarray, rows: np.ndarray, others
 def _plain_sums(points: np.ndarray, others: Grouped) -> tuple[np.ndarray, np.ndarray]:
     """The groups that occur, and each point's sum to each."""
     starts = np.flatnonzero(np.diff(others.groups, prepend=-1))
-    measure, totals = _Distances(others.points), np.empty((len(starts), len(points)))
+    targets, totals = np.asfortranarray(others.points), np.empty((len(starts), len(points)))
     for rows in _chunks(np.arange(len(points)), len(others.points)):
-        totals[:, rows] = np.add.reduceat(measure(points[rows]) * others.weights, starts, axis=1).T
+        distances = np.sqrt(squared_distances(points[rows], targets))
+        totals[:, rows] = np.add.reduceat(distances * others.weights, starts, axis=1).T
     return others.groups[starts], totals
 
 
 def _chunks(rows: np.ndarray, others: int) -> list[np.ndarray]:
     step = max(8, _DISTANCES_AT_ONCE // max(others, 1))
     return np.split(rows, range(step, len(rows), step))
-
-
-class _Distances:
-    """Distances to fixed points. Beyond two dimensions, one matrix product beats taking differences."""
-
-    def __init__(self, targets: np.ndarray):
-        self.targets = np.asfortranarray(targets)
-        if targets.shape[1] > 2:
-            self.centre = np.median(targets, axis=0)
-            offsets = targets - self.centre
-            self.factors = np.vstack([-2 * offsets.T, np.ones(len(offsets)), (offsets**2).sum(axis=1)])
-
-    def __call__(self, points: np.ndarray) -> np.ndarray:
-        if points.shape[1] <= 2:
-            squares = squared_distances(points, self.targets)
-            return np.sqrt(squares, out=squares)
-        offsets = points - self.centre
-        norms = (offsets**2).sum(axis=1, keepdims=True)
-        squares = np.hstack([offsets, norms, np.ones_like(norms)]) @ self.factors
-        # The product loses digits for pairs much closer to each other than to the centre, so those are redone.
-        row, column = np.divmod(np.flatnonzero(squares <= 1e-4 * norms), len(self.targets))
-        squares[row, column] = ((points[row] - self.targets[column]) ** 2).sum(axis=1)
-        return np.sqrt(squares, out=squares)

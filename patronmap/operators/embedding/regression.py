@@ -1,26 +1,31 @@
 """A random regression forest, grown one level of all trees at a time (Panda and others, 2009).
 
-Each level is one Spark job. Blocks of customers report histograms of the target for the open nodes, the
-histograms are shuffled by batch of trees, and only the chosen splits come back. MLlib works the same way,
-but ships a dense object per node and partition, which is slow for hundreds of deep trees; these histograms
-are sparse arrays. Growing the trees here also lets each batch have shuffled features of its own.
+Each level is one Spark job, which finds splits from histograms of the target for the open nodes. MLlib ships
+a histogram per node and partition, and for hundreds of deep trees those far outweigh the rows. Here the binned
+rows are dealt out once instead: a task holds a *share* of a few blocks for one batch of trees, and adds up their
+histograms itself. Only those sums are shuffled, and only the chosen splits come back. Growing the trees here also
+lets each batch have shuffled features of its own.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from patronmap.functions.arrays import group_sums, row_lists
-from patronmap.operators.blocks import Blocks, cached, pack
+from patronmap.functions.arrays import row_lists
+from patronmap.operators.blocks import FAN_IN, Blocks, cached, pack
 from patronmap.operators.embedding.forest import Forest
 from patronmap.operators.trees import NO_AXIS, Trees
 
-# Large blocks keep the histograms small in relation to the rows that they stand for.
+# Large shares keep the histograms small in relation to the rows that they stand for.
 ROWS_PER_BLOCK = 262_144
+BLOCKS_PER_SHARE = 8
+
+# On their way down a tree, rows that can no longer reach an open node are dropped after this many steps.
+_STEPS_AT_ONCE = 3
 
 # Beyond the outermost even quantiles come this many more edges, each leaving that share of the rest outside.
 TAIL_EDGES = 16
@@ -52,6 +57,11 @@ class ForestSettings:
     shadows: bool = False
     seed: int = 42
 
+    @property
+    def batches(self) -> int:
+        """The number of batches of trees."""
+        return math.ceil(self.trees / self.trees_per_batch)
+
 
 @dataclass(frozen=True)
 class RegressionForest:
@@ -90,17 +100,34 @@ def grow_forest(
     random = np.random.default_rng(settings.seed)
     with cached(pack(customers, [*features, target], ROWS_PER_BLOCK)) as blocks:
         edges, mean = _edges_and_mean(blocks, len(features), settings.bins)
-        edges, growth = np.tile(edges, (1 + settings.shadows, 1)), _Growth(settings.trees, mean)
-        for _ in range(settings.max_depth):
-            if not len(growth.open_nodes):
-                break
-            shuffled = random.random((len(growth.open_nodes), len(names))).argsort(axis=1)
-            candidates = shuffled[:, : settings.features_per_split].astype(np.int16, order="F")
-            level = _Level(growth.trees(), growth.open_nodes, candidates, edges, settings)
-            growth.extend(level.best_splits(blocks), 2 * settings.min_leaf_rows)
+        with cached(_shares(blocks, edges, settings.batches)) as shares:
+            edges, growth = np.tile(edges, (1 + settings.shadows, 1)), _Growth(settings.trees, mean)
+            for depth in range(settings.max_depth):
+                if not len(growth.open_nodes):
+                    break
+                shuffled = random.random((len(growth.open_nodes), len(names))).argsort(axis=1)
+                candidates = shuffled[:, : settings.features_per_split].astype(np.int16, order="F")
+                first_slots = np.searchsorted(growth.nodes["tree"][growth.open_nodes], np.arange(settings.trees + 1))
+                level = _Level(growth.routes(edges, depth), growth.open_nodes, first_slots, candidates, edges, settings)
+                growth.extend(level.best_splits(shares), 2 * settings.min_leaf_rows)
     return growth.finish(names)
 
 
+def _shares(blocks: Blocks, edges: np.ndarray, batches: int) -> Blocks:
+    """Each row's `block`, `bins` and `target`, in one array for each share * `batches` + batch."""
+    shares, bin_type = math.ceil(blocks.count / BLOCKS_PER_SHARE), np.min_scalar_type(edges.shape[1])
+    layout = [("block", np.min_scalar_type(blocks.count)), ("bins", bin_type, (len(edges),)), ("target", float)]
+
+    def deal(block: int, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        binned = np.empty(len(rows), layout)
+        binned["block"], binned["target"] = block, rows[:, -1]
+        binned["bins"] = np.column_stack([*map(np.searchsorted, edges, rows.T)])
+        return ((block % shares * batches + batch, binned) for batch in range(batches))
+
+    dealt = blocks.send(shares * batches, deal)
+    return dealt.meet(dealt.count, lambda task, parts: [(task, np.concatenate(list(parts.values())))])
+
+
 def _edges_and_mean(blocks: Blocks, features: int, bins: int) -> tuple[np.ndarray, float]:
     """The values at which each feature (row) may be split, and the target's mean, from all customers.
 
@@ -118,6 +145,35 @@ def _edges_and_mean(blocks: Blocks, features: int, bins: int) -> tuple[np.ndarra
     return np.sort(means[2:].reshape(features, -1)), means[1]
 
 
+@dataclass(frozen=True)
+class _Routes:
+    """The ways from the roots to the open nodes, which all lie at `depth`. A tree's root has the tree's number.
+
+    A row goes to a node's `lefts` entry, or to the node after that if its bin on the axis is above `last_bins`.
+    A node's *slot* is its place among the open nodes.
+    """
+
+    depth: int
+    axes: np.ndarray
+    last_bins: np.ndarray
+    lefts: np.ndarray
+    leads_on: np.ndarray
+    slots: np.ndarray
+
+    def follow(self, tree: int, bins: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the `rows` of `bins` that reach an open node of the tree, and its slot."""
+        nodes = np.full(len(rows), tree)
+        for done in range(0, self.depth, _STEPS_AT_ONCE):
+            starts = rows * bins.shape[1]
+            for _ in range(min(_STEPS_AT_ONCE, self.depth - done)):
+                goes_right = bins.take(starts + self.axes.take(nodes)) > self.last_bins.take(nodes)
+                np.add(self.lefts.take(nodes), goes_right, out=nodes)
+            if not (goes_on := self.leads_on.take(nodes)).all():
+                kept = np.flatnonzero(goes_on)
+                rows, nodes = rows.take(kept), nodes.take(kept)
+        return rows, self.slots.take(nodes)
+
+
 class _Growth:
     """The nodes so far in order of creation, and those that may still be split, in order of tree."""
 
@@ -125,8 +181,18 @@ class _Growth:
         self.nodes = np.zeros(0, _NODE)
         self.roots = self.open_nodes = self._add_leaves(np.arange(trees), mean)
 
-    def trees(self) -> Trees:
-        return Trees(self.roots, *(self.nodes[field].copy() for field in ("axis", "cut", "children")))
+    def routes(self, edges: np.ndarray, depth: int) -> _Routes:
+        axes, (lefts, rights) = self.nodes["axis"].copy(), self.nodes["children"].T.copy()
+        last_bins = np.full(len(axes), edges.shape[1], np.min_scalar_type(edges.shape[1]))
+        for axis, cuts in enumerate(edges):
+            splits = np.flatnonzero(axes == axis)
+            last_bins[splits] = np.searchsorted(cuts, self.nodes["cut"][splits])
+        slots = np.full(len(axes), -1, np.int32)
+        slots[self.open_nodes] = np.arange(len(self.open_nodes))
+        leads_on = slots >= 0
+        for _ in range(depth):
+            leads_on = leads_on.take(lefts) | leads_on.take(rights)
+        return _Routes(depth, axes, last_bins, lefts, leads_on, slots)
 
     def extend(self, splits: np.ndarray, min_split_rows: int) -> None:
         unsplit, splits = splits[splits["gain"] == 0], splits[splits["gain"] > 0]
@@ -158,65 +224,86 @@ class _Level:
 
     A histogram has a row for each occupied bin: a key that counts through open nodes, their candidates and
     the bins, then the distinct training rows, their weight in the resample and their weighted target sum.
+    `first_slots` says where each tree's open nodes begin.
     """
 
-    trees: Trees
+    routes: _Routes
     open_nodes: np.ndarray
+    first_slots: np.ndarray
     candidates: np.ndarray
     edges: np.ndarray
     settings: ForestSettings
 
-    def best_splits(self, blocks: Blocks) -> np.ndarray:
-        batches = math.ceil(self.settings.trees / self.settings.trees_per_batch)
-        histograms = blocks.fold(self._histograms, _add_histograms, batches)
-        chosen = histograms.gather(lambda parts: self._choose(_add_histograms(parts))).collect()
-        return np.concatenate([np.zeros(0, _SPLIT), *(splits for _, splits in chosen)])
-
-    def _histograms(self, block: int, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """One block's histogram for each batch of trees. A node's *slot* is its place among the open nodes."""
-        slot_of = np.full(len(self.trees.axes), -1)
-        slot_of[self.open_nodes] = np.arange(len(self.open_nodes))
-        own_values = np.ascontiguousarray(rows[:, :-1])
-        own_bins = np.column_stack([np.searchsorted(edges, column) for edges, column in zip(self.edges, own_values.T)])
-        for first in range(0, self.settings.trees, self.settings.trees_per_batch):
+    def best_splits(self, shares: Blocks) -> np.ndarray:
+        batches, trees = self.settings.batches, self.settings.trees
+
+        def choose(batch: int, rows: np.ndarray) -> list[tuple[int, np.ndarray]]:
+            return [(batch, self._choose_all(part for _, part in self._histograms(batch, rows)))]
+
+        def report(task: int, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+            share, batch = divmod(task, batches)
+            return ((share // FAN_IN * trees + tree, _narrowed(part)) for tree, part in self._histograms(batch, rows))
+
+        if shares.count == batches:
+            chosen = shares.send(batches, choose)
+        else:
+            reports = shares.send(math.ceil(shares.count / batches / FAN_IN) * trees, report)
+            few = reports.thinned(lambda parts: _narrowed(_add_histograms(parts)), trees)
+            chosen = few.gather(lambda parts: self._choose_all([_add_histograms(parts)]))
+        return np.concatenate([np.zeros(0, _SPLIT), *(splits for _, splits in chosen.collect())])
+
+    def _histograms(self, batch: int, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each tree of a batch with its histogram over one share."""
+        first, blocks = batch * self.settings.trees_per_batch, []
+        for block in np.split(rows, np.flatnonzero(np.diff(rows["block"])) + 1):
             # Seeded by block and batch, so every level sees the same resamples and shuffles.
-            random = np.random.default_rng([self.settings.seed, block, first])
-            values, bins = own_values, own_bins
+            random, bins = np.random.default_rng([self.settings.seed, int(block["block"][0]), first]), block["bins"]
             if self.settings.shadows:
-                shuffle = random.permutation(len(rows))
-                values, bins = np.hstack([values, values[shuffle]]), np.hstack([bins, bins[shuffle]])
-            roots = self.trees.roots[first : first + self.settings.trees_per_batch]
-            tree, row, weight = _resample(len(roots), len(rows), random)
-            slot = slot_of.take(self.trees.descend(values, row, roots.take(tree)))
-            is_open = slot >= 0
-            row, slot, weight = (each.compress(is_open) for each in (row, slot, weight))
-            candidate_bins = bins.take(row * bins.shape[1] + self.candidates.T.take(slot, axis=1))
-            yield self._histogram(slot, candidate_bins, weight, rows[:, -1].take(row))
-
-    def _histogram(self, slot: np.ndarray, bins: np.ndarray, weight: np.ndarray, target: np.ndarray) -> np.ndarray:
-        candidates = len(bins)
-        keys = ((slot * candidates + np.arange(candidates)[:, None]) * (self.edges.shape[1] + 1) + bins).ravel()
-        base = keys.min() if len(keys) else 0
-        keys -= base
-        counts = np.bincount(keys)
-        occupied = np.flatnonzero(counts > 0)
-        sums = (np.bincount(keys, np.tile(each, candidates))[occupied] for each in (weight, weight * target))
-        return np.column_stack([occupied + base, counts[occupied], *sums])
-
-    def _choose(self, histogram: np.ndarray) -> np.ndarray:
+                bins = np.hstack([bins, bins[random.permutation(len(bins))]])
+            blocks.append((random, np.ascontiguousarray(bins), block["target"].copy()))
+        width = self.edges.shape[1] + 1
+        per_slot = self.candidates.shape[1] * width
+        for tree in range(self.settings.trees)[first : first + self.settings.trees_per_batch]:
+            low, high = self.first_slots[tree : tree + 2]
+            candidates = self.candidates[low:high].T.astype(np.intp)
+            totals = np.zeros((3, len(candidates), (high - low) * width))
+            for random, bins, target in blocks:
+                draws = _POISSON_QUANTILES.take(random.integers(len(_POISSON_QUANTILES), size=len(bins)))
+                if low == high:
+                    continue
+                row, slot = self.routes.follow(tree, bins, np.flatnonzero(draws > 0))
+                slot, weight, starts = slot - low, draws.take(row).astype(float), row * bins.shape[1]
+                measures, first_keys = (None, weight, weight * target.take(row)), slot * width
+                for candidate, axes in enumerate(candidates):
+                    keys = first_keys + bins.take(starts + axes.take(slot))
+                    for total, measure in zip(totals[:, candidate], measures):
+                        total += np.bincount(keys, measure, len(total))
+            totals = totals.reshape(3, len(candidates), high - low, width).swapaxes(1, 2).reshape(3, -1)
+            occupied = np.flatnonzero(totals[0] > 0)
+            yield tree, np.vstack([occupied + low * per_slot, totals.take(occupied, axis=1)]).T
+
+    def _choose_all(self, histograms: Iterable[np.ndarray]) -> np.ndarray:
+        """The splits of several trees, with only one tree's histogram in memory."""
+        splits, running = [], np.zeros((1, 3))
+        for histogram in histograms:
+            running = np.cumsum(np.vstack([running[-1], histogram[:, 1:]]), axis=0)
+            splits.append(self._choose(histogram, running))
+        return np.concatenate(splits)
+
+    def _choose(self, histogram: np.ndarray, running: np.ndarray) -> np.ndarray:
         """The best split of each node; with a `gain` of 0 and the node's own mean if there is none."""
         series, bin_no = np.divmod(histogram[:, 0].astype(int), self.edges.shape[1] + 1)
         slot, candidate = np.divmod(series, self.candidates.shape[1])
-        running = np.vstack([np.zeros(3), np.cumsum(histogram[:, 1:], axis=0)])
-        left = running[1:] - running[np.searchsorted(series, series, "left")]
-        right = running[np.searchsorted(series, series, "right")] - running[1:]
+        bounds = np.flatnonzero(np.diff(series, prepend=-1, append=-2))
+        left = running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds), axis=0)
+        right = np.repeat(running[bounds[1:]], np.diff(bounds), axis=0) - running[1:]
         rows, weights, sums = np.stack([left.T, right.T], axis=2)
         means = sums / np.maximum(weights, 1)
         gains = weights[:, 0] * weights[:, 1] / (weights[:, 0] + weights[:, 1]) * (means[:, 0] - means[:, 1]) ** 2
         gains[np.minimum(rows[:, 0], rows[:, 1]) < self.settings.min_leaf_rows] = 0
         # Among equal gains the last bin wins. It has all rows on its left, and thus the node's mean.
-        _, starts, sizes = np.unique(slot, return_index=True, return_counts=True)
-        is_top = gains == np.repeat(np.maximum.reduceat(gains, starts), sizes)
+        starts = np.flatnonzero(np.diff(slot, prepend=-1))
+        is_top = gains == np.repeat(np.maximum.reduceat(gains, starts), np.diff(starts, append=len(slot)))
         best = np.maximum.reduceat(is_top * np.arange(len(gains)), starts)
         splits = np.zeros(len(best), _SPLIT)
         splits["node"], splits["axis"] = self.open_nodes[slot[best]], self.candidates[slot[best], candidate[best]]
@@ -225,15 +312,28 @@ class _Level:
         return splits
 
 
-def _resample(trees: int, rows: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tree, row and number of draws for each row that is in a tree's resample."""
-    draws = _POISSON_QUANTILES.take(random.integers(len(_POISSON_QUANTILES), size=trees * rows))
-    drawn = np.flatnonzero(draws > 0)
-    tree = drawn // rows
-    return tree, drawn - tree * rows, draws.take(drawn)
+def _narrowed(histogram: np.ndarray) -> np.ndarray:
+    """A histogram as it travels: keys as steps from the one before, and whole numbers in as few bytes as fit.
 
-
-def _add_histograms(parts: Iterable[np.ndarray]) -> np.ndarray:
-    rows = np.concatenate(list(parts))
-    keys, position = np.unique(rows[:, 0], return_inverse=True)
-    return np.column_stack([keys, group_sums(position, rows[:, 1:], len(keys))])
+    The first key may be large, so it stands in the sum of a leading row.
+    """
+    keys, rows, weights, sums = histogram.T
+    whole = {"step": np.diff(keys, prepend=keys[:1]), "rows": rows, "weight": weights}
+    layout = [(name, np.min_scalar_type(int(values.max(initial=0)))) for name, values in whole.items()]
+    narrow = np.zeros(len(keys) + 1, [*layout, ("sum", float)])
+    for name, values in {**whole, "sum": sums}.items():
+        narrow[name][1:] = values
+    narrow["sum"][0] = keys[:1].sum()
+    return narrow
+
+
+def _add_histograms(narrowed: Iterable[np.ndarray]) -> np.ndarray:
+    """The sum of `_narrowed` histograms of one tree."""
+    parts = [(int(part["sum"][0]) + np.cumsum(part["step"][1:], dtype=np.intp), part[1:]) for part in narrowed]
+    low = min((keys[0] for keys, _ in parts if len(keys)), default=0)
+    totals = np.zeros((3, max(keys.max(initial=low) for keys, _ in parts) - low + 1))
+    for keys, part in parts:
+        for total, name in zip(totals, ("rows", "weight", "sum")):
+            total[keys - low] += part[name]
+    occupied = np.flatnonzero(totals[0] > 0)
+    return np.vstack([occupied + low, totals.take(occupied, axis=1)]).T

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from patronmap.operators.blocks import Blocks
 from patronmap.operators.embedding.forest import Forest, leaf_rows
 from patronmap.operators.embedding.regression import ForestSettings, grow_forest
 from patronmap.operators.embedding.relevance import feature_relevance
@@ -30,6 +31,34 @@ def test_a_forest_predicts_held_out_rows_within_its_limits_and_repeats_itself(sp
     assert np.array_equal(model.means, grow_forest(training.repartition(3), INPUTS, "target", settings).means)
 
 
+def test_deep_trees_shuffle_no_more_than_their_rows(spark, monkeypatch):
+    shuffled = []
+
+    def weighed(step):
+        def run(blocks, *arguments):
+            shuffled.append(blocks.frame.selectExpr("sum(length(payload))").first()[0])
+            return step(blocks, *arguments)
+
+        return run
+
+    for name in ("gather", "meet"):
+        monkeypatch.setattr(Blocks, name, weighed(getattr(Blocks, name)))
+    grow_forest(planted(spark, 2000, seed=0), INPUTS, "target", ForestSettings(trees=25, max_depth=5))
+    assert 0 < sum(shuffled) <= 2000 * 5 * 8
+
+
+def test_histograms_of_several_shares_add_up_to_the_same_forest(spark, monkeypatch):
+    # Sums of whole numbers do not depend on their order.
+    training = planted(spark, 2000, seed=0).selectExpr("* EXCEPT (target)", "round(target) AS target")
+    settings = ForestSettings(trees=3, trees_per_batch=2, max_depth=4, min_leaf_rows=200, shadows=True)
+    expected = grow_forest(training, INPUTS, "target", settings)
+    monkeypatch.setattr("patronmap.operators.embedding.regression.BLOCKS_PER_SHARE", 3)
+    for module in ("blocks", "embedding.regression"):
+        monkeypatch.setattr(f"patronmap.operators.{module}.FAN_IN", 2)
+    found = grow_forest(training, INPUTS, "target", settings)
+    assert np.array_equal(found.means, expected.means) and np.array_equal(found.gains, expected.gains)
+
+
 def test_too_few_rows_to_split_give_a_prediction_within_their_range(spark):
     few = planted(spark, 2, seed=0)
     found = by_customer(grow_forest(few, INPUTS, "target", ForestSettings(trees=30)).predict(few, keep=["target"]))

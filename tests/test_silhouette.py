@@ -1,6 +1,7 @@
 """Silhouettes summed over pairs of blocks equal those from the matrix of all distances."""
 
 import shutil
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -62,6 +63,19 @@ def test_the_fast_ways_of_summing_agree_with_the_plain_sum(points):
         assert found == pytest.approx(membership @ brute_force.distances(target.points, source.points), rel=1e-11)
 
 
+def test_tight_clumps_are_summed_exactly_in_little_memory():
+    points = np.random.default_rng(0).normal(size=(30_000, 3)) * 1e-6 + np.arange(30_000)[:, None] % 2
+    left, right = (
+        distance_sums.Grouped(part, np.ones(len(part)), np.zeros(len(part), int)) for part in (points[:64], points)
+    )
+    tracemalloc.start()
+    found, _ = distance_sums.mutual_sums(left, right)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found[0] == pytest.approx(brute_force.distances(left.points, points).sum(axis=1), rel=1e-12)
+    assert peak < 4 * 2**20
+
+
 def test_distant_blocks_exchange_only_nodes_and_sums_climb_a_tree(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("patronmap.operators.clustering.silhouette.SITES_PER_BLOCK", 150)
     for module in ("blocks", "clustering.tiles"):
