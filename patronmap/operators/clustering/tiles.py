@@ -6,6 +6,7 @@ for its points with 256 weighted nodes, and receives sums only at its own nodes.
 so no task's input grows with the number of blocks.
 
 A *report* is a matrix with a row per cohort: its labels, its size, and one value for each point or node of a block.
+Where cohorts outnumber the clusters of all runs, it has a row per cluster instead, labelled in only that cluster's run.
 """
 
 import math
@@ -67,13 +68,17 @@ class Tiling:
                 cohorts[labels][self.runs :] += row[self.runs :]
             else:
                 cohorts[labels] = row.copy()
-        return np.array(list(cohorts.values()))
+        return self._shortened(np.array(list(cohorts.values())))
 
     def at_points(self, block: int, report: np.ndarray, points: np.ndarray) -> np.ndarray:
         """A report on a block's nodes as one on its points."""
         heads, sums = np.hsplit(report, [self.runs + 1])
         return np.hstack([heads, sums @ self.box(block).node_weights(points).T])
 
+    def _shortened(self, report: np.ndarray) -> np.ndarray:
+        heads, members = _fewest_rows(report[:, : self.runs + 1])
+        return np.hstack([heads, members @ report[:, self.runs + 1 :]]) if len(heads) < len(report) else report
+
     def _near_reports(self, packed: Blocks, most_near: int) -> Blocks:
         count = packed.count
         first_tiles = np.cumsum([0, *(np.count_nonzero(~self.is_far(block)[block:]) for block in range(count))])
@@ -89,7 +94,8 @@ class Tiling:
             both_ways = mutual_sums(sides[first].sites, sides[second].sites)
             for (receiver, source), sums in dict(zip([(first, second), (second, first)], both_ways)).items():
                 group = np.count_nonzero(~self.is_far(receiver)[:source]) // FAN_IN
-                yield group * count + receiver, np.hstack([sides[source].heads, sums[:, sides[receiver].places]])
+                report = np.hstack([sides[source].heads, sums[:, sides[receiver].places]])
+                yield group * count + receiver, self._shortened(report)
 
         groups = math.ceil(most_near / FAN_IN)
         return packed.send(int(first_tiles[-1]), to_tiles).meet(groups * count, compare).thinned(self.add, count)
@@ -120,6 +126,18 @@ class Tiling:
         return packed.send(groups**2, to_groups).meet(groups * count, translate).thinned(self.add, count)
 
 
+def _fewest_rows(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The labels and sizes of a report on these cohorts, and which cohort (column) counts in each of its rows."""
+    labels, sizes = heads[:, :-1], heads[:, -1]
+    clusters = [(run, cluster) for run, theirs in enumerate(labels.T) for cluster in np.unique(theirs[theirs >= 0])]
+    if not 0 < len(clusters) < len(heads):
+        return heads, np.eye(len(heads))
+    run, cluster = np.array(clusters, dtype=np.intp).T
+    members = (labels.T[run] == cluster[:, None]).astype(np.float64)
+    in_one_run = np.where(run[:, None] == np.arange(labels.shape[1]), cluster[:, None], -1)
+    return np.column_stack([in_one_run, members @ sizes]), members
+
+
 class _Cohorts:
     """A packed block with its points arranged by cohort. `places` says where each point went."""
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from patronmap.functions import distance_sums
-from patronmap.operators.blocks import pack_placed
+from patronmap.operators.blocks import by_block, decode, pack_placed
 from patronmap.operators.clustering.silhouette import estimate_silhouettes, silhouette_samples
 from patronmap.operators.clustering.tiles import Tiling
 from patronmap.plans import clusters, sweeps
@@ -76,6 +76,17 @@ def test_tight_clumps_are_summed_exactly_in_little_memory():
     assert peak < 4 * 2**20
 
 
+def test_many_labellings_need_no_more_sums_than_they_have_clusters(spark, monkeypatch):
+    monkeypatch.setattr("patronmap.operators.clustering.silhouette.by_block", sent := Mock(wraps=by_block))
+    random, axes = np.random.default_rng(0), list("abcd")
+    points, runs = random.normal(size=(600, 4)), random.integers(-1, 3, size=(600, 6))
+    found = by_customer(silhouette_samples(points_frame(spark, points, axes, runs), axes))
+    for run, labels in enumerate(runs.T):
+        expected = brute_force.silhouettes(brute_force.distances(points[labels >= 0]), labels[labels >= 0])
+        assert found[found.run == run].silhouette.to_numpy() == pytest.approx(expected, abs=1e-12)
+    assert max(len(decode(row.payload)) for row in sent.call_args.args[0].collect()) == 6 * 3
+
+
 def test_distant_blocks_exchange_only_nodes_and_sums_climb_a_tree(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("patronmap.operators.clustering.silhouette.SITES_PER_BLOCK", 150)
     for module in ("blocks", "clustering.tiles"):
