@@ -1,7 +1,8 @@
 """Summed Euclidean distances from each of some points to each group of others. Results have a row per group."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache, cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,7 @@ from numpy.polynomial import chebyshev
 from patronmap.functions.arrays import squared_distances
 
 _DISTANCES_AT_ONCE = 65_536
+_INTERPOLATED_AT_ONCE = 1024
 
 # Two strips of this many points are compared at once, so that their distances stay in the processor's cache.
 _STRIP_POINTS = (128, 512)
@@ -32,6 +34,16 @@ class Grouped(NamedTuple):
         """The points at the given row numbers, or where a mask is true."""
         return Grouped(*(part[rows] for part in self))
 
+    def split(self) -> list["Grouped"]:
+        """Each group on its own."""
+        starts = np.flatnonzero(np.diff(self.groups)) + 1
+        return list(map(Grouped, *(np.split(part, starts) for part in self)))
+
+    @classmethod
+    def joined(cls, parts: Iterable["Grouped"]) -> "Grouped":
+        """The parts one after the other."""
+        return cls(*map(np.concatenate, zip(*parts)))
+
 
 class Box(NamedTuple):
     """A rectangle with a grid of Chebyshev nodes, from which smooth functions are interpolated inside it."""
@@ -43,27 +55,78 @@ class Box(NamedTuple):
         """The nodes as seen from a nearby origin, which keeps their digits far from zero."""
         return (_GRID + 1) * self._half_sides() + (self.low - origin)
 
-    def node_weights(self, points: np.ndarray) -> np.ndarray:
-        """How much each node (column) counts towards the value at each point (row)."""
-        scaled = (points - self.low) / self._half_sides() - 1
-        along_x, along_y = chebyshev.chebvander(scaled.T, len(_NODES) - 1) @ _TO_NODE_WEIGHTS
-        return (along_x[:, :, None] * along_y[:, None, :]).reshape(len(points), -1)
+    def node_weights(self, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The weights with which the nodes stand in for weighted points."""
+        along_x, along_y = self._polynomials(points) @ _TO_NODE_WEIGHTS
+        return ((along_x.T * weights) @ along_y).ravel()
+
+    def interpolate(self, at_nodes: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Slices of the points, with the values there of functions (rows) that are known at the nodes."""
+        for start in range(0, len(points), _INTERPOLATED_AT_ONCE):
+            part = slice(start, start + _INTERPOLATED_AT_ONCE)
+            along_x, along_y = self._polynomials(points[part]) @ _TO_NODE_WEIGHTS
+            yield part, at_nodes @ (along_x[:, :, None] * along_y[:, None, :]).reshape(-1, len(_GRID)).T
+
+    def stand_in(self, group: Grouped, count: int) -> Grouped:
+        """`count` nodes per axis as ordinary points that stand in for a group; the group if rounding blurs them."""
+        if (self._half_sides() < 1e4 * np.spacing(np.abs(self.low))).any():
+            return group
+        # Far from zero the nodes are rounded, so the weights are solved for the places that they really have.
+        diagonal = (chebyshev.chebpts1(count)[:, None] + 1) * self._half_sides() + self.low
+        along_x, along_y = self._polynomials(group.points, count) @ np.linalg.inv(self._polynomials(diagonal, count))
+        nodes = np.stack(np.meshgrid(*diagonal.T, indexing="ij"), axis=-1).reshape(-1, 2)
+        return Grouped(nodes, ((along_x.T * group.weights) @ along_y).ravel(), np.full(len(nodes), group.groups[0]))
+
+    def _polynomials(self, points: np.ndarray, count: int = len(_NODES)) -> np.ndarray:
+        return chebyshev.chebvander(((points - self.low) / self._half_sides() - 1).T, count - 1)
 
     def _half_sides(self) -> np.ndarray:
         sides = self.high - self.low
         return np.maximum(sides, 1e-3 * sides.max() + 1e-100) / 2
 
 
+class Patch:
+    """Points of one group in the plane, which from their own width away look like the weighted nodes of their box."""
+
+    def __init__(self, group: Grouped):
+        self._group, self._box = group, Box(group.points.min(axis=0), group.points.max(axis=0))
+        self._sides = self._box.high - self._box.low
+        self._stand_in = cache(partial(self._box.stand_in, group))
+
+    def seen_from(self, viewer: Box) -> Iterator[Grouped]:
+        """As few weighted points as give the same summed distance anywhere in a box (Warren and Salmon, 1992)."""
+        size, width = len(self._group.points), self._sides.max()
+        gap = math.hypot(*np.maximum(viewer.low - self._box.high, self._box.low - viewer.high).clip(0))
+        if 0 < width <= gap < np.inf:
+            # The farther away the viewer is, the fewer nodes give the same digits.
+            count = min(math.ceil(len(_NODES) * math.asinh(2) / math.asinh(2 * gap / width)) + 1, len(_NODES))
+            yield self._stand_in(count) if count**2 < size else self._group
+        elif size > len(_GRID) and 0 < width < np.inf:
+            for half in self._halves:
+                yield from half.seen_from(viewer)
+        else:
+            yield self._group
+
+    @cached_property
+    def _halves(self) -> list["Patch"]:
+        is_upper = (self._group.points - self._box.low)[:, self._sides.argmax()] > self._sides.max() / 2
+        return [Patch(self._group.take(half)) for half in (~is_upper, is_upper)]
+
+
+def plane_sums(points: np.ndarray, others: Grouped, members: np.ndarray) -> np.ndarray:
+    """The sums from points of the plane to sets of groups. `members` says which group (column) is in each set (row)."""
+    sums = np.zeros((len(members), len(points)))
+    _add_by_boxes(sums, members, points, np.arange(len(points)), others)
+    return sums
+
+
 def mutual_sums(left: Grouped, right: Grouped) -> tuple[np.ndarray, np.ndarray]:
     """The sums from each left point to each right group, and from each right point to each left group."""
+    if left.points.shape[1] == 2:
+        to_right = plane_sums(left.points, right, np.eye(right.groups[-1] + 1))
+        return to_right, plane_sums(right.points, left, np.eye(left.groups[-1] + 1))
     to_right = np.zeros((right.groups[-1] + 1, len(left.points)))
     to_left = np.zeros((left.groups[-1] + 1, len(right.points)))
-    if left.points.shape[1] == 2:
-        _add_by_boxes(to_right, left.points, np.arange(len(left.points)), right)
-        if left is right:
-            return to_right, to_right
-        _add_by_boxes(to_left, right.points, np.arange(len(right.points)), left)
-        return to_right, to_left
     strips = _strips(left, _STRIP_POINTS[0])
     order, ends = np.concatenate(strips), np.cumsum([0, *map(len, strips)])
     points, weights, groups = left.take(order)
@@ -108,7 +171,7 @@ def _distances(points: np.ndarray, ends: np.ndarray, targets: np.ndarray) -> Ite
         yield rows, np.sqrt(squares, out=squares)
 
 
-def _add_by_boxes(sums: np.ndarray, points: np.ndarray, rows: np.ndarray, others: Grouped) -> None:
+def _add_by_boxes(sums: np.ndarray, members: np.ndarray, points: np.ndarray, rows: np.ndarray, others: Grouped) -> None:
     """Add the distances from `points[rows]` to all `others`, in about n log n steps.
 
     Seen from a box, the summed distance to everything a box's width or more away is a very smooth
@@ -119,27 +182,32 @@ def _add_by_boxes(sums: np.ndarray, points: np.ndarray, rows: np.ndarray, others
     low, high = inside.min(axis=0), inside.max(axis=0)
     width = (high - low).max()
     if len(rows) <= _SMALLEST_BOX or len(others.points) <= _SMALLEST_BOX or not width:
-        present, totals = _plain_sums(inside, others)
+        present, totals = _plain_sums(inside, others, members)
         sums[np.ix_(present, rows)] += totals
         return
     is_far = ((others.points - np.clip(others.points, low, high)) ** 2).sum(axis=1) >= width**2
     if is_far.any():
         box, far = Box(low, high), others.take(is_far)
-        present, at_nodes = _plain_sums(box.nodes(origin=low), far._replace(points=far.points - low))
-        sums[np.ix_(present, rows)] += at_nodes @ box.node_weights(inside).T
-    is_upper = (inside - low)[:, (high - low).argmax()] > width / 2
+        present, at_nodes = _plain_sums(box.nodes(origin=low), far._replace(points=far.points - low), members)
+        for part, totals in box.interpolate(at_nodes, inside):
+            sums[np.ix_(present, rows[part])] += totals
+    is_upper, near = (inside - low)[:, (high - low).argmax()] > width / 2, others.take(~is_far)
     for half in (rows[~is_upper], rows[is_upper]):
-        _add_by_boxes(sums, points, half, others.take(~is_far))
+        _add_by_boxes(sums, members, points, half, near)
 
 
-def _plain_sums(points: np.ndarray, others: Grouped) -> tuple[np.ndarray, np.ndarray]:
-    """The groups that occur, and each point's sum to each."""
+def _plain_sums(points: np.ndarray, others: Grouped, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of groups that occur, and each point's sum to each."""
     starts = np.flatnonzero(np.diff(others.groups, prepend=-1))
     targets, totals = np.asfortranarray(others.points), np.empty((len(starts), len(points)))
     for rows in _chunks(np.arange(len(points)), len(others.points)):
-        distances = np.sqrt(squared_distances(points[rows], targets))
-        totals[:, rows] = np.add.reduceat(distances * others.weights, starts, axis=1).T
-    return others.groups[starts], totals
+        distances = squared_distances(points[rows], targets)
+        np.sqrt(distances, out=distances)
+        distances *= others.weights
+        totals[:, rows] = np.add.reduceat(distances, starts, axis=1).T
+    occurring = members[:, others.groups[starts]]
+    present = np.flatnonzero(occurring.any(axis=1))
+    return present, occurring[present] @ totals
 
 
 def _chunks(rows: np.ndarray, others: int) -> list[np.ndarray]:

@@ -91,8 +91,8 @@ def _sites(points: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _score_sites(sites: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The figures of each site in each run.
 
-    Every pair of sites counts, but no pair becomes a row. Blocks of space exchange only sums per site and
-    cohort, which serve all runs at once; see `tiles`. Blocks are boxes, so each holds few cohorts.
+    Every pair of sites counts, but no pair becomes a row. Blocks of space exchange only sums or weighted points
+    per cohort, which serve all runs at once; see `tiles`. Blocks are boxes, so each holds few cohorts.
     """
     rows, runs = sites.selectExpr("count(*)", "nvl(max(size(labels)), 0)").first()
     space = partition_space(sites, rows, columns, block_count(rows, SITES_PER_BLOCK, min_blocks=_MIN_BLOCKS))
@@ -106,10 +106,10 @@ def _score_sites(sites: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _score_block(owners: pa.Table, reports: pa.Table, tiling: Tiling, columns: Sequence[str]) -> pa.Table:
     owners = owners.sort_by("customer_id")
-    reports = reports.sort_by([("at_nodes", "ascending"), ("source", "ascending")])
-    block, points = owners["block"][0].as_py(), matrix(owners, columns)
-    arrays = zip((decode(payload.as_py()) for payload in reports["payload"]), reports["at_nodes"].to_pylist())
-    total = tiling.add(tiling.at_points(block, report, points) if at_nodes else report for report, at_nodes in arrays)
+    order, at_nodes = np.argsort(vector(reports, "source")), reports["at_nodes"].to_pylist()
+    near = (decode(reports["payload"][row].as_py()) for row in order if not at_nodes[row])
+    far = [decode(reports["payload"][row].as_py()) for row in order if at_nodes[row]]
+    total = tiling.total(owners["block"][0].as_py(), matrix(owners, columns), near, far)
     cohorts, sizes, sums = total[:, : tiling.runs], total[:, tiling.runs], total[:, tiling.runs + 1 :]
     tables = []
     for run, (labels, theirs) in enumerate(zip(list_matrix(owners, "labels").T, cohorts.T)):

@@ -1,9 +1,10 @@
 """The summed distance from every point to every *cohort*, the points with equal labels, without a row per pair.
 
-Each block of space is packed into one matrix. Two blocks that are near each other meet in a task, a *tile*, and
-compare their points. In the plane, blocks that are at least their own width apart never meet: a block stands in
-for its points with 256 weighted nodes, and receives sums only at its own nodes. Partial sums are added up in a tree,
-so no task's input grows with the number of blocks.
+Each block of space is packed into one matrix. In general, every two blocks meet in a task, a *tile*, and compare
+their points. In the plane, blocks never meet. To those that are at least their own width away, a block stands in for
+its points with 256 weighted nodes, and they receive sums only at their own nodes. To each of the others it sends a
+*view*: its points that lie close to the receiver, and weighted nodes for the rest. Partial sums and views are merged
+in a tree, so no task receives more than a few of them.
 
 A *report* is a matrix with a row per cohort: its labels, its size, and one value for each point or node of a block.
 Where cohorts outnumber the clusters of all runs, it has a row per cluster instead, labelled in only that cluster's run.
@@ -12,12 +13,13 @@ Where cohorts outnumber the clusters of all runs, it has a row per cluster inste
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from patronmap.functions.arrays import squared_distances
-from patronmap.functions.distance_sums import Box, Grouped, mutual_sums
+from patronmap.functions.distance_sums import Box, Grouped, Patch, mutual_sums, plane_sums
 from patronmap.functions.rows import aggregate
 from patronmap.operators.blocks import FAN_IN, Blocks
 
@@ -53,13 +55,28 @@ class Tiling:
         return np.linalg.norm(gaps, axis=1) > np.maximum(widths, widths[block])
 
     def reports(self, packed: Blocks) -> DataFrame:
-        """For each `block`, a few reports (`payload`) on its points, and a few that are `at_nodes`."""
+        """For each `block`, a few reports on its points or views (`payload`), and a few reports that are `at_nodes`."""
         near = [np.count_nonzero(~self.is_far(block)) for block in range(packed.count)]
-        reports = self._near_reports(packed, max(near)).frame.selectExpr("*", "false AS at_nodes")
+        sent = self._views(packed, max(near)) if self._is_plane else self._tile_reports(packed)
+        reports = sent.frame.selectExpr("*", "false AS at_nodes")
         if min(near) == packed.count:
             return reports
         return reports.unionByName(self._far_reports(packed).frame.selectExpr("*", "true AS at_nodes"))
 
+    def total(self, block: int, points: np.ndarray, near: Iterable[np.ndarray], far: list[np.ndarray]) -> np.ndarray:
+        """The whole report on a block's points from what it has received. The `far` reports are those at nodes."""
+        if not self._is_plane:
+            return self.add(near)
+        view = _View.merged(near, self.runs)
+        distant = self.add(far) if far else view.heads[:0]
+        heads, members = _fewest_rows(np.vstack([view.heads, distant[:, : self.runs + 1]]))
+        sums = plane_sums(points, view.sites, members[:, : len(view.heads)])
+        if far:
+            at_nodes = members[:, len(view.heads) :] @ distant[:, self.runs + 1 :]
+            for part, values in self.box(block).interpolate(at_nodes, points):
+                sums[:, part] += values
+        return np.hstack([heads, sums])
+
     def add(self, reports: Iterable[np.ndarray]) -> np.ndarray:
         """Several reports on the same points or nodes as one."""
         cohorts: dict[bytes, np.ndarray] = {}
@@ -70,35 +87,49 @@ class Tiling:
                 cohorts[labels] = row.copy()
         return self._shortened(np.array(list(cohorts.values())))
 
-    def at_points(self, block: int, report: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """A report on a block's nodes as one on its points."""
-        heads, sums = np.hsplit(report, [self.runs + 1])
-        return np.hstack([heads, sums @ self.box(block).node_weights(points).T])
+    @property
+    def _is_plane(self) -> bool:
+        return self.lows.shape[1] == 2
 
     def _shortened(self, report: np.ndarray) -> np.ndarray:
         heads, members = _fewest_rows(report[:, : self.runs + 1])
         return np.hstack([heads, members @ report[:, self.runs + 1 :]]) if len(heads) < len(report) else report
 
-    def _near_reports(self, packed: Blocks, most_near: int) -> Blocks:
-        count = packed.count
-        first_tiles = np.cumsum([0, *(np.count_nonzero(~self.is_far(block)[block:]) for block in range(count))])
+    def _tile_reports(self, packed: Blocks) -> Blocks:
+        count, groups = packed.count, math.ceil(packed.count / FAN_IN)
 
         def to_tiles(block: int, sites: np.ndarray) -> Sent:
-            for other in np.flatnonzero(~self.is_far(block)):
-                lower, upper = sorted((block, other))
-                yield first_tiles[lower] + np.count_nonzero(~self.is_far(lower)[lower:upper]), sites
+            return ((math.comb(max(block, other) + 1, 2) + min(block, other), sites) for other in range(count))
 
         def compare(_: int, tile: Mapping[int, np.ndarray]) -> Sent:
             sides = {block: _Cohorts(sites, self.runs) for block, sites in tile.items()}
             first, second = min(sides), max(sides)
             both_ways = mutual_sums(sides[first].sites, sides[second].sites)
             for (receiver, source), sums in dict(zip([(first, second), (second, first)], both_ways)).items():
-                group = np.count_nonzero(~self.is_far(receiver)[:source]) // FAN_IN
                 report = np.hstack([sides[source].heads, sums[:, sides[receiver].places]])
-                yield group * count + receiver, self._shortened(report)
+                yield source // FAN_IN * count + receiver, self._shortened(report)
+
+        return packed.send(math.comb(count + 1, 2), to_tiles).meet(groups * count, compare).thinned(self.add, count)
+
+    def _views(self, packed: Blocks, most_near: int) -> Blocks:
+        count = packed.count
+
+        def show(block: int, sites: np.ndarray) -> Sent:
+            cohorts = _Cohorts(sites, self.runs)
+            patches = list(map(Patch, cohorts.sites.split()))
+            for receiver in np.flatnonzero(~self.is_far(block)):
+                group = np.count_nonzero(~self.is_far(receiver)[:block]) // FAN_IN
+                yield group * count + receiver, view_of(receiver, cohorts.heads, patches)
+
+        def merge(views: Iterable[np.ndarray]) -> np.ndarray:
+            receiver, heads, sites = _View.merged(views, self.runs)
+            return view_of(receiver, heads, map(Patch, sites.split()))
 
-        groups = math.ceil(most_near / FAN_IN)
-        return packed.send(int(first_tiles[-1]), to_tiles).meet(groups * count, compare).thinned(self.add, count)
+        def view_of(receiver: int, heads: np.ndarray, patches: Iterable[Patch]) -> np.ndarray:
+            seen = Grouped.joined(part for patch in patches for part in patch.seen_from(self.box(receiver)))
+            return _View(receiver, heads, seen).to_array()
+
+        return packed.send(math.ceil(most_near / FAN_IN) * count, show).thinned(merge, count)
 
     def _far_reports(self, packed: Blocks) -> Blocks:
         """Each task takes the nodes of one group of blocks to the nodes of another group."""
@@ -106,9 +137,8 @@ class Tiling:
 
         def to_groups(block: int, sites: np.ndarray) -> Sent:
             cohorts = _Cohorts(sites, self.runs)
-            weights = self.box(block).node_weights(cohorts.sites.points) * cohorts.sites.weights[:, None]
-            starts = np.searchsorted(cohorts.sites.groups, np.arange(len(cohorts.heads)))
-            stand_in = np.hstack([cohorts.heads, np.add.reduceat(weights, starts)])
+            weights = [self.box(block).node_weights(points, copies) for points, copies, _ in cohorts.sites.split()]
+            stand_in = np.hstack([cohorts.heads, weights])
             return ((block // FAN_IN * groups + group, stand_in) for group in range(groups))
 
         def seen_from(receiver: int, source: int, stand_in: np.ndarray) -> np.ndarray:
@@ -138,13 +168,44 @@ def _fewest_rows(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([in_one_run, members @ sizes]), members
 
 
+def _cohorts_of(labels: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of labels with their summed sizes, and which of them each row is."""
+    # Sorting each row of labels as one string of bytes is much faster than comparing them one by one.
+    _, firsts, cohorts = np.unique([row.tobytes() for row in labels], return_index=True, return_inverse=True)
+    return np.column_stack([labels[firsts], np.bincount(cohorts, sizes)]), cohorts
+
+
 class _Cohorts:
     """A packed block with its points arranged by cohort. `places` says where each point went."""
 
     def __init__(self, sites: np.ndarray, runs: int):
         labels, copies, points = sites[:, :runs], sites[:, runs], sites[:, runs + 1 :]
-        # Sorting each point's labels as one string of bytes is much faster than comparing them one by one.
-        _, firsts, cohorts = np.unique([row.tobytes() for row in labels], return_index=True, return_inverse=True)
+        self.heads, cohorts = _cohorts_of(labels, copies)
         order = np.argsort(cohorts, kind="stable")
         self.sites, self.places = Grouped(points, copies, cohorts).take(order), np.argsort(order)
-        self.heads = np.column_stack([labels[firsts], np.bincount(cohorts, copies)])
+
+
+class _View(NamedTuple):
+    """Weighted points that look like some blocks to the `receiver`. `heads` has each group's labels and size."""
+
+    receiver: int
+    heads: np.ndarray
+    sites: Grouped
+
+    def to_array(self) -> np.ndarray:
+        points, weights, groups = self.sites
+        return np.concatenate([[self.receiver, self.heads.size], self.heads.ravel(), *points.T, weights, groups])
+
+    @classmethod
+    def merged(cls, arrays: Iterable[np.ndarray], runs: int) -> "_View":
+        """Several views for the same receiver, each given by `to_array`, as one."""
+        heads, parts = np.zeros((0, runs + 1)), []
+        for array in arrays:
+            receiver, end = int(array[0]), 2 + int(array[1])
+            x, y, weights, groups = array[end:].reshape(4, -1)
+            parts.append(Grouped(np.column_stack([x, y]), weights, len(heads) + groups.astype(np.intp)))
+            heads = np.vstack([heads, array[2:end].reshape(-1, runs + 1)])
+        points, weights, groups = Grouped.joined(parts)
+        heads, cohorts = _cohorts_of(heads[:, :runs], heads[:, runs])
+        sites = Grouped(points, weights, cohorts[groups])
+        return cls(receiver, heads, sites.take(np.argsort(sites.groups, kind="stable")))

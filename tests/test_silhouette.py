@@ -76,8 +76,14 @@ def test_tight_clumps_are_summed_exactly_in_little_memory():
     assert peak < 4 * 2**20
 
 
-def test_many_labellings_need_no_more_sums_than_they_have_clusters(spark, monkeypatch):
-    monkeypatch.setattr("patronmap.operators.clustering.silhouette.by_block", sent := Mock(wraps=by_block))
+@pytest.fixture
+def sent(monkeypatch):
+    """A spy whose last call has the table of what the blocks send each other."""
+    monkeypatch.setattr("patronmap.operators.clustering.silhouette.by_block", spy := Mock(wraps=by_block))
+    return spy
+
+
+def test_many_labellings_need_no_more_sums_than_they_have_clusters(spark, sent):
     random, axes = np.random.default_rng(0), list("abcd")
     points, runs = random.normal(size=(600, 4)), random.integers(-1, 3, size=(600, 6))
     found = by_customer(silhouette_samples(points_frame(spark, points, axes, runs), axes))
@@ -87,6 +93,32 @@ def test_many_labellings_need_no_more_sums_than_they_have_clusters(spark, monkey
     assert max(len(decode(row.payload)) for row in sent.call_args.args[0].collect()) == 6 * 3
 
 
+def test_blocks_of_the_plane_exchange_less_than_one_sum_per_point_and_cluster(spark, sent, monkeypatch):
+    for module in ("blocks", "clustering.tiles"):
+        monkeypatch.setattr(f"patronmap.operators.{module}.FAN_IN", 3)
+    points, counts = islands(5000), (2, 9, 17, 30)
+    runs = np.transpose([points[:, k % 2].argsort().argsort() * k // len(points) for k in counts])
+    found, gaps = silhouette_samples(points_frame(spark, points, labels=runs), XY), brute_force.distances(points)
+    for run, scores in by_customer(found).groupby("run").silhouette:
+        assert scores.to_numpy() == pytest.approx(brute_force.silhouettes(gaps, runs[:, run]), abs=1e-12)
+    assert sent.call_args.args[0].selectExpr("sum(length(payload))").first()[0] < 8 * len(points) * sum(counts) / 2
+
+
+@pytest.mark.parametrize("scale, shift", [(1, 0), (1, 1e9), ([1, 0], 5)], ids=["plain", "far from the origin", "line"])
+def test_a_view_grows_far_slower_than_its_points_and_gives_the_plain_sum(scale, shift):
+    points, sizes = islands(200_000) * scale + shift, []
+    viewers, others = points[points[:, 0] < shift - 2], points[points[:, 0] >= shift - 2]
+    box, closest = distance_sums.Box(viewers.min(axis=0), viewers.max(axis=0)), viewers[viewers[:, 0].argsort()[-40:]]
+    for shown in (others[::10], others):
+        weights = 1.0 + np.arange(len(shown)) % 3
+        patch = distance_sums.Patch(distance_sums.Grouped(shown, weights, np.zeros(len(shown), int)))
+        view = distance_sums.Grouped.joined(patch.seen_from(box))
+        expected = brute_force.distances(closest, shown) @ weights
+        assert brute_force.distances(closest, view.points) @ view.weights == pytest.approx(expected, rel=1e-12)
+        sizes.append(len(view.points))
+    assert sizes[1] < 3 * sizes[0]
+
+
 def test_distant_blocks_exchange_only_nodes_and_sums_climb_a_tree(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("patronmap.operators.clustering.silhouette.SITES_PER_BLOCK", 150)
     for module in ("blocks", "clustering.tiles"):
