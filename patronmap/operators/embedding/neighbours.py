@@ -6,6 +6,7 @@ neighbours can be, and then visits only the other blocks that lie within that re
 those *sites*; further copies take over the list of the last of them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -107,8 +108,9 @@ def nearest_neighbours(
         .cogroup(by_block(residents, visits, "visit"))
         .applyInArrow(lambda guests, block: search.on_visit(guests, block), _LISTS_SCHEMA)
     )
-    findings = by_block(homes.selectExpr(*away.columns).unionByName(away), space.count)
-    site_lists = findings.applyInArrow(lambda lists: search.back_home(lists), _LISTS_SCHEMA)
+    findings = homes.selectExpr(*away.columns).unionByName(away.where("size(distances) > 0"))
+    by_site = findings.repartitionById(space.count, "block").sortWithinPartitions("customer_id")
+    site_lists = by_site.mapInArrow(search.back_home, _LISTS_SCHEMA)
     return Neighbours(metric, k, space, customers, homes.selectExpr(*placed.columns), rows, site_lists)
 
 
@@ -130,6 +132,11 @@ def _in_visits(visitors: DataFrame, residents: DataFrame, size: int) -> tuple[Da
     )
 
 
+def _as_lists(rows: int, owners: np.ndarray, *entries: np.ndarray) -> dict[str, pa.Array]:
+    """The ids, blocks and distances of neighbours as a list for each of `rows` owners."""
+    return {name: ragged_lists(owners, values, rows) for name, values in zip(_FOUND, entries)}
+
+
 class _Buckets:
     """The sites of a block in small groups, each with its bounding box."""
 
@@ -169,35 +176,45 @@ class _Search:
         found = self._find(visitors, block.sort_by("customer_id"), host, vector(visitors, "reach").copy())
         return pa.table({"block": visitors["block"], "customer_id": visitors["customer_id"], **found})
 
-    def back_home(self, lists: pa.Table) -> pa.Table:
-        """Merge the lists that the sites of one block found at home and on their visits."""
-        ids, owner_of_list = np.unique(vector(lists, "customer_id"), return_inverse=True)
-        owners = owner_of_list[np.asarray(pc.list_parent_indices(lists["distances"]))]
-        entries = (np.asarray(pc.list_flatten(lists[name])) for name in _FOUND)
-        merged = self._best(len(ids), owners, *entries)
-        return pa.table({"block": lists["block"][: len(ids)], "customer_id": ids, **merged})
+    def back_home(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Merge the lists that sites found at home and on their visits. They come in order of site."""
+        unfinished = []
+        for batch in batches:
+            lists = pa.Table.from_batches([*unfinished, batch])
+            ids, firsts, owner_of_list = np.unique(vector(lists, "customer_id"), return_index=True, return_inverse=True)
+            owners = owner_of_list[np.asarray(pc.list_parent_indices(lists["distances"]))]
+            others, blocks, distances = (np.asarray(pc.list_flatten(lists[name])) for name in _FOUND)
+            best, _ = self._best(owners, others, distances)
+            found = _as_lists(len(ids), owners[best], others[best], blocks[best], distances[best])
+            merged = pa.record_batch({"block": vector(lists, "block")[firsts], "customer_id": ids, **found})
+            # The last site may have more lists in the next batch.
+            unfinished = [merged[-1:].cast(batch.schema)]
+            yield merged[:-1].cast(batch.schema)
+        yield from unfinished
 
     def _find(self, seekers: pa.Table, sites: pa.Table, block: int, reach: np.ndarray) -> dict[str, pa.Array]:
         """The k best sites of a block within each seeker's `reach`, which is narrowed in place to the k-th."""
-        found = [(np.zeros(0, np.intp), np.zeros(0, np.int64), np.zeros(0))]
+        shape = seekers.num_rows, min(self.k, sites.num_rows)
+        best_ids, best_distances, is_found = np.empty(shape, np.int64), np.empty(shape), np.zeros(shape, bool)
         if seekers.num_rows:
             index = _Buckets(self.metric, sites)
             signatures, ids = self.metric.read(seekers), vector(seekers, "customer_id")
             for group in compact_groups(matrix(seekers, self.metric.axes), _SEEKERS_AT_ONCE):
                 others, distances, reach[group] = self._compare(signatures[group], reach[group], index)
                 row, column = np.nonzero((distances <= reach[group, None]) & (ids[group, None] != others))
-                found.append((group[row], others[column], distances[row, column]))
-        owners, others, distances = map(np.concatenate, zip(*found))
-        return self._best(seekers.num_rows, owners, others, np.full(len(others), block, np.int32), distances)
-
-    def _best(
-        self, rows: int, owners: np.ndarray, ids: np.ndarray, blocks: np.ndarray, distances: np.ndarray
-    ) -> dict[str, pa.Array]:
-        """The k best entries of each of `rows` owners, as lists."""
+                # Any number of sites may tie for the last place, so the losers are dropped group by group.
+                best, places = self._best(row, others[column], distances[row, column])
+                row, column, at = row[best], column[best], (group[row[best]], places)
+                best_ids[at], best_distances[at], is_found[at] = others[column], distances[row, column], True
+        owners = np.repeat(np.arange(seekers.num_rows), is_found.sum(axis=1))
+        blocks = np.full(len(owners), block, np.int32)
+        return _as_lists(seekers.num_rows, owners, best_ids[is_found], blocks, best_distances[is_found])
+
+    def _best(self, owners: np.ndarray, ids: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which entries are among the k best of their owner, in order of owner and place, and those places."""
         order = np.lexsort((ids, np.rint(distances * 10.0**self.metric.decimals), owners))
-        best = order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < self.k]
-        lists = (ragged_lists(owners[best], values[best], rows) for values in (ids, blocks, distances))
-        return dict(zip(_FOUND, lists))
+        places = np.arange(len(order)) - np.searchsorted(owners[order], owners[order])
+        return order[places < self.k], places[places < self.k]
 
     def _compare(self, signatures: np.ndarray, reach: np.ndarray, index: _Buckets) -> tuple[np.ndarray, ...]:
         """The sites worth comparing with a group of seekers, the distances to them, and the narrowed reach."""

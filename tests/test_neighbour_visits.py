@@ -1,10 +1,14 @@
 """The neighbour search where a block has more visitors than one task should take."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
 from patronmap.operators.embedding import neighbours
 from patronmap.operators.embedding.metrics import Euclidean
 from patronmap.operators.relational import small_table
+from tests.builders import points_frame
 
 
 def test_many_visitors_are_split_without_losing_a_neighbour(spark, monkeypatch):
@@ -24,3 +28,23 @@ def test_many_visitors_are_split_without_losing_a_neighbour(spark, monkeypatch):
     assert [row.neighbour_ids for row in sorted(found)] == nearest.tolist()
     visitors = splits[0][0].toPandas()
     assert visitors.visit.value_counts().max() <= 60 < visitors.host.value_counts().max()
+
+
+def test_lists_are_merged_across_batches(spark):
+    session, axes, points = spark.newSession(), list("abcdefgh"), np.random.default_rng(0).random((120, 8))
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    found = neighbours.nearest_neighbours(points_frame(session, points, axes), Euclidean(axes), 5, sites_per_block=30)
+    nearest = np.linalg.norm(points[:, None] - points, axis=2).argsort(axis=1)[:, 1:6]
+    assert [row.neighbour_ids for row in sorted(found.lists().collect())] == nearest.tolist()
+
+
+def test_a_block_full_of_ties_is_searched_in_little_memory():
+    # To six decimals, all of these sites are equally far from each other.
+    sites = pa.table({"customer_id": np.arange(2000), "x": np.arange(2000) * 1e-10, "host": [0] * 2000})
+    visitors = sites.append_column("block", [[1] * 2000]).append_column("reach", [[1.0] * 2000])
+    tracemalloc.start()
+    found = neighbours._Search(Euclidean(["x"]), k=3, slack=0.0, space=None).on_visit(visitors, sites)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["neighbour_ids"].to_pylist() == [[1, 2, 3], [0, 2, 3], [0, 1, 3], *[[0, 1, 2]] * 1997]
+    assert peak < 32 * 2**20
