@@ -6,6 +6,7 @@ single node of the graph however many it holds. Only the *loose* points of other
 and are compared with the points around them, which keeps the work linear in the number of points.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,9 @@ from patronmap.workspace import materialise
 
 NOISE = -1
 
+# A point has a row for each radius. All of them stay in one task, which has about this many rows at most.
+ROWS_PER_TASK = 500_000
+
 # A cell's side is just under eps / sqrt(2), so points within eps are at most two cells apart.
 _CELL_SIDE = "(0.707D * eps)"
 _CELL = ["eps", "cell_x", "cell_y"]
@@ -35,8 +39,9 @@ def dbscan(points: DataFrame, columns: Sequence[str], radii: Sequence[float], mi
     """
     x, y = columns
     full = max(min_samples)
+    stored = materialise(points.selectExpr("customer_id", f"{x} AS x", f"{y} AS y"))
     placed = (
-        materialise(spread(points.selectExpr("customer_id", f"{x} AS x", f"{y} AS y")))
+        spread(stored, min_tasks=math.ceil(stored.count() * len(radii) / ROWS_PER_TASK))
         .withColumn("eps", F.explode(F.lit([float(eps) for eps in radii])))
         .selectExpr("*", f"floor(x / {_CELL_SIDE}) AS cell_x", f"floor(y / {_CELL_SIDE}) AS cell_y")
     )

@@ -70,9 +70,9 @@ def with_position(
     return numbered.join(starts, key).selectExpr(*rows.columns, "range_start + range_place AS position")
 
 
-def spread(customers: DataFrame) -> DataFrame:
+def spread(customers: DataFrame, min_tasks: int = 1) -> DataFrame:
     """Share customers out among all cores. Spark sizes tasks by bytes, which fails small rows that are costly."""
-    return customers.repartition(parallelism(customers.sparkSession), "customer_id")
+    return customers.repartition(max(parallelism(customers.sparkSession), min_tasks), "customer_id")
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

@@ -16,6 +16,15 @@ def slanted_bands(gap, origin):
     return np.concatenate([along[0], along[1] + gap / np.sqrt(2)]) + origin
 
 
+def test_tasks_stay_small_and_keep_all_rows_of_a_point(spark, monkeypatch):
+    monkeypatch.setattr("patronmap.operators.clustering.dbscan.ROWS_PER_TASK", 100)
+    monkeypatch.setattr("patronmap.operators.relational.parallelism", lambda _: 2)
+    labelled = dbscan(points_frame(spark, np.random.default_rng(0).random((400, 2))), XY, [2, 3, 4], [5])
+    rows = labelled.selectExpr("customer_id", "labels[0] AS cluster", "spark_partition_id() AS task").toPandas()
+    assert rows.cluster.tolist() == [0] * 1200
+    assert rows.task.value_counts().max() <= 2 * 100 and rows.groupby("customer_id").task.nunique().max() == 1
+
+
 def test_hard_cases_under_several_settings(spark):
     bridge = [[200, 0]] * 3 + [[202, 0], [204, 0], [206, 0]] + [[208, 0]] * 3
     exactly_eps_apart = [[300, 0]] * 12 + [[302, 0]] * 12
