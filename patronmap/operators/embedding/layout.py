@@ -5,12 +5,13 @@ moves its own customers for some epochs. It sees where the linked customers of o
 fresh random share of all customers to push away from. One shuffle then passes the new places on.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from patronmap.functions.arrays import matrix, ragged_lists, vector
 from patronmap.functions.rows import as_rows
@@ -24,6 +25,9 @@ from patronmap.workspace import materialise
 CURVE_A = 1.577
 CURVE_B = 0.895
 
+# A block's links are gathered in parts of about this many.
+LINKS_PER_PART = 262_144
+
 _MAX_FORCE = 4.0
 _START_WIDTH = 20.0
 _START_SAMPLE = 512
@@ -66,16 +70,26 @@ def _starting_graph(neighbours: Neighbours, seed: int) -> DataFrame:
         .selectExpr("*", "inline(arrays_zip(neighbour_ids, neighbour_blocks, weights)) AS (other, other_block, weight)")
         .selectExpr(as_rows(both_ways), "weight")
     )
+    parts = max(math.ceil(2 * neighbours.k * neighbours.site_count / count / LINKS_PER_PART), 1)
 
-    def gather(sites: pa.Table, links: pa.Table) -> pa.Table:
+    def by_part(rows: DataFrame, block: str, site: str) -> GroupedData:
+        part = f"int(pmod(xxhash64({site}), {parts}) * {count} + {block}) AS part"
+        return by_block(rows.selectExpr("*", part), count, "part")
+
+    def place(sites: pa.Table) -> pa.Table:
         sites = sites.sort_by("customer_id")
-        ids, home = vector(sites, "customer_id"), sites["block"][0].as_py()
-        x, y = start.places(matrix(sites, axes), np.random.default_rng([seed, home]))
-        return pa.table({"block": sites["block"], "customer_id": ids, "x": x, "y": y, **_link_lists(ids, home, links)})
+        x, y = start.places(matrix(sites, axes), np.random.default_rng([seed, sites["block"][0].as_py()]))
+        return pa.table({"block": sites["block"], "customer_id": sites["customer_id"], "x": x, "y": y})
+
+    def gather(sites: pa.Table, links: pa.Table) -> pa.Table:
+        sites = sites.sort_by("customer_id").drop_columns("part")
+        lists = _link_lists(vector(sites, "customer_id"), sites["block"][0].as_py(), links)
+        return pa.table({**dict(zip(sites.column_names, sites.columns)), **lists})
 
     blocks = by_block(neighbours.sites.selectExpr("block", "customer_id", *axes), count)
+    placed = blocks.applyInArrow(place, "block int, customer_id bigint, x float, y float")
     schema = f"block int, {_PLACES_SCHEMA}, other_ids array<bigint>, weights array<float>"
-    return blocks.cogroup(by_block(edges, count, "home")).applyInArrow(gather, schema)
+    return by_part(placed, "block", "customer_id").cogroup(by_part(edges, "home", "head")).applyInArrow(gather, schema)
 
 
 def _link_lists(ids: np.ndarray, home: int, links: pa.Table) -> dict[str, pa.Array]:
