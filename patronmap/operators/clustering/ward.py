@@ -37,6 +37,7 @@ _BLOCK_GROWTH = 32
 
 # A task halves its block until this many clusters are compared with each other.
 _COMPARED_AT_ONCE = 512
+_COSTS_AT_ONCE = 65_536
 
 
 class Merge(NamedTuple):
@@ -238,13 +239,19 @@ def _cheapest_partners(clusters: DataFrame, rows: int, columns: Sequence[str], c
 def _offers(seekers: pa.Table, hosts: pa.Table, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """For each seeker, the first of the cheapest hosts other than itself, and the cost; infinite without one."""
     names, centres, sizes = vector(hosts, "customer_id"), matrix(hosts, columns), vector(hosts, "size") * 1.0
-    partners, least = [], []
-    for chunk in seekers.to_batches(64):
-        costs = _costs(matrix(chunk, columns), vector(chunk, "size") * 1.0, centres, sizes)
-        costs[vector(chunk, "customer_id")[:, None] == names] = np.inf
-        partners.append(names[costs.argmin(axis=1)])
-        least.append(costs.min(axis=1))
-    return np.concatenate(partners), np.concatenate(least)
+    own, own_centres, own_sizes = vector(seekers, "customer_id"), matrix(seekers, columns), vector(seekers, "size")
+    partners, least = np.empty_like(own), np.empty(seekers.num_rows)
+    for chunk in _chunks(np.arange(seekers.num_rows), hosts.num_rows):
+        costs = _costs(own_centres[chunk], own_sizes[chunk] * 1.0, centres, sizes)
+        costs[own[chunk, None] == names] = np.inf
+        partners[chunk], least[chunk] = names[costs.argmin(axis=1)], costs.min(axis=1)
+    return partners, least
+
+
+def _chunks(seekers: np.ndarray, others: int) -> Iterator[np.ndarray]:
+    """So few seekers at a time that their costs take the same memory however large a block is."""
+    step = max(1, _COSTS_AT_ONCE // others)
+    return (seekers[start : start + step] for start in range(0, len(seekers), step))
 
 
 def _costs(centres: np.ndarray, sizes: np.ndarray, other_centres: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
@@ -320,7 +327,7 @@ class _Block:
 
     def _find_partners(self, seekers: np.ndarray, members: np.ndarray) -> None:
         centres, sizes = np.asfortranarray(self.centres[members]), self.sizes[members]
-        for chunk in np.array_split(seekers, math.ceil(len(seekers) / 64)):
+        for chunk in _chunks(seekers, len(members)):
             costs = _costs(self.centres[chunk], self.sizes[chunk], centres, sizes)
             costs[np.arange(len(chunk)), np.searchsorted(members, chunk)] = np.inf
             self.partners[chunk], self.costs[chunk] = members[costs.argmin(axis=1)], costs.min(axis=1)

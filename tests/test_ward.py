@@ -1,9 +1,12 @@
 """Ward trees built block by block equal those of always merging the cheapest pair."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from patronmap.operators.clustering.ward import approximate_cuts, ward_tree
+from patronmap.operators.clustering.ward import _offers, approximate_cuts, ward_tree
 from patronmap.plans import clusters, sweeps
 from tests import brute_force
 from tests.builders import XY, by_customer, islands, points_frame
@@ -39,6 +42,17 @@ def test_a_long_chain_is_merged_across_blocks_that_never_grow(spark):
     assert len(tree.passes) > 2 and max(sizes) <= 1.5 * 30
 
 
+def test_partners_in_a_large_block_are_found_in_little_memory():
+    points = islands(60_000)
+    block = pa.table({"customer_id": np.arange(len(points)), "size": [1] * len(points), **dict(zip(XY, points.T))})
+    tracemalloc.start()
+    partners, _ = _offers(block[:100], block, XY)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert partners.tolist() == brute_force.distances(points[:100], points).argpartition(1, axis=1)[:, 1].tolist()
+    assert peak < 8 * 2**20
+
+
 def assert_close_to_exact(points, merges, coarse, fine):
     assert len(set(zip(coarse, fine))) == len(set(fine)) == 20 and len(set(coarse)) == 5
     for k, labels in ((5, coarse), (20, fine)):
