@@ -16,6 +16,10 @@ BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 1_000_000
 SAMPLED_PER_SALT = 100
 
+# A Bloom filter has a 64-bit word for so many keys, but no more words than can be broadcast.
+KEYS_PER_WORD = 8
+MAX_FILTER_WORDS = 2**20
+
 
 def is_broadcastable(stored: DataFrame) -> bool:
     """Measure a stored table, and say whether it is small enough to send to every executor."""
@@ -49,6 +53,23 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return salted.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that agree with a row of the stored table `keys` in all of its columns.
+
+    If the keys are too many to broadcast, a Bloom filter of them is, so that most other rows are never shuffled.
+    """
+    if is_broadcastable(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    # Equal values hash alike only if they are of the same type.
+    typed = (f"try_cast({name} AS {rows.schema[name].dataType.simpleString()})" for name in keys.columns)
+    digest = f"xxhash64({', '.join(typed)})"
+    word = f"pmod({digest} >> 12, {min(keys.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)})"
+    bits = f"((1L << int({digest} & 63)) | (1L << int(({digest} >> 6) & 63)))"
+    bloom = aggregate(keys.groupBy(F.expr(word).alias("filter_word")), filter_bits=f"bit_or({bits})")
+    passes = F.expr(f"filter_word = {word} AND ({bits} & ~filter_bits) = 0")
+    return rows.join(F.broadcast(bloom), passes, "left_semi").join(keys, keys.columns, "left_semi")
+
+
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), weight: str = "1"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronmap.operators.relational import broadcast_if_small
+from patronmap.operators.relational import semi_join
 from patronmap.sources.files import finished_folders, write_finished_folder
 from patronmap.workspace import materialise
 
@@ -64,7 +64,7 @@ class KeyedTable:
         """The current rows, or those `before` a version; None if nothing has been written by then.
 
         `keys_of` narrows them to the keys of a stored table. Files, row groups and pages that lie between
-        those keys are skipped, and if the keys are few the rest is filtered ahead of any shuffle.
+        those keys are skipped, and the rest is filtered ahead of any shuffle.
         """
         folders = self._folders(before)
         if not folders:
@@ -72,7 +72,7 @@ class KeyedTable:
         changes = self.spark.read.parquet(*folders)
         if keys_of is not None:
             in_range = changes.where(_near_keys(keys_of, self.key[0]))
-            changes = in_range.join(broadcast_if_small(keys_of.select(*self.key)), list(self.key), "left_semi")
+            changes = semi_join(in_range, keys_of.select(*self.key))
         current = self._latest(changes) if len(folders) > 1 else changes
         return current.where("NOT is_deleted").drop("version", "is_deleted")
 

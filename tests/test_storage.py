@@ -140,6 +140,23 @@ def test_a_small_batch_with_far_apart_keys_reads_only_the_files_that_it_touches(
     assert scan.apply("numFiles").value() >= 50 and scan.apply("numOutputRows").value() <= 3 * 1000
 
 
+def test_a_batch_too_large_to_broadcast_shuffles_little_of_a_keyed_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("patronmap.operators.relational.BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = keyed.KeyedTable(session, str(tmp_path), ["key", "code"])
+    table.upsert(session.range(20_000).selectExpr("id AS key", "string(id % 7) AS code"), 0)
+    wanted = [(key, str(key % 7)) for key in range(0, 20_000, 40)]
+    batch = small_table(session, [*wanted, *wanted[:9], (1, None), (2, "x")], "key int, code string")
+    found = table.read(keys_of=batch)
+    assert sorted(found.collect()) == wanted
+    plan = found._jdf.queryExecution().executedPlan()
+    while plan.nodeName() != "Exchange":
+        plan = plan.children().head()
+    assert len(wanted) <= plan.metrics().apply("shuffleRecordsWritten").value() < 20_000 / 5
+
+
 def test_a_second_csv_export_replaces_the_first(spark, tmp_path):
     files.write_csv(small_table(spark, [(7, 7.0, 7)], SCHEMA), str(tmp_path / "export"))
     rows = [*AWKWARD, (3, None, None)]
