@@ -10,8 +10,8 @@
    pairs that cannot match.
 4. The first line of each component stays.
 
-Grouping, pairing and uniting are DataFrame operations. The work on single shingles is done on Arrow batches, or
-with `LineMatching(sql_only=True)` in SQL functions as well.
+All steps are DataFrame operations and SQL functions. With `LineMatching(sql_only=False)`, the work on single
+shingles is done on Arrow batches instead.
 """
 
 from types import ModuleType

@@ -38,7 +38,7 @@ class LineMatching:
     shingle_chars: int = 10
     bands: int = 8
     band_size: int = 3
-    sql_only: bool = False
+    sql_only: bool = True
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.band_size) < 1:

@@ -1,14 +1,17 @@
 """Fuzzy line deduplication, and the union-find behind it."""
 
 import random
+import re
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
 from patronmap.llm import queries, shingle_arrays, shingles
 from patronmap.llm.line_dedup import duplicate_lines, remove_duplicate_lines
 from patronmap.llm.shingles import LineMatching
+from patronmap.llm.staging import store
 from patronmap.llm.union_find import unite
 from patronmap.operators.relational import small_table
 from tests.llm import plain
@@ -64,6 +67,16 @@ def test_similarities_and_shingle_counts_match_brute_force(spark, form):
     assert [row.shingles for row in sorted(described.collect())] == [len(plain.shingles(line, 10)) for line in lines]
 
 
+def test_the_query_runs_no_python_on_executors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("patronmap.llm.line_dedup.store", storing := Mock(wraps=store))
+    line = prose(4, 60)
+    documents(spark, [(1, line), (2, f"{line}!\nown")]).write.parquet(f"{tmp_path}/documents.parquet")
+    left = queries.deduplicated_lines(spark, str(tmp_path))
+    assert sorted(left.select("doc_id", "text").collect()) == [(1, line), (2, "own")]
+    for step in (left, *(call.args[0] for call in storing.call_args_list)):
+        assert not re.search("InArrow|InPandas|EvalPython", step._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_duplicate_lines(documents(spark, [])).isEmpty()
 
