@@ -46,13 +46,16 @@ def parse_exports(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Type and judge each numbered `record`, given its file's `encoding` and the columns of `with_layout`."""
-    texts = {f"{name}_text": _field_text(f"get(fields, positions.{name})") for name in LINE_COLUMNS}
+    fields = {f"{name}_field": f"get(fields, positions.{name})" for name in LINE_COLUMNS}
+    texts = {f"{name}_text": _field_text(f"{name}_field") for name in LINE_COLUMNS}
     typed = {name: _NUMBER_PARSERS.get(name, str)(f"{name}_text") for name in LINE_COLUMNS}
     return (
         records.selectExpr("*", f"{_split_fields('record')} AS fields")
+        .selectExpr("*", *named(fields))
         # As the output of a generator, the texts are found once, and not again by each filter that follows.
         .selectExpr(*RECORD_KEY, *FILE_FACTS, "width", as_rows([{"field_count": "size(fields)", **texts}]))
-        .selectExpr("*", *named(typed))
+        # A generator also starts a new generated method. The JVM only interprets one of over 8,000 bytes.
+        .selectExpr("*", as_rows([typed]))
         .selectExpr(*RECORD_KEY, *FILE_FACTS, *typed, *_first_fault())
     )
 

@@ -6,17 +6,18 @@ would hold if it began between records and if it began inside quotes. Running su
 piece which is true, how many records precede it, and whether all of the file is UTF-8.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Iterator
-from itertools import count, pairwise
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from patronmap.functions.rows import aggregate, as_rows, named
+from patronmap.functions.rows import aggregate, named
 from patronmap.operators.relational import broadcast_if_small, join_lookup
-from patronmap.sources.exports import parse_records, records_of, with_layout
+from patronmap.sources.exports import parse_records, with_layout
 from patronmap.workspace import materialise
 
 _PIECE_KEY = ["file_name", "range_start", "piece_no"]
@@ -24,10 +25,20 @@ _FILE = "OVER (PARTITION BY file_name)"
 _IN_ORDER = "PARTITION BY file_name ORDER BY range_start, piece_no"
 _EARLIER = f"OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
+# What is put before a piece to read it as beginning between records, or inside quotes.
+_READINGS = {"between": b"", "inside": b'"'}
+
+# The lines that end inside quotes, among those that begin outside and those that begin inside.
+_QUOTED = '(?:[^"]|"")*'
+_REST_OF_FIELD = '(?:[^,"][^,]*)?,'
+_WHOLE_FIELDS = f'(?:(?:"{_QUOTED}")?{_REST_OF_FIELD})*'
+_ENDS_QUOTED = (rf'\A{_WHOLE_FIELDS}"{_QUOTED}\z', rf'\A(?:{_QUOTED}"{_REST_OF_FIELD}{_WHOLE_FIELDS}")?{_QUOTED}\z')
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """`exports.parse_exports` for files given as read: `file_name`, `length`, `range_start` and each raw `line`."""
-    schema = "file_name string, length bigint, range_start bigint, piece_no bigint, content binary"
+    reports = ", ".join(f"{name}_records bigint, {name}_open boolean" for name in _READINGS)
+    schema = f"file_name string, length bigint, range_start bigint, piece_no bigint, content binary, {reports}"
     pieces = materialise(lines.mapInArrow(_gather_lines, schema))
     placed = pieces.drop("length").join(broadcast_if_small(materialise(_surroundings(pieces))), _PIECE_KEY)
 
@@ -42,29 +53,47 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parse_records(join_lookup(records, layouts, ["file_name"]))
 
 
+def cut_records(text: bytes) -> pa.BinaryArray:
+    """`exports.records_of` for a long text. Only the lines that hold a quote are matched against a pattern."""
+    data = np.frombuffer(text, np.uint8)
+    feeds = np.flatnonzero(data == ord("\n"))
+    starts, ends = np.append(0, feeds + 1), np.append(feeds - (data[np.maximum(feeds - 1, 0)] == ord("\r")), len(data))
+    with_quote = np.unique(np.searchsorted(feeds, np.flatnonzero(data == ord('"'))))
+    lines = _slices(text, starts[with_quote], ends[with_quote])
+    outcomes = zip(*(np.asarray(pc.match_substring_regex(lines, pattern)).tolist() for pattern in _ENDS_QUOTED))
+    is_quoted = np.fromiter(accumulate(outcomes, lambda before, after: after[before], initial=False), bool)
+    firsts = np.flatnonzero(~is_quoted[np.searchsorted(with_quote, np.arange(len(starts)))])
+    starts, ends = starts[firsts], ends[np.append(firsts[1:], len(ends)) - 1]
+    return _slices(text, starts[starts < ends], ends[starts < ends])
+
+
+def _slices(text: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    offsets = pa.array(np.append(np.column_stack([starts, ends]), len(text)), pa.int32())
+    with_gaps = pa.Array.from_buffers(pa.binary(), 2 * len(starts), [None, offsets.buffers()[1], pa.py_buffer(text)])
+    return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
+
 def _gather_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One piece for the lines that a batch has of each byte range, every line ending in a line feed."""
+    """One piece for the lines that a batch has of each byte range, each ending in a line feed, with its reports."""
     numbers = count()
     for batch in batches:
         changes = (np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1])) for name in ("file_name", "range_start"))
         for start, stop in pairwise([0, *(np.flatnonzero(np.logical_or(*changes)) + 1), batch.num_rows]):
             content = b"\n".join([*batch["line"][start:stop].to_numpy(zero_copy_only=False), b""])
             piece = batch.select(["file_name", "length", "range_start"])[start : start + 1]
-            yield piece.append_column("piece_no", [next(numbers)]).append_column("content", [content])
+            piece = piece.append_column("piece_no", [next(numbers)]).append_column("content", [content])
+            for name, lead in _READINGS.items():
+                records = cut_records(lead + content)
+                # Only a record whose quote is still open takes in the piece's final line feed.
+                is_open = len(records) > 0 and records[-1].as_py().endswith(b"\n")
+                piece = piece.append_column(f"{name}_records", [len(records)]).append_column(f"{name}_open", [is_open])
+            yield piece
 
 
 def _surroundings(pieces: DataFrame) -> DataFrame:
     """What each piece needs to know of the rest of its file."""
-    text = "decode(content, 'ISO-8859-1')"
-    readings = {"between": records_of(text), "inside": records_of(f"""'"' || {text}""")}
-    # Only a record whose quote is still open takes in the piece's final line feed.
-    reports = pieces.selectExpr("*", as_rows([readings])).selectExpr(
-        *_PIECE_KEY,
-        "length",
-        "length(content) AS size",
-        "is_valid_utf8(string(content)) AS is_utf8",
-        *(f"size({name}) AS {name}_records" for name in readings),
-        *(f"nvl(endswith(try_element_at({name}, -1), chr(10)), false) AS {name}_open" for name in readings),
+    reports = pieces.selectExpr(
+        "* EXCEPT (content)", "length(content) AS size", "is_valid_utf8(string(content)) AS is_utf8"
     )
     # A piece either ends the same way however it starts, or keeps the state, or flips it.
     flipped = reports.selectExpr("*", f"count_if(between_open AND NOT inside_open) {_EARLIER} % 2 = 1 AS is_flipped")
@@ -84,11 +113,15 @@ def _surroundings(pieces: DataFrame) -> DataFrame:
 
 def _split(placed: DataFrame) -> DataFrame:
     """Each numbered `record` of the pieces, and whether it `is_part` of a longer one or of the header."""
-    content = "substring(content, 1, length(content) - int(gained_line_feed))"
-    latin1 = f"decode(if(lost_mark, X'EFBBBF', X'') || {content}, 'ISO-8859-1')"
-    text = f"""if(starts_quoted, '"', '') || if(encoding = 'utf-8', string({content}), {latin1})"""
+    kept = [*_PIECE_KEY, "encoding", "starts_quoted", "ends_quoted", "records_before"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (batch[row : row + 1] for batch in batches for row in range(batch.num_rows)):
+            records = cut_records(_as_utf8(*piece.to_pylist())).view(pa.string())
+            yield piece.select(kept).append_column("records", pa.ListArray.from_arrays([0, len(records)], records))
+
     return (
-        placed.selectExpr("* EXCEPT (content)", f"{records_of(text)} AS records")
+        placed.mapInArrow(cut, f"{placed.select(kept).schema.toDDL()}, records array<string>")
         .selectExpr("*", "size(records) - 1 AS last_place")
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (place, record)")
         # A file of blank lines has no record, but still needs its row.
@@ -102,3 +135,11 @@ def _split(placed: DataFrame) -> DataFrame:
             "record_no = 0 OR (starts_quoted AND place = 0) OR (ends_quoted AND place = last_place) AS is_part",
         )
     )
+
+
+def _as_utf8(piece: dict) -> bytes:
+    """A placed piece as the file has it, in UTF-8, and behind a quote if it begins inside one."""
+    content = piece["content"][:-1] if piece["gained_line_feed"] else piece["content"]
+    if piece["encoding"] == "latin1":
+        content = (BOM_UTF8 * piece["lost_mark"] + content).decode("latin1").encode()
+    return b'"' * piece["starts_quoted"] + content

@@ -4,6 +4,7 @@ import csv
 import io
 import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from patronmap.operators.cleaning import clean_lines
 from patronmap.operators.relational import small_table
 from patronmap.plans import ingest, streams
-from patronmap.sources import exports, landing
+from patronmap.sources import exports, landing, large_exports
 from patronmap.workspace import materialise
 from tests import brute_force, compare
 from tests.builders import SHOP_EXPORT
@@ -94,6 +95,25 @@ def test_byte_ranges_may_end_inside_quotes_and_characters(spark):
     assert_parsed(materialise(landing.LandingFolder(session, folder, True, whole_file_bytes=0).parse_all()), files)
 
 
+def test_cutting_by_lines_gives_the_records_of_the_full_pattern(spark):
+    # Every short text of the characters that matter, and some longer ones, all made up for the test.
+    chance, letters = random.Random(0), 'a,"\r\n'
+    texts = [text for length in range(7) for text in product(letters, repeat=length)]
+    texts += [chance.choices(letters + "é", k=60) for _ in range(1000)]
+    frame = small_table(spark, [["".join(text)] for text in texts], "text string")
+    for text, records in frame.selectExpr("text", exports.records_of("text")).collect():
+        assert [record.decode() for record in large_exports.cut_records(text.encode()).to_pylist()] == records
+
+
+def test_parsing_generates_no_method_too_large_for_the_jvm_to_compile(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    parsed = exports.parse_exports(files_frame(session, ODD_FILES))
+    for frame in (parsed, exports.accepted_lines(parsed)):
+        frame.explain("codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_file_that_spark_hides_is_reported(spark, tmp_path):
     (tmp_path / "_b.csv").write_text(SHOP_EXPORT, encoding="utf-8")
     (tmp_path / "_SUCCESS").touch()
