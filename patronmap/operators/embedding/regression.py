@@ -2,23 +2,26 @@
 
 Each level is one Spark job, which finds splits from histograms of the target for the open nodes. MLlib ships
 a histogram per node and partition, and for hundreds of deep trees those far outweigh the rows. Here the binned
-rows are dealt out once instead: a task holds a *share* of a few blocks for one batch of trees, and adds up their
-histograms itself. Only those sums are shuffled, and only the chosen splits come back. Growing the trees here also
-lets each batch have shuffled features of its own.
+rows are stored once instead: a task reads a *share* of a few blocks for one batch of trees, and adds up their
+histograms itself. Only those sums are shuffled, only the chosen splits come back, and a finished level leaves nothing
+on disk. Growing the trees here also lets each batch have shuffled features of its own.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronmap.functions.arrays import row_lists
 from patronmap.operators.blocks import FAN_IN, Blocks, cached, pack
 from patronmap.operators.embedding.forest import Forest
 from patronmap.operators.trees import NO_AXIS, Trees
+from patronmap.workspace import broadcast, materialise, short_lived_shuffles
 
 # Large shares keep the histograms small in relation to the rows that they stand for.
 ROWS_PER_BLOCK = 262_144
@@ -27,6 +30,9 @@ BLOCKS_PER_SHARE = 8
 # On their way down a tree, rows that can no longer reach an open node are dropped after this many steps.
 _STEPS_AT_ONCE = 3
 
+# This many rows go down a tree together, so that they stay in the processor's cache.
+_ROWS_AT_ONCE = 8192
+
 # Beyond the outermost even quantiles come this many more edges, each leaving that share of the rest outside.
 TAIL_EDGES = 16
 TAIL_SHRINK = 0.6
@@ -100,32 +106,59 @@ def grow_forest(
     random = np.random.default_rng(settings.seed)
     with cached(pack(customers, [*features, target], ROWS_PER_BLOCK)) as blocks:
         edges, mean = _edges_and_mean(blocks, len(features), settings.bins)
-        with cached(_shares(blocks, edges, settings.batches)) as shares:
-            edges, growth = np.tile(edges, (1 + settings.shadows, 1)), _Growth(settings.trees, mean)
-            for depth in range(settings.max_depth):
-                if not len(growth.open_nodes):
-                    break
-                shuffled = random.random((len(growth.open_nodes), len(names))).argsort(axis=1)
-                candidates = shuffled[:, : settings.features_per_split].astype(np.int16, order="F")
-                first_slots = np.searchsorted(growth.nodes["tree"][growth.open_nodes], np.arange(settings.trees + 1))
-                level = _Level(growth.routes(edges, depth), growth.open_nodes, first_slots, candidates, edges, settings)
-                growth.extend(level.best_splits(shares), 2 * settings.min_leaf_rows)
+        shares = _shares(blocks, edges, settings.batches)
+    edges, growth = np.tile(edges, (1 + settings.shadows, 1)), _Growth(settings.trees, mean)
+    for depth in range(settings.max_depth):
+        if not len(growth.open_nodes):
+            break
+        shuffled = random.random((len(growth.open_nodes), len(names))).argsort(axis=1)
+        candidates = shuffled[:, : settings.features_per_split].astype(np.int16, order="F")
+        first_slots = np.searchsorted(growth.nodes["tree"][growth.open_nodes], np.arange(settings.trees + 1))
+        level = _Level(growth.routes(edges, depth), growth.open_nodes, first_slots, candidates, edges, settings)
+        with broadcast(customers.sparkSession, level) as sent, short_lived_shuffles(customers.sparkSession):
+            growth.extend(_best_splits(shares, sent, settings), 2 * settings.min_leaf_rows)
     return growth.finish(names)
 
 
 def _shares(blocks: Blocks, edges: np.ndarray, batches: int) -> Blocks:
-    """Each row's `block`, `bins` and `target`, in one array for each share * `batches` + batch."""
+    """Each row's `block`, `bins` and `target`, in one array for each share * `batches` + batch.
+
+    All batches read the same stored copy of a share.
+    """
     shares, bin_type = math.ceil(blocks.count / BLOCKS_PER_SHARE), np.min_scalar_type(edges.shape[1])
     layout = [("block", np.min_scalar_type(blocks.count)), ("bins", bin_type, (len(edges),)), ("target", float)]
 
-    def deal(block: int, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def deal(block: int, rows: np.ndarray) -> list[tuple[int, np.ndarray]]:
         binned = np.empty(len(rows), layout)
         binned["block"], binned["target"] = block, rows[:, -1]
         binned["bins"] = np.column_stack([*map(np.searchsorted, edges, rows.T)])
-        return ((block % shares * batches + batch, binned) for batch in range(batches))
+        return [(block % shares, binned)]
+
+    # Spark would run a union of single partitions as a single task, so a lone share gets an empty partition beside it.
+    dealt = blocks.send(max(shares, 2), deal)
+    stored = materialise(dealt.meet(shares, lambda share, parts: [(share, np.concatenate(list(parts.values())))]).frame)
+    readings = (stored.withColumn("block", F.col("block") * batches + batch) for batch in range(batches))
+    return Blocks(reduce(DataFrame.union, readings), shares * batches)
+
+
+def _best_splits(shares: Blocks, level: Callable[[], "_Level"], settings: ForestSettings) -> np.ndarray:
+    """The best split of each open node of a level."""
+    batches, trees = settings.batches, settings.trees
 
-    dealt = blocks.send(shares * batches, deal)
-    return dealt.meet(dealt.count, lambda task, parts: [(task, np.concatenate(list(parts.values())))])
+    def choose(batch: int, rows: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        return [(batch, level().choose_all(part for _, part in level().histograms(batch, rows)))]
+
+    def report(task: int, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        share, batch = divmod(task, batches)
+        return ((share // FAN_IN * trees + tree, _narrowed(part)) for tree, part in level().histograms(batch, rows))
+
+    if shares.count == batches:
+        chosen = shares.send(batches, choose)
+    else:
+        reports = shares.send(math.ceil(shares.count / batches / FAN_IN) * trees, report)
+        few = reports.thinned(lambda parts: _narrowed(_add_histograms(parts)), trees)
+        chosen = few.gather(lambda parts: level().choose_all([_add_histograms(parts)]))
+    return np.concatenate([np.zeros(0, _SPLIT), *(splits for _, splits in chosen.collect())])
 
 
 def _edges_and_mean(blocks: Blocks, features: int, bins: int) -> tuple[np.ndarray, float]:
@@ -234,25 +267,7 @@ class _Level:
     edges: np.ndarray
     settings: ForestSettings
 
-    def best_splits(self, shares: Blocks) -> np.ndarray:
-        batches, trees = self.settings.batches, self.settings.trees
-
-        def choose(batch: int, rows: np.ndarray) -> list[tuple[int, np.ndarray]]:
-            return [(batch, self._choose_all(part for _, part in self._histograms(batch, rows)))]
-
-        def report(task: int, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-            share, batch = divmod(task, batches)
-            return ((share // FAN_IN * trees + tree, _narrowed(part)) for tree, part in self._histograms(batch, rows))
-
-        if shares.count == batches:
-            chosen = shares.send(batches, choose)
-        else:
-            reports = shares.send(math.ceil(shares.count / batches / FAN_IN) * trees, report)
-            few = reports.thinned(lambda parts: _narrowed(_add_histograms(parts)), trees)
-            chosen = few.gather(lambda parts: self._choose_all([_add_histograms(parts)]))
-        return np.concatenate([np.zeros(0, _SPLIT), *(splits for _, splits in chosen.collect())])
-
-    def _histograms(self, batch: int, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def histograms(self, batch: int, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each tree of a batch with its histogram over one share."""
         first, blocks = batch * self.settings.trees_per_batch, []
         for block in np.split(rows, np.flatnonzero(np.diff(rows["block"])) + 1):
@@ -261,28 +276,32 @@ class _Level:
             if self.settings.shadows:
                 bins = np.hstack([bins, bins[random.permutation(len(bins))]])
             blocks.append((random, np.ascontiguousarray(bins), block["target"].copy()))
-        width = self.edges.shape[1] + 1
+        width, base = self.edges.shape[1] + 1, len(rows) + 1
         per_slot = self.candidates.shape[1] * width
         for tree in range(self.settings.trees)[first : first + self.settings.trees_per_batch]:
             low, high = self.first_slots[tree : tree + 2]
             candidates = self.candidates[low:high].T.astype(np.intp)
-            totals = np.zeros((3, len(candidates), (high - low) * width))
+            totals = np.zeros((len(candidates), (high - low) * width), complex)
             for random, bins, target in blocks:
                 draws = _POISSON_QUANTILES.take(random.integers(len(_POISSON_QUANTILES), size=len(bins)))
                 if low == high:
                     continue
-                row, slot = self.routes.follow(tree, bins, np.flatnonzero(draws > 0))
-                slot, weight, starts = slot - low, draws.take(row).astype(float), row * bins.shape[1]
-                measures, first_keys = (None, weight, weight * target.take(row)), slot * width
-                for candidate, axes in enumerate(candidates):
-                    keys = first_keys + bins.take(starts + axes.take(slot))
-                    for total, measure in zip(totals[:, candidate], measures):
-                        total += np.bincount(keys, measure, len(total))
-            totals = totals.reshape(3, len(candidates), high - low, width).swapaxes(1, 2).reshape(3, -1)
-            occupied = np.flatnonzero(totals[0] > 0)
-            yield tree, np.vstack([occupied + low * per_slot, totals.take(occupied, axis=1)]).T
-
-    def _choose_all(self, histograms: Iterable[np.ndarray]) -> np.ndarray:
+                drawn, sums = np.flatnonzero(draws > 0), np.zeros_like(totals)
+                for start in range(0, len(drawn), _ROWS_AT_ONCE):
+                    row, slot = self.routes.follow(tree, bins, drawn[start : start + _ROWS_AT_ONCE])
+                    slot, weight, starts = slot.astype(np.intp) - low, draws.take(row).astype(float), row * bins.shape[1]
+                    # One addition serves all three measures: rows and weight are two digits of the real part.
+                    measures, first_keys = np.empty(len(row), complex), slot * width
+                    measures.real, measures.imag = weight * base + 1, weight * target.take(row)
+                    for total, axes in zip(sums, candidates):
+                        np.add.at(total, first_keys + bins.take(starts + axes.take(slot)), measures)
+                totals += sums
+            totals = totals.reshape(len(candidates), high - low, width).swapaxes(0, 1).ravel()
+            occupied = np.flatnonzero(totals.real > 0)
+            weights, counts = np.divmod(totals.real[occupied].astype(np.int64), base)
+            yield tree, np.vstack([occupied + low * per_slot, counts, weights, totals.imag[occupied]]).T
+
+    def choose_all(self, histograms: Iterable[np.ndarray]) -> np.ndarray:
         """The splits of several trees, with only one tree's histogram in memory."""
         splits, running = [], np.zeros((1, 3))
         for histogram in histograms:

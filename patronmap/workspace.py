@@ -3,15 +3,20 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_JOBS = 4
 
+T = TypeVar("T")
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
@@ -51,6 +56,37 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def broadcast(spark: SparkSession, value: T) -> Iterator[Callable[[], T]]:
+    """A function that gives tasks a large value for the length of a `with` statement.
+
+    Inside a task's own function, the value would stay on every machine's disk until the JVM collects its garbage.
+    """
+    # Pickled by value, since executors need not have this package.
+    sent, loaded = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []
+
+    def fetch() -> T:
+        if not loaded:
+            loaded.append(cloudpickle.loads(sent.value))
+        return loaded[0]
+
+    try:
+        yield fetch
+    finally:
+        sent.destroy()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as soon as it ends, for the length of a `with` statement."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job writes: the folder `name` below `output_dir`, or else a new one in the shared folder."""
     return f"{output_dir.rstrip('/')}/{name}" if output_dir else new_folder(spark, name)
