@@ -1,13 +1,18 @@
 """The regression forest learns, keeps to its limits, and tells real features from noise."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
+from pyspark import SparkFiles
+from pyspark.testing.utils import eventually
 
 from patronmap.operators.blocks import Blocks
 from patronmap.operators.embedding.forest import Forest, leaf_rows
 from patronmap.operators.embedding.regression import ForestSettings, grow_forest
 from patronmap.operators.embedding.relevance import feature_relevance
 from patronmap.plans import similarity
+from patronmap.workspace import SHUFFLE_CLEANUP_SETTING, short_lived_shuffles
 from tests.builders import by_customer, points_frame
 
 LEAF = (None, None, None, None)
@@ -47,6 +52,45 @@ def test_deep_trees_shuffle_no_more_than_their_rows(spark, monkeypatch):
     assert 0 < sum(shuffled) <= 2000 * 5 * 8
 
 
+def test_batches_of_trees_read_one_copy_of_the_rows_in_tasks_of_their_own(spark, monkeypatch):
+    shuffled, tasks, meet, collect = [], [], Blocks.meet, Blocks.collect
+
+    def weighed(blocks, *arguments):
+        shuffled.append(blocks.frame.selectExpr("sum(length(payload))").first()[0])
+        return meet(blocks, *arguments)
+
+    def counted(blocks):
+        tasks.append(len(set(blocks.frame.selectExpr("spark_partition_id()").collect())))
+        return collect(blocks)
+
+    monkeypatch.setattr(Blocks, "meet", weighed)
+    monkeypatch.setattr(Blocks, "collect", counted)
+    settings = ForestSettings(trees=20, trees_per_batch=2, max_depth=1)
+    grow_forest(planted(spark, 2000, seed=0), INPUTS, "target", settings)
+    assert 0 < sum(shuffled) <= 2000 * 5 * 8 and tasks[-1] == settings.batches
+
+
+def test_finished_levels_leave_no_files(spark):
+    folder = Path(SparkFiles.getRootDirectory()).parent
+    before = set(folder.glob("pyspark-*/*"))
+    settings = ForestSettings(trees=300, trees_per_batch=75, max_depth=10, min_leaf_rows=1, bins=8)
+    grow_forest(planted(spark, 2000, seed=0), INPUTS[:3], "target", settings)
+    assert set(folder.glob("pyspark-*/*")) <= before
+
+
+def test_short_lived_shuffles_leave_no_files_and_no_setting(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        return set(disk.getAllFiles().mkString("\n").splitlines())
+
+    before = files()
+    with short_lived_shuffles(spark):
+        assert len(spark.range(100).repartition(3).collect()) == 100
+    eventually(timeout=10)(lambda: files() <= before)()
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_histograms_of_several_shares_add_up_to_the_same_forest(spark, monkeypatch):
     # Sums of whole numbers do not depend on their order.
     training = planted(spark, 2000, seed=0).selectExpr("* EXCEPT (target)", "round(target) AS target")
