@@ -1,18 +1,23 @@
 """The summed distance from every point to every *cohort*, the points with equal labels, without a row per pair.
 
-Each block of space is packed into one matrix. In general, every two blocks meet in a task, a *tile*, and compare
-their points. In the plane, blocks never meet. To those that are at least their own width away, a block stands in for
-its points with 256 weighted nodes, and they receive sums only at their own nodes. To each of the others it sends a
-*view*: its points that lie close to the receiver, and weighted nodes for the rest. Partial sums and views are merged
-in a tree, so no task receives more than a few of them.
+Each block of space is packed into one matrix. In general, every two blocks meet in a *tile* and compare what they see
+of each other's `Outline`: the points that lie close, and weighted nodes for the rest. Blocks are dealt out to *bands*,
+and a task has the tiles between two bands. The sums at a block's nodes are carried over to its points at the end.
+
+In the plane, blocks never meet. To those that are at least their own width away, a block stands in for its points
+with 256 weighted nodes, and they receive sums only at their own nodes. To each of the others it sends a *view*: its
+points that lie close to the receiver, and weighted nodes for the rest. Partial sums and views are merged in a tree,
+so no task receives more than a few of them.
 
 A *report* is a matrix with a row per cohort: its labels, its size, and one value for each point or node of a block.
 Where cohorts outnumber the clusters of all runs, it has a row per cluster instead, labelled in only that cluster's run.
+A *numbered* report is on a part of an outline, and has the numbers of those points and nodes as a first row.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +25,19 @@ from pyspark.sql import DataFrame
 
 from patronmap.functions.arrays import squared_distances
 from patronmap.functions.distance_sums import Box, Grouped, Patch, mutual_sums, plane_sums
+from patronmap.functions.outlines import Outline
 from patronmap.functions.rows import aggregate
-from patronmap.operators.blocks import FAN_IN, Blocks
+from patronmap.operators.blocks import FAN_IN, Blocks, block_count
 
 Sent = Iterator[tuple[int, np.ndarray]]
 
+# Most tiles are too small for a task of their own, but few blocks must still give enough tasks.
+BLOCKS_PER_BAND = 8
+MIN_BANDS = 16
+
+# The sender under which a block's own points arrive beside the reports on them.
+_OWNER = -1
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -36,12 +49,11 @@ class Tiling:
 
     @classmethod
     def of(cls, placed: DataFrame, columns: Sequence[str], blocks: int, runs: int) -> "Tiling":
-        """Measure the blocks of the plane. In other dimensions all boxes coincide, so that all blocks are near."""
+        """Measure the blocks."""
         lows, highs = np.zeros((2, blocks, len(columns)))
-        if len(columns) == 2:
-            low, high = (f"array({', '.join(f'double({end}({name}))' for name in columns)})" for end in ("min", "max"))
-            for box in aggregate(placed.groupBy("block"), low=low, high=high).collect():
-                lows[box.block], highs[box.block] = box.low, box.high
+        low, high = (f"array({', '.join(f'double({end}({name}))' for name in columns)})" for end in ("min", "max"))
+        for box in aggregate(placed.groupBy("block"), low=low, high=high).collect():
+            lows[box.block], highs[box.block] = box.low, box.high
         return cls(runs, lows, highs)
 
     def box(self, block: int) -> Box:
@@ -56,9 +68,10 @@ class Tiling:
 
     def reports(self, packed: Blocks) -> DataFrame:
         """For each `block`, a few reports on its points or views (`payload`), and a few reports that are `at_nodes`."""
+        if not self._is_plane:
+            return self._tile_reports(packed).frame.selectExpr("*", "false AS at_nodes")
         near = [np.count_nonzero(~self.is_far(block)) for block in range(packed.count)]
-        sent = self._views(packed, max(near)) if self._is_plane else self._tile_reports(packed)
-        reports = sent.frame.selectExpr("*", "false AS at_nodes")
+        reports = self._views(packed, max(near)).frame.selectExpr("*", "false AS at_nodes")
         if min(near) == packed.count:
             return reports
         return reports.unionByName(self._far_reports(packed).frame.selectExpr("*", "true AS at_nodes"))
@@ -95,21 +108,57 @@ class Tiling:
         heads, members = _fewest_rows(report[:, : self.runs + 1])
         return np.hstack([heads, members @ report[:, self.runs + 1 :]]) if len(heads) < len(report) else report
 
-    def _tile_reports(self, packed: Blocks) -> Blocks:
-        count, groups = packed.count, math.ceil(packed.count / FAN_IN)
+    def _numbered(self, numbers: np.ndarray, heads: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        return np.vstack([np.append(np.zeros(self.runs + 1), numbers), self._shortened(np.hstack([heads, sums]))])
 
-        def to_tiles(block: int, sites: np.ndarray) -> Sent:
-            return ((math.comb(max(block, other) + 1, 2) + min(block, other), sites) for other in range(count))
+    def _add_numbered(self, reports: Iterable[np.ndarray]) -> np.ndarray:
+        """Several numbered reports on the same outline as one."""
+        reports, first = list(reports), self.runs + 1
+        numbers = np.unique(np.concatenate([report[0, first:] for report in reports]))
+        heads = np.vstack([report[1:, :first] for report in reports])
+        heads, cohorts = _cohorts_of(heads[:, :-1], heads[:, -1])
+        sums = np.zeros((len(heads), len(numbers)))
+        for report, rows in zip(reports, np.split(cohorts, np.cumsum([len(report) - 1 for report in reports]))):
+            sums[np.ix_(rows, np.searchsorted(numbers, report[0, first:]))] += report[1:, first:]
+        return self._numbered(numbers, heads, sums)
 
-        def compare(_: int, tile: Mapping[int, np.ndarray]) -> Sent:
-            sides = {block: _Cohorts(sites, self.runs) for block, sites in tile.items()}
-            first, second = min(sides), max(sides)
-            both_ways = mutual_sums(sides[first].sites, sides[second].sites)
-            for (receiver, source), sums in dict(zip([(first, second), (second, first)], both_ways)).items():
-                report = np.hstack([sides[source].heads, sums[:, sides[receiver].places]])
-                yield source // FAN_IN * count + receiver, self._shortened(report)
+    def _tile_reports(self, packed: Blocks) -> Blocks:
+        count, bands = packed.count, block_count(packed.count, BLOCKS_PER_BAND, min_rows=1, min_blocks=MIN_BANDS)
 
-        return packed.send(math.comb(count + 1, 2), to_tiles).meet(groups * count, compare).thinned(self.add, count)
+        def to_tiles(block: int, sites: np.ndarray) -> Sent:
+            cohorts = _Cohorts(sites, self.runs)
+            outline = Outline(cohorts.sites, self.lows, self.highs)
+            shown = outline.sites()
+            by_group = np.argsort(shown.groups, kind="stable")
+            for band in range(bands):
+                seen = outline.seen_by(slice(band, None, bands))
+                numbers, (low, high) = by_group[seen[by_group] > 0], sorted((band, block % bands))
+                side = _Side(cohorts.heads, numbers, seen[numbers], shown.take(numbers))
+                yield math.comb(high + 1, 2) + low, side.to_array()
+
+        def compare(_: int, sent: Mapping[int, np.ndarray]) -> Sent:
+            sides, reports = {block: _Side.from_array(array, self.runs) for block, array in sent.items()}, {}
+            meeting = {block % bands for block in sides}
+            for first, second in combinations_with_replacement(sides, 2):
+                if {first % bands, second % bands} != meeting:
+                    continue
+                seen = {first: sides[first].seen_by(second // bands), second: sides[second].seen_by(first // bands)}
+                both_ways = mutual_sums(seen[first].sites, seen[second].sites)
+                for (receiver, source), sums in dict(zip([(first, second), (second, first)], both_ways)).items():
+                    target = source % bands // FAN_IN * count + receiver
+                    report = self._numbered(seen[receiver].numbers, seen[source].heads, sums)
+                    reports[target] = self._add_numbered([reports[target], report]) if target in reports else report
+            yield from reports.items()
+
+        def to_points(block: int, sent: Mapping[int, np.ndarray]) -> Sent:
+            cohorts, first = _Cohorts(sent[_OWNER], self.runs), self.runs + 1
+            total = self._add_numbered(report for source, report in sent.items() if source != _OWNER)
+            sums = Outline(cohorts.sites, self.lows, self.highs).at_points(total[0, first:], total[1:, first:])
+            yield block, np.hstack([total[1:, :first], sums[:, cohorts.places]])
+
+        tiles = packed.send(math.comb(bands + 1, 2), to_tiles).meet(math.ceil(bands / FAN_IN) * count, compare)
+        owners = packed.frame.selectExpr("block", f"{_OWNER} AS source", "payload")
+        return Blocks(tiles.thinned(self._add_numbered, count).frame.union(owners), count).meet(count, to_points)
 
     def _views(self, packed: Blocks, most_near: int) -> Blocks:
         count = packed.count
@@ -185,6 +234,31 @@ class _Cohorts:
         self.sites, self.places = Grouped(points, copies, cohorts).take(order), np.argsort(order)
 
 
+class _Side(NamedTuple):
+    """What a band sees of a block's outline. `viewers` has a bit for each of the band's blocks that sees a site."""
+
+    heads: np.ndarray
+    numbers: np.ndarray
+    viewers: np.ndarray
+    sites: Grouped
+
+    def seen_by(self, viewer: int) -> "_Side":
+        rows = np.flatnonzero(self.viewers >> viewer & 1)
+        return _Side(self.heads, self.numbers[rows], self.viewers[rows], self.sites.take(rows))
+
+    def to_array(self) -> np.ndarray:
+        points, weights, groups = self.sites
+        columns = [self.numbers, self.viewers, groups, weights, *points.T]
+        return np.concatenate([[len(points), self.heads.size], self.heads.ravel(), *columns])
+
+    @classmethod
+    def from_array(cls, array: np.ndarray, runs: int) -> "_Side":
+        end = 2 + int(array[1])
+        columns = array[end:].reshape(-1, int(array[0]))
+        numbers, viewers, groups = columns[:3].astype(np.intp)
+        return cls(array[2:end].reshape(-1, runs + 1), numbers, viewers, Grouped(columns[4:].T, columns[3], groups))
+
+
 class _View(NamedTuple):
     """Weighted points that look like some blocks to the `receiver`. `heads` has each group's labels and size."""
 
