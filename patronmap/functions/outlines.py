@@ -7,6 +7,7 @@ beside the gap to the viewer, and never more than it has distinct values. Where
 stand for themselves.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -29,6 +30,9 @@ _FEW_POINTS = 128
 _MOST_NODES = 4096
 _TERMS_AT_ONCE = 65_536
 
+# Multiplying out one term at one point takes as long as this many steps of a matrix product.
+_PRODUCT_COST = 48
+
 # A cell is halved only if it shows more than the first share of its points, and its halves at most the second of that.
 _SMALL_SHARE = 1 / 32
 _HALVED_SHARE = 0.9
@@ -159,26 +163,55 @@ class _Polynomials:
 
     def stand_ins(self, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each tier's nodes, and the weights with which they stand in for the weighted points."""
-        moments = sum(terms @ weights[part] for part, terms in _products(self._bases, self._degrees))
+        moments = _Terms(self._bases, self._degrees).weighted_sums(weights)
         for kept in self._kept:
             nodes = np.tile(self._cell.low, (len(kept), 1))
             nodes[:, self._cell.axes] = np.column_stack([*map(np.take, self._places, self._degrees[:, kept])])
-            theirs = moments[kept]
-            yield nodes, np.concatenate([theirs @ terms for _, terms in self._to_coefficients(kept)])
+            yield nodes, self._to_coefficients(kept).combined(moments[None, kept])[0]
 
     def through(self, at_nodes: Sequence[np.ndarray]) -> np.ndarray:
         """The values at the points of functions (rows) known at each tier's nodes, summed over the tiers."""
         coefficients = np.zeros((len(at_nodes[0]), self._degrees.shape[1]))
         for kept, values in zip(self._kept, at_nodes):
             # Taking out the value at the first node keeps the digits of what varies.
-            changes = values - values[:, :1]
             coefficients[:, 0] += values[:, 0]
-            coefficients[:, kept] += sum(changes[:, part] @ terms.T for part, terms in self._to_coefficients(kept))
-        return np.hstack([coefficients @ terms for _, terms in _products(self._bases, self._degrees)])
+            coefficients[:, kept] += self._to_coefficients(kept, transposed=True).combined(values - values[:, :1])
+        return _Terms(self._bases, self._degrees).combined(coefficients)
+
+    def _to_coefficients(self, kept: np.ndarray, transposed: bool = False) -> "_Terms":
+        degrees, inverses = self._degrees[:, kept], map(np.transpose, self._inverses) if transposed else self._inverses
+        return _Terms([inverse.take(own, axis=1) for inverse, own in zip(inverses, degrees)], degrees)
+
+
+class _Terms:
+    """The matrix of `_products`, with a row per term, which is applied without being written out.
+
+    Only the *stems* are multiplied out, the terms without their last axis. That axis is the widest and has the most
+    degrees, so stems are few, and a matrix product does the rest.
+    """
 
-    def _to_coefficients(self, kept: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        degrees = self._degrees[:, kept]
-        return _products([inverse.take(own, axis=1) for inverse, own in zip(self._inverses, degrees)], degrees)
+    def __init__(self, tables: Sequence[np.ndarray], degrees: np.ndarray):
+        self._tables, self._degrees, is_stem = tables, degrees, degrees[-1] == 0
+        self._stem_tables = [np.ones((1, tables[0].shape[1])), *tables[:-1]]
+        self._stems, self._places = np.roll(degrees[:, is_stem], 1, axis=0), (degrees[-1], is_stem.cumsum() - 1)
+
+    def weighted_sums(self, weights: np.ndarray) -> np.ndarray:
+        """The matrix times a weight for each column."""
+        last, parts = self._tables[-1] * weights, _products(self._stem_tables, self._stems)
+        return sum(last[:, part] @ stems.T for part, stems in parts)[self._places]
+
+    def combined(self, factors: np.ndarray) -> np.ndarray:
+        """Rows of a factor for each term, times the matrix."""
+        last = self._tables[-1][: self._degrees[-1].max() + 1]
+        shape = len(factors), len(last), self._stems.shape[1]
+        if math.prod(shape) > _PRODUCT_COST * factors.shape[1] + factors.size:
+            return np.hstack([factors @ terms for _, terms in _products(self._tables, self._degrees)])
+        grid, values = np.zeros(shape), np.empty((len(factors), last.shape[1]))
+        grid[:, *self._places] = factors
+        for part, stems in _products(self._stem_tables, self._stems, len(factors) * len(last)):
+            by_degree = (grid.reshape(-1, len(stems)) @ stems).reshape(*shape[:2], -1)
+            values[:, part] = np.einsum("fdc,dc->fc", by_degree, last[:, part])
+        return values
 
 
 def _newton_basis(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -197,16 +230,17 @@ def _newton_basis(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarra
     return values[nodes], basis, inverse
 
 
-def _products(tables: Sequence[np.ndarray], degrees: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+def _products(tables: Sequence[np.ndarray], degrees: np.ndarray, rows: int = 0) -> Iterator[tuple[slice, np.ndarray]]:
     """Slices of the tables' columns, and there for each term (row) the product of the rows that its degrees name.
 
-    Terms come in lexical order, so neighbours share the products of their leading axes.
+    Terms come in lexical order, so neighbours share the products of their leading axes. Slices are narrow enough for
+    the caller to make that many `rows` from them.
     """
     steps, parents = [], np.zeros(degrees.shape[1], np.intp)
     for own, is_new in zip(degrees, np.logical_or.accumulate(np.diff(degrees, prepend=-1) != 0)):
         steps.append((parents[is_new], own[is_new]))
         parents = is_new.cumsum() - 1
-    size = _TERMS_AT_ONCE // degrees.shape[1]
+    size = math.ceil(_TERMS_AT_ONCE / max(degrees.shape[1], rows))
     for start in range(0, tables[0].shape[1], size):
         part = slice(start, start + size)
         terms = tables[0][steps[0][1], part]

@@ -1,8 +1,11 @@
 """Beyond the plane, nodes stand in for distant points without changing any sum."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
+from patronmap.functions import outlines
 from patronmap.functions.distance_sums import Grouped
 from patronmap.functions.outlines import Outline
 from patronmap.operators.blocks import Blocks
@@ -41,6 +44,21 @@ def test_an_outline_grows_far_slower_than_its_points_and_gives_the_plain_sums_bo
     assert sizes[1] < 3 * sizes[0]
 
 
+def test_few_terms_are_multiplied_out_between_points_and_nodes(monkeypatch):
+    monkeypatch.setattr(outlines, "_products", products := Mock(wraps=outlines._products))
+    points, viewer = np.random.default_rng(0).random((20_000, 3)), np.array([[5.0, 0.5, 0.5]])
+    outline = Outline(Grouped(points, np.ones(len(points)), np.zeros(len(points), int)), viewer, viewer)
+    numbers = np.flatnonzero(outline.seen_by(slice(1)))
+    nodes, weights, _ = outline.sites().take(numbers)
+    to_nodes, to_points = (brute_force.distances(viewer, targets) for targets in (nodes, points))
+    assert to_nodes @ weights == pytest.approx(to_points.sum(), rel=1e-12)
+    found = outline.at_points(numbers, to_nodes)
+    assert max(call.args[1].shape[1] for call in products.call_args_list) < len(nodes) / 4
+    monkeypatch.setattr(outlines, "_PRODUCT_COST", 0)
+    np.testing.assert_allclose(found, outline.at_points(numbers, to_nodes), rtol=1e-13)
+    assert products.call_args.args[1].shape[1] == len(nodes)
+
+
 def test_blocks_in_bands_send_less_than_their_points_to_each_tile(spark, monkeypatch):
     sent, meet = [], Blocks.meet
 
