@@ -24,7 +24,7 @@ _GAP_SHARE = 0.7
 
 # Gaps are rounded down to these multiples of a cell's width, so that viewers at similar distances share their nodes.
 _TIERS = np.outer(2.0 ** np.arange(-2, 8), [1, 1.4]).ravel()
-_NO_TIER = -1
+NO_TIER = -1
 
 _FEW_POINTS = 128
 _MOST_NODES = 4096
@@ -47,12 +47,12 @@ class Outline:
     def __init__(self, sites: Grouped, lows: np.ndarray, highs: np.ndarray):
         self._sites, self.size = sites, len(sites.points)
         self._shown: list[tuple[np.ndarray, np.ndarray]] = []
-        self._nodes: dict[_Cell, dict[int, np.ndarray]] = {}
+        self._nodes: dict[Cell, dict[int, np.ndarray]] = {}
         for rows in np.split(np.arange(self.size), np.flatnonzero(np.diff(sites.groups)) + 1):
             for cell, tiers, viewers in _cover(sites.points, rows, lows, highs, np.ones(len(lows), bool))[1]:
                 for tier in np.unique(tiers[viewers]):
                     numbers = cell.rows
-                    if tier != _NO_TIER:
+                    if tier != NO_TIER:
                         numbers = self._nodes.setdefault(cell, {})[tier] = self.size + np.arange(cell.sizes[tier])
                         self.size += len(numbers)
                     self._shown.append((numbers, viewers & (tiers == tier)))
@@ -62,7 +62,7 @@ class Outline:
         parts = [self._sites]
         for cell, tiers in self._nodes.items():
             points, weights, groups = self._sites.take(cell.rows)
-            for nodes, node_weights in _Polynomials(cell, points, list(tiers)).stand_ins(weights):
+            for nodes, node_weights in Polynomials(cell, points, list(tiers)).stand_ins(weights):
                 parts.append(Grouped(nodes, node_weights, np.full(len(nodes), groups[0])))
         return Grouped.joined(parts)
 
@@ -81,11 +81,11 @@ class Outline:
         totals[:, numbers[is_point].astype(np.intp)] = sums[:, is_point]
         for cell, tiers in self._nodes.items():
             at_nodes = [sums[:, np.searchsorted(numbers, nodes)] for nodes in tiers.values()]
-            totals[:, cell.rows] += _Polynomials(cell, self._sites.points[cell.rows], list(tiers)).through(at_nodes)
+            totals[:, cell.rows] += Polynomials(cell, self._sites.points[cell.rows], list(tiers)).through(at_nodes)
         return totals
 
 
-class _Cell:
+class Cell:
     """Some points of one group, their bounding box, and how many nodes they need at each tier (`sizes`)."""
 
     def __init__(self, points: np.ndarray, rows: np.ndarray):
@@ -93,7 +93,7 @@ class _Cell:
         self.rows, self.low, self.high = rows, ordered[:, 0].copy(), ordered[:, -1].copy()
         self._sides, self._distinct = self.high - self.low, 1 + (ordered[:, 1:] > ordered[:, :-1]).sum(axis=1)
         self.width = self._sides.max()
-        # The last entry is that of `_NO_TIER`.
+        # The last entry is that of `NO_TIER`.
         self.sizes = np.full(len(_TIERS) + 1, len(rows))
         self.is_divisible = len(rows) > _FEW_POINTS and 1e-100 < self.width < np.inf
         if self.is_divisible:
@@ -118,10 +118,10 @@ class _Cell:
         return np.array(degrees)
 
     def tiers(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-        """The tier of each viewer, or `_NO_TIER` for one that sees the points themselves."""
+        """The tier of each viewer, or `NO_TIER` for one that sees the points themselves."""
         gaps = np.sqrt((np.maximum(lows - self.high, self.low - highs).clip(0) ** 2).sum(axis=1))
         tiers = (gaps[:, None] >= _TIERS * self.width).sum(axis=1) - 1
-        return np.where(self.sizes[tiers] < len(self.rows), tiers, _NO_TIER)
+        return np.where(self.sizes[tiers] < len(self.rows), tiers, NO_TIER)
 
     def halves(self, points: np.ndarray) -> list[np.ndarray]:
         """The rows on either side of the middle of the widest axis."""
@@ -132,9 +132,9 @@ class _Cell:
 
 def _cover(
     points: np.ndarray, rows: np.ndarray, lows: np.ndarray, highs: np.ndarray, viewers: np.ndarray
-) -> tuple[np.ndarray, list[tuple[_Cell, np.ndarray, np.ndarray]]]:
+) -> tuple[np.ndarray, list[tuple[Cell, np.ndarray, np.ndarray]]]:
     """How many points and nodes show these rows to each viewer, and the cells with their tiers and their viewers."""
-    cell = _Cell(points, rows)
+    cell = Cell(points, rows)
     tiers = cell.tiers(lows, highs)
     sizes = cell.sizes[tiers]
     is_halved = viewers & (sizes > max(_FEW_POINTS, _SMALL_SHARE * len(rows)))
@@ -148,14 +148,14 @@ def _cover(
     return np.where(is_halved, halved_sizes, sizes), [entry for entry in cells if entry[2].any()]
 
 
-class _Polynomials:
+class Polynomials:
     """Newton's polynomials on a cell's points, with the terms that each of some ascending tiers needs.
 
     Every term has one node. Since a tier's terms include all lower ones, interpolation takes only the inverse of
     each axis' own triangle (Chkifa, Cohen and Schwab, 2014).
     """
 
-    def __init__(self, cell: _Cell, points: np.ndarray, tiers: Sequence[int]):
+    def __init__(self, cell: Cell, points: np.ndarray, tiers: Sequence[int]):
         self._cell, self._degrees = cell, cell.degrees(tiers[0])
         self._kept = [np.flatnonzero(cell.rates[tier] @ self._degrees <= _BUDGET) for tier in tiers]
         per_axis = map(_newton_basis, points.T[cell.axes], self._degrees.max(axis=1) + 1)

@@ -3,6 +3,7 @@
 Each block of space is packed into one matrix. In general, every two blocks meet in a *tile* and compare what they see
 of each other's `Outline`: the points that lie close, and weighted nodes for the rest. Blocks are dealt out to *bands*,
 and a task has the tiles between two bands. The sums at a block's nodes are carried over to its points at the end.
+Where blocks touch, and within a block, `close_sums` does the same again between their parts.
 
 In the plane, blocks never meet. To those that are at least their own width away, a block stands in for its points
 with 256 weighted nodes, and they receive sums only at their own nodes. To each of the others it sends a *view*: its
@@ -24,7 +25,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from patronmap.functions.arrays import squared_distances
-from patronmap.functions.distance_sums import Box, Grouped, Patch, mutual_sums, plane_sums
+from patronmap.functions.close_sums import close_sums
+from patronmap.functions.distance_sums import Box, Grouped, Patch, plane_sums
 from patronmap.functions.outlines import Outline
 from patronmap.functions.rows import aggregate
 from patronmap.operators.blocks import FAN_IN, Blocks, block_count
@@ -143,7 +145,7 @@ class Tiling:
                 if {first % bands, second % bands} != meeting:
                     continue
                 seen = {first: sides[first].seen_by(second // bands), second: sides[second].seen_by(first // bands)}
-                both_ways = mutual_sums(seen[first].sites, seen[second].sites)
+                both_ways = close_sums(seen[first].sites, seen[second].sites)
                 for (receiver, source), sums in dict(zip([(first, second), (second, first)], both_ways)).items():
                     target = source % bands // FAN_IN * count + receiver
                     report = self._numbered(seen[receiver].numbers, seen[source].heads, sums)
