@@ -14,7 +14,8 @@ _DISTANCES_AT_ONCE = 65_536
 _INTERPOLATED_AT_ONCE = 1024
 
 # Two strips of this many points are compared at once, so that their distances stay in the processor's cache.
-_STRIP_POINTS = (128, 512)
+_STRIP_POINTS = 256
+_CACHE_LINE_BYTES = 64
 
 # With this many nodes per axis, the far field agrees with the plain sum to about 13 digits.
 _NODES = chebyshev.chebpts1(16)
@@ -127,15 +128,17 @@ def mutual_sums(left: Grouped, right: Grouped) -> tuple[np.ndarray, np.ndarray]:
         return to_right, plane_sums(right.points, left, np.eye(left.groups[-1] + 1))
     to_right = np.zeros((right.groups[-1] + 1, len(left.points)))
     to_left = np.zeros((left.groups[-1] + 1, len(right.points)))
-    strips = _strips(left, _STRIP_POINTS[0])
-    order, ends = np.concatenate(strips), np.cumsum([0, *map(len, strips)])
+    strips = _strips(left, _STRIP_POINTS)
+    order = np.concatenate(strips)
     points, weights, groups = left.take(order)
-    for columns in _strips(right, _STRIP_POINTS[1]):
+    own = _StripDistances(points, np.cumsum([0, *map(len, strips)]).tolist())
+    for columns in _strips(right, _STRIP_POINTS):
         targets, their_weights, their_groups = right.take(columns)
-        forth, back = to_right[their_groups[0]], np.zeros((len(to_left), len(columns)))
-        for rows, distances in _distances(points, ends, targets):
-            forth[rows] += distances @ their_weights
-            back[groups[rows.start]] += weights[rows] @ distances
+        forth, back = np.empty(len(points)), np.zeros((len(to_left), len(columns)))
+        for rows, distances in own.to(targets):
+            np.dot(their_weights, distances, out=forth[rows])
+            back[groups[rows.start]] += distances.dot(weights[rows])
+        to_right[their_groups[0]] += forth
         to_left[:, columns] = back
     return to_right[:, np.argsort(order)], to_left
 
@@ -143,32 +146,48 @@ def mutual_sums(left: Grouped, right: Grouped) -> tuple[np.ndarray, np.ndarray]:
 def _strips(side: Grouped, size: int) -> list[np.ndarray]:
     """The row numbers in sets of at most `size` that are of one group and lie close together."""
     pending, strips = np.split(np.arange(len(side.groups)), np.flatnonzero(np.diff(side.groups)) + 1), []
+    axes = np.ascontiguousarray(side.points.T)
     while pending:
         rows = pending.pop()
         if len(rows) <= size:
             strips.append(rows)
         else:
-            inside = side.points[rows]
-            along = inside[:, inside.std(axis=0).argmax()].argsort(kind="stable")
-            pending += np.split(rows[along], [math.ceil(len(rows) / size) // 2 * size])
+            inside, middle = axes.take(rows, axis=1), math.ceil(len(rows) / size) // 2 * size
+            rows = rows[inside[inside.var(axis=1).argmax()].argsort(kind="stable")]
+            pending += [rows[:middle].copy(), rows[middle:].copy()]
     return strips
 
 
-def _distances(points: np.ndarray, ends: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """The distances to `targets` from the points between each two `ends`. A matrix product beats taking differences."""
-    centre = np.median(targets, axis=0)
-    theirs, own = targets - centre, points - centre
-    their_norms, norms = (np.einsum("ij,ij->i", offsets, offsets) for offsets in (theirs, own))
-    factors = np.vstack([-2 * theirs.T, np.ones(len(theirs)), their_norms])
-    terms = np.column_stack([own, norms, np.ones(len(own))])
-    may_be_close = np.minimum.reduceat(norms, ends[:-1]) <= 1.1 * their_norms.max()
-    for rows, is_checked in zip(map(slice, ends, ends[1:]), may_be_close):
-        squares = terms[rows] @ factors
-        if is_checked:
-            # The product loses digits for pairs much closer to each other than to the centre, so those are redone.
-            row, column = np.divmod(np.flatnonzero(squares <= 1e-4 * norms[rows, None]), len(targets))
-            squares[row, column] = ((points[rows][row] - targets[column]) ** 2).sum(axis=1)
-        yield rows, np.sqrt(squares, out=squares)
+class _StripDistances:
+    """Distances from the points between each two `ends`. A matrix product beats taking differences."""
+
+    def __init__(self, points: np.ndarray, ends: list[int]):
+        self._axes, self._strips = np.ascontiguousarray(points.T), list(map(slice, ends, ends[1:]))
+        self._lows, self._highs = (end.reduceat(self._axes, ends[:-1], axis=1).T for end in (np.minimum, np.maximum))
+        self._terms = np.ones((len(self._axes) + 2, len(points)))
+        room = np.empty(_STRIP_POINTS**2 + _CACHE_LINE_BYTES)
+        self._room = room[-room.ctypes.data % _CACHE_LINE_BYTES // room.itemsize :]
+
+    def to(self, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Each strip (columns) with its distances to a strip of `targets` (rows), which the next one overwrites."""
+        low, centre, high = np.sort(targets, axis=0)[[0, len(targets) // 2, -1]]
+        theirs, own = targets - centre, np.subtract(self._axes, centre[:, None], out=self._terms[:-2])
+        their_norms, norms = np.einsum("ij,ij->i", theirs, theirs), np.einsum("ij,ij->j", own, own, out=self._terms[-2])
+        factors = np.column_stack([-2 * theirs, np.ones(len(theirs)), their_norms])
+        gaps = np.maximum(np.maximum(self._lows - high, low - self._highs), 0)
+        may_be_close = (gaps**2).sum(axis=1) <= 1.1e-4 * their_norms.max()
+        for rows, is_checked in zip(self._strips, may_be_close):
+            squares = self._room[: len(targets) * (rows.stop - rows.start)].reshape(len(targets), -1)
+            np.matmul(factors, self._terms[:, rows], out=squares)
+            if is_checked:
+                _redo_close_pairs(squares, targets, self._axes[:, rows].T, norms[rows])
+            yield rows, np.sqrt(squares, out=squares)
+
+
+def _redo_close_pairs(squares: np.ndarray, targets: np.ndarray, points: np.ndarray, norms: np.ndarray) -> None:
+    """Take differences for pairs much closer to each other than to the centre, where the product loses digits."""
+    row, column = np.divmod(np.flatnonzero(squares <= 1e-4 * norms), len(points))
+    squares[row, column] = ((targets[row] - points[column]) ** 2).sum(axis=1)
 
 
 def _add_by_boxes(sums: np.ndarray, members: np.ndarray, points: np.ndarray, rows: np.ndarray, others: Grouped) -> None:

@@ -76,6 +76,17 @@ def test_tight_clumps_are_summed_exactly_in_little_memory():
     assert peak < 4 * 2**20
 
 
+def test_only_strips_that_touch_are_searched_for_close_pairs(monkeypatch):
+    monkeypatch.setattr(distance_sums, "_redo_close_pairs", searches := Mock(wraps=distance_sums._redo_close_pairs))
+    sheets = np.arange(5120) // 256
+    points = np.column_stack([np.random.default_rng(0).random((len(sheets), 2)), sheets / 50])
+    sites = distance_sums.Grouped(points, np.ones(len(points)), sheets)
+    expected = (np.arange(20)[:, None] == sheets) @ brute_force.distances(points, points[::50])
+    for found in distance_sums.mutual_sums(sites, sites):
+        assert found[:, ::50] == pytest.approx(expected, rel=1e-12)
+    assert searches.call_count == 20
+
+
 @pytest.fixture
 def sent(monkeypatch):
     """A spy whose last call has the table of what the blocks send each other."""
