@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import ior
 from typing import Protocol
 
 import numpy as np
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame
 from patronmap.functions.arrays import matrix, squared_distances
 from patronmap.operators.embedding.forest import Forest
 
+# Work on leaves goes in slices of about this size, which stay in the processor's cache.
+_BYTES_AT_ONCE = 131_072
+_TREES_PER_WORD = 64
+
 
 class Metric(Protocol):
     """What the neighbour search needs to know of a distance."""
@@ -69,7 +74,8 @@ class LeafMismatch:
 
     A leaf is a box in feature space, so no one in a region that misses a customer's leaf can share it.
     Features are replaced by their rank among the forest's thresholds, which puts them on the scale
-    at which the forest tells customers apart.
+    at which the forest tells customers apart. Ranks take few values, so the trees whose leaf misses a rank are worked
+    out once per customer, as a set of bits, and 64 trees are then compared in one step.
     """
 
     forest: Forest
@@ -91,30 +97,43 @@ class LeafMismatch:
         return self.forest.inputs(customers).mapInArrow(encode, schema)
 
     def read(self, rows: pa.Table) -> np.ndarray:
-        return np.frombuffer(b"".join(rows["leaves"].to_pylist()), np.uint16).reshape(rows.num_rows, -1)
+        """Each row's leaves, followed by the least ranks that lie in all of them."""
+        leaves = np.frombuffer(b"".join(rows["leaves"].to_pylist()), np.uint16).reshape(rows.num_rows, -1)
+        lows = [self._leaf_boxes(leaves[part])[0].max(axis=2, initial=-1) for part in _slices(len(leaves), leaves[0])]
+        return np.hstack([leaves, (np.hstack(lows).T + 1).astype(np.min_scalar_type(self._top_rank))])
 
     def distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        by_tree = np.ascontiguousarray(right.T)
-        mismatches = np.zeros((len(left), len(right)))
-        # Counting in bytes is several times faster, and a byte counts to 255.
-        for first in range(0, len(by_tree), 255):
-            trees = slice(first, first + 255)
-            for counts, leaves in zip(mismatches, left):
-                counts += (by_tree[trees] != leaves[trees, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
-        return mismatches
+        trees = len(self.forest.tree_ids)
+        distinct = [self._distinct(ranks) for ranks in right[:, trees:].T]
+        if not 0 < 3 * sum(len(ranks) for ranks, _ in distinct) < len(right):
+            return _unequal_leaves(left[:, :trees], right[:, :trees])
+        misses = [
+            (_tree_sets(np.greater_equal, lows, ranks) | _tree_sets(np.less, highs, ranks), places)
+            for lows, highs, (ranks, places) in zip(*self._leaf_boxes(left), distinct)
+        ]
+        return _union_sizes(misses, len(left), len(right))
 
     def gaps(self, signatures: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-        nodes = signatures + self.forest.trees.roots
-        is_reached = np.zeros(len(self.forest.trees.axes), dtype=bool)
-        is_reached[nodes] = True
-        reached = np.flatnonzero(is_reached)
-        leaf_lows, leaf_highs = (bounds[reached].T[:, :, None] for bounds in self._boxes)
-        misses = np.zeros((len(reached), len(lows)), dtype=bool)
-        for leaf_low, leaf_high, low, high in zip(leaf_lows, leaf_highs, lows.T, highs.T):
-            misses |= (leaf_low >= high) | (leaf_high < low)
-        row_of = np.empty(len(is_reached), dtype=np.intp)
-        row_of[reached] = np.arange(len(reached))
-        return misses.view(np.uint8).take(row_of[nodes.T], axis=0).sum(axis=0, dtype=np.uint16)
+        misses = []
+        for test, leaf_ends, ends in zip((np.greater_equal, np.less), self._leaf_boxes(signatures), (highs, lows)):
+            for bounds, (ranks, places) in zip(leaf_ends, map(self._distinct, np.ceil(ends.T).clip(0, self._top_rank))):
+                misses.append((_tree_sets(test, bounds, ranks), places))
+        return _union_sizes(misses, len(signatures), len(lows))
+
+    def _leaf_boxes(self, signatures: np.ndarray) -> np.ndarray:
+        """Lows and highs by axis, customer and tree. A root's box, which misses nothing, fills the last word."""
+        roots = self.forest.trees.roots
+        nodes = np.zeros((len(signatures), len(roots) + -len(roots) % _TREES_PER_WORD), np.intp)
+        np.add(signatures[:, : len(roots)], roots, out=nodes[:, : len(roots)])
+        return np.ascontiguousarray(self._boxes.take(nodes, axis=0).transpose(2, 3, 0, 1))
+
+    def _distinct(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, places = np.unique(ranks.astype(np.intp), return_inverse=True)
+        return distinct.astype(self._boxes.dtype), places
+
+    @cached_property
+    def _top_rank(self) -> int:
+        return max(map(len, self._thresholds), default=0)
 
     @cached_property
     def _thresholds(self) -> list[np.ndarray]:
@@ -122,9 +141,48 @@ class LeafMismatch:
         return [np.unique(trees.cuts[trees.axes == axis]) for axis in range(len(self.forest.features))]
 
     @cached_property
-    def _boxes(self) -> tuple[np.ndarray, np.ndarray]:
+    def _boxes(self) -> np.ndarray:
+        """Per node, the bounds low < rank <= high on each axis, in as few bytes as fit."""
         trees = self.forest.trees
         ranks = np.zeros(len(trees.cuts))
         for axis, thresholds in enumerate(self._thresholds):
             ranks[trees.axes == axis] = np.searchsorted(thresholds, trees.cuts[trees.axes == axis])
-        return replace(trees, cuts=ranks).boxes(len(self._thresholds))
+        bounds = np.stack(replace(trees, cuts=ranks).boxes(len(self._thresholds)), axis=1)
+        return bounds.clip(-1, self._top_rank, out=bounds).astype(np.min_scalar_type(-1 - self._top_rank))
+
+
+def _unequal_leaves(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The mismatches tree by tree, which is faster where few of the right customers share a rank."""
+    by_tree = np.ascontiguousarray(right.T)
+    mismatches = np.zeros((len(left), len(right)))
+    # Counting in bytes is several times faster, and a byte counts to 255.
+    for first in range(0, len(by_tree), 255):
+        trees = slice(first, first + 255)
+        for counts, leaves in zip(mismatches, left):
+            counts += (by_tree[trees] != leaves[trees, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+    return mismatches
+
+
+def _tree_sets(test: np.ufunc, bounds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """By rank, word and customer, a bit for each tree in which the test holds between the leaf's bound and the rank."""
+    words = np.empty((len(ranks), bounds.shape[1] // _TREES_PER_WORD, len(bounds)), np.uint64)
+    for part in _slices(len(ranks), bounds):
+        bits = np.packbits(test(bounds.ravel(), ranks[part, None]), bitorder="little").view(np.uint64)
+        words[part] = bits.reshape(words[part].mT.shape).mT
+    return words
+
+
+def _union_sizes(sets: Sequence[tuple[np.ndarray, np.ndarray]], customers: int, others: int) -> np.ndarray:
+    """Per customer (row) and other (column), the trees in any of some `_tree_sets`, each at that other's place."""
+    sizes = np.zeros((others, customers), np.uint32)
+    if sets := [(words, places) for words, places in sets if words.any()]:
+        for part in _slices(others, sets[0][0][0]):
+            union = reduce(ior, (words.take(places[part], axis=0) for words, places in sets))
+            np.bitwise_count(union).astype(np.uint32).sum(axis=1, out=sizes[part])
+    return np.ascontiguousarray(sizes.T, np.float64)
+
+
+def _slices(count: int, one: np.ndarray) -> list[slice]:
+    """Slices of `count` items, each of which is as large as the given one."""
+    step = _BYTES_AT_ONCE // max(one.nbytes, 1) + 1
+    return [slice(start, start + step) for start in range(0, count, step)]
