@@ -3,8 +3,9 @@
 import os
 from array import array
 from collections.abc import Callable
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,17 @@ REMEMBERED_WORDS = 1_200_000
 WORD_SLOTS = 2**22
 STRINGS_PER_CALL = 1024
 
+# Each string costs the tokenizer as much as a word in it, so new words share strings, with a rare mark between them.
+WORDS_PER_STRING = 128
+WORD_MARK = "\x01"
+
 # Words, punctuation and a combining accent around every kind of ASCII white space.
 SPACING_PROBE = " It's  12.5 km,\tÉté \N{COMBINING ACUTE ACCENT}x\n\n's\r\n(a)\v-\f- end. "
 
+# Many rare words are only a known one before a full stop or comma.
+STOP_PROBE = "One, two. e.g., it's. U.S.A. a.b,c d.'s etc... no.5 www.example.com x.\N{COMBINING ACUTE ACCENT} y.) z,!"
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, or else in the one that the variable TOKENIZER_DIR names."""
@@ -35,7 +44,7 @@ class DocumentEncoder:
 
     The file is read where the job is submitted and travels with it. With `by_word`, which suits tokenizers that
     drop white space, each distinct word is encoded once per worker and then looked up; that gives the same ids
-    several times faster.
+    several times faster. If the tokenizer also parts letters from a full stop or comma, words are remembered without.
     """
 
     def __init__(self, path: str, end_id: int, by_word: bool = False):
@@ -46,6 +55,7 @@ class DocumentEncoder:
         self._memory: _WordMemory | None = None
         if by_word and self._encode([SPACING_PROBE])[0] != self._encode(SPACING_PROBE.split())[0]:
             raise ValueError(f"The ids of {path} depend on white space, so it cannot encode word by word")
+        self._parts_stops = by_word and self._ignores_space_before_stops()
 
     def sentence_enders(self) -> np.ndarray:
         """For each id, whether its token ends in a full stop, question mark or exclamation mark."""
@@ -75,18 +85,52 @@ class DocumentEncoder:
             lengths.extend(map(len, lists))
         return ids, lengths
 
+    def _ignores_space_before_stops(self) -> bool:
+        probes = [STOP_PROBE, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
+        probes += [token for token in self.tokenizer.get_vocab() if "." in token or "," in token]
+        return self._encode(probes) == self._encode(_with_space_before_stops(pa.array(probes)).to_pylist())
+
+    def _encode_joined(self, words: list[str]) -> tuple[array, list[int]]:
+        """What `_encode` gives, from far fewer strings. Words that the mark cannot tell apart go one by one."""
+        mark, ids, lengths = self._encode([WORD_MARK])[0], array("i"), []
+        if len(mark) != 1:
+            return self._encode(words)
+        for some in batched(words, WORDS_PER_STRING):
+            marked = np.asarray(self._encode([f" {WORD_MARK} ".join(("", *some, ""))])[0])
+            is_mark = marked == mark[0]
+            marks = is_mark.nonzero()[0]
+            if len(marks) == len(some) + 1:
+                found, counts = marked[~is_mark], (marks[1:] - marks[:-1] - 1).tolist()
+            else:
+                found, counts = self._encode(list(some))
+            ids.frombytes(found.tobytes())
+            lengths += counts
+        return ids, lengths
+
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._memory is None or len(self._memory) > REMEMBERED_WORDS:
             self._memory = _WordMemory()
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(_with_space_before_stops(texts) if self._parts_stops else texts)
         words = pc.dictionary_encode(split.flatten())
-        distinct_ids, lengths = self._memory.ids_of(words.dictionary, self._encode)
+        distinct_ids, lengths = self._memory.ids_of(words.dictionary, self._encode_joined)
         uses = np.asarray(words.indices)
         used_lengths = lengths[uses]
         ids = distinct_ids[ranges(offsets_of(lengths)[uses], used_lengths)]
         return ids, np.diff(offsets_of(used_lengths)[offsets_of(split.value_lengths())])
 
 
+def _with_space_before_stops(texts: pa.Array) -> pa.Array:
+    """The texts with a space between each ASCII letter and a full stop or comma that follows it."""
+    texts = pa.concat_arrays([texts.cast(pa.large_string())])
+    validity, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    data = np.frombuffer(data, np.uint8, offsets[-1])
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = stops[_IS_LETTER[data[stops - 1]]]
+    spaced = offsets + np.searchsorted(stops, offsets), np.insert(data, stops, ord(" "))
+    return pa.Array.from_buffers(texts.type, len(texts), [validity, *map(pa.py_buffer, spaced)])
+
+
 class _WordMemory:
     """Words and their ids in flat arrays, which take a third of the memory of a dictionary. Word 0 is empty.
 

@@ -2,6 +2,7 @@
 
 import zlib
 from itertools import accumulate, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,36 @@ def test_forgetting_words_or_colliding_hashes_change_no_id(monkeypatch, limit):
     assert [(key, encoder.encode(pa.array([text]))[0].tolist()) for key, text in rows] == plain.token_ids(rows, 1)
 
 
+def test_new_words_reach_the_tokenizer_in_few_strings():
+    rows, encoder = [(1, " ".join(f"Word{number}," for number in range(2000)))], queries.document_encoder(end_id=1)
+    encoder.tokenizer = Mock(wraps=encoder.tokenizer)
+    assert [(key, encoder.encode(pa.array([text]))[0].tolist()) for key, text in rows] == plain.token_ids(rows, 1)
+    assert sum(len(call.args[0]) for call in encoder.tokenizer.encode_batch_fast.call_args_list) < 20
+
+
+def test_words_that_hold_the_mark_between_words_keep_their_ids():
+    # The control characters in these texts are made up for the test.
+    rows = [(1, "one \x01 two\x01 \x01three \x01\x01 " + " ".join(map(str, range(300)))), (2, "\x01")]
+    found = split(*queries.document_encoder(end_id=1).encode(pa.array([text for _, text in rows])))
+    assert found == [ids for _, ids in plain.token_ids(rows, 1)]
+
+
+def test_a_word_is_encoded_once_whichever_stop_follows_it():
+    rows, encoder = list(enumerate(["heron heron, heron", ". heron. heron.", "", ","])), queries.document_encoder(1)
+    encoder.tokenizer = spy = Mock(wraps=encoder.tokenizer)
+    texts = pa.array(["left out.", *(text for _, text in rows)])[1:]
+    assert split(*encoder.encode(texts)) == [ids for _, ids in plain.token_ids(rows, 1)]
+    assert sum(text.count("heron") for call in spy.encode_batch_fast.call_args_list for text in call.args[0]) == 1
+
+
+def test_a_token_that_holds_a_stop_is_not_cut(tmp_path):
+    tokenizer, path, text = queries.document_encoder(1).tokenizer, str(tmp_path / "tokenizer.json"), "Use node.js, now."
+    tokenizer.add_tokens(["node.js"])
+    tokenizer.save(path)
+    found = split(*DocumentEncoder(path, 1, by_word=True).encode(pa.array([text])))
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1]]
+
+
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts_only():
     path, rows = tokenizer_file("byte_bpe_50k.json"), [(1, "two  words\n"), (2, "")]
     with pytest.raises(ValueError, match="white space"):
